@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions import text
+from mailscope.functions.binding import once
 
 # The public suffix list does not grow with the mail; the published one has under 10,000 rules.
 MAX_SUFFIX_RULES = 100_000
@@ -25,9 +26,14 @@ def label_count(host: Column) -> Column:
     return text.occurrences(host, ".") + 1
 
 
+def first_labels(host: Column, count: Column) -> Column:
+    """The first ``count`` labels of a host name; all of them if it has fewer."""
+    return F.call_function("substring_index", host, F.lit("."), count)
+
+
 def last_labels(host: Column, count: Column) -> Column:
     """The last ``count`` labels of a host name; all of them if it has fewer."""
-    return F.call_function("substring_index", host, F.lit("."), -count)
+    return first_labels(host, -count)
 
 
 class _RuleShape(NamedTuple):
@@ -86,6 +92,13 @@ class PublicSuffixes:
             .drop("_name", "_suffix_labels")
         )
 
+    def with_registered_domain(self, rows: DataFrame, host: str, domain: str) -> DataFrame:
+        """The rows whose host has both a base domain and a suffix, with the two as ``domain``."""
+        base, suffix = F.col("base_domain"), F.col("public_suffix")
+        registered = F.when((base != "") & (suffix != ""), F.concat_ws(".", base, suffix))
+        split = self.split(rows, host).select(*rows.columns, once(registered).alias(domain))
+        return split.dropna(subset=domain)
+
     def _suffix_labels(self, host: Column) -> Column:
         """How many labels the host's public suffix has; null if no rule matches."""
         matches = [

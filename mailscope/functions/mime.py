@@ -1,8 +1,5 @@
 """Message bodies: choosing MIME parts and decoding their URL-safe base64."""
 
-import string
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +9,8 @@ from mailscope.schemas import MIME_DEPTH
 
 TEXT_TYPES = ("text/plain", "text/html")
 
-# Java tests listed characters with one table lookup, but tests ranges one after another.
-_BASE64 = rf"\A[{string.ascii_letters}{string.digits}_-]*+=*+\z"
+# \w is ASCII letters, digits and "_". Java tests it many times faster than the three ranges.
+_BASE64 = r"\A[\w-]*=*\z"
 
 
 def decode_base64(data: Column) -> Column:
@@ -35,16 +32,17 @@ def top_level_pieces(payload: Column) -> Column:
     return F.array_compact(F.coalesce(texts, F.array(payload["body"]["data"])))
 
 
-def nested_pieces(payload: Column, wanted: Callable[[Column], Column]) -> Column:
-    """The encoded data of the parts, at every depth, whose lower-case type is ``wanted``."""
+def all_text_pieces(payload: Column) -> Column:
+    """The payload's own encoded body, and the text parts at every depth and in any case."""
 
-    def data_of(part: Column) -> Column:
-        return F.when(wanted(F.lower(part["mime_type"])), part["body"]["data"])
+    def text_data(part: Column) -> Column:
+        return F.when(F.lower(part["mime_type"]).isin(*TEXT_TYPES), part["body"]["data"])
 
     levels = [text.or_empty(payload["parts"])]
     while len(levels) < MIME_DEPTH:
         levels.append(F.flatten(F.array_compact(levels[-1]["parts"])))
-    return F.array_compact(F.concat(*(F.transform(parts, data_of) for parts in levels)))
+    nested = (F.transform(parts, text_data) for parts in levels)
+    return F.array_compact(F.concat(F.array(payload["body"]["data"]), *nested))
 
 
 def strict_body(pieces: Column) -> Column:
@@ -73,8 +71,7 @@ def tolerant_body(payload: Column) -> Column:
 
     Pieces that are not base64 are skipped and invalid UTF-8 becomes U+FFFD.
     """
-    nested = nested_pieces(payload, lambda mime_type: mime_type.isin(*TEXT_TYPES))
-    pieces = F.concat(F.array(payload["body"]["data"]), nested)
+    pieces = all_text_pieces(payload)
     repaired = F.transform(pieces, lambda data: F.make_valid_utf8(_unchecked_text(data)))
     return F.array_join(repaired, "\n")
 

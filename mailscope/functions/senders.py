@@ -17,8 +17,8 @@ def is_from_header(header: Column) -> Column:
 
 def first_header(headers: Column, name: str) -> Column:
     """The first non-null value among the headers called ``name`` in any case."""
-    named = F.filter(headers, lambda h: (F.lower(h["name"]) == name.lower()) & h["value"].isNotNull())
-    return F.get(named, 0)["value"]
+    named = F.filter(headers, lambda header: F.lower(header["name"]) == name.lower())
+    return F.get(F.array_compact(named["value"]), 0)
 
 
 def is_bad_from(value: Column) -> Column:

@@ -17,7 +17,7 @@ from mailscope.functions import text
 SHORTENERS = ("bit.ly", "goo.gl", "t.co", "amzn.to", "tinyurl.com", "youtu.be", "fkrt.it")
 
 # A URL starts with a web scheme or "www." and ends before white space, <, >, a comma or a quote.
-_URL = rf'(?:https?://|www\.)[^{text.MAIL_SPACE}<>,"]+'
+_URL = r'(?:https?://|www\.)[^\p{IsWhite_Space}\x1c-\x1f<>,"]+'
 _SENTENCE_PUNCTUATION = ".:;'!?)]"
 
 _WEB_AUTHORITY = r"\A(?i:https?)://([^/?#]*)"
@@ -25,7 +25,7 @@ _ANY_SCHEME = r"\A[A-Za-z]+://"
 _BRACKETED = r"\A[^\[]*+\[([^\]]*+)\]"
 
 _ANCHOR = r"<[aA] [^<>]*+>[^<]*+</[aA]>"
-_ANCHOR_TARGET = r"""\A[^>]*?[\s"'](?i:href)="([^">]*+)\""""
+_ANCHOR_TARGET = r'\A[^>]*?[\s"\'](?i:href)="([^">]*+)"'
 _ANCHOR_TEXT = r">([^<]*+)"
 
 

@@ -29,7 +29,9 @@ def score_new_mail(formatted: DataFrame, landing: DataFrame) -> DataFrame:
 
     Of several hosts the most surprising counts. ``anomaly_score`` is the sum over the traits.
     """
-    volumes = materialize(formatted.groupBy("source_mail").agg(F.count_distinct("id").alias("n_history")))
+    volumes = materialize(
+        formatted.groupBy("source_mail").agg(F.count_distinct("id").alias("n_history"))
+    )
     n_stored = volumes.agg(F.sum("n_history")).first()[0] or 0
     in_mailbox = materialize(
         _traits(formatted)
@@ -46,15 +48,15 @@ def score_new_mail(formatted: DataFrame, landing: DataFrame) -> DataFrame:
 
     overall_share = (F.col("n_anywhere") + 1) / (n_stored + 1)
     share = (F.col("n_here") + _PRIOR_MAILS * overall_share) / (F.col("n_history") + _PRIOR_MAILS)
-    surprise = F.when(F.col("value").isNotNull(), -F.log2(share))
+    is_new = F.col("n_here") == 0
 
     def of(trait: str, column: Column) -> Column:
-        return F.when(F.col("trait") == trait, column)
+        return F.when((F.col("trait") == trait) & F.col("value").isNotNull(), column)
 
-    surprises = [F.coalesce(F.max(of(trait, surprise)), F.lit(0.0)) for trait in TRAITS]
+    surprises = [F.coalesce(F.max(of(trait, -F.log2(share))), F.lit(0.0)) for trait in TRAITS]
     return traits.groupBy(*MAIL_KEY, "n_history").agg(
-        (F.max(of("sender", F.col("n_here"))) == 0).alias("is_new_sender"),
-        F.count_if(of("host", F.col("n_here")) == 0).alias("n_new_hosts"),
+        (F.count_if(of("sender", is_new)) > 0).alias("is_new_sender"),
+        F.count_if(of("host", is_new)).alias("n_new_hosts"),
         *(bits.alias(f"{trait}_surprise") for trait, bits in zip(TRAITS, surprises)),
         sum(surprises).alias("anomaly_score"),
     )
@@ -74,7 +76,8 @@ def _unstored_mail(formatted: DataFrame, landing: DataFrame) -> DataFrame:
 
 def _traits(rows: DataFrame) -> DataFrame:
     """``(source_mail, id, trait, value)``: one sender, one hour and any number of hosts."""
-    hosts = text.distinct_values(F.transform(text.or_empty(F.col("list_url_domains")), canonical_host))
+    stored_hosts = text.or_empty(F.col("list_url_domains"))
+    hosts = text.distinct_values(F.transform(stored_hosts, canonical_host))
     hour = F.hour(times.parse_time(F.col("email_received_on"))).cast("string")
     values = F.concat(F.array(sender_key(F.col("email_address")), hour), hosts)
     trait = F.get(F.lit(list(TRAITS)), F.least(F.col("place"), F.lit(len(TRAITS) - 1)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailscope.functions import senders, text, urls
+from mailscope.functions import text, urls
 from mailscope.functions.domains import label_count
 from mailscope.operators.messages import decoded_body
 
@@ -13,8 +13,9 @@ _GRAM_LENGTHS = (2, 3, 4)
 
 
 def words(value: Column) -> Column:
-    """The lower-case runs of letters in a text, in order; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(value, F.lit(""))), F.lit(_WORD), 0)
+    """The distinct lower-case runs of letters in a text; none for null."""
+    lower_case = F.lower(F.coalesce(value, F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(lower_case, F.lit(_WORD), 0))
 
 
 def tagged(tag: str, tokens: Column) -> Column:
@@ -22,18 +23,15 @@ def tagged(tag: str, tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.concat_ws(":", F.lit(tag), token))
 
 
-def message_words() -> Column:
-    """The words of a raw message's subject and body, without links and HTML tags."""
+def message_text() -> Column:
+    """The subject and body of a raw message. What is missing or faulty counts as empty."""
     subjects = F.filter("payload.headers", lambda header: F.lower(header["name"]) == "subject")
-    whole = F.concat_ws("\n", subjects["value"], decoded_body()["body"])
-    return words(urls.without_urls(F.regexp_replace(whole, _MARKUP, " ")))
+    return F.concat_ws("\n", subjects["value"], decoded_body()["body"])
 
 
-def with_word_pairs(tokens: Column) -> Column:
-    """The distinct tokens and pairs of neighbouring tokens."""
-    shifted = F.array_prepend(tokens, "^")
-    pairs = F.zip_with(shifted, tokens, lambda first, second: F.concat_ws(" ", first, second))
-    return F.array_union(tokens, pairs)
+def prose(value: Column) -> Column:
+    """A text without its links and HTML tags."""
+    return urls.without_urls(F.regexp_replace(value, _MARKUP, " "))
 
 
 def name_shape(host: Column) -> Column:
@@ -51,12 +49,15 @@ def host_tokens(host: Column) -> Column:
     def grams(length: int) -> Column:
         return F.transform(starts, lambda start: F.substr(framed, start, F.lit(length)))
 
+    def size_at(label: Column, place: Column) -> Column:
+        return F.concat_ws(":", place, F.length(label))
+
     labels = F.split(host, r"\.")
     return F.concat(
         *map(grams, _GRAM_LENGTHS),
         tagged("word", words(host)),
-        tagged("label", F.transform(labels, lambda label: name_shape(label))),
-        tagged("size", F.transform(labels, lambda label, at: F.concat_ws(":", at, F.length(label)))),
+        tagged("label", F.transform(labels, name_shape)),
+        tagged("size", F.transform(labels, size_at)),
         tagged("shape", F.array(name_shape(host), label_count(host).cast("string"))),
     )
 
@@ -65,23 +66,19 @@ def mail_tokens() -> Column:
     """What a formatted row says about its sender and links, and how well these fit together."""
     domain = F.lower(F.coalesce("domain_name", F.lit("")))
     hosts = text.distinct_values(text.or_empty(F.col("list_url_domains")))
-    links = text.distinct_values(text.or_empty(F.col("list_urls")))
-    paths = F.transform(links, lambda url: F.regexp_replace(url, r"\A[^/]*+(?://[^/?#]*+)?", ""))
-    name_words = words(senders.unquoted(F.col("name")))
-    fit = {
-        "name_in_domain": F.arrays_overlap(name_words, words(domain)),
-        "name_in_user": F.arrays_overlap(name_words, words(F.col("username"))),
-        "name_in_links": F.arrays_overlap(name_words, words(text.join_list(hosts))),
-        "links_home": F.exists(hosts, lambda host: host.endswith(domain)),
-        "has_domain": domain != "",
-    }
+    links = text.join_list(text.or_empty(F.col("list_urls")))
+    name_words = words(F.col("name"))
+    fit = F.struct(
+        F.arrays_overlap(name_words, words(domain)).alias("name_in_domain"),
+        F.arrays_overlap(name_words, words(F.col("username"))).alias("name_in_user"),
+        F.exists(hosts, lambda host: host.endswith(domain)).alias("links_home"),
+        (domain != "").alias("has_domain"),
+    )
     return F.concat(
         tagged("name", name_words),
         tagged("user", words(F.col("username"))),
         tagged("domain", F.concat(F.array(domain, name_shape(domain)), words(domain))),
-        tagged("host", F.concat(hosts, words(text.join_list(hosts)))),
-        tagged("host_shape", F.transform(hosts, lambda host: name_shape(host))),
-        tagged("path", words(text.join_list(paths))),
-        tagged("path_shape", F.transform(paths, lambda path: name_shape(F.lower(path)))),
-        tagged("fit", F.array(F.to_json(F.struct(*(test.alias(name) for name, test in fit.items()))))),
+        tagged("host", F.concat(hosts, F.transform(hosts, name_shape))),
+        tagged("link", words(links)),
+        tagged("fit", F.array(fit.cast("string"))),
     )

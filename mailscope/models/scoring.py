@@ -32,17 +32,17 @@ def score_mail(formatted: DataFrame, verdicts: DataFrame, hold_out_from: str) ->
     """Score stored mail by sender and links. A mail with several rows gets their highest score."""
     inputs = ["name", "username", "domain_name", "list_urls", "list_url_domains"]
     rows = formatted.select(*MAIL_KEY, *inputs).distinct()
-    examples = _with_verdicts(rows, verdicts, hold_out_from).withColumn("tokens", features.mail_tokens())
+    examples = _with_verdicts(rows, verdicts, hold_out_from)
     return (
-        learn_and_score(examples.drop(*inputs))
+        learn_and_score(examples.withColumn("tokens", features.mail_tokens()).drop(*inputs))
         .groupBy(*MAIL_KEY, "label", "held_out")
         .agg(F.max("score").alias("score"))
     )
 
 
 def score_lure_text(messages: DataFrame, verdicts: DataFrame, hold_out_from: str) -> DataFrame:
-    """Score raw messages by the wording of their subject and body."""
-    texts = per_message(messages, tokens=let(features.message_words(), features.with_word_pairs))
+    """Score raw messages by the words of their subject and body, those inside links included."""
+    texts = per_message(messages, tokens=features.words(features.message_text()))
     labelled = texts.join(mail.labels(verdicts), MAIL_KEY, "left")
     return learn_and_score(_hold_out(labelled, "reviewed_at", hold_out_from))
 
@@ -53,7 +53,8 @@ def score_host_names(formatted: DataFrame, indicators: DataFrame, hold_out_from:
     hosts = mail.with_hosts(dated).groupBy("host").agg(F.min("at").alias("first_seen"))
     labelled = matching.flag_listed(hosts, indicators).withColumnRenamed("is_listed", "label")
     tokens = let(canonical_host(F.col("host")), features.host_tokens)
-    return learn_and_score(_hold_out(labelled, "first_seen", hold_out_from).withColumn("tokens", tokens))
+    examples = _hold_out(labelled, "first_seen", hold_out_from)
+    return learn_and_score(examples.withColumn("tokens", tokens))
 
 
 def learn_and_score(examples: DataFrame) -> DataFrame:
@@ -61,14 +62,18 @@ def learn_and_score(examples: DataFrame) -> DataFrame:
 
     If those rows lack either label, nothing can be learned and every score is 0.5.
     """
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
+    )
     hashed = materialize(hashing.transform(examples).withMetadata("features", {}).drop("tokens"))
     training = hashed.where(F.col("label").isNotNull() & ~F.col("held_out"))
     kept = [name for name in hashed.columns if name != "features"]
     if training.select("label").distinct().count() < 2:
         return hashed.select(*kept, F.lit(UNDECIDED_SCORE).alias("score"))
 
-    regression = LogisticRegression(regParam=_L2_PENALTY, standardization=False, maxIter=_MAX_ITERATIONS)
+    regression = LogisticRegression(
+        regParam=_L2_PENALTY, standardization=False, maxIter=_MAX_ITERATIONS
+    )
     model = regression.fit(training.select("features", F.col("label").cast("double")))
     scored = model.transform(hashed)
     return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("score"))

@@ -1,16 +1,15 @@
 """Kinds of sender, from how much they send, to how many, and with how many links."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailscope.models.clustering import k_means
 from mailscope.operators import mail
 from mailscope.workspace import materialize
 
 MEASURES = ["n_mails", "n_mailboxes", "n_urls", "n_hosts"]
 
-_SEED = 1
 _MAX_ITERATIONS = 50
 # On the logarithmic scale of the points, a centre that moves less than this has settled.
 _TOLERANCE = 0.01
@@ -32,16 +31,12 @@ def cluster_senders(formatted: DataFrame, n_clusters: int = 5) -> DataFrame:
     so it runs on the distinct profiles, each weighted by its number of senders.
     """
     profiles = materialize(sender_profiles(formatted))
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_no", F.lit(0))
-
     point = array_to_vector(F.array(*map(F.log1p, MEASURES)))
     points = materialize(profiles.groupBy(*MEASURES).count()).withColumn("features", point)
-    k_means = KMeans(k=n_clusters, weightCol="count", seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-    model = k_means.fit(points)
-    activity = [centre.sum() for centre in model.clusterCenters()]
+    model = k_means(points, n_clusters, weightCol="count", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    activity = [centre.sum() for centre in model.centres]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     cluster_no = F.array_position(F.lit(by_activity), F.col("prediction")) - 1
-    return model.transform(profiles.withColumn("features", point)).select(
+    return model.assign(profiles.withColumn("features", point)).select(
         *profiles.columns, cluster_no.cast("int").alias("cluster_no")
     )

@@ -2,13 +2,18 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Normalizer,
+    StopWordsRemover,
+)
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.models import features
+from mailscope.models.clustering import k_means
 from mailscope.operators import mail
 from mailscope.operators.messages import per_message
 from mailscope.schemas import MAIL_KEY
@@ -21,7 +26,6 @@ _MIN_MESSAGES = 2
 # A lure word is at least this many times as common in phishing as in mail judged harmless.
 _MIN_LIFT = 2
 _WORDS_IN_NAME = 3
-_SEED = 1
 
 
 def lure_themes(messages: DataFrame, verdicts: DataFrame, n_themes: int = 8) -> DataFrame:
@@ -31,7 +35,7 @@ def lure_themes(messages: DataFrame, verdicts: DataFrame, n_themes: int = 8) ->
     messages are clustered by k-means on their rarity-weighted words, and a theme is named by the
     heaviest words of its centre. Messages without any such word get theme 0, ``other``.
     """
-    texts = per_message(messages, words=F.array_distinct(features.message_words()))
+    texts = per_message(messages, words=features.words(features.prose(features.message_text())))
     judged = materialize(texts.join(mail.labels(verdicts).drop("reviewed_at"), MAIL_KEY))
     lures = judged.where("label")
     weights = _lure_words(judged)
@@ -43,20 +47,17 @@ def lure_themes(messages: DataFrame, verdicts: DataFrame, n_themes: int = 8) ->
         return others
 
     vectors = materialize(_unit_vectors(lures.where(has_lure_word), weights))
-    model = KMeans(k=n_themes, seed=_SEED).fit(vectors)
-    names = [
-        ", ".join(word for weight, word in sorted(zip(-centre, weights))[:_WORDS_IN_NAME] if weight)
-        for centre in model.clusterCenters()
-    ]
+    model = k_means(vectors, n_themes)
+    names = [_name(dict(zip(weights, centre))) for centre in model.centres]
     cluster = F.col("prediction")
-    themed = model.transform(vectors).select(
+    themed = model.assign(vectors).select(
         *MAIL_KEY, (cluster + 1).alias("theme_no"), F.get(F.lit(names), cluster).alias("theme")
     )
     return themed.unionByName(others)
 
 
 def _lure_words(judged: DataFrame) -> dict[str, float]:
-    """The commonest words that are typical of phishing, each with its inverse document frequency."""
+    """The commonest words that are typical of phishing, each weighted by its rarity."""
     label = F.col("label")
     counts = [F.count_if(label).alias("n_lures"), F.count_if(~label).alias("n_harmless")]
     total = judged.agg(*counts).first()
@@ -67,14 +68,22 @@ def _lure_words(judged: DataFrame) -> dict[str, float]:
         .agg(*counts)
         .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .where(in_lures >= _MIN_MESSAGES)
-        .where(in_lures / max(total.n_lures, 1) >= _MIN_LIFT * in_harmless / max(total.n_harmless, 1))
+        .where(in_lures * float(total.n_harmless) >= _MIN_LIFT * in_harmless * float(total.n_lures))
         .orderBy(in_lures.desc(), "word")
     )
+    # Squaring the inverse document frequency lets what a lure is about outweigh the stock phrases.
     return {
-        row.word: math.log((total.n_lures + 1) / row.n_lures) for row in typical.take(_VOCABULARY_SIZE)
+        row.word: math.log((total.n_lures + 1) / row.n_lures) ** 2
+        for row in typical.take(_VOCABULARY_SIZE)
     }
 
 
+def _name(centre: dict[str, float]) -> str:
+    """The heaviest word of a cluster's centre, and the next ones that weigh at least half of it."""
+    leading = sorted(centre, key=centre.get, reverse=True)[:_WORDS_IN_NAME]
+    return ", ".join(word for word in leading if 2 * centre[word] >= centre[leading[0]])
+
+
 def _unit_vectors(lures: DataFrame, weights: dict[str, float]) -> DataFrame:
     scale = Vectors.dense(list(weights.values()))
     for step in (

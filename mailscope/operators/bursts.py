@@ -37,13 +37,17 @@ def sendings(records: DataFrame) -> DataFrame:
 
 
 def changed_burst_slots(history: DataFrame) -> DataFrame:
-    """``(sender, slot, first_slot)`` for all slots of the bursts that hold an ``is_new`` sending."""
+    """``(sender, slot, first_slot)`` for all slots of the bursts with an ``is_new`` sending."""
     in_order = Window.partitionBy("sender").orderBy("slot")
     gap = times.seconds_between(F.lag("last_at").over(in_order), F.col("first_at"))
     opening_slot = F.when(F.coalesce(gap > GAP_SECONDS, F.lit(True)), F.col("slot"))
     return (
         history.groupBy(*SLOT_KEY)
-        .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.max("is_new").alias("is_new"))
+        .agg(
+            F.min("at").alias("first_at"),
+            F.max("at").alias("last_at"),
+            F.bool_or("is_new").alias("is_new"),
+        )
         .withColumn("opening_slot", opening_slot)
         .withColumn("first_slot", F.max("opening_slot").over(in_order))
         .withColumn("is_changed", F.max("is_new").over(Window.partitionBy("sender", "first_slot")))

@@ -4,12 +4,12 @@ The results here are pairs. Both searches are exact, merge equal sets first, and
 filtering (Chaudhuri, Ganti and Kaushik, 2006) so as not to form pairs that cannot qualify.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailscope.functions import text
 from mailscope.operators import mail
 from mailscope.scaling.fanout import list_pairs
 from mailscope.scaling.heavy_hitters import hot_key_test
@@ -26,16 +26,8 @@ def host_pairs(formatted: DataFrame) -> DataFrame:
     held back from its largest mail, which spares a huge digest from being paired with itself, and
     those mails are checked afterwards for the pairs that were found elsewhere.
     """
-    host_sets = materialize(
-        mail.with_hosts(formatted)
-        .groupBy(*MAIL_KEY)
-        .agg(F.sort_array(F.collect_set("host")).alias("hosts"))
-        .groupBy("hosts")
-        .agg(F.count("*").alias("weight"))
-        .withColumns({"set_id": text.digest("hosts"), "size": F.array_size("hosts")})
-    )
-    n_linked_mails = host_sets.agg(F.sum("weight")).first()[0] or 0
-    members = host_sets.select("set_id", "weight", "size", F.explode("hosts").alias("host"))
+    edges = materialize(mail.with_hosts(formatted).select(*MAIL_KEY, "host").distinct())
+    mails, members = _host_sets(edges, MAIL_KEY)
     # A set that several mails share makes its own pairs qualify, so nothing is held back from it.
     lone_set = F.when(F.col("weight") == 1, F.struct("size", "set_id"))
     hosts = members.groupBy("host").agg(
@@ -43,74 +35,85 @@ def host_pairs(formatted: DataFrame) -> DataFrame:
     )
     thinned = (
         lookup(members, hosts, ["host"], "left")
-        .where(~F.col("set_id").eqNullSafe(F.col("largest")))
+        .where((F.col("size") > 1) & ~F.col("set_id").eqNullSafe(F.col("largest")))
         .groupBy("set_id", "weight")
         .agg(F.sort_array(F.collect_list(F.struct("host", "n_mails", "largest"))).alias("hosts"))
     )
     pairs = list_pairs(thinned, "hosts").groupBy("a", "b").agg(F.sum("weight").alias("n_both"))
-
-    def add_held_back(counts: DataFrame, owner: str, partner: str, applies: Column) -> DataFrame:
-        places = members.select("set_id", "host", F.lit(1).alias("n_more"))
-        place = {"set_id": F.col(owner)["largest"], "host": F.col(partner)["host"]}
-        n_more = F.coalesce(F.when(applies, F.col("n_more")), F.lit(0))
-        found = lookup(counts.withColumns(place), places, list(place), "left", costly=True)
-        return found.select("a", "b", (F.col("n_both") + n_more).alias("n_both"))
-
-    pairs = add_held_back(pairs, "a", "b", F.lit(True))
-    pairs = add_held_back(pairs, "b", "a", ~F.col("a.largest").eqNullSafe(F.col("b.largest")))
-    n_a, n_b = F.col("a.n_mails"), F.col("b.n_mails")
-    return pairs.where(F.col("n_both") >= 2).select(
-        F.col("a.host").alias("host_a"),
-        F.col("b.host").alias("host_b"),
-        "n_both",
-        n_a.alias("n_a"),
-        n_b.alias("n_b"),
-        (F.col("n_both") * float(n_linked_mails) / (n_a.cast("double") * n_b)).alias("lift"),
+    n_both, n_a, n_b = F.col("n_both"), F.col("n_a"), F.col("n_b")
+    return (
+        _count_held_back(pairs, members)
+        .where(n_both >= 2)
+        .withColumn("lift", n_both * float(mails.count()) / (n_a.cast("double") * n_b))
     )
 
 
 def similar_senders(
     formatted: DataFrame, threshold: Fraction = Fraction(7, 10), min_hosts: int = 3
 ) -> DataFrame:
-    """All pairs of senders whose sets of link hosts have a Jaccard similarity of ``threshold``.
-
-    A set stays a table of rows throughout, because one sender may link to any number of hosts.
-    """
-    edges = materialize(mail.sender_hosts(formatted))
-    senders = materialize(_name_host_sets(edges).where(F.col("size") >= min_hosts))
-    examples = senders.groupBy("set_id", "size").agg(F.min("sender").alias("sender"))
-    members = materialize(lookup(edges, examples, ["sender"]).drop("sender"))
-
-    similar_sets = _verify(_candidate_sets(members, threshold), members, threshold)
-    equal_sets = examples.select(
-        F.col("set_id").alias("set_a"),
-        F.col("set_id").alias("set_b"),
-        F.col("size").alias("n_shared"),
-        F.lit(1.0).alias("jaccard"),
+    """All pairs of senders whose sets of link hosts have a Jaccard similarity of ``threshold``."""
+    senders, members = _host_sets(materialize(mail.sender_hosts(formatted)), ["sender"], min_hosts)
+    equal_sets = (
+        members.where(F.col("weight") > 1)
+        .select("set_id", "set_id", "size", F.lit(1.0))
+        .toDF("set_a", "set_b", "n_shared", "jaccard")
+        .distinct()
     )
-    pairs = similar_sets.unionByName(equal_sets)
+    pairs = _verify(_candidate_sets(members, threshold), members, threshold).union(equal_sets)
     for side in ("a", "b"):
-        named = senders.select(F.col("set_id").alias(f"set_{side}"), F.col("sender").alias(f"sender_{side}"))
-        pairs = _spread_join(named, pairs, f"set_{side}")
-    return pairs.where(
-        (F.col("set_a") != F.col("set_b")) | (F.col("sender_a") < F.col("sender_b"))
-    ).select(
-        F.least("sender_a", "sender_b").alias("sender_a"),
-        F.greatest("sender_a", "sender_b").alias("sender_b"),
+        owners = senders.select("set_id", "sender").toDF(f"set_{side}", side)
+        pairs = _spread_join(owners, pairs, f"set_{side}")
+    return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
+        F.least("a", "b").alias("sender_a"),
+        F.greatest("a", "b").alias("sender_b"),
         "n_shared",
         "jaccard",
     )
 
 
-def _spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    return salted_join(left, right, [key], hot_key_test(left, [key]))
+def _host_sets(
+    edges: DataFrame, owner: Sequence[str], min_size: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """From distinct ``(*owner, host)``: each owner's ``set_id``, and the distinct sets' members.
+
+    A member is ``(set_id, size, weight, host)``, where ``weight`` counts the set's owners. A set
+    may be of any size, so it stays a table of rows, named by an order-free 128-bit hash.
+    """
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "host"))) for seed in (1, 2))
+    set_id = F.unhex(F.concat(*(F.lpad(half, 16, "0") for half in halves)))
+    owners = materialize(
+        edges.groupBy(*owner)
+        .agg(set_id.alias("set_id"), F.count("*").alias("size"))
+        .where(F.col("size") >= min_size)
+    )
+    examples = (
+        owners.groupBy("set_id", "size")
+        .agg(F.count("*").alias("weight"), F.min(F.struct(*owner)).alias("example"))
+        .select("set_id", "size", "weight", "example.*")
+    )
+    return owners, materialize(lookup(edges, examples, owner).drop(*owner))
+
+
+def _count_held_back(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to each pair's count the largest mails of its two hosts, where they have both."""
 
+    def place(host: str, set_id: Column) -> Column:
+        return F.struct(set_id.alias("set_id"), F.col(f"{host}.host").alias("host"))
 
-def _name_host_sets(edges: DataFrame) -> DataFrame:
-    """Each sender's ``size`` and ``set_id``, a 128-bit hash of its hosts in any order."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "host")) for seed in (1, 2)]
-    set_id = F.concat_ws("-", *map(F.hex, halves))
-    return edges.groupBy("sender").agg(F.count("*").alias("size"), set_id.alias("set_id"))
+    of_a, of_b = F.col("a.largest"), F.col("b.largest")
+    places = F.array(place("b", of_a), place("a", F.when(~of_a.eqNullSafe(of_b), of_b)))
+    columns = ["host_a", "host_b", "n_both", "n_a", "n_b"]
+    probes = pairs.select(
+        "a.host", "b.host", "n_both", "a.n_mails", "b.n_mails", F.inline(places)
+    ).toDF(*columns, "set_id", "host")
+    held = members.where(F.col("weight") == 1).drop("size")
+    return (
+        lookup(probes, held, ["set_id", "host"], "left", costly=True)
+        .groupBy(*columns)
+        .agg(F.count("weight").alias("n_more"))
+        .withColumn("n_both", F.col("n_both") + F.col("n_more"))
+        .drop("n_more")
+    )
 
 
 def _candidate_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -120,28 +123,25 @@ def _candidate_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     come last in every set, so they hardly ever bring two sets together.
     """
     popularity = members.groupBy("host").agg(F.count("*").alias("n_sets"))
-    ranked = scan_groups(
-        lookup(members, popularity, ["host"], "left"),
-        ["set_id"],
-        ["n_sets", "host"],
-        n_commoner=Count(later=True),
-    )
-    # If this is the rarest host that two sets share, they can share no more than `reach` hosts.
+    shared = lookup(members, popularity.where(F.col("n_sets") > 1), ["host"])
+    ranked = scan_groups(shared, ["set_id"], ["n_sets", "host"], n_commoner=Count(later=True))
+    # If this is the rarest host that two sets share, they share at most `reach` hosts.
     size, reach = F.col("size"), F.col("reach")
     prefixes = materialize(
-        ranked.where(F.col("n_sets") > 1)
-        .select("host", "set_id", size, (F.col("n_commoner") + 1).alias("reach"))
-        .where(_is_similar(reach, size, reach, threshold))
+        ranked.select("host", "set_id", size, (F.col("n_commoner") + 1).alias("reach")).where(
+            _is_similar(reach, size, reach, threshold)
+        )
     )
-    smaller = prefixes.where(_is_similar(reach, size, size, threshold)).toDF(
-        "host", "set_a", "size_a", "reach_a"
-    )
-    larger = prefixes.toDF("host", "set_b", "size_b", "reach_b")
-    most_shared = F.least("reach_a", "reach_b")
+    smaller = prefixes.where(_is_similar(reach, size, size, threshold))
+    size_a, size_b = F.col("size_a"), F.col("size_b")
     return (
-        _spread_join(larger, smaller, "host")
-        .where(F.struct(F.col("size_a").alias("n"), F.col("set_a").alias("s")) < F.struct(F.col("size_b").alias("n"), F.col("set_b").alias("s")))
-        .where(_is_similar(most_shared, F.col("size_a"), F.col("size_b"), threshold))
+        _spread_join(
+            prefixes.toDF("host", "set_b", "size_b", "reach_b"),
+            smaller.toDF("host", "set_a", "size_a", "reach_a"),
+            "host",
+        )
+        .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
+        .where(_is_similar(F.least("reach_a", "reach_b"), size_a, size_b, threshold))
         .select("set_a", "size_a", "set_b", "size_b")
         .distinct()
     )
@@ -149,19 +149,23 @@ def _candidate_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _verify(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Count the hosts that each candidate pair shares, and keep the pairs that are similar."""
-    hosts_of_a = members.select(F.col("set_id").alias("set_a"), "host")
-    hosts_of_b = members.select(F.col("set_id").alias("set_b"), "host")
+    hosts = members.select("set_id", "host")
     n_shared, size_a, size_b = F.col("n_shared"), F.col("size_a"), F.col("size_b")
+    jaccard = n_shared / (size_a + size_b - n_shared)
     return (
-        _spread_join(hosts_of_a, candidates, "set_a")
-        .join(hosts_of_b, ["set_b", "host"], "left_semi")
+        _spread_join(hosts.toDF("set_a", "host"), candidates, "set_a")
+        .join(hosts.toDF("set_b", "host"), ["set_b", "host"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_shared"))
         .where(_is_similar(n_shared, size_a, size_b, threshold))
-        .select("set_a", "set_b", n_shared, (n_shared / (size_a + size_b - n_shared)).alias("jaccard"))
+        .select("set_a", "set_b", n_shared, jaccard.alias("jaccard"))
     )
 
 
+def _spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    return salted_join(left, right, [key], hot_key_test(left, [key]))
+
+
 def _is_similar(n_shared: Column, size_a: Column, size_b: Column, threshold: Fraction) -> Column:
     """Whether the Jaccard similarity reaches ``threshold``, decided in whole numbers."""
     return n_shared * threshold.denominator >= (size_a + size_b - n_shared) * threshold.numerator

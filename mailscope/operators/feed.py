@@ -36,7 +36,8 @@ def domain_entries(feed: DataFrame) -> DataFrame:
 
 def indicators(feed: DataFrame) -> DataFrame:
     """Every distinct indicator, with its ``first_listed_at``."""
-    return domain_entries(feed).groupBy("indicator").agg(F.min("listed_at").alias("first_listed_at"))
+    first_listed_at = F.min("listed_at").alias("first_listed_at")
+    return domain_entries(feed).groupBy("indicator").agg(first_listed_at)
 
 
 def indicator_table(feed: DataFrame) -> DataFrame:
@@ -66,7 +67,9 @@ def entry_audit(feed: DataFrame, suffix_rules: DataFrame) -> DataFrame:
     )
     suffixes = suffix_rules.select(F.col("rule").alias("indicator"), F.lit(True).alias("is_suffix"))
     flagged = materialize(
-        covered.unionByName(suffixes).groupBy("indicator").agg(F.bool_or("is_suffix").alias("is_suffix"))
+        covered.unionByName(suffixes)
+        .groupBy("indicator")
+        .agg(F.bool_or("is_suffix").alias("is_suffix"))
     )
     entries = feed.select("entry_id", "type", entry_indicator().alias("indicator")).distinct()
     finding = (

@@ -8,6 +8,7 @@ from mailscope.functions.domains import PublicSuffixes
 from mailscope.scaling import fanout
 from mailscope.scaling.joins import lookup
 from mailscope.schemas import FLATTENED_MAIL, LIST_COLUMNS, MAIL_KEY
+from mailscope.workspace import materialize
 
 # Each list of the formatted table, and the flattened column that takes its elements.
 _ELEMENT_COLUMNS = dict(zip(LIST_COLUMNS, ["urls", "url_domains", "base_domain"]))
@@ -42,7 +43,7 @@ def flatten(formatted: DataFrame) -> DataFrame:
     through a ``distinct``.
     """
     rows = formatted.select(*_MAIL_COLUMNS, *LIST_COLUMNS)
-    repeated_ids = rows.groupBy("id").count().where(F.col("count") > 1).select("id")
+    repeated_ids = materialize(rows.groupBy("id").count().where(F.col("count") > 1).select("id"))
     alone = lookup(rows, repeated_ids, ["id"], "left_anti")
     repeated = lookup(rows, repeated_ids, ["id"], "left_semi").distinct()
     return link_combinations(alone).unionByName(link_combinations(repeated).distinct())
@@ -53,4 +54,5 @@ def aligned_links(formatted: DataFrame, suffixes: PublicSuffixes) -> DataFrame:
     links = formatted.select(
         *MAIL_KEY, F.explode(text.distinct_values(F.col("list_urls"))).alias("url")
     ).distinct()
-    return suffixes.split(links.withColumn("host", urls.url_host(F.col("url")))).drop("public_suffix")
+    with_hosts = links.withColumn("host", urls.url_host(F.col("url")))
+    return suffixes.split(with_hosts).drop("public_suffix")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mailscope.functions import senders, urls
 from mailscope.functions.binding import once
-from mailscope.functions.domains import PublicSuffixes
+from mailscope.functions.domains import PublicSuffixes, canonical_host, first_labels, label_count
 from mailscope.operators import mail
 from mailscope.operators.messages import decoded_body, per_message
 from mailscope.scaling.joins import lookup
@@ -41,6 +41,38 @@ def lookalike_domains(formatted: DataFrame, min_length: int = 6, min_ratio: int
     )
 
 
+def embedded_domains(
+    formatted: DataFrame, suffixes: PublicSuffixes, min_ratio: int = 5
+) -> DataFrame:
+    """Hosts like ``bank.example.evil.test``, whose subdomain spells out another site's domain.
+
+    That domain must be linked in at least ``min_ratio`` times as many mails as the host.
+    """
+    links = mail.with_hosts(formatted).withColumn("host", canonical_host(F.col("host")))
+    popularity = (
+        suffixes.with_registered_domain(links, "host", "imitated")
+        .groupBy("imitated")
+        .agg(F.count_distinct(*MAIL_KEY).alias("imitated_mails"))
+        .where(F.col("imitated_mails") >= min_ratio)
+    )
+    hosts = links.groupBy("host").agg(F.count_distinct(*MAIL_KEY).alias("host_mails"))
+    depth = label_count(F.col("host")) - label_count(F.col("real_domain"))
+    openings = (
+        suffixes.with_registered_domain(hosts, "host", "real_domain")
+        .where(depth >= 2)
+        .withColumn("n_labels", F.explode(F.sequence(F.lit(2), depth)))
+        .withColumn("opening", first_labels(F.col("host"), F.col("n_labels")))
+    )
+    claims = suffixes.with_registered_domain(openings, "opening", "imitated")
+    return (
+        lookup(claims, popularity, ["imitated"], costly=True)
+        .where(F.col("imitated") != F.col("real_domain"))
+        .where(F.col("imitated_mails") >= min_ratio * F.col("host_mails"))
+        .select("host", "real_domain", "imitated", "host_mails", "imitated_mails")
+        .distinct()
+    )
+
+
 def borrowed_display_names(formatted: DataFrame) -> DataFrame:
     """Sender domains that use a display name which another domain uses in more mail."""
     rows = formatted.select(
@@ -49,8 +81,9 @@ def borrowed_display_names(formatted: DataFrame) -> DataFrame:
         F.lower("domain_name").alias("sender_domain"),
     ).where((F.col("display_name") != "") & (F.col("sender_domain") != ""))
     uses = materialize(mail.reach(rows, "display_name", "sender_domain"))
+    most_used_first = F.struct(-F.col("n_mails"), "sender_domain")
     usual = uses.groupBy("display_name").agg(
-        F.min_by("sender_domain", F.struct(-F.col("n_mails"), "sender_domain")).alias("usual_domain"),
+        F.min_by("sender_domain", most_used_first).alias("usual_domain"),
         F.max("n_mails").alias("usual_mails"),
     )
     return lookup(uses, usual, ["display_name"]).where(F.col("n_mails") < F.col("usual_mails"))
@@ -64,9 +97,10 @@ def sender_link_mismatches(formatted: DataFrame, suffixes: PublicSuffixes) -> Da
         .groupBy(*MAIL_KEY, F.lower("domain_name").alias("sender_domain"))
         .agg(F.sort_array(F.collect_set("base")).alias("link_bases"))
     )
+    sender_base = once(F.col("base_domain")).alias("sender_base")
     return (
         suffixes.split(mails, "sender_domain")
-        .select(*MAIL_KEY, "sender_domain", once(F.col("base_domain")).alias("sender_base"), "link_bases")
+        .select(*MAIL_KEY, "sender_domain", sender_base, "link_bases")
         .where(~F.array_contains("link_bases", F.col("sender_base")))
     )
 

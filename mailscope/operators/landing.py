@@ -45,7 +45,8 @@ def rejected_values(landing: DataFrame) -> DataFrame:
         .when(F.col("record").isNull(), "no_object")
         .otherwise("no_id")
     )
-    return _decoded(landing, []).where(~_has_id()).select("seq", reason.alias("reason"), "record_content")
+    rejected = _decoded(landing, []).where(~_has_id())
+    return rejected.select("seq", reason.alias("reason"), "record_content")
 
 
 def compacted(landing: DataFrame) -> DataFrame:

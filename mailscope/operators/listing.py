@@ -14,17 +14,12 @@ POLL_KEY = ["source_mail", "polled_at"]
 def of_mailboxes(rows: DataFrame, mailboxes: DataFrame, *, costly: bool = False) -> DataFrame:
     """The rows of any table whose ``source_mail`` is among the monitored ``mailboxes``."""
     monitored = mailboxes.select("source_mail").distinct()
-    return lookup(rows, monitored, ["source_mail"], "left_semi", costly=costly).select(*rows.columns)
+    kept = lookup(rows, monitored, ["source_mail"], "left_semi", costly=costly)
+    return kept.select(*rows.columns)
 
 
-def listed_ids(pages: DataFrame, last_page_only: bool = False) -> DataFrame:
-    """The distinct ``(source_mail, id)`` on listing pages, or on each poll's last page alone."""
-    chosen = pages.where(_is_last_page()) if last_page_only else pages
-    return chosen.select("source_mail", F.explode(_page_ids()).alias("id")).distinct()
-
-
-def listing_history(pages: DataFrame) -> DataFrame:
-    """Every listed ``(source_mail, id)``, with how often and when it was listed."""
+def listed_ids(pages: DataFrame) -> DataFrame:
+    """Every listed ``(source_mail, id)``: in how many polls, when, and whether ``on_last_page``."""
     sightings = pages.select(
         *POLL_KEY, F.explode(_page_ids()).alias("id"), _is_last_page().alias("on_last_page")
     )
@@ -37,17 +32,14 @@ def listing_history(pages: DataFrame) -> DataFrame:
 
 
 def fetch_messages(ids: DataFrame, messages: DataFrame) -> DataFrame:
-    """The rows of ``messages`` that ``ids`` lists."""
+    """The rows of ``messages`` that are among the ``listed_ids``."""
     return messages.join(ids, MAIL_KEY, "left_semi")
 
 
-def failed_fetches(pages: DataFrame, messages: DataFrame) -> DataFrame:
-    """The listed ids for which their mailbox has no message, to be fetched again."""
-    return (
-        listing_history(pages)
-        .join(messages.select(*MAIL_KEY).distinct(), MAIL_KEY, "left_anti")
-        .select(*MAIL_KEY, "n_polls", "last_polled_at")
-    )
+def failed_fetches(ids: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ``listed_ids`` for which their mailbox has no message, to be fetched again."""
+    missing = ids.join(messages.select(*MAIL_KEY).distinct(), MAIL_KEY, "left_anti")
+    return missing.select(*MAIL_KEY, "n_polls", "last_polled_at")
 
 
 def poll_counts(pages: DataFrame) -> DataFrame:

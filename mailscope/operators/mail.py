@@ -50,7 +50,7 @@ def reach(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def labels(verdicts: DataFrame) -> DataFrame:
-    """Each mail's latest decided verdict as ``label``, with its ``reviewed_at``. Phishing wins ties."""
+    """Each mail's latest decided verdict as ``label``, and ``reviewed_at``. Phishing wins ties."""
     verdict = F.struct("reviewed_at", F.col("is_phishing").alias("label"))
     return (
         verdicts.dropna(subset="is_phishing")

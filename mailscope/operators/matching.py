@@ -34,12 +34,12 @@ def with_parent_domains(rows: DataFrame, host: str = "host") -> DataFrame:
 def under_indicators(
     rows: DataFrame, indicators: DataFrame, host: str = "host", *, costly: bool = False
 ) -> DataFrame:
-    """Each row once per indicator that its canonical ``host`` matches, with that indicator's row."""
+    """Each row joined to every indicator that its canonical ``host`` matches."""
     return lookup(with_parent_domains(rows, host), indicators, ["indicator"], costly=costly)
 
 
 def flag_listed(rows: DataFrame, indicators: DataFrame, host: str = "host") -> DataFrame:
-    """Add ``is_listed`` to distinct rows: whether ``host``, in any spelling, matches an indicator."""
+    """Add ``is_listed`` to distinct rows: whether ``host``, in any spelling, has a match."""
     candidates = with_parent_domains(rows.withColumn("_host", canonical_host(F.col(host))), "_host")
     known = indicators.select("indicator", F.lit(True).alias("_known"))
     return (

@@ -46,13 +46,12 @@ def change_log(formatted: DataFrame, winners: DataFrame) -> DataFrame:
     """
     columns = sorted(set(FORMATTED_MAIL.names) - {"id"})
     incoming = winners.select("id", F.struct(*columns).alias("incoming"))
-    changed_names = [
-        F.when(F.bool_or(~F.col(name).eqNullSafe(F.col("incoming")[name])), name) for name in columns
-    ]
+    differs = {name: ~F.col(name).eqNullSafe(F.col("incoming")[name]) for name in columns}
+    changed = F.array(*(F.when(F.bool_or(test), name) for name, test in differs.items()))
     compared = (
         lookup(formatted, incoming, ["id"])
         .groupBy("id")
-        .agg(F.count("*").alias("n_stored"), F.array_compact(F.array(*changed_names)).alias("changed"))
+        .agg(F.count("*").alias("n_stored"), F.array_compact(changed).alias("changed"))
     )
     change_type = (
         F.when(F.col("n_stored").isNull(), "insert")

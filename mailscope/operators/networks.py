@@ -5,12 +5,14 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from mailscope.operators import mail, matching
 from mailscope.scaling.graphs import connected_components
 from mailscope.scaling.heavy_hitters import hot_key_test
 from mailscope.scaling.joins import lookup, salted_join
-from mailscope.schemas import MAIL_KEY
+from mailscope.schemas import LONG, MAIL_KEY, struct_of
+from mailscope.sources.parquet import empty_frame
 from mailscope.workspace import materialize
 
 _STEPS_PER_TABLE = 5
@@ -28,9 +30,8 @@ def campaigns(formatted: DataFrame, indicators: DataFrame) -> DataFrame:
             F.min("indicator").alias("anchor"), F.collect_set("indicator").alias("indicators")
         )
     )
-    senders = lookup(
-        mail.with_sender(formatted).select(*MAIL_KEY, "sender"), anchors.drop("indicators"), MAIL_KEY
-    )
+    addresses = mail.with_sender(formatted).select(*MAIL_KEY, "sender")
+    senders = lookup(addresses, anchors.drop("indicators"), MAIL_KEY)
     # Indicators are lower case, so an upper-case mark keeps the two kinds of node apart.
     edges = anchors.select("anchor", F.explode("indicators")).union(
         senders.select("anchor", F.concat(F.lit("SENDER "), "sender"))
@@ -61,7 +62,8 @@ def distance_to_listed(formatted: DataFrame, indicators: DataFrame) -> DataFrame
         layers.append(frontier.withColumn("distance", F.lit(distance)))
         senders = lookup(edges, frontier, ["host"], "left_semi").select("sender").distinct()
         edges = materialize(lookup(edges, frontier, ["host"], "left_anti"))
-        frontier = materialize(lookup(edges, senders, ["sender"], "left_semi").select("host").distinct())
+        reached = lookup(edges, senders, ["sender"], "left_semi")
+        frontier = materialize(reached.select("host").distinct())
         if frontier.isEmpty():
             break
     return hosts.select("host").join(reduce(DataFrame.union, layers), "host", "left")
@@ -75,25 +77,32 @@ def spread_risk(
     Listed hosts stay at 1. In each step a sender takes the mean risk of its hosts, and then an
     unlisted host takes ``damping`` times the mean risk of its senders.
     """
-    edges = materialize(mail.sender_hosts(formatted))
-    hosts = materialize(matching.flag_listed(edges.select("host").distinct(), indicators))
-    edges = materialize(lookup(edges, hosts, ["host"], "left"))
-    # The edges never change, so their hot hosts and senders are looked for only once.
-    hot_host, hot_sender = hot_key_test(edges, ["host"]), hot_key_test(edges, ["sender"])
+    named_edges = materialize(mail.sender_hosts(formatted))
+    hosts = _numbered(matching.flag_listed(named_edges.select("host").distinct(), indicators), "h")
+    senders = _numbered(named_edges.select("sender").distinct(), "s")
+    # Every step joins the edges twice, which is far cheaper on numbers than on names.
+    edges = lookup(named_edges, hosts, ["host"], "left")
+    edges = materialize(lookup(edges, senders, ["sender"], "left").select("s", "h", "is_listed"))
+    hot_host, hot_sender = hot_key_test(edges, ["h"]), hot_key_test(edges, ["s"])
 
-    is_listed = F.col("is_listed")
-    risks = hosts.withColumn("risk", is_listed.cast("double"))
+    risk = F.when(F.col("is_listed"), 1.0).otherwise(F.coalesce("risk", F.lit(0.0)))
+    risks = empty_frame(edges.sparkSession, struct_of(h=LONG, risk=DoubleType()))
     for step in range(steps):
         if step and step % _STEPS_PER_TABLE == 0:
             risks = materialize(risks)
         sender_risks = (
-            salted_join(edges, risks.select("host", "risk"), ["host"], hot_host)
-            .groupBy("sender")
-            .agg(F.avg("risk").alias("risk"))
+            salted_join(edges, risks, ["h"], hot_host, "left")
+            .groupBy("s")
+            .agg(F.avg(risk).alias("risk"))
         )
         risks = (
-            salted_join(edges, sender_risks, ["sender"], hot_sender)
-            .groupBy("host", is_listed)
-            .agg(F.when(is_listed, 1.0).otherwise(damping * F.avg("risk")).alias("risk"))
+            salted_join(edges.where(~F.col("is_listed")), sender_risks, ["s"], hot_sender, "left")
+            .groupBy("h")
+            .agg((damping * F.avg("risk")).alias("risk"))
         )
-    return risks
+    return hosts.join(risks, "h", "left").select("host", "is_listed", risk.alias("risk"))
+
+
+def _numbered(nodes: DataFrame, number: str) -> DataFrame:
+    """The nodes with unique numbers, which are stored so that no retry can change them."""
+    return materialize(nodes.withColumn(number, F.monotonically_increasing_id()))

@@ -1,6 +1,6 @@
 """Matching mail against the feed entries that name something other than a whole domain."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions import addresses, text, urls
@@ -11,26 +11,15 @@ from mailscope.scaling.joins import lookup
 from mailscope.schemas import MAIL_KEY
 
 ADDRESS_BLOCK_TYPE = "ip-dst"
+SENDER_TYPE = "email-src"
 
 
 def page_matches(formatted: DataFrame, feed: DataFrame) -> DataFrame:
     """The mail links that lead to a page reported by the feed, whatever their scheme and query."""
-    pages = (
-        feed.where(F.col("type") == URL_TYPE)
-        .withColumn("page", once(urls.url_page(F.col("value"))))
-        .where(F.col("page") != "")
-        .groupBy("page")
-        .agg(
-            F.count_distinct("entry_id").alias("n_entries"),
-            F.min("listed_at").alias("first_listed_at"),
-        )
-    )
-    links = with_urls(formatted).select(*MAIL_KEY, "url", once(urls.url_page(F.col("url"))).alias("page"))
-    return (
-        lookup(links, pages, ["page"])
-        .select(*MAIL_KEY, "url", "page", "n_entries", "first_listed_at")
-        .distinct()
-    )
+    pages = _reported(feed, URL_TYPE, "page", urls.url_page(F.col("value")))
+    page = once(urls.url_page(F.col("url"))).alias("page")
+    links = with_urls(formatted).select(*MAIL_KEY, "url", page)
+    return lookup(links, pages, ["page"]).select(*MAIL_KEY, "url", *pages.columns).distinct()
 
 
 def address_matches(formatted: DataFrame, feed: DataFrame) -> DataFrame:
@@ -61,3 +50,29 @@ def address_matches(formatted: DataFrame, feed: DataFrame) -> DataFrame:
         .select(*MAIL_KEY, "host", "ip_block")
         .distinct()
     )
+
+
+def sender_matches(formatted: DataFrame, feed: DataFrame) -> DataFrame:
+    """The mails from an address that the feed reports, in any case.
+
+    A bare address, which strict parsing leaves in ``name``, counts as the sender's too.
+    """
+    reported = _reported(feed, SENDER_TYPE, "sender", F.lower(text.trim(F.col("value"))))
+    bare_address = F.when(F.col("name").contains("@"), F.col("name"))
+    address = F.coalesce(text.null_if_empty(F.col("email_address")), bare_address)
+    senders = formatted.select(*MAIL_KEY, once(F.lower(text.trim(address))).alias("sender"))
+    return lookup(senders, reported, ["sender"]).select(*MAIL_KEY, *reported.columns).distinct()
+
+
+def _reported(feed: DataFrame, entry_type: str, name: str, value: Column) -> DataFrame:
+    """The distinct non-empty values of one type of entry, with ``n_entries`` and first listing."""
+    return (
+        feed.where(F.col("type") == entry_type)
+        .withColumn(name, once(value))
+        .where(F.col(name) != "")
+        .groupBy(name)
+        .agg(
+            F.count_distinct("entry_id").alias("n_entries"),
+            F.min("listed_at").alias("first_listed_at"),
+        )
+    )

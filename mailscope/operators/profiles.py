@@ -9,7 +9,7 @@ from mailscope.schemas import MAIL_KEY
 
 
 def first_contacts(formatted: DataFrame) -> DataFrame:
-    """For each mailbox and sender: the first mail, whether it had links, and the number of mails."""
+    """Per mailbox and sender: the first mail, whether it had links, and the number of mails."""
     has_links = F.coalesce(F.exists("list_urls", F.isnotnull), F.lit(False))
     mails = (
         mail.with_sender(formatted)
@@ -53,7 +53,8 @@ def host_spikes(formatted: DataFrame, min_mails: int = 3) -> DataFrame:
     dated = formatted.withColumn("received_day", times.parse_day(F.col("email_received_on")))
     daily = mail.reach(mail.with_hosts(dated.dropna(subset="received_day")), "host", "received_day")
     # However popular a host is, it has one row per day here.
-    week_before = Window.partitionBy("host").orderBy(F.unix_date("received_day")).rangeBetween(-7, -1)
+    by_day = Window.partitionBy("host").orderBy(F.unix_date("received_day"))
+    week_before = by_day.rangeBetween(-7, -1)
     n_mails = F.col("n_mails")
     return daily.withColumn(
         "n_week_before", F.coalesce(F.sum(n_mails).over(week_before), F.lit(0))

@@ -100,7 +100,10 @@ def mail_records(messages: DataFrame, redirects: DataFrame, suffixes: PublicSuff
 
 
 def tolerant_records(
-    messages: DataFrame, redirects: DataFrame, suffixes: PublicSuffixes, zone: str = times.LOCAL_ZONE
+    messages: DataFrame,
+    redirects: DataFrame,
+    suffixes: PublicSuffixes,
+    zone: str = times.LOCAL_ZONE,
 ) -> DataFrame:
     """Exactly one formatted row per message, by the tolerant rules. What is unreadable is empty."""
     from_value = F.coalesce(senders.first_header(F.col("payload.headers"), "From"), F.lit(""))
@@ -135,10 +138,10 @@ def _with_link_lists(
         *keys, "place", "url", F.when(is_first, rest).alias("rest")
     )
     split = suffixes.split(links.resolve(link_rows, targets).withColumn("host", host))
-    link = F.when(F.col("url").isNotNull(), F.struct("place", "resolved_url", "host", "base_domain"))
+    link = F.struct("place", "resolved_url", "host", "base_domain")
     regrouped = split.groupBy(*keys).agg(
         F.first("rest", ignorenulls=True).alias("rest"),
-        F.sort_array(F.collect_list(link)).alias("links"),
+        F.sort_array(F.collect_list(F.when(F.col("url").isNotNull(), link))).alias("links"),
     )
     return regrouped.select(
         *keys,

@@ -85,10 +85,10 @@ def target_changes(redirects: DataFrame, indicators: DataFrame) -> DataFrame:
             "url", "checked_at", "previous_checked_at", "old_url", "new_url"
         )
     )
+    check = ["url", "checked_at"]
     bad = _newly_listed(changes, "old_url", "new_url", indicators)
-    return changes.join(
-        bad.select("url", "checked_at", F.lit(True).alias("turned_bad")), ["url", "checked_at"], "left"
-    ).fillna(False, "turned_bad")
+    flags = bad.select(*check, F.lit(True).alias("turned_bad"))
+    return changes.join(flags, check, "left").fillna(False, "turned_bad")
 
 
 def links_as_received(messages: DataFrame, redirects: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def _newly_listed(rows: DataFrame, old: str, new: str, indicators: DataFrame) ->
 def _progress(
     outcome: Column | None, at: Column | None, final_status: Column | None, n_hops: Column
 ) -> Column:
-    """How far a chain has been followed. It is open, and stands ``at`` a URL, until it has an outcome."""
+    """How far a chain has got. Until it has an outcome it is open, and stands ``at`` a URL."""
     return F.struct(
         F.lit(outcome).cast("string").alias("outcome"),
         F.lit(at).cast("string").alias("at"),

@@ -75,7 +75,9 @@ def indicator_sightings(formatted: DataFrame, indicators: DataFrame) -> DataFram
     return indicators.select("indicator").join(sightings, "indicator", "left").fillna(0)
 
 
-def mailbox_exposure(formatted: DataFrame, indicators: DataFrame, mailboxes: DataFrame) -> DataFrame:
+def mailbox_exposure(
+    formatted: DataFrame, indicators: DataFrame, mailboxes: DataFrame
+) -> DataFrame:
     """Every monitored mailbox with its share of matching mail, ranked by how much that is."""
     volume = formatted.groupBy("source_mail").agg(F.count_distinct("id").alias("n_mails"))
     matched = (
@@ -126,11 +128,12 @@ def daily_trend(formatted: DataFrame, indicators: DataFrame) -> DataFrame:
     )
     # This window runs in one task, over one row per calendar day.
     week = Window.orderBy(F.unix_date(day)).rangeBetween(-6, 0)
-    return days.withColumn("week_share", F.sum("n_matched").over(week) / F.sum("n_mails").over(week))
+    week_share = F.sum("n_matched").over(week) / F.sum("n_mails").over(week)
+    return days.withColumn("week_share", week_share)
 
 
 def sender_domain_reputation(formatted: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Per sender domain: its reach, its mails with a listed link, and whether it is itself listed."""
+    """Per sender domain: its reach, its mails with a listed link, and whether it is listed."""
     keys = ["sender_domain", *MAIL_KEY]
     rows = formatted.withColumn("sender_domain", canonical_host(F.col("domain_name"))).where(
         F.col("sender_domain") != ""
@@ -151,7 +154,9 @@ def sender_domain_reputation(formatted: DataFrame, indicators: DataFrame) -> Dat
     )
 
 
-def detection_quality(formatted: DataFrame, indicators: DataFrame, verdicts: DataFrame) -> DataFrame:
+def detection_quality(
+    formatted: DataFrame, indicators: DataFrame, verdicts: DataFrame
+) -> DataFrame:
     """The confusion matrix, precision and recall of matching on links, senders, or either."""
     facts = _stacked(
         mail.labels(verdicts).select(*MAIL_KEY, "label"),
@@ -189,6 +194,23 @@ def detection_quality(formatted: DataFrame, indicators: DataFrame, verdicts: Dat
     )
 
 
+def noisy_indicators(formatted: DataFrame, indicators: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The indicators most of whose judged mail was found harmless, with the counts."""
+    found = matching.hits(formatted, indicators).select(*MAIL_KEY, "indicator").distinct()
+    n_judged, n_harmless = F.count("label"), F.count_if(~F.col("label"))
+    return (
+        lookup(found, mail.labels(verdicts), MAIL_KEY, "left", costly=True)
+        .groupBy("indicator")
+        .agg(
+            F.count("*").alias("n_mails"),
+            n_judged.alias("n_judged"),
+            n_harmless.alias("n_harmless"),
+            F.try_divide(n_harmless, n_judged).alias("harmless_share"),
+        )
+        .where(F.col("harmless_share") > 0.5)
+    )
+
+
 def _stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Facts about the same keys in one table, so that one aggregation does the work of joins."""
     for other in others:

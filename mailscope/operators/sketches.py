@@ -26,10 +26,14 @@ _BUCKETS_PER_FILE = 500_000
 
 def host_reach(formatted: DataFrame) -> DataFrame:
     """For every link host, estimates of its distinct mailboxes and senders."""
+
+    def distinct_count(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_PRECISION))
+
     rows = mail.with_hosts(formatted.withColumn("sender", sender_key(F.col("email_address"))))
     return rows.groupBy("host").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("source_mail", HLL_PRECISION)).alias("est_mailboxes"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("sender", HLL_PRECISION)).alias("est_senders"),
+        distinct_count("source_mail").alias("est_mailboxes"),
+        distinct_count("sender").alias("est_senders"),
     )
 
 
@@ -82,13 +86,11 @@ def ingest_lag(landing: DataFrame) -> DataFrame:
     )
     shares = [percent / 100 for percent in LAG_PERCENTILES]
     lags = F.percentile_approx("lag", shares, _PERCENTILE_ACCURACY)
+    percentiles = (lags[n].alias(f"p{share}_seconds") for n, share in enumerate(LAG_PERCENTILES))
     return (
         first_landings.dropna(subset="lag")
         .groupBy("load_day")
-        .agg(
-            F.count("*").alias("n_mails"),
-            *(lags[place].alias(f"p{percent}_seconds") for place, percent in enumerate(LAG_PERCENTILES)),
-        )
+        .agg(F.count("*").alias("n_mails"), *percentiles)
     )
 
 

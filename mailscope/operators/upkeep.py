@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from mailscope.functions import text, times
 from mailscope.operators.flattening import link_combinations
 from mailscope.operators.landing import parse_records
-from mailscope.operators.listing import of_mailboxes
 from mailscope.operators.merging import replace_rows, winning_records
 from mailscope.scaling.joins import lookup
 from mailscope.schemas import FORMATTED_MAIL, LIST_COLUMNS, LONG, TEXT, extended
@@ -40,7 +39,8 @@ def refresh_flattened(winners: DataFrame, flattened: KeyedTable) -> None:
 def open_archive(spark: SparkSession, path: str, formatted: DataFrame) -> ParquetTable:
     """The archive at ``path``, split by receive day. A new one starts as ``formatted``."""
     archive = ParquetTable(spark, path, ARCHIVE, split_by="received_day")
-    archive.open(formatted.withColumns({"seq": F.lit(None).cast(LONG), "received_day": _day()}))
+    added = {"seq": F.lit(None).cast(LONG), "received_day": _day()}
+    archive.create_if_absent(formatted.withColumns(added))
     return archive
 
 
@@ -50,14 +50,15 @@ def merge_into_archive(archive: ParquetTable, winners: DataFrame) -> DataFrame:
     Returns per day how many rows it now has, how many of them landed, and how many were replaced.
     """
     day = F.col("received_day")
-    incoming = materialize(winners.withColumn("received_day", _day()))
+    incoming = materialize(winners.withColumn("received_day", _day()).hint("rebalance", day))
     replaced = materialize(
         lookup(archive.read().select("id", day), incoming.select("id"), ["id"], "left_semi")
         .groupBy(day)
         .agg(F.count("*").alias("n_replaced"))
     )
     # There is at most one row here for each day of the calendar.
-    touched = [row[0] for row in incoming.select(day).union(replaced.select(day)).distinct().collect()]
+    days = incoming.select(day).union(replaced.select(day)).distinct()
+    touched = [row.received_day for row in days.collect()]
     if touched:
         archive.rewrite(replace_rows(archive.read().where(day.isin(touched)), incoming), touched)
     return (
@@ -74,21 +75,22 @@ def purge(copy: ParquetTable, source: DataFrame, mailboxes: DataFrame) -> DataFr
 
     Returns one row: ``n_deleted``, their ``n_mailboxes``, and ``n_kept``.
     """
-    is_new = copy.open(of_mailboxes(source, mailboxes))
-    deleted = (
-        (source if is_new else copy.read())
-        .groupBy("source_mail")
-        .count()
-        .join(mailboxes.distinct(), "source_mail", "left_anti")
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n_deleted"), F.count("*").alias("n_mailboxes"))
+    is_new = not copy.exists()
+    rows = source if is_new else copy.read()
+    gone = materialize(
+        rows.groupBy("source_mail").count().join(mailboxes.distinct(), "source_mail", "left_anti")
+    )
+    kept = lookup(rows, gone, ["source_mail"], "left_anti")
+    if is_new:
+        copy.create_if_absent(kept)
+    elif not gone.isEmpty():
+        copy.rewrite(kept)
+    size = copy.read().agg(F.count("*").alias("n_kept"))
+    return gone.unionByName(size, allowMissingColumns=True).agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("n_deleted"),
+        F.count("source_mail").alias("n_mailboxes"),
+        F.sum("n_kept").alias("n_kept"),
     )
-    if not is_new:
-        deleted = materialize(deleted)
-        if deleted.first().n_deleted:
-            copy.rewrite(of_mailboxes(copy.read(), mailboxes))
-    kept = copy.read().agg(F.count("*").alias("n_kept"))
-    figures = deleted.unionByName(kept, allowMissingColumns=True)
-    return figures.agg(*(F.sum(name).alias(name) for name in figures.columns))
 
 
 def quality_audit(formatted: DataFrame) -> DataFrame:
@@ -109,11 +111,12 @@ def quality_audit(formatted: DataFrame) -> DataFrame:
         *(F.count_if(failed).alias(name) for name, failed in row_checks.items()),
     )
     checks = ["repeated_id", *row_checks]
-    totals = per_id.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["n_rows", *checks]))
+    totals = per_id.agg(*(F.sum(name).alias(name) for name in ["n_rows", *checks])).fillna(0)
     return totals.unpivot("n_rows", checks, "check_name", "n_failed").select(
         "check_name", "n_failed", "n_rows"
     )
 
 
 def _day() -> Column:
-    return F.coalesce(times.parse_day(F.col("email_received_on")).cast("string"), F.lit(UNKNOWN_DAY))
+    day = times.parse_day(F.col("email_received_on"))
+    return F.coalesce(day.cast("string"), F.lit(UNKNOWN_DAY))

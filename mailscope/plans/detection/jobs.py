@@ -64,8 +64,9 @@ def screen_raw_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_url_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links to the very pages that the feed reports, for hosts that must not be blamed as a whole."""
-    return precise_matching.page_matches(*read_tables(spark, data_dir, "formatted_mail", "threat_feed"))
+    """Links to the very pages that the feed reports, for hosts not to be blamed as a whole."""
+    tables = read_tables(spark, data_dir, "formatted_mail", "threat_feed")
+    return precise_matching.page_matches(*tables)
 
 
 def ip_range_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +75,12 @@ def ip_range_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return precise_matching.address_matches(*tables)
 
 
+def sender_address_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail from addresses that the feed reports, such as accounts at a free mail provider."""
+    tables = read_tables(spark, data_dir, "formatted_mail", "threat_feed")
+    return precise_matching.sender_matches(*tables)
+
+
 def screen_hosts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write a compact summary of the feed, and screen every link host against that alone."""
     path = f"{work_folder(spark, 'screen_hosts', work_dir)}/indicator_summary"
@@ -99,7 +106,7 @@ def alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retro_hunt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Phishing mail that arrived before the feed knew its domains, and how long it was invisible."""
+    """Phishing mail that arrived before the feed knew its domains, and how long it was missed."""
     return reports.retro_hunt(*mail_and_indicators(spark, data_dir))
 
 
@@ -130,6 +137,12 @@ def detection_vs_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.detection_quality(*mail_and_indicators(spark, data_dir), verdicts)
 
 
+def noisy_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicators that mostly hit mail which analysts judged harmless: candidates for delisting."""
+    verdicts = read_table(spark, data_dir, "mail_verdicts")
+    return reports.noisy_indicators(*mail_and_indicators(spark, data_dir), verdicts)
+
+
 def stream_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Alert on phishing mail as its records land, once per mail, and return all alerts."""
     folder = work_folder(spark, "stream_alerts", work_dir)
@@ -170,5 +183,6 @@ def _raise_new_alerts(
     sent = read_table(spark, data_dir, "sent_alerts")
     alerted = sent.select(*MAIL_KEY).unionByName(alerts.read().select(*MAIL_KEY))
     with scratch_scope(spark):
-        raised = alerts.append(matching.new_alerts(formatted, read_indicators(spark, data_dir), alerted))
+        due = matching.new_alerts(formatted, read_indicators(spark, data_dir), alerted)
+        raised = alerts.append(due)
     return alerts.read([raised])

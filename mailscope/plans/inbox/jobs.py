@@ -26,14 +26,16 @@ def poll_inboxes(spark: SparkSession, data_dir: str, topic: Topic, report_dir: s
     mailboxes, all_pages, raw, redirects = read_tables(
         spark, data_dir, "mailboxes", "listing_pages", "mail_messages", "redirects"
     )
+    quarantine = BatchLog(spark, f"{report_dir}/quarantine", QUARANTINED_MESSAGES)
     with scratch_scope(spark):
         pages = listing.of_mailboxes(all_pages, mailboxes)
         replace_table(listing.poll_counts(pages), f"{report_dir}/inbox_counts")
-        replace_table(listing.failed_fetches(pages, raw), f"{report_dir}/failed_fetches")
+        ids = materialize(listing.listed_ids(pages))
+        replace_table(listing.failed_fetches(ids, raw), f"{report_dir}/failed_fetches")
 
-        fetched = listing.fetch_messages(listing.listed_ids(pages), records.parse_messages(raw))
+        fetched = listing.fetch_messages(ids, records.parse_messages(raw))
         extracted = materialize(records.extract(fetched, redirects, read_suffixes(spark, data_dir)))
-        replace_table(records.rejected_messages(extracted, raw), f"{report_dir}/quarantine")
+        quarantine.append(records.rejected_messages(extracted, raw))
         topic.publish(records.accepted_records(extracted))
 
 
@@ -48,9 +50,11 @@ def inbox_to_topic(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def stream_inbox_to_topic(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Publish inbox mail as it is fetched, each row exactly once, and return all that was published."""
+    """Publish inbox mail as it is fetched, each row exactly once, and return all records."""
     folder = work_folder(spark, "stream_inbox_to_topic", work_dir)
-    raw, mailboxes, redirects = read_tables(spark, data_dir, "mail_messages", "mailboxes", "redirects")
+    raw, mailboxes, redirects = read_tables(
+        spark, data_dir, "mail_messages", "mailboxes", "redirects"
+    )
     suffixes = read_suffixes(spark, data_dir)
     topic = FolderTopic(spark, f"{folder}/topic")
     quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINED_MESSAGES)
@@ -72,7 +76,7 @@ def scan_mailbox_exports(
 
 def list_message_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message ids to fetch, from all listing pages, with when each was listed."""
-    return listing.listing_history(read_table(spark, data_dir, "listing_pages"))
+    return listing.listed_ids(read_table(spark, data_dir, "listing_pages"))
 
 
 def inbox_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +91,8 @@ def inbox_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed messages that could not be fetched, to be tried again."""
-    return listing.failed_fetches(*read_tables(spark, data_dir, "listing_pages", "mail_messages"))
+    pages, raw = read_tables(spark, data_dir, "listing_pages", "mail_messages")
+    return listing.failed_fetches(listing.listed_ids(pages), raw)
 
 
 def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +142,8 @@ def rejected_messages(spark: SparkSession, data_dir: str, work_dir: str | None =
     raw, redirects = read_tables(spark, data_dir, "mail_messages", "redirects")
     with scratch_scope(spark):
         faulty = materialize(records.faulty_messages(records.parse_messages(raw), redirects))
-        stored = replace_table(records.rejected_messages(faulty, raw), f"{folder}/quarantine")
+        whole = records.rejected_messages(faulty, raw)
+        stored = replace_table(whole, f"{folder}/rejected_messages")
     return stored.select(*MAIL_KEY, "reason")
 
 

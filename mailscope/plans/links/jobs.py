@@ -40,9 +40,10 @@ def fetch_live_redirects(
 ) -> DataFrame:
     """Resolve the never-checked short links in mail on the live web, and return them.
 
-    The results are added to a stored copy of ``redirects``. Opening a link tells its sender that the
-    mail arrived, so requests are made only if ``spark.mailscope.liveWeb`` is ``true`` or ``request``
-    is given. Otherwise this is a dry run, which returns the links as ``not_tried`` and logs nothing.
+    The results are added to a stored copy of ``redirects``. Opening a link tells its sender that
+    the mail arrived, so requests are made only if ``spark.mailscope.liveWeb`` is ``true`` or
+    ``request`` is given. Otherwise this is a dry run, which returns the links as ``not_tried``
+    and logs nothing.
     """
     folder = work_folder(spark, "fetch_live_redirects", work_dir)
     checks, links = _checks_and_new_links(spark, data_dir, folder)
@@ -72,7 +73,7 @@ def _checks_and_new_links(
     spark: SparkSession, data_dir: str, folder: str
 ) -> tuple[ParquetTable, DataFrame]:
     checks = ParquetTable(spark, f"{folder}/redirects", REDIRECTS)
-    checks.open(read_table(spark, data_dir, "redirects"))
+    checks.create_if_absent(read_table(spark, data_dir, "redirects"))
     messages = read_table(spark, data_dir, "mail_messages")
     return checks, redirects.unchecked_short_links(messages, checks.read())
 

@@ -12,6 +12,12 @@ def lookalike_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return impersonation.lookalike_domains(read_table(spark, data_dir, "formatted_mail"))
 
 
+def embedded_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link hosts that pose as a much more common site by using its domain as their subdomain."""
+    stored = read_table(spark, data_dir, "formatted_mail")
+    return impersonation.embedded_domains(stored, read_suffixes(spark, data_dir))
+
+
 def display_name_spoofing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sender domains that borrow a display name which mostly belongs to another domain."""
     return impersonation.borrowed_display_names(read_table(spark, data_dir, "formatted_mail"))

@@ -65,7 +65,7 @@ def merge_formatted(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def rebuild_flattened(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replace the flattened table by every combination of each mail's URLs, hosts and base domains."""
+    """Replace the flattened table by all combinations of each mail's URLs, hosts and domains."""
     folder = work_folder(spark, "rebuild_flattened", work_dir)
     flattened = KeyedTable(spark, f"{folder}/flattened", FLATTENED_MAIL)
     flattened.replace(flattening.flatten(read_table(spark, data_dir, "formatted_mail")))
@@ -88,7 +88,9 @@ def flatten_aligned_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return flattening.aligned_links(stored, read_suffixes(spark, data_dir))
 
 
-def create_mail_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def create_mail_tables(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Create the two mail tables in the catalog, load the formatted one, and describe both.
 
     They are named ``mailscope_formatted`` and ``mailscope_flattened``.
@@ -101,8 +103,10 @@ def create_mail_tables(spark: SparkSession, data_dir: str, work_dir: str | None
     return _by_table({name: catalog.describe_table(spark, f"mailscope_{name}") for name in schemas})
 
 
-def republish_formatted(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replay the formatted table onto a topic for a new consumer, and return the published values."""
+def republish_formatted(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Replay the formatted table onto a topic for a new consumer, and return the values."""
     topic = FolderTopic(spark, f"{work_folder(spark, 'republish_formatted', work_dir)}/topic")
     topic.publish(read_table(spark, data_dir, "formatted_mail"))
     published = landing.parse_records(topic.read(topic.batches()[-1:]), ["source_mail"])
@@ -110,11 +114,12 @@ def republish_formatted(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def compact_landing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Shrink a stored copy of the landing table to the one row per id that the merge still needs."""
+    """Shrink a stored copy of the landing table to the one row per id that the merge needs."""
     folder = work_folder(spark, "compact_landing", work_dir)
     table = ParquetTable(spark, f"{folder}/landing_records", COMPACTED_LANDING)
     not_compacted = {"id": F.lit(None).cast(TEXT), "n_dropped": F.lit(None).cast(LONG)}
-    table.open(read_table(spark, data_dir, "landing_records").withColumns(not_compacted))
+    landed = read_table(spark, data_dir, "landing_records")
+    table.create_if_absent(landed.withColumns(not_compacted))
     table.rewrite(landing.compacted(table.read()))
     return table.read()
 
@@ -127,13 +132,13 @@ def archive_by_day(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def purge_unmonitored(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Erase mailboxes that are no longer monitored from stored copies of the tables that hold them."""
+    """Erase mailboxes that are no longer monitored from stored copies of the four mail tables."""
     folder = work_folder(spark, "purge_unmonitored", work_dir)
     mailboxes, *sources = read_tables(spark, data_dir, "mailboxes", *TABLES_WITH_MAILBOXES)
-    figures = {
-        name: upkeep.purge(ParquetTable(spark, f"{folder}/{name}", INPUT_TABLES[name]), source, mailboxes)
-        for name, source in zip(TABLES_WITH_MAILBOXES, sources)
-    }
+    figures = {}
+    for name, source in zip(TABLES_WITH_MAILBOXES, sources):
+        copy = ParquetTable(spark, f"{folder}/{name}", INPUT_TABLES[name])
+        figures[name] = upkeep.purge(copy, source, mailboxes)
     return _by_table(figures)
 
 
@@ -176,7 +181,9 @@ def stream_merge_flattened(
     return flattened.read()
 
 
-def stream_drop_repeats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_drop_repeats(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Pass on only the new and changed records of the poll stream, and return which those were."""
     folder = work_folder(spark, "stream_drop_repeats", work_dir)
     passed = BatchLog(spark, f"{folder}/passed_records", PASSED_RECORDS)

@@ -32,7 +32,9 @@ def approx_host_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.host_reach(read_table(spark, data_dir, "formatted_mail"))
 
 
-def approx_weekly_urls(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def approx_weekly_urls(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store a sketch of each day's links, and estimate from those the distinct links per week."""
     path = f"{work_folder(spark, 'approx_weekly_urls', work_dir)}/daily_url_sketches"
     daily = sketches.daily_url_sketches(read_table(spark, data_dir, "formatted_mail"))
@@ -49,7 +51,9 @@ def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.ingest_lag(read_table(spark, data_dir, "landing_records"))
 
 
-def stream_hourly_hosts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_hourly_hosts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep hourly counts of the mail that links to each host as records land, and return them."""
     folder = work_folder(spark, "stream_hourly_hosts", work_dir)
     counts = KeyedTable(spark, f"{folder}/hourly_hosts", traffic.HOURLY_HOSTS, traffic.HOURLY_KEY)
@@ -70,7 +74,9 @@ def stream_first_seen_hosts(
     return announced.read()
 
 
-def stream_sender_bursts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_sender_bursts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep a table of the bursts in which one sender hit several mailboxes, and return it."""
     folder = work_folder(spark, "stream_sender_bursts", work_dir)
     sendings = BatchLog(spark, f"{folder}/sendings", bursts.SENDINGS)

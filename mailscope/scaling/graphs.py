@@ -1,8 +1,11 @@
 """Connected components of a graph that is held as a table of edges."""
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.scaling.joins import lookup
@@ -10,43 +13,60 @@ from mailscope.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of the undirected ``edges`` ``(a, b)``.
+    """``(node, component)`` for every node of the undirected ``edges`` ``(a, b)`` between texts.
 
     A component is named after one of its nodes. The method is randomised contraction (Bögeholz,
-    Brand and Todor, 2020): every node merges into its lowest-ranking neighbour under a fresh hash
-    order until no edge is left. The graph shrinks by a constant factor in each step, so even a
-    chain takes only logarithmically many, and no neighbourhood is ever gathered in one place.
+    Brand and Todor, 2020): under a fresh hash order every node merges into the lowest one near it,
+    until no edge is left. The graph shrinks by a constant factor in each step, so even a chain
+    takes only logarithmically many, and no neighbourhood is ever gathered in one place.
     """
     edges = materialize(edges.select("a", "b").distinct())
-    merges = []
+    merged = None
     for step in count():
-        merges.append(materialize(_lowest_neighbours(edges, step)))
-        edges = materialize(_contract(edges, merges[-1]))
+        merges = materialize(_lowest_nearby(edges, step))
+        merged = merges if merged is None else _follow(merged, merges)
+        edges = materialize(_contract(edges, merges))
         if edges.isEmpty():
-            break
+            return merged.select("node", F.col("into").alias("component"))
 
-    components = merges.pop()
-    for earlier in reversed(merges):
-        onward = components.select(F.col("node").alias("into"), F.col("into").alias("final"))
-        followed = lookup(earlier, onward, ["into"], "left")
-        components = materialize(followed.select("node", F.coalesce("final", "into").alias("into")))
-    return components.withColumnRenamed("into", "component")
 
+def _lowest_nearby(edges: DataFrame, step: int) -> DataFrame:
+    """``(node, into)``: the lowest-ranking node that any one Arrow batch of edges connects it to.
 
-def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """``(node, into)``: the lowest in rank among each node and its neighbours."""
+    That covers a node's neighbours, and reaches further for free, as a partial aggregate does.
+    """
 
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node"))
+    def lowest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends, nodes = pd.factorize(np.concatenate([batch.a, batch.b]))
+            ranks = np.empty(len(nodes), dtype=np.int64)
+            ranks[ends] = np.concatenate([batch.rank_a, batch.rank_b])
+            by_rank = np.lexsort([nodes, ranks])
+            nodes, ranks = nodes[by_rank], ranks[by_rank]
+            a, b = np.split(by_rank.argsort()[ends], 2)
+            # Hook the higher root of each edge under the lower one, and flatten the trees.
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"node": nodes, "rank": ranks[root], "into": nodes[root]})
 
-    lower_end = F.least(ranked("a"), ranked("b")).alias("lower_end")
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(step), end) for end in ("a", "b")})
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
+        ranked.mapInPandas(lowest_in_batch, "node string, rank long, into string")
         .groupBy("node")
-        .agg(F.min("lower_end")["node"].alias("into"))
+        .agg(F.min(F.struct("rank", "into"))["into"].alias("into"))
     )
 
 
+def _follow(merged: DataFrame, merges: DataFrame) -> DataFrame:
+    """``merged`` with each target replaced by what it merges into next."""
+    onward = merges.select(F.col("node").alias("into"), F.col("into").alias("next"))
+    followed = lookup(merged, onward, ["into"], "left", costly=True)
+    return followed.select("node", F.coalesce("next", "into").alias("into"))
+
+
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         targets = merges.select(F.col("node").alias(end), F.col("into").alias(f"new_{end}"))

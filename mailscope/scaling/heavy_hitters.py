@@ -9,6 +9,7 @@ HOT_KEY_ROWS_SETTING = "spark.mailscope.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
 _MAX_HOT_KEYS = 1_000
+_PIECES_PER_TASK = 4
 _COUNTERS_PER_ITEM = 5
 # Sketches are merged in this many groups first, so that no task takes one from every other task.
 _MERGE_GROUPS = 256
@@ -19,6 +20,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_pieces(spark: SparkSession) -> int:
+    """Into how many pieces hot keys are cut: several per task, so that they hash out evenly."""
+    return _PIECES_PER_TASK * shuffle_width(spark)
+
+
 def frequent_items(rows: DataFrame, item: Column, top: int) -> DataFrame:
     """Up to ``top`` rows ``(item, est_count, n_total)`` for the commonest values of ``item``.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailscope.scaling.heavy_hitters import hot_key_test, shuffle_width
+from mailscope.scaling.heavy_hitters import hot_key_pieces, hot_key_test
 from mailscope.workspace import materialize
 
 
@@ -33,6 +33,8 @@ def lookup(
     No broadcast is forced. Spark ships a small table by itself, and then ``rows`` is not shuffled
     at all. Beyond that size, one pass over the keys finds the hot ones and the join is salted for
     those. Pass ``costly`` if storing ``rows`` for that pass is cheaper than computing them twice.
+    If they then prove few, as a micro-batch is, the table is cut down to their keys as it is
+    scanned, instead of being shuffled whole.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -40,20 +42,26 @@ def lookup(
         return rows.join(table, list(keys), how)
     if costly:
         rows = materialize(rows)
+        if is_small(rows):
+            table = table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
     return salted_join(rows, table, keys, hot_key_test(rows, keys), how)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    is_hot: Column | None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Join with the rows of each hot key spread over all tasks, and its table rows copied to them.
+    """Join with each hot key's rows spread over all tasks, and its table rows copied to them.
 
     The salt is the number of the partition that a row comes from. Unlike a hash it also splits
     identical copies, and unlike a random number it is the same when a lost task runs again.
     """
     if is_hot is None:
         return rows.join(table, list(keys), how)
-    n_salts = 4 * shuffle_width(rows.sparkSession)
+    n_salts = hot_key_pieces(rows.sparkSession)
     salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     return (
@@ -64,15 +72,5 @@ def salted_join(
 
 
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Those of ``rows``, one per key, whose key is not in a possibly far larger ``history``.
-
-    A plain anti-join would shuffle all of a large history. Cutting it down to the keys of
-    ``rows`` first only scans it, as long as ``rows`` is small.
-    """
-    known = history.select(*keys)
-    if not is_small(known):
-        rows = materialize(rows)
-        if is_small(rows.select(*keys)):
-            known = known.join(rows.select(*keys), list(keys), "left_semi")
-        known = known.distinct()
-    return rows.join(known, list(keys), "left_anti")
+    """The ``rows`` whose key is not in a possibly far larger ``history``."""
+    return lookup(rows, history.select(*keys).distinct(), keys, "left_anti", costly=True)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mailscope.scaling.heavy_hitters import hot_key_test, shuffle_width
+from mailscope.scaling.heavy_hitters import hot_key_pieces, hot_key_test
 from mailscope.workspace import materialize
 
 _RANGE = "_range"
@@ -77,12 +77,9 @@ def scan_groups(
 def _scan_in_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
 ) -> DataFrame:
-    # Range borders come from a sample, so they are fixed by storing them before they are used twice.
-    ranged = materialize(
-        rows.repartitionByRange(4 * shuffle_width(rows.sparkSession), *keys, *order).withColumn(
-            _RANGE, F.spark_partition_id()
-        )
-    )
+    # The borders come from a sample, so the range numbers are stored before they are used twice.
+    in_ranges = rows.repartitionByRange(hot_key_pieces(rows.sparkSession), *keys, *order)
+    ranged = materialize(in_ranges.withColumn(_RANGE, F.spark_partition_id()))
     summaries = ranged.groupBy(*keys, _RANGE).agg(
         *(scan.summarize(F.struct(*order)).alias(name) for name, scan in scans.items())
     )

@@ -83,7 +83,9 @@ LANDING_RECORDS = struct_of(seq=LONG, record_content=TEXT, loaded_at=TIME)
 
 LANDING_TABLE = extended(LANDING_RECORDS, load_day=DateType())
 
-COMPACTED_LANDING = struct_of(id=TEXT, seq=LONG, loaded_at=TIME, record_content=TEXT, n_dropped=LONG)
+COMPACTED_LANDING = struct_of(
+    id=TEXT, seq=LONG, loaded_at=TIME, record_content=TEXT, n_dropped=LONG
+)
 
 PASSED_RECORDS = extended(LANDING_RECORDS, id=TEXT, change_type=TEXT, digest=BinaryType())
 

@@ -68,4 +68,6 @@ class BatchLog:
     def stream_numbered(self) -> DataFrame:
         """The rows of all batches as they are appended, each with its ``batch`` number."""
         folders.make(self._spark, self._path)
-        return self._spark.readStream.schema(self._stored_schema).load(self._path, self._format)
+        # Files go missing only when an interrupted append is redone, which brings their rows anew.
+        reader = self._spark.readStream.schema(self._stored_schema)
+        return reader.load(self._path, self._format, ignoreMissingFiles=True)

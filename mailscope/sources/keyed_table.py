@@ -7,7 +7,7 @@ rows of each key, and now and then the changes are folded into a new snapshot.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -16,6 +16,7 @@ from mailscope.scaling.joins import lookup
 from mailscope.schemas import LONG, extended
 from mailscope.sources.batch_log import Batch, BatchLog
 from mailscope.sources.parquet import empty_frame
+from mailscope.workspace import materialize
 
 # Four hours of refreshes at one a minute.
 DEFAULT_FOLD_AFTER = 240
@@ -52,7 +53,7 @@ class KeyedTable:
             self.replace(empty_frame(self._spark, self._schema) if initial is None else initial)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Having no ``seq``, they yield to any upsert of their key."""
+        """Make ``rows`` the whole table. Having no ``seq``, they yield to any later upsert."""
         unversioned = {"seq": F.lit(None).cast(LONG), "is_row": F.lit(True)}
         self._write(rows.withColumns(unversioned), _SNAPSHOT)
 
@@ -109,22 +110,24 @@ class KeyedTable:
         return batches[snapshots[-1] :]
 
     def _resolved(self) -> DataFrame:
-        """The newest version of every key. Only keys that changed take part in the contest."""
+        """The stored rows less the superseded versions of their keys.
+
+        Most changes are inserts, so the superseded versions are few and can usually be broadcast.
+        The table's rows are then filtered as they are scanned, and only keys are shuffled.
+        """
         base, *later = self._current_batches()
-        snapshot = self._log.read_numbered([base])
+        stored = self._log.read_numbered([base, *later])
         if not later:
-            return snapshot
-        changes = self._log.read_numbered(later)
-        version = F.struct("seq", "batch")
-        challengers = changes.select(*self.keys, "seq", "batch")
-        holders = lookup(
-            snapshot.select(*challengers.columns).where(F.col("seq").isNotNull()),
-            changes.select(*self.keys).distinct(),
-            self.keys,
-            "left_semi",
-        )
-        newest = (
-            challengers.unionByName(holders).groupBy(*self.keys).agg(F.max(version).alias("newest"))
+            return stored
+        version = [*self.keys, "seq", "batch"]
+        changes = self._log.read_numbered(later).select(*version).distinct()
+        originals = self._log.read_numbered([base]).select(*version).distinct()
+        # A key has at most one version per batch, however many rows it has.
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("seq"), F.desc("batch"))
+        superseded = materialize(
+            changes.union(originals.join(changes, self.keys, "left_semi"))
+            .withColumn("rank", F.row_number().over(newest_first))
+            .where(F.col("rank") > 1)
+            .select(*self.keys, "batch")
         )
-        stored = lookup(snapshot.unionByName(changes), newest, self.keys, "left")
-        return stored.where(F.col("newest").isNull() | (version == F.col("newest")))
+        return lookup(stored, superseded, superseded.columns, "left_anti")

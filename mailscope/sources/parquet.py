@@ -26,8 +26,8 @@ class ParquetTable:
     """A Parquet folder, optionally split by one column, that is safe to rewrite in place.
 
     Spark's overwrite removes old files before the new ones are complete. A rewrite therefore
-    stages its rows beside the table first. If the overwrite then breaks off, the next ``open``
-    repeats it from the staged copy.
+    stages its rows beside the table first. If the overwrite then breaks off, it is repeated from
+    the staged copy when the table is next opened.
     """
 
     def __init__(
@@ -37,16 +37,18 @@ class ParquetTable:
         self._path = path
         self._schema = schema
         self._split_by = split_by
+        for interrupted in folders.finished_folders(spark, f"{path}.staged/*"):
+            self._apply(interrupted)
 
-    def open(self, initial: DataFrame) -> bool:
-        """Finish any interrupted rewrite. Store ``initial`` if there is no table, and say so."""
-        for staged in folders.finished_folders(self._spark, f"{self._path}.staged/*"):
-            self._apply(staged)
-        if folders.is_finished(self._spark, self._path):
-            return False
-        split = [self._split_by] if self._split_by else []
-        folders.marked_writer(self._arranged(initial)).partitionBy(split).parquet(self._path)
-        return True
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return folders.is_finished(self._spark, self._path)
+
+    def create_if_absent(self, initial: DataFrame) -> None:
+        """Start the table with the ``initial`` rows, unless it exists."""
+        if not self.exists():
+            writer = folders.marked_writer(self._arranged(initial))
+            writer.parquet(self._path, partitionBy=self._split_by)
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -62,11 +64,11 @@ class ParquetTable:
         Of a split table only ``splits`` are replaced, and ``rows`` must lie within them.
         """
         staged = f"{self._path}.staged/{uuid.uuid4().hex}"
-        content = self._arranged(rows).withColumn("_is_row", F.lit(True))
+        content = rows.select(*self._schema.names, F.lit(True).alias("_is_row"))
         if splits:
             # One placeholder per split records which to clear, should it end up without rows.
             names = F.explode(F.lit(sorted(splits))).alias(self._split_by)
-            placeholders = self._spark.range(0, 1, 1, 1).select(names, F.lit(False).alias("_is_row"))
+            placeholders = self._spark.range(1).select(names, F.lit(False).alias("_is_row"))
             content = content.unionByName(placeholders, allowMissingColumns=True)
         folders.marked_writer(content).parquet(staged)
         self._apply(staged)

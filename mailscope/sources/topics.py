@@ -83,7 +83,8 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         """The values as they are published."""
-        return from_kafka_messages(self._spark.readStream.load(format="kafka", **self._read_options))
+        messages = self._spark.readStream.load(format="kafka", **self._read_options)
+        return from_kafka_messages(messages)
 
 
 def to_kafka_messages(records: DataFrame) -> DataFrame:

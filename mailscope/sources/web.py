@@ -54,7 +54,7 @@ Requester = Callable[[str], Response]
 def fetch_redirects(
     links: DataFrame, request: Requester, max_hops: int = MAX_HOPS, connections: int = 16
 ) -> DataFrame:
-    """Follow each distinct ``url`` with ``request``; adds ``outcome``, ``final_url`` and ``n_hops``.
+    """Follow each ``url`` with ``request``, adding ``outcome``, ``final_url`` and ``n_hops``.
 
     Every task keeps ``connections`` requests in flight. Store the result before using it, because
     computing it again repeats the requests.

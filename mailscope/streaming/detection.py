@@ -72,10 +72,12 @@ def start_sweeping(
     hosts = materialize(matching.candidate_hosts(formatted).drop("matched_on").distinct())
 
     def hit_mail(batch: DataFrame) -> DataFrame:
-        entries = _firsts(domain_entries(batch).select("indicator", "entry_id", "listed_at"), ["indicator"], "entry_id")
-        return matching.under_indicators(hosts, entries).drop("host")
+        entries = domain_entries(batch).select("indicator", "entry_id", "listed_at")
+        first_entries = _firsts(entries, ["indicator"], "entry_id")
+        return matching.under_indicators(hosts, first_entries).drop("host")
 
-    return start_batches(feed, _append_firsts(hit_mail, MAIL_KEY, "entry_id", swept), checkpoint, interval)
+    handle = _append_firsts(hit_mail, MAIL_KEY, "entry_id", swept)
+    return start_batches(feed, handle, checkpoint, interval)
 
 
 def start_announcing_hosts(
@@ -123,8 +125,9 @@ def start_live_matching(
         "salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
     )
     matches = candidates.join(indicators, ["indicator", "salt"]).select(*LIVE_MATCHES.names)
+    writer = matches.writeStream.format("parquet").option("path", path)
     with state_on_disk(landing.sparkSession):
-        return start(matches.writeStream.format("parquet").option("path", path), checkpoint, interval)
+        return start(writer, checkpoint, interval)
 
 
 def _append_firsts(

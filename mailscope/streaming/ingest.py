@@ -1,4 +1,4 @@
-"""Streams that move mail along: from inboxes to the topic, the landing table and the mail tables."""
+"""Streams that move mail along: from inboxes to the topic, to landing and to the mail tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -62,7 +62,8 @@ def start_finding_bursts(
         landed = parse_records(batch, ["source_mail", "email_address", "email_received_on"])
         added = sendings.append(bursts.sendings(landed))
         senders = sendings.read([added]).select("sender").distinct()
-        history = lookup(sendings.read_numbered(sendings.batches()), senders, ["sender"], "left_semi")
+        everything = sendings.read_numbered(sendings.batches())
+        history = lookup(everything, senders, ["sender"], "left_semi")
         slots = materialize(
             bursts.changed_burst_slots(history.withColumn("is_new", F.col("batch") == added.number))
         )

@@ -31,7 +31,7 @@ SENDERS = [
     "Daemon <postmaster>",
     "A <b> <c@shop.example>",
     "A <b@c@shop.example>",
-    "a@b <\x1c c>d@shop.example > tail",
+    "a@b <\x1c c>d@shop.example\u2003> tail",
     "\x1f just a name\t",
     "=?UTF-8?B?w5xtaXQ=?= <ümit@bücher.example",
     "<@>",
@@ -42,18 +42,21 @@ SENDERS = [
 BODIES = [
     "http://a.shop.co.example/x,y http://a.shop.co.example/x HTTP://UPPER.example/ WWW.Bad.example",
     "xwww.bad.example/a www. http:// https://bad.example./p?a=1&amp;amp;b=2).",
-    "https://bit.ly/a https://bit.ly/b\xa0https://bit.ly/failed https://bit.ly/new https://bit.ly/a",
+    "https://bit.ly/a https://bit.ly/b\xa0https://bit.ly/failed https://bit.ly/new "
+    "https://bit.ly/a",
     "https://support.com/x https://long.example/r https://bit.ly/loop https://t.co.bad.example/x",
     "https://user:pw@host@Deep.M.Bad.example:8443/ http://[2001:DB8::1]:80/ http://a[1]b@x.example",
     "http://192.0.2.9/ http://192.0.2.9./ http://999.1.1.1 http://co.example http://host.invalid",
-    "http://a.b.wild.test http://www.wild.test http://wild.test http://x.wild.test http://a..example",
+    "http://a.b.wild.test http://www.wild.test http://wild.test http://x.wild.test "
+    "http://a..example",
     "http://q.mid.z.star.test http://site.pages.example http://.../ http://:80/ http:///x",
     "[https://shop.example] https://bad.example/ok",
     "https://bit.ly/unreadable https://bad.example/beside",
-    "http://a.example\x1chttp://b.example http://c.example​d http://Bücher.example/ü",
+    "http://a.example\x1chttp://b.example\u2028http://c.example\u200bd http://Bücher.example/ü",
     '<A class="x" HREF=" https://bad.example/x">\n https://shop.example </A>' * 2
     + '<a data-href="http://a.example" href="http://b.example">http://a.example</a>'
-    + '<a href="http://a.example">www.b.example</a><a href="http://a.example"><b>http://c.test</b></a>'
+    + '<a href="http://a.example">www.b.example</a>'
+    + '<a href="http://a.example"><b>http://c.test</b></a>'
     + "<a name=x>http://d.example</a>"
     + '<a href="http://same.example/a">HTTP://SAME.example/b</a>',
 ]
@@ -193,8 +196,12 @@ def _hops() -> list[dict]:
 
 
 def _formatted() -> list[dict]:
-    addresses = ["192.0.2.9", "192.0.2.009", "192.0.2.9.", "192.0.2.256", "10.0.0.1", "192.0.2.0/24"]
-    pages = [" HTTP://Pages.Example/Lure/?x#y\xa0", "pages.example/lure", "ftp://pages.example/Lure"]
+    addresses = "192.0.2.9 192.0.2.009 192.0.2.9. 192.0.2.256 10.0.0.1 192.0.2.0/24".split()
+    pages = [
+        " HTTP://Pages.Example/Lure/?x#y\xa0",
+        "pages.example/lure",
+        "ftp://pages.example/Lure",
+    ]
     bad_times = [None, "", "2024-02-30 10:00:00", "2024-3-10 02:30:00", "2024-03-10 24:00:00"]
     return [
         *[stored("copied", "m.bad.example", "shop.example")] * 60,
@@ -210,8 +217,11 @@ def _formatted() -> list[dict]:
         stored("time-1", "evil.test", sender=""),
         stored("null-lists", list_urls=None, list_url_domains=None, list_base_domains=None),
         stored("null-items", "a.example", list_urls=[None, None], list_base_domains=["", None]),
-        stored("null-texts", "evil.test", name=None, email_address=None, domain_name=None, urls=None),
+        stored(
+            "null-texts", "evil.test", name=None, email_address=None, domain_name=None, urls=None
+        ),
         stored("digest", *(f"h{n}.site{n}.example" for n in range(22)), "a.example", "b.example"),
+        stored("poser", "id.Bänker.example.x.test.", "bänker.example.bänker.example", "a.test.b"),
         *(stored(f"brand-{n}", "bänker.example", name='"The Bank"\t') for n in range(10)),
         *(
             stored(f"typo-{n}", f"{name}.example", name="THE BANK", sender=f"x@{name}.example")
@@ -287,17 +297,23 @@ def _feed() -> list[dict]:
         ("Domain", "shop.example"),
         ("domain|ip", "shop.example|192.0.2.9"),
         ("email-src", " MAL@x.example"),
-        *(
-            ("ip-dst", block)
-            for block in ["192.0.2.9\n", "192.0.2.15/29", "0.0.0.0/0", "192.0.2.0/33", "1.2.3", None]
-        ),
+        ("ip-dst", "192.0.2.9\n"),
+        ("ip-dst", "192.0.2.15/29"),
+        ("ip-dst", "0.0.0.0/0"),
+        ("ip-dst", "192.0.2.0/33"),
+        ("ip-dst", "1.2.3"),
+        ("ip-dst", None),
     )
     return entries + entries[:3]
 
 
 def _sent_alerts() -> list[dict]:
-    sent = [("copied", 0), ("copied", 0), ("time-0", 1), ("time-0", 2), ("alerted", 0), ("digest", 0)]
-    rows = [{"id": name, "source_mail": MAILBOX, "sent_at": minutes(at)} for name, at in sent]
+    sent = {"copied": [0, 0], "time-0": [1, 2], "alerted": [0], "digest": [0]}
+    rows = [
+        {"id": mail_id, "source_mail": MAILBOX, "sent_at": minutes(minute)}
+        for mail_id, times in sent.items()
+        for minute in times
+    ]
     return [*rows, {"id": "twins", "source_mail": DROPPED_MAILBOX, "sent_at": minutes(0)}]
 
 

@@ -1,9 +1,10 @@
-"""Comparing results, and changing session settings for a while."""
+"""Comparing results, changing session settings for a while, and staging crashes."""
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -32,6 +33,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Interrupted(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def interrupted_at(owner: type, method: str, after_calls: int = 0) -> Iterator[None]:
+    """Crash once ``method`` has completed ``after_calls`` times; by default on entering it."""
+    original, completed = getattr(owner, method), []
+
+    def crashing(*arguments: object, **options: object) -> object:
+        if after_calls:
+            completed.append(original(*arguments, **options))
+        if len(completed) == after_calls:
+            raise Interrupted("stopped on purpose")
+        return completed[-1]
+
+    with mock.patch.object(owner, method, crashing):
+        yield
+
+
 @cache
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables of ``data_dir`` as views."""
@@ -45,6 +66,15 @@ def sql_result(name: str, data_dir: str) -> pa.Table:
     return database(data_dir).sql(result_sql(name)).to_arrow_table()
 
 
+def listed_domains(data_dir: str) -> set[str]:
+    return set(sql_result("load_indicators", data_dir)["indicator"].to_pylist())
+
+
+def is_listed(host: str, indicators: set[str]) -> bool:
+    dotted = "." + host.lower().rstrip(".")
+    return any(dotted.endswith("." + indicator) for indicator in indicators)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     rows = [tuple(row) for row in frame.select(*(columns or frame.columns)).collect()]
