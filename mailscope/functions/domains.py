@@ -64,6 +64,8 @@ class PublicSuffixes:
             labels = name.split(".")
             wildcards = tuple(place for place, label in enumerate(labels) if label == "*")
             self._rules[_RuleShape(name != rule, len(labels), wildcards)].add(name)
+        by_precedence = sorted(self._rules, reverse=True)
+        self._shapes = {f"_spelling_{n}": shape for n, shape in enumerate(by_precedence)}
 
     @classmethod
     def from_table(cls, suffix_rules: DataFrame) -> Self:
@@ -85,11 +87,13 @@ class PublicSuffixes:
             "public_suffix": last_labels(name, F.coalesce(length, F.lit(0))),
             "base_domain": F.when(length.isNull(), unmatched).otherwise(_label(name, length + 1)),
         }
+        spellings = {column: shape.spell(name) for column, shape in self._shapes.items()}
         return (
             rows.withColumn("_name", text.trim_end(F.col(host), "."))
-            .withColumn("_suffix_labels", self._suffix_labels(name))
+            .withColumns(spellings)
+            .withColumn("_suffix_labels", self._suffix_labels())
             .withColumns(parts)
-            .drop("_name", "_suffix_labels")
+            .drop("_name", "_suffix_labels", *spellings)
         )
 
     def with_registered_domain(self, rows: DataFrame, host: str, domain: str) -> DataFrame:
@@ -99,14 +103,20 @@ class PublicSuffixes:
         split = self.split(rows, host).select(*rows.columns, once(registered).alias(domain))
         return split.dropna(subset=domain)
 
-    def _suffix_labels(self, host: Column) -> Column:
+    def _suffix_labels(self) -> Column:
         """How many labels the host's public suffix has; null if no rule matches."""
         matches = [
-            F.when(shape.spell(host).isin(sorted(names)), shape.n_labels - shape.is_exception)
-            for shape, names in sorted(self._rules.items(), reverse=True)
+            F.when(_is_among(spelling, self._rules[shape]), shape.n_labels - shape.is_exception)
+            for spelling, shape in self._shapes.items()
         ]
         return F.coalesce(*matches, F.lit(None).cast("int"))
 
 
+def _is_among(column: str, names: set[str]) -> Column:
+    """Like ``isin``, which would take seconds to hand thousands of names to the JVM one by one."""
+    literals = ", ".join(f"string(X'{name.encode().hex()}')" for name in sorted(names))
+    return F.expr(f"{column} IN ({literals})")
+
+
 def _label(host: Column, place_from_end: Column) -> Column:
     return F.split_part(host, F.lit("."), -place_from_end)

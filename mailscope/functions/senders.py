@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mailscope.functions import text
+from mailscope.functions.binding import let
 
 
 def is_from_header(header: Column) -> Column:
@@ -67,11 +68,14 @@ def sender_key(email_address: Column) -> Column:
     return F.lower(text.null_if_empty(email_address))
 
 
-def _sender(name: Column, address: Column) -> Column:
-    has_at = address.contains("@")
-    return F.struct(
-        name.alias("name"),
-        address.alias("email_address"),
-        text.before_last(address, "@").alias("username"),
-        F.when(has_at, text.after_last(address, "@")).otherwise("").alias("domain_name"),
-    )
+def _sender(name: Column, email_address: Column) -> Column:
+    def fields(address: Column) -> Column:
+        domain = F.when(address.contains("@"), text.after_last(address, "@")).otherwise("")
+        return F.struct(
+            name.alias("name"),
+            address.alias("email_address"),
+            text.before_last(address, "@").alias("username"),
+            domain.alias("domain_name"),
+        )
+
+    return let(email_address, fields)

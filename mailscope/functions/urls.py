@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mailscope.functions import text
+from mailscope.functions.binding import let
 
 # The link-shortening services whose links are resolved.
 SHORTENERS = ("bit.ly", "goo.gl", "t.co", "amzn.to", "tinyurl.com", "youtu.be", "fkrt.it")
@@ -61,14 +62,18 @@ def has_unpaired_bracket(url: Column) -> Column:
 
 def url_host(url: Column) -> Column:
     """The lower-case host of an http(s) URL, without user and port; null if it has none."""
-    authority = _authority(url)
-    host_and_port = text.after_last(authority, "@")
-    host = (
-        F.when(_is_unpaired(authority), "")
-        .when(host_and_port.like("%[%]%"), F.regexp_extract(host_and_port, _BRACKETED, 1))
-        .otherwise(text.before_first(host_and_port, ":"))
-    )
-    return F.lower(text.null_if_empty(host))
+
+    def host_of(authority: Column) -> Column:
+        host_and_port = text.after_last(authority, "@")
+        is_bracketed = host_and_port.contains("[") & host_and_port.rlike(_BRACKETED)
+        host = (
+            F.when(_is_unpaired(authority), "")
+            .when(is_bracketed, F.regexp_extract(host_and_port, _BRACKETED, 1))
+            .otherwise(text.before_first(host_and_port, ":"))
+        )
+        return text.null_if_empty(host)
+
+    return F.lower(let(_authority(url), host_of))
 
 
 def with_scheme(url: Column) -> Column:

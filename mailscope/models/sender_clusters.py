@@ -12,7 +12,7 @@ MEASURES = ["n_mails", "n_mailboxes", "n_urls", "n_hosts"]
 
 _MAX_ITERATIONS = 50
 # On the logarithmic scale of the points, a centre that moves less than this has settled.
-_TOLERANCE = 0.01
+_TOLERANCE = 0.001
 
 
 def sender_profiles(formatted: DataFrame) -> DataFrame:

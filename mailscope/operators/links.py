@@ -9,8 +9,9 @@ from mailscope.functions import mime, urls
 from mailscope.functions.binding import let, once
 from mailscope.functions.domains import PublicSuffixes
 from mailscope.operators.messages import decoded_body, per_message
-from mailscope.scaling.joins import lookup
+from mailscope.scaling.joins import is_small, lookup
 from mailscope.schemas import MAIL_KEY
+from mailscope.workspace import materialize
 
 
 def message_links(messages: DataFrame, *carried: str) -> DataFrame:
@@ -66,13 +67,26 @@ def resolve(links: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def resolve_short(
+    links: DataFrame, redirects: DataFrame, shorteners: Sequence[str] = urls.SHORTENERS
+) -> DataFrame:
+    """``resolve`` for short links only. If that takes a shuffle, the other links stay out of it."""
+    targets = short_link_targets(redirects, shorteners)
+    if is_small(targets):
+        return resolve(links, targets)
+    links = materialize(links)
+    is_short = F.coalesce(urls.is_short(F.col("url"), shorteners), F.lit(False))
+    others = links.where(~is_short).withColumn("resolved_url", F.col("url"))
+    return resolve(links.where(is_short), targets).unionByName(others)
+
+
 def resolved_links(
     messages: DataFrame, redirects: DataFrame, shorteners: Sequence[str] = urls.SHORTENERS
 ) -> DataFrame:
     """``message_links`` with ``is_short``, ``resolved_url`` and that URL's ``host``."""
     links = message_links(messages).withColumn("is_short", urls.is_short(F.col("url"), shorteners))
-    resolved = resolve(links, short_link_targets(redirects, shorteners))
-    return resolved.withColumn("host", urls.url_host(F.col("resolved_url")))
+    resolved = resolve_short(links, redirects, shorteners)
+    return resolved.withColumn("host", once(urls.url_host(F.col("resolved_url"))))
 
 
 def linked_hosts(links: DataFrame, suffixes: PublicSuffixes) -> DataFrame:

@@ -14,8 +14,9 @@ from mailscope.functions.domains import canonical_host, label_count, last_labels
 from mailscope.operators import links
 from mailscope.operators.listing import of_mailboxes
 from mailscope.operators.messages import in_inbox, per_message
-from mailscope.scaling.joins import lookup, unseen
+from mailscope.scaling.joins import is_small, lookup, unseen
 from mailscope.schemas import MAIL_KEY
+from mailscope.workspace import materialize
 
 LINK = "link"
 SENDER = "sender"
@@ -34,8 +35,19 @@ def with_parent_domains(rows: DataFrame, host: str = "host") -> DataFrame:
 def under_indicators(
     rows: DataFrame, indicators: DataFrame, host: str = "host", *, costly: bool = False
 ) -> DataFrame:
-    """Each row joined to every indicator that its canonical ``host`` matches."""
-    return lookup(with_parent_domains(rows, host), indicators, ["indicator"], costly=costly)
+    """Each row joined to every indicator that its canonical ``host`` matches.
+
+    A small feed is probed while the rows are scanned. A large one is matched with the distinct
+    hosts first, so that the rows meet only the listed hosts that mail really has. ``costly`` is as
+    in ``lookup``.
+    """
+    if is_small(indicators):
+        return with_parent_domains(rows, host).join(indicators, "indicator")
+    if costly:
+        rows = materialize(rows)
+    candidates = with_parent_domains(rows.select(host).distinct(), host)
+    listed = materialize(lookup(candidates, indicators, ["indicator"], costly=True))
+    return lookup(rows, listed, [host])
 
 
 def flag_listed(rows: DataFrame, indicators: DataFrame, host: str = "host") -> DataFrame:

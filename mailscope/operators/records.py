@@ -16,6 +16,8 @@ from mailscope.operators.messages import decoded_body, per_message
 from mailscope.scaling.joins import lookup
 from mailscope.schemas import FORMATTED_MAIL, MAIL_KEY, MAIL_MESSAGES, QUARANTINED_MESSAGES
 
+_INPUT_PARTITION = "input_partition"
+
 
 def parse_messages(
     messages: DataFrame, keep_copies: bool = False, zone: str = times.LOCAL_ZONE
@@ -50,8 +52,11 @@ def parse_messages(
         .select(*MAIL_KEY, facts.alias("facts"))
     )
     if keep_copies:
-        groups = parsed.withColumn("part", F.spark_partition_id()).groupBy(*MAIL_KEY, "part")
-        merged = groups.agg(F.first("facts").alias("facts"), F.count("*").alias("n_copies"))
+        merged = (
+            parsed.withColumn(_INPUT_PARTITION, F.spark_partition_id())
+            .groupBy(*MAIL_KEY, _INPUT_PARTITION)
+            .agg(F.first("facts").alias("facts"), F.count("*").alias("n_copies"))
+        )
     else:
         merged = parsed.dropDuplicates(MAIL_KEY).withColumn("n_copies", F.lit(1))
     return merged.select("*", "facts.*").drop("facts")
@@ -64,16 +69,19 @@ def extract(
     shorteners: Sequence[str] = urls.SHORTENERS,
 ) -> DataFrame:
     """Complete ``parse_messages``: resolve short links and list the hosts and base domains."""
-    targets = links.short_link_targets(redirects, shorteners)
-    listed = _with_link_lists(parsed, targets, suffixes, urls.url_host(F.col("resolved_url")))
+    resolved = links.resolve_short(_link_rows(parsed), redirects, shorteners)
+    listed = _link_lists(resolved, urls.url_host(F.col("resolved_url")), suffixes)
     bad_url = F.when(F.exists("list_urls", urls.has_unpaired_bracket), "bad_url")
     return listed.withColumn("reason", F.coalesce("reason", bad_url))
 
 
 def accepted_records(extracted: DataFrame) -> DataFrame:
     """The formatted rows of the sound messages of ``extract``: one per From header and copy."""
-    every_sender = F.flatten(F.array_repeat("senders", F.col("n_copies").cast("int")))
-    return _formatted(extracted.where(F.col("reason").isNull()).select("*", F.inline(every_sender)))
+    return _formatted(
+        extracted.where(F.col("reason").isNull())
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "n_copies")))
+        .select("*", F.inline("senders"))
+    )
 
 
 def faulty_messages(parsed: DataFrame, redirects: DataFrame) -> DataFrame:
@@ -115,29 +123,36 @@ def tolerant_records(
         urls=urls.find_tidy_urls(mime.tolerant_body(F.col("payload"))),
     )
     host = urls.url_host(urls.with_scheme(F.col("resolved_url")))
+    resolved = links.resolve(_link_rows(parsed), links.current_targets(redirects))
     return _formatted(
-        _with_link_lists(parsed, links.current_targets(redirects), suffixes, host)
+        _link_lists(resolved, host, suffixes)
         .withColumn("list_urls", F.array_distinct("list_urls"))
         .withColumn("sender", senders.tolerant_sender(F.col("from_value")))
         .select("*", "sender.*")
     )
 
 
-def _with_link_lists(
-    parsed: DataFrame, targets: DataFrame, suffixes: PublicSuffixes, host: Column
-) -> DataFrame:
-    """Replace ``urls`` by the lists of resolved URLs, hosts and base domains.
+def _row_key(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name in (*MAIL_KEY, _INPUT_PARTITION)]
 
-    The rest of a message rides on its first link alone. Where ``targets`` is small the regrouping
-    needs no shuffle, as ``parsed`` is already partitioned by message.
-    """
-    keys = [name for name in parsed.columns if name in (*MAIL_KEY, "part")]
+
+def _link_rows(parsed: DataFrame) -> DataFrame:
+    """One row per ``url`` of each message, at least one. The rest rides on the first row alone."""
+    keys = _row_key(parsed)
     rest = F.struct(*(name for name in parsed.columns if name not in (*keys, "urls")))
     is_first = F.coalesce("place", F.lit(0)) == 0
-    link_rows = parsed.select("*", F.posexplode_outer("urls").alias("place", "url")).select(
+    return parsed.select("*", F.posexplode_outer("urls").alias("place", "url")).select(
         *keys, "place", "url", F.when(is_first, rest).alias("rest")
     )
-    split = suffixes.split(links.resolve(link_rows, targets).withColumn("host", host))
+
+
+def _link_lists(resolved: DataFrame, host: Column, suffixes: PublicSuffixes) -> DataFrame:
+    """Resolved ``_link_rows`` as messages again, with lists of URLs, hosts and base domains.
+
+    Unless resolving took a shuffle, the rows are still partitioned by message and this takes none.
+    """
+    keys = _row_key(resolved)
+    split = suffixes.split(resolved.withColumn("host", host))
     link = F.struct("place", "resolved_url", "host", "base_domain")
     regrouped = split.groupBy(*keys).agg(
         F.first("rest", ignorenulls=True).alias("rest"),

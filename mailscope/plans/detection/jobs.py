@@ -1,11 +1,10 @@
 """Jobs that match mail against the threat feed, raise alerts, and report on both."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailscope.operators import feed, mail, matching, precise_matching, reports, sketches
 from mailscope.plans.inbox.jobs import poll_inboxes
-from mailscope.plans.inputs import mail_and_indicators, read_indicators, replay_landing
+from mailscope.plans.inputs import mail_and_indicators, read_indicators
 from mailscope.schemas import ALERTS, FLATTENED_MAIL, FORMATTED_MAIL, MAIL_KEY
 from mailscope.sources.batch_log import BatchLog
 from mailscope.sources.inputs import read_table, read_tables
@@ -148,7 +147,8 @@ def stream_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     folder = work_folder(spark, "stream_alerts", work_dir)
     indicators, sent = read_indicators(spark, data_dir), read_table(spark, data_dir, "sent_alerts")
     alerts = BatchLog(spark, f"{folder}/landed_alerts", detection.LANDED_ALERTS)
-    backfill, landed = replay_landing(spark, data_dir, folder)
+    backfill = Backfill(spark, data_dir, folder)
+    landed = backfill.in_order("landing_records")
     backfill.run(detection.start_alerting, landed, indicators, sent, alerts)
     return alerts.read()
 
@@ -158,8 +158,8 @@ def stream_feed_sweep(spark: SparkSession, data_dir: str, work_dir: str | None =
     folder = work_folder(spark, "stream_feed_sweep", work_dir)
     stored = read_table(spark, data_dir, "formatted_mail")
     swept = BatchLog(spark, f"{folder}/swept_mail", detection.SWEPT_MAIL)
-    backfill = Backfill(spark, folder)
-    entries = backfill.replay(read_table(spark, data_dir, "threat_feed"), F.col("entry_id"))
+    backfill = Backfill(spark, data_dir, folder)
+    entries = backfill.in_order("threat_feed")
     backfill.run(detection.start_sweeping, entries, stored, swept)
     return swept.read()
 
@@ -169,8 +169,9 @@ def stream_mail_feed_matches(
 ) -> DataFrame:
     """Match live mail against a live feed, whichever comes first, and return all matches."""
     folder = work_folder(spark, "stream_mail_feed_matches", work_dir)
-    backfill, landed = replay_landing(spark, data_dir, folder)
-    entries = backfill.replay(read_table(spark, data_dir, "threat_feed"), F.col("entry_id"))
+    backfill = Backfill(spark, data_dir, folder)
+    landed = backfill.in_any_order("landing_records")
+    entries = backfill.in_any_order("threat_feed")
     path = f"{folder}/live_matches"
     backfill.run(detection.start_live_matching, landed, entries, path)
     return spark.read.schema(detection.LIVE_MATCHES).parquet(path)

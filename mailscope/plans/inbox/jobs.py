@@ -1,7 +1,6 @@
 """Jobs over inbox listings and raw messages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailscope.functions import wire
 from mailscope.operators import landing, links, listing, messages, records
@@ -52,14 +51,12 @@ def stream_inbox_to_topic(
 ) -> DataFrame:
     """Publish inbox mail as it is fetched, each row exactly once, and return all records."""
     folder = work_folder(spark, "stream_inbox_to_topic", work_dir)
-    raw, mailboxes, redirects = read_tables(
-        spark, data_dir, "mail_messages", "mailboxes", "redirects"
-    )
+    mailboxes, redirects = read_tables(spark, data_dir, "mailboxes", "redirects")
     suffixes = read_suffixes(spark, data_dir)
     topic = FolderTopic(spark, f"{folder}/topic")
     quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINED_MESSAGES)
-    backfill = Backfill(spark, folder)
-    fetches = backfill.replay(raw, F.col("internal_date").try_cast("long"))
+    backfill = Backfill(spark, data_dir, folder)
+    fetches = backfill.in_any_order("mail_messages")
     backfill.run(start_publishing, fetches, mailboxes, redirects, suffixes, topic, quarantine)
     return _as_published(topic.read())
 

@@ -1,11 +1,9 @@
 """Inputs that many jobs share."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailscope.operators import feed
 from mailscope.sources.inputs import read_table
-from mailscope.streaming.backfill import Backfill
 
 
 def read_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +14,3 @@ def read_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def mail_and_indicators(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The formatted table and the phishing domains to match it against."""
     return read_table(spark, data_dir, "formatted_mail"), read_indicators(spark, data_dir)
-
-
-def replay_landing(spark: SparkSession, data_dir: str, folder: str) -> tuple[Backfill, DataFrame]:
-    """A backfill in ``folder``, and the landing table as its stream, in arrival order."""
-    backfill = Backfill(spark, folder)
-    return backfill, backfill.replay(read_table(spark, data_dir, "landing_records"), F.col("seq"))

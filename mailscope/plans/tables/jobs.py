@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.operators import flattening, landing, merging, upkeep
-from mailscope.plans.inputs import replay_landing
 from mailscope.schemas import (
     COMPACTED_LANDING,
     FLATTENED_MAIL,
@@ -23,6 +22,7 @@ from mailscope.sources.keyed_table import KeyedTable
 from mailscope.sources.parquet import ParquetTable, replace_table
 from mailscope.sources.topics import FolderTopic
 from mailscope.streaming import ingest
+from mailscope.streaming.backfill import Backfill
 from mailscope.workspace import materialize, work_folder
 
 TABLES_WITH_MAILBOXES = ("formatted_mail", "mail_messages", "listing_pages", "sent_alerts")
@@ -153,7 +153,8 @@ def stream_topic_to_landing(
     """Load the topic's raw values into the landing table exactly once, and return that table."""
     folder = work_folder(spark, "stream_topic_to_landing", work_dir)
     path = f"{folder}/landing"
-    backfill, values = replay_landing(spark, data_dir, folder)
+    backfill = Backfill(spark, data_dir, folder)
+    values = backfill.in_any_order("landing_records")
     backfill.run(ingest.start_landing, values, path)
     return ingest.read_landing(spark, path)
 
@@ -164,7 +165,8 @@ def stream_merge_formatted(
     """Keep a formatted table current as records land, and return it."""
     folder = work_folder(spark, "stream_merge_formatted", work_dir)
     formatted = KeyedTable(spark, f"{folder}/formatted", FORMATTED_MAIL)
-    backfill, landed = replay_landing(spark, data_dir, folder)
+    backfill = Backfill(spark, data_dir, folder)
+    landed = backfill.in_any_order("landing_records")
     backfill.run(ingest.start_refreshing, landed, formatted, None)
     return formatted.read()
 
@@ -176,7 +178,8 @@ def stream_merge_flattened(
     folder = work_folder(spark, "stream_merge_flattened", work_dir)
     formatted = KeyedTable(spark, f"{folder}/formatted", FORMATTED_MAIL)
     flattened = KeyedTable(spark, f"{folder}/flattened", FLATTENED_MAIL)
-    backfill, landed = replay_landing(spark, data_dir, folder)
+    backfill = Backfill(spark, data_dir, folder)
+    landed = backfill.in_any_order("landing_records")
     backfill.run(ingest.start_refreshing, landed, formatted, flattened)
     return flattened.read()
 
@@ -187,7 +190,8 @@ def stream_drop_repeats(
     """Pass on only the new and changed records of the poll stream, and return which those were."""
     folder = work_folder(spark, "stream_drop_repeats", work_dir)
     passed = BatchLog(spark, f"{folder}/passed_records", PASSED_RECORDS)
-    backfill, landed = replay_landing(spark, data_dir, folder)
+    backfill = Backfill(spark, data_dir, folder)
+    landed = backfill.in_order("landing_records")
     backfill.run(ingest.start_dropping_repeats, landed, passed)
     return passed.read().select("seq", "id", "change_type")
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.operators import bursts, profiles, sketches
-from mailscope.plans.inputs import replay_landing
 from mailscope.sources.batch_log import BatchLog
 from mailscope.sources.inputs import read_table
 from mailscope.sources.keyed_table import KeyedTable
 from mailscope.sources.parquet import replace_table
 from mailscope.streaming import detection, traffic
+from mailscope.streaming.backfill import Backfill
 from mailscope.workspace import work_folder
 
 
@@ -57,7 +57,8 @@ def stream_hourly_hosts(
     """Keep hourly counts of the mail that links to each host as records land, and return them."""
     folder = work_folder(spark, "stream_hourly_hosts", work_dir)
     counts = KeyedTable(spark, f"{folder}/hourly_hosts", traffic.HOURLY_HOSTS, traffic.HOURLY_KEY)
-    backfill, landed = replay_landing(spark, data_dir, folder)
+    backfill = Backfill(spark, data_dir, folder)
+    landed = backfill.in_any_order("landing_records")
     backfill.run(traffic.start_counting_hosts, landed, counts)
     return counts.read()
 
@@ -69,7 +70,8 @@ def stream_first_seen_hosts(
     folder = work_folder(spark, "stream_first_seen_hosts", work_dir)
     stored = read_table(spark, data_dir, "formatted_mail")
     announced = BatchLog(spark, f"{folder}/new_hosts", detection.NEW_HOSTS)
-    backfill, landed = replay_landing(spark, data_dir, folder)
+    backfill = Backfill(spark, data_dir, folder)
+    landed = backfill.in_order("landing_records")
     backfill.run(detection.start_announcing_hosts, landed, stored, announced)
     return announced.read()
 
@@ -81,6 +83,7 @@ def stream_sender_bursts(
     folder = work_folder(spark, "stream_sender_bursts", work_dir)
     sendings = BatchLog(spark, f"{folder}/sendings", bursts.SENDINGS)
     found = KeyedTable(spark, f"{folder}/bursts", bursts.BURSTS, bursts.SLOT_KEY)
-    backfill, landed = replay_landing(spark, data_dir, folder)
+    backfill = Backfill(spark, data_dir, folder)
+    landed = backfill.in_any_order("landing_records")
     backfill.run(traffic.start_finding_bursts, landed, sendings, found)
     return found.read().drop("slot")

@@ -35,7 +35,6 @@ def extended(schema: StructType, **fields: DataType) -> StructType:
 
 # A message id is unique only within its mailbox.
 MAIL_KEY = ["source_mail", "id"]
-SENDER_COLUMNS = ["name", "email_address", "username", "domain_name"]
 LIST_COLUMNS = ["list_urls", "list_url_domains", "list_base_domains"]
 
 # A Spark type cannot recurse, so MIME parts are declared to a fixed depth.

@@ -36,24 +36,39 @@ class BatchLog:
         self._schema = schema
         self._stored_schema = extended(schema, batch=LONG, tag=TEXT)
         self._format = file_format
+        self._listed_by_writer: list[Batch] | None = None
+        self._own_batches: list[Batch] = []
 
     def batches(self) -> list[Batch]:
-        """The finished appends, oldest first."""
+        """The finished appends, oldest first. The table's one writer lists them only once."""
+        if self._listed_by_writer is not None:
+            return list(self._listed_by_writer)
         found = folders.finished_folders(self._spark, f"{self._path}/batch=*/tag=*")
         names = ((_BATCH_FOLDER.search(path), path) for path in found)
         return sorted(Batch(int(name[1]), name[2], path) for name, path in names)
 
     def has(self, tag: str) -> bool:
         """Whether an append with this tag has finished, so that repeating it can be skipped."""
-        return bool(folders.finished_folders(self._spark, f"{self._path}/batch=*/tag={tag}"))
+        return any(batch.tag == tag for batch in self.batches())
 
     def append(self, rows: DataFrame, tag: str = "run") -> Batch:
         """Add ``rows`` as the next batch. ``tag`` must be fit for a folder name."""
-        number = max((batch.number for batch in self.batches()), default=0) + 1
+        earlier = self.batches()
+        number = earlier[-1].number + 1 if earlier else 1
         batch = Batch(number, tag, f"{self._path}/batch={number}/tag={tag}")
+        self._listed_by_writer = None
         folders.marked_writer(rows.select(*self._schema.names)).save(batch.path, self._format)
+        self._listed_by_writer = [*earlier, batch]
+        self._own_batches.append(batch)
         return batch
 
+    def discard_own_batches(self, before: int) -> None:
+        """Remove the batches with a number below ``before`` that this object itself appended."""
+        while self._own_batches and self._own_batches[0].number < before:
+            file_system, own_folder = folders.locate(self._spark, self._own_batches.pop(0).path)
+            file_system.delete(own_folder, True)
+        self._listed_by_writer = None
+
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
         return self.read_numbered(self.batches() if batches is None else batches).drop("batch")

@@ -11,6 +11,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """A table that is a folder, as a stream of its files."""
+    reader = spark.readStream.schema(INPUT_TABLES[name])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
+        f"{data_dir}/{name}.parquet"
+    )
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from mailscope import folders
 from mailscope.scaling.joins import lookup
 from mailscope.schemas import LONG, extended
 from mailscope.sources.batch_log import Batch, BatchLog
@@ -45,7 +44,6 @@ class KeyedTable:
         self._schema = schema
         self._fold_after = fold_after
         self._log = BatchLog(spark, path, extended(schema, seq=LONG, is_row=BooleanType()))
-        self._own_batches: list[Batch] = []
 
     def create_if_absent(self, initial: DataFrame | None = None) -> None:
         """Start the table with the ``initial`` rows, or empty, unless it exists."""
@@ -55,7 +53,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Having no ``seq``, they yield to any later upsert."""
         unversioned = {"seq": F.lit(None).cast(LONG), "is_row": F.lit(True)}
-        self._write(rows.withColumns(unversioned), _SNAPSHOT)
+        self._log.append(rows.withColumns(unversioned), _SNAPSHOT)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -74,7 +72,8 @@ class KeyedTable:
         if replaced is not None:
             cleared = replaced.select(*self.keys, "seq", F.lit(False).alias("is_row"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        return self._log.read([self._write(changes, _CHANGES)]).where("is_row").drop("is_row")
+        stored = self._log.read([self._log.append(changes, _CHANGES)])
+        return stored.where("is_row").drop("is_row")
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -87,20 +86,14 @@ class KeyedTable:
         that this fold makes obsolete stay, for the sake of running readers.
         """
         oldest_needed = self._current_batches()[0].number
-        self._write(self._resolved(), _SNAPSHOT)
-        while self._own_batches[0].number < oldest_needed:
-            file_system, own_folder = folders.locate(self._spark, self._own_batches.pop(0).path)
-            file_system.delete(own_folder, True)
+        self._log.append(self._resolved(), _SNAPSHOT)
+        self._log.discard_own_batches(before=oldest_needed)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that the table no longer reads, for a retention job to expire."""
         oldest_needed = self._current_batches()[0].number
         return [batch.path for batch in self._log.batches() if batch.number < oldest_needed]
 
-    def _write(self, rows: DataFrame, tag: str) -> Batch:
-        self._own_batches.append(self._log.append(rows, tag))
-        return self._own_batches[-1]
-
     def _current_batches(self) -> list[Batch]:
         """The newest snapshot and the changes after it."""
         batches = self._log.batches()

@@ -1,5 +1,6 @@
 """Running a streaming query over stored history, to build its tables from the start."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,48 +8,85 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailscope import folders
+from mailscope.scaling.heavy_hitters import shuffle_width
+from mailscope.scaling.joins import estimated_bytes
+from mailscope.session import configured
+from mailscope.sources.inputs import read_table, stream_table
 
-DEFAULT_SLICES = 3
+DEFAULT_BATCHES = 3
+
+# The column that tells in which order a table's rows came.
+_ARRIVAL_ORDER = {
+    "landing_records": "seq",
+    "threat_feed": "entry_id",
+    "mail_messages": "internal_date",
+}
+_INPUT_BYTES_PER_PARTITION = 32 * 2**20
 
 
 class Backfill:
-    """Feeds stored tables to one streaming query in ordered slices, a micro-batch for each.
+    """Feeds whole tables of ``data_dir`` to one streaming query, in several micro-batches.
 
-    A file source promises no order among files that are present together. So the slices wait in
-    one folder, and each is moved to the watched one only when the one before has been handled. An
-    interrupted backfill carries on when it is run again in the same ``folder``.
+    An interrupted backfill carries on when it is run again in the same ``folder``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_slices: int = DEFAULT_SLICES) -> None:
-        self.folder = folder
+    def __init__(
+        self, spark: SparkSession, data_dir: str, folder: str, n_batches: int = DEFAULT_BATCHES
+    ) -> None:
         self._spark = spark
-        self._n_slices = n_slices
-        self._inputs: list[str] = []
+        self._data_dir = data_dir
+        self._folder = folder
+        self._n_batches = n_batches
+        self._sliced: list[str] = []
+        self._input_bytes = 0
+
+    def in_any_order(self, name: str) -> DataFrame:
+        """A table as a stream. It is read where it lies, if it has a file for every batch."""
+        table = read_table(self._spark, self._data_dir, name)
+        n_files = len(table.inputFiles())
+        if n_files < self._n_batches:
+            return self.in_order(name)
+        self._input_bytes += estimated_bytes(table)
+        return stream_table(self._spark, self._data_dir, name, math.ceil(n_files / self._n_batches))
 
-    def replay(self, table: DataFrame, order: Column) -> DataFrame:
-        """``table`` as a stream that ``run`` fills in ascending, numeric ``order``."""
-        home = f"{self.folder}/replay/{len(self._inputs)}"
-        self._inputs.append(home)
+    def in_order(self, name: str) -> DataFrame:
+        """A table as a stream whose batches follow the order in which its rows came.
+
+        A file source promises no order among files that are present together. So the table is cut
+        into slices, and ``run`` moves each to the watched folder once the one before is handled.
+        """
+        table = read_table(self._spark, self._data_dir, name)
+        home = f"{self._folder}/slices/{name}"
+        self._sliced.append(home)
+        self._input_bytes += estimated_bytes(table)
         if not folders.is_finished(self._spark, f"{home}/waiting"):
-            sliced = table.withColumn("slice", _slice_number(table, order, self._n_slices))
+            order = F.col(_ARRIVAL_ORDER[name]).try_cast("long")
+            sliced = table.withColumn("slice", _slice_number(table, order, self._n_batches))
             folders.marked_writer(sliced).partitionBy("slice").parquet(f"{home}/waiting")
         folders.make(self._spark, f"{home}/arrived")
         reader = self._spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         return reader.parquet(f"{home}/arrived")
 
     def run(self, start: Callable[..., StreamingQuery], *arguments: object) -> None:
-        """Run ``start(*arguments)`` over all slices, resuming it from its checkpoint for each."""
+        """Run ``start(*arguments)`` to the end, resuming it from its checkpoint for each slice."""
         while True:
-            for home in self._inputs:
+            for home in self._sliced:
                 for name in self._waiting(home)[:1]:
                     folders.move(self._spark, f"{home}/waiting/{name}", f"{home}/arrived/{name}")
-            query = start(*arguments, checkpoint=f"{self.folder}/checkpoint", interval=None)
+            with configured(self._spark, {"spark.sql.shuffle.partitions": str(self._width())}):
+                query = start(*arguments, checkpoint=f"{self._folder}/checkpoint", interval=None)
             query.awaitTermination()
-            if not any(map(self._waiting, self._inputs)):
+            if not any(map(self._waiting, self._sliced)):
                 return
 
+    def _width(self) -> int:
+        """The session's shuffle width, or less for a small input. Spark never coalesces state."""
+        needed = self._input_bytes // _INPUT_BYTES_PER_PARTITION
+        cores = self._spark.sparkContext.defaultParallelism
+        return min(shuffle_width(self._spark), max(needed, cores))
+
     def _waiting(self, home: str) -> list[str]:
-        names = (f"slice={number}" for number in range(self._n_slices))
+        names = (f"slice={number}" for number in range(self._n_batches))
         return [name for name in names if folders.exists(self._spark, f"{home}/waiting/{name}")]
 
 

@@ -66,15 +66,14 @@ def start_sweeping(
 ) -> StreamingQuery:
     """Append each stored mail once, with the first arriving feed entry that hits it.
 
-    ``feed`` must arrive in ``entry_id`` order. The hosts of the stored mail are prepared once, and
-    a batch of entries small enough to be broadcast costs one scan of them.
+    ``feed`` must arrive in ``entry_id`` order. A batch of entries that is small enough to be
+    broadcast costs one scan of the stored mail's hosts, and shuffles only the hits.
     """
-    hosts = materialize(matching.candidate_hosts(formatted).drop("matched_on").distinct())
 
     def hit_mail(batch: DataFrame) -> DataFrame:
         entries = domain_entries(batch).select("indicator", "entry_id", "listed_at")
         first_entries = _firsts(entries, ["indicator"], "entry_id")
-        return matching.under_indicators(hosts, first_entries).drop("host")
+        return matching.hits(formatted, first_entries).select(*SWEPT_MAIL.names)
 
     handle = _append_firsts(hit_mail, MAIL_KEY, "entry_id", swept)
     return start_batches(feed, handle, checkpoint, interval)

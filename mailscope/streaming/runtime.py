@@ -1,22 +1,22 @@
 """How the streaming queries are started."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mailscope.session import configured
 from mailscope.workspace import scratch_scope
 
 # An interval of None means: work through what has arrived, then stop.
 DEFAULT_INTERVAL = "1 minute"
 
 # State that no watermark expires must live on disk instead of the executors' heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows for the progress report would put a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -73,14 +73,7 @@ def distinct_ever(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Have queries that start in the block keep their state in RocksDB, unless set otherwise."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    is_chosen = spark.conf.get(_STATE_STORE, None) is not None
+    return configured(spark, {} if is_chosen else _STATE_SETTINGS)

@@ -140,9 +140,12 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), INPUT_TABLES[name])
 
 
-def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """A data folder with the given tables; the others are empty."""
-    folder.mkdir(exist_ok=True)
+def write_tables(folder: Path, n_files: int = 1, **tables: list[dict]) -> str:
+    """A data folder with the given tables, dealt out over ``n_files`` each; others are empty."""
     for name in INPUT_TABLES:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        table_folder = folder / f"{name}.parquet"
+        table_folder.mkdir(parents=True)
+        for number in range(n_files):
+            rows = tables.get(name, [])[number::n_files]
+            pq.write_table(arrow_table(name, rows), table_folder / f"{number}.parquet")
     return str(folder)

@@ -6,10 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from mailscope.session import build_session
+from mailscope.session import build_session, configured
 from tests import awkward_mail
 from tests.builders import write_tables
-from tests.support import LARGE_DATA_SETTINGS, settings
+from tests.support import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: nothing is broadcast and keys run hot."""
-    with settings(spark, LARGE_DATA_SETTINGS):
+    with configured(spark, LARGE_DATA_SETTINGS):
         yield
 
 
@@ -51,6 +51,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_mail.tables())
 
 
+@pytest.fixture(scope="session")
+def scattered_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward tables in several files each, so that streams get their rows out of order."""
+    return write_tables(tmp_path_factory.mktemp("scattered"), 5, **awkward_mail.tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

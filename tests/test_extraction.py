@@ -7,9 +7,10 @@ from mailscope.functions import domains, times, urls
 from mailscope.functions.domains import PublicSuffixes
 from mailscope.operators import links, messages, records
 from mailscope.plans.inbox import jobs
+from mailscope.session import configured
 from mailscope.workspace import materialize
 from tests.builders import check, encoded, frame, message, part
-from tests.support import rows_of, settings, sql_result
+from tests.support import rows_of, sql_result
 
 SUFFIXES = PublicSuffixes(["com", "net", "ly", "uk", "co.uk", "*.ck", "!www.ck"])
 LISTS = ("list_urls", "list_url_domains", "list_base_domains")
@@ -59,7 +60,7 @@ def test_receive_time_is_local_to_india_in_any_session(spark, session_zone):
         "soon": None,
         "-1": None,
     }
-    with settings(spark, {"spark.sql.session.timeZone": session_zone}):
+    with configured(spark, {"spark.sql.session.timeZone": session_zone}):
         found = evaluate(
             spark, lambda text: times.local_time_text(times.from_epoch_millis(text)), expected
         )

@@ -1,29 +1,50 @@
 """Every job whose result is stated in SQL returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from mailscope.plans.registry import all_jobs, has_sql
-from tests.support import assert_matches_sql, settings
-
-JOBS = all_jobs()
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
-
-
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
-
-
-def test_on_awkward_data_in_a_foreign_session(spark, awkward_dir, name):
-    # The awkward times fall into this zone's daylight-saving gap.
-    foreign = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}
-    with settings(spark, foreign):
-        assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
-
-
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_data_with_hot_keys(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
-
-
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), name, empty_dir)
+from mailscope.session import configured
+from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, sql_result
+
+JOBS = {name: job for name, job in all_jobs().items() if has_sql(name)}
+
+# The awkward times fall into this zone's daylight-saving gap.
+FOREIGN_SETTINGS = {
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.ansi.enabled": "false",
+}
+SCENARIOS = {
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", FOREIGN_SETTINGS),
+    "hot_keys": ("scattered_dir", LARGE_DATA_SETTINGS),
+    "empty": ("empty_dir", {}),
+}
+
+
+@pytest.fixture(scope="module", params=SCENARIOS)
+def scenario(request, spark):
+    """A data folder and the selected jobs' pending results on it.
+
+    Small jobs spend most of their time planning, so several run at once, each in its own session.
+    """
+    folder_fixture, settings = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(folder_fixture)
+
+    def run(name):
+        session = spark.newSession()
+        with configured(session, settings):
+            return JOBS[name](session, data_dir).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
+    names = [case["name"] for case in cases if case["scenario"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield data_dir, {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_result(scenario, name):
+    data_dir, pending = scenario
+    assert_same_rows(pending[name].result(), sql_result(name, data_dir))

@@ -13,8 +13,9 @@ from mailscope.scaling.graphs import connected_components
 from mailscope.scaling.heavy_hitters import hot_key_test
 from mailscope.scaling.joins import is_small, lookup, unseen
 from mailscope.scaling.ordered import Count, Nearest, scan_groups
+from mailscope.session import configured
 from tests.builders import frame, stored
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 N_ROWS = 90_000
 NO_SAFETY_NET = {
@@ -46,7 +47,7 @@ def test_only_a_key_that_would_overload_a_task_is_hot(skewed):
 def test_lookup_is_a_join_that_spreads_identical_copies(spark, skewed, how):
     rows = skewed.select("key")
     table = spark.range(2_500 if how == "left_anti" else -1, 4_000).toDF("key")
-    with settings(spark, NO_SAFETY_NET):
+    with configured(spark, NO_SAFETY_NET):
         joined, plain = lookup(rows, table, ["key"], how), rows.join(table, "key", how)
         assert_same_rows(joined.toArrow(), plain.toArrow())
         assert largest_task_share(joined) < 1 / 4 < 1 / 3 < largest_task_share(plain)
@@ -69,7 +70,7 @@ def test_scans_equal_windows_and_split_the_hot_group(spark, skewed):
         F.count("*").over(passed(F.asc("id"))).alias("n_before"),
         F.count("*").over(passed(F.desc("id"))).alias("n_after"),
     )
-    with settings(spark, NO_SAFETY_NET):
+    with configured(spark, NO_SAFETY_NET):
         scanned = scan_groups(
             skewed,
             ["key"],
@@ -92,7 +93,7 @@ def test_list_pairs_across_blocks(spark):
 
 def test_a_digest_is_flattened_by_many_tasks(spark):
     digest = frame(spark, "formatted_mail", [stored("a", *(f"h{n}.example" for n in range(60)))])
-    with settings(spark, NO_SAFETY_NET):
+    with configured(spark, NO_SAFETY_NET):
         flat = flattening.flatten(digest)
         assert flat.count() == flat.distinct().count() == 60**3
         assert largest_task_share(flat) < 1 / 3
@@ -104,7 +105,7 @@ def test_components_of_a_long_chain_among_stars_and_loners(spark):
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), ("loner", "loner")] * 2
     random.Random(3).shuffle(edges)
     # Tiny batches leave nearly all the work to the distributed contraction.
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
         found = connected_components(spark.createDataFrame(edges, "a string, b string"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in members) == sorted(map(sorted, groups))

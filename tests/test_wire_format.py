@@ -2,8 +2,7 @@
 
 import json
 
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -11,9 +10,10 @@ from mailscope.functions.wire import WIRE_KEYS
 from mailscope.operators.landing import parse_records
 from mailscope.plans.tables.jobs import republish_formatted
 from mailscope.schemas import FORMATTED_MAIL, LIST_COLUMNS
+from mailscope.session import configured
 from mailscope.sources.topics import from_kafka_messages, to_kafka_messages
 from tests.builders import START, arrow_table, frame, landed, on_wire, stored
-from tests.support import assert_same_rows, database, rows_of, settings
+from tests.support import assert_same_rows, database, rows_of
 
 TEXT = st.none() | st.text(max_size=6)
 ROWS = st.fixed_dictionaries(
@@ -23,7 +23,7 @@ ROWS = st.fixed_dictionaries(
 )
 
 
-@hypothesis_settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(rows=st.lists(ROWS, min_size=5, max_size=10))
 def test_parsing_undoes_publishing(spark, rows):
     values = to_kafka_messages(frame(spark, "formatted_mail", rows))
@@ -70,7 +70,7 @@ def test_kafka_messages_are_keyed_by_id_and_land_by_offset(spark):
         F.lit(7).alias("offset"),
         F.lit(f"{START}Z").cast("timestamp").alias("timestamp"),
     )
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         seq, content, loaded_at = from_kafka_messages(received).first()
     assert sent.first().key == "a"
     assert (seq, json.loads(content), loaded_at) == (7, json.loads(on_wire(record)), START)
