@@ -27,8 +27,8 @@ def prefix_length(block: Column) -> Column:
 
 def address_number(text: Column) -> Column:
     """The 32-bit value of an address, or of the address in a block."""
-    octets = F.split(text, "[./]")
-    return sum(F.get(octets, place).try_cast("long") * 256 ** (3 - place) for place in range(4))
+    octets = F.split(text, "[./]").try_cast("array<short>")
+    return sum(F.get(octets, place).cast("long") * 256 ** (3 - place) for place in range(4))
 
 
 def leading_bits(number: Column, length: Column) -> Column:

@@ -15,9 +15,12 @@ _BASE64 = r"\A[\w-]*=*\z"
 
 def decode_base64(data: Column) -> Column:
     """The bytes of URL-safe base64, padded or not; null if ``data`` is anything else."""
-    digits = text.without(data, "=")
-    standard = F.replace(F.replace(digits, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
-    return F.when(data.rlike(_BASE64) & (F.octet_length(digits) % 4 != 1), F.unbase64(standard))
+
+    def decode(digits: Column) -> Column:
+        standard = F.replace(F.replace(digits, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
+        return F.when(F.octet_length(digits) % 4 != 1, F.unbase64(standard))
+
+    return F.when(data.rlike(_BASE64), let(text.before_first(data, "="), decode))
 
 
 def top_level_pieces(payload: Column) -> Column:

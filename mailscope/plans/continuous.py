@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mailscope.plans.inputs import read_indicators
+from mailscope.plans.inputs import indicator_reader, table_reader
 from mailscope.schemas import FLATTENED_MAIL, FORMATTED_MAIL, QUARANTINED_MESSAGES
 from mailscope.sources.batch_log import BatchLog
 from mailscope.sources.exports import stream_exports
-from mailscope.sources.inputs import read_suffixes, read_tables
+from mailscope.sources.inputs import read_suffixes
 from mailscope.sources.keyed_table import KeyedTable
 from mailscope.sources.topics import FolderTopic, Topic
 from mailscope.streaming import detection, ingest
@@ -26,14 +26,14 @@ def watch_exports(
 ) -> list[StreamingQuery]:
     """Publish, land, merge and alert on the message files that arrive in ``export_dir``.
 
-    Mailboxes, redirects, suffix rules, the feed and the sent alerts are those of ``data_dir`` at
-    the start. All tables are kept in ``work_dir``, and so is the topic unless one is given. With an
+    Every batch uses the mailboxes, redirects, feed and sent alerts that ``data_dir`` has by then.
+    All tables are kept in ``work_dir``, and so is the topic unless one is given. With an
     ``interval`` of None the stages catch up one after the other and stop.
     """
-    mailboxes, redirects, sent = read_tables(
-        spark, data_dir, "mailboxes", "redirects", "sent_alerts"
+    mailboxes, redirects, sent = (
+        table_reader(spark, data_dir, name) for name in ("mailboxes", "redirects", "sent_alerts")
     )
-    suffixes, indicators = read_suffixes(spark, data_dir), read_indicators(spark, data_dir)
+    suffixes, indicators = read_suffixes(spark, data_dir), indicator_reader(spark, data_dir)
     topic = topic or FolderTopic(spark, f"{work_dir}/topic")
     quarantine = BatchLog(spark, f"{work_dir}/quarantine", QUARANTINED_MESSAGES)
     formatted = KeyedTable(spark, f"{work_dir}/formatted", FORMATTED_MAIL)

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.operators import feed, mail, matching, precise_matching, reports, sketches
 from mailscope.plans.inbox.jobs import poll_inboxes
-from mailscope.plans.inputs import mail_and_indicators, read_indicators
+from mailscope.plans.inputs import (
+    indicator_reader,
+    mail_and_indicators,
+    read_indicators,
+    table_reader,
+)
 from mailscope.schemas import ALERTS, FLATTENED_MAIL, FORMATTED_MAIL, MAIL_KEY
 from mailscope.sources.batch_log import BatchLog
 from mailscope.sources.inputs import read_table, read_tables
@@ -145,7 +150,8 @@ def noisy_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Alert on phishing mail as its records land, once per mail, and return all alerts."""
     folder = work_folder(spark, "stream_alerts", work_dir)
-    indicators, sent = read_indicators(spark, data_dir), read_table(spark, data_dir, "sent_alerts")
+    indicators = indicator_reader(spark, data_dir)
+    sent = table_reader(spark, data_dir, "sent_alerts")
     alerts = BatchLog(spark, f"{folder}/landed_alerts", detection.LANDED_ALERTS)
     backfill = Backfill(spark, data_dir, folder)
     landed = backfill.in_order("landing_records")
@@ -156,7 +162,7 @@ def stream_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def stream_feed_sweep(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Sweep the stored mail whenever feed entries arrive, and return each hit mail once."""
     folder = work_folder(spark, "stream_feed_sweep", work_dir)
-    stored = read_table(spark, data_dir, "formatted_mail")
+    stored = table_reader(spark, data_dir, "formatted_mail")
     swept = BatchLog(spark, f"{folder}/swept_mail", detection.SWEPT_MAIL)
     backfill = Backfill(spark, data_dir, folder)
     entries = backfill.in_order("threat_feed")

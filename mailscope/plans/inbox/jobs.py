@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.functions import wire
 from mailscope.operators import landing, links, listing, messages, records
+from mailscope.plans.inputs import table_reader
 from mailscope.schemas import MAIL_KEY, QUARANTINED_MESSAGES
 from mailscope.sources.batch_log import BatchLog
 from mailscope.sources.exports import read_exports, write_exports
@@ -51,7 +52,8 @@ def stream_inbox_to_topic(
 ) -> DataFrame:
     """Publish inbox mail as it is fetched, each row exactly once, and return all records."""
     folder = work_folder(spark, "stream_inbox_to_topic", work_dir)
-    mailboxes, redirects = read_tables(spark, data_dir, "mailboxes", "redirects")
+    mailboxes = table_reader(spark, data_dir, "mailboxes")
+    redirects = table_reader(spark, data_dir, "redirects")
     suffixes = read_suffixes(spark, data_dir)
     topic = FolderTopic(spark, f"{folder}/topic")
     quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINED_MESSAGES)
@@ -127,6 +129,12 @@ def host_base_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.linked_hosts(resolve_short_urls(spark, data_dir), read_suffixes(spark, data_dir))
 
 
+def build_mail_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formatted rows of all raw messages, listed or not, for a bulk load without the topic."""
+    raw, redirects = read_tables(spark, data_dir, "mail_messages", "redirects")
+    return records.mail_records(raw, redirects, read_suffixes(spark, data_dir))
+
+
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One formatted row for every message, by tolerant parsing, so that none is quarantined."""
     raw, redirects = read_tables(spark, data_dir, "mail_messages", "redirects")

@@ -1,9 +1,12 @@
 """Inputs that many jobs share."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.operators import feed
 from mailscope.sources.inputs import read_table
+from mailscope.streaming.runtime import TableReader
 
 
 def read_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +17,13 @@ def read_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def mail_and_indicators(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The formatted table and the phishing domains to match it against."""
     return read_table(spark, data_dir, "formatted_mail"), read_indicators(spark, data_dir)
+
+
+def table_reader(spark: SparkSession, data_dir: str, name: str) -> TableReader:
+    """For a stream: a function that reads an input table as it is at that moment."""
+    return partial(read_table, spark, data_dir, name)
+
+
+def indicator_reader(spark: SparkSession, data_dir: str) -> TableReader:
+    """For a stream: a function that reads the phishing domains as they are at that moment."""
+    return partial(read_indicators, spark, data_dir)

@@ -61,6 +61,8 @@ def salted_join(
     """
     if is_hot is None:
         return rows.join(table, list(keys), how)
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"hot keys are told by hash, so both sides need equal types in {keys}")
     n_salts = hot_key_pieces(rows.sparkSession)
     salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))

@@ -12,7 +12,7 @@ import sys
 import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, suppress
+from contextlib import closing, contextmanager, suppress
 from typing import NamedTuple
 from urllib.parse import quote, urljoin, urlsplit
 
@@ -112,15 +112,10 @@ def request_public(url: str, timeout: float = TIMEOUT_SECONDS) -> Response:
         if parts.scheme == "https":
             tls = ssl.create_default_context()
             connection.sock = tls.wrap_socket(connection.sock, server_hostname=host)
-        # A socket's timeout is per read, which a server that drips its answer never trips.
-        deadline = threading.Timer(timeout, _hang_up, [connection.sock])
-        deadline.start()
-        try:
+        with _deadline(connection.sock, timeout):
             connection.request("GET", target)
             with connection.getresponse() as answer:
                 return Response(answer.status, answer.getheader("Location"))
-        finally:
-            deadline.cancel()
 
 
 def _public_address(host: str, port: int) -> str:
@@ -131,6 +126,21 @@ def _public_address(host: str, port: int) -> str:
     return found[0]
 
 
-def _hang_up(connection: socket.socket) -> None:
-    with suppress(OSError):
-        connection.shutdown(socket.SHUT_RDWR)
+@contextmanager
+def _deadline(connection: socket.socket, seconds: float) -> Iterator[None]:
+    """Bound the whole block. A socket's own timeout is per read, and a dripping server beats it."""
+    expired = threading.Event()
+
+    def hang_up() -> None:
+        expired.set()
+        with suppress(OSError):
+            connection.shutdown(socket.SHUT_RDWR)
+
+    timer = threading.Timer(seconds, hang_up)
+    timer.start()
+    try:
+        yield
+    finally:
+        timer.cancel()
+    if expired.is_set():
+        raise TimeoutError("the answer was cut off")

@@ -15,6 +15,7 @@ from mailscope.schemas import LONG, MAIL_KEY, TEXT, TEXTS, TIME, struct_of
 from mailscope.sources.batch_log import BatchLog
 from mailscope.streaming.runtime import (
     DEFAULT_INTERVAL,
+    TableReader,
     batch_tag,
     distinct_ever,
     start,
@@ -35,8 +36,8 @@ _SALTS_PER_TOP_LEVEL_DOMAIN = 1_024
 
 def start_alerting(
     landing: DataFrame,
-    indicators: DataFrame,
-    sent_alerts: DataFrame,
+    indicators: TableReader,
+    sent_alerts: TableReader,
     alerts: BatchLog,
     checkpoint: str,
     interval: str | None = DEFAULT_INTERVAL,
@@ -50,7 +51,7 @@ def start_alerting(
     def matching_records(batch: DataFrame) -> DataFrame:
         landed = parse_records(batch, ["source_mail", "domain_name", "list_url_domains"])
         hosts = matching.candidate_hosts(landed.dropna(subset="source_mail"), record_key)
-        found = matching.under_indicators(hosts, indicators.select("indicator"), costly=True)
+        found = matching.under_indicators(hosts, indicators().select("indicator"), costly=True)
         return matching.summarize_hits(found, record_key)
 
     handle = _append_firsts(matching_records, MAIL_KEY, "seq", alerts, sent_alerts)
@@ -59,7 +60,7 @@ def start_alerting(
 
 def start_sweeping(
     feed: DataFrame,
-    formatted: DataFrame,
+    formatted: TableReader,
     swept: BatchLog,
     checkpoint: str,
     interval: str | None = DEFAULT_INTERVAL,
@@ -73,7 +74,7 @@ def start_sweeping(
     def hit_mail(batch: DataFrame) -> DataFrame:
         entries = domain_entries(batch).select("indicator", "entry_id", "listed_at")
         first_entries = _firsts(entries, ["indicator"], "entry_id")
-        return matching.hits(formatted, first_entries).select(*SWEPT_MAIL.names)
+        return matching.hits(formatted(), first_entries).select(*SWEPT_MAIL.names)
 
     handle = _append_firsts(hit_mail, MAIL_KEY, "entry_id", swept)
     return start_batches(feed, handle, checkpoint, interval)
@@ -96,7 +97,7 @@ def start_announcing_hosts(
         landed = parse_records(batch, ["source_mail", "list_url_domains"])
         return mail.with_hosts(landed).select(*NEW_HOSTS.names)
 
-    handle = _append_firsts(sightings, ["host"], "seq", announced, stored_hosts)
+    handle = _append_firsts(sightings, ["host"], "seq", announced, lambda: stored_hosts)
     return start_batches(landing, handle, checkpoint, interval)
 
 
@@ -134,7 +135,7 @@ def _append_firsts(
     keys: Sequence[str],
     order: str,
     log: BatchLog,
-    known: DataFrame | None = None,
+    known: TableReader | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A batch handler that logs the first row found for each key not yet logged or ``known``."""
 
@@ -144,7 +145,7 @@ def _append_firsts(
             return
         history = log.read().select(*keys)
         if known is not None:
-            history = history.unionByName(known.select(*keys))
+            history = history.unionByName(known().select(*keys))
         log.append(unseen(_firsts(find(batch), keys, order), history, keys), tag)
 
     return handle

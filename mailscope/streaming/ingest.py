@@ -15,14 +15,20 @@ from mailscope.schemas import LANDING_TABLE
 from mailscope.sources.batch_log import BatchLog
 from mailscope.sources.keyed_table import KeyedTable
 from mailscope.sources.topics import Topic
-from mailscope.streaming.runtime import DEFAULT_INTERVAL, batch_tag, start, start_batches
+from mailscope.streaming.runtime import (
+    DEFAULT_INTERVAL,
+    TableReader,
+    batch_tag,
+    start,
+    start_batches,
+)
 from mailscope.workspace import materialize
 
 
 def start_publishing(
     messages: DataFrame,
-    mailboxes: DataFrame,
-    redirects: DataFrame,
+    mailboxes: TableReader,
+    redirects: TableReader,
     suffixes: PublicSuffixes,
     topic: Topic,
     quarantine: BatchLog,
@@ -37,8 +43,8 @@ def start_publishing(
     def publish(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch, batch_id)
         parsed = records.parse_messages(in_inbox(batch), keep_copies=True)
-        monitored = of_mailboxes(parsed, mailboxes, costly=True)
-        extracted = materialize(records.extract(monitored, redirects, suffixes))
+        monitored = of_mailboxes(parsed, mailboxes(), costly=True)
+        extracted = materialize(records.extract(monitored, redirects(), suffixes))
         if not quarantine.has(tag):
             quarantine.append(records.rejected_messages(extracted, batch), tag)
         topic.publish(records.accepted_records(extracted), tag)

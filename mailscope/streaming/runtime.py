@@ -13,6 +13,9 @@ from mailscope.workspace import scratch_scope
 # An interval of None means: work through what has arrived, then stop.
 DEFAULT_INTERVAL = "1 minute"
 
+# Reads a table that a stream consults. It is called for every batch, so changes take effect.
+TableReader = Callable[[], DataFrame]
+
 # State that no watermark expires must live on disk instead of the executors' heap.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_SETTINGS = {

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from mailscope.__main__ import main
@@ -11,7 +12,7 @@ from mailscope.schemas import FORMATTED_MAIL
 from mailscope.sources.batch_log import BatchLog
 from mailscope.sources.keyed_table import KeyedTable
 from mailscope.streaming.detection import LANDED_ALERTS
-from tests.builders import message
+from tests.builders import MAILBOX, arrow_table, feed, message, write_tables
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -32,21 +33,32 @@ def test_a_job_without_tables_takes_no_work_dir(awkward_dir):
         main(["run", "inbox_counts", awkward_dir, "--work-dir", "anywhere"])
 
 
-def test_watching_alerts_once_across_a_restart(spark, awkward_dir, tmp_path):
+def test_watching_alerts_once_across_a_restart_and_follows_the_feed(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        mailboxes=[{"source_mail": MAILBOX}],
+        threat_feed=feed(("domain", "bad.example")),
+    )
     exports, work_dir = tmp_path / "exports", f"{tmp_path}/work"
     exports.mkdir()
     lure = message("lure", "https://m.bad.example/login")
 
     def export(name, *messages):
-        (exports / name).write_text("".join(json.dumps(row) + "\n" for row in messages))
+        draft = tmp_path / name
+        draft.write_text("".join(json.dumps(row) + "\n" for row in messages))
+        draft.rename(exports / name)
 
-    export("first.json", lure, message("note", "https://shop.example/old"))
-    main(["watch", str(exports), awkward_dir, work_dir, "--once"])
+    export("first.json", lure, message("note", "https://shop.example/"))
+    main(["watch", str(exports), data_dir, work_dir, "--once"])
 
-    export("second.json", lure, message("note", "https://bit.ly/b"))
-    queries = watch_exports(spark, str(exports), awkward_dir, work_dir, interval="1 second")
+    queries = watch_exports(spark, str(exports), data_dir, work_dir, interval="1 second")
     try:
+        listing = arrow_table("threat_feed", feed(("domain", "new.example")))
+        pq.write_table(listing, f"{data_dir}/threat_feed.parquet/later.parquet")
+        export("second.json", lure, message("note", "https://new.example/"))
         for query in queries:
+            # A poll that began just before the files arrived can end the first wait.
+            query.processAllAvailable()
             query.processAllAvailable()
     finally:
         for query in queries:
@@ -55,5 +67,5 @@ def test_watching_alerts_once_across_a_restart(spark, awkward_dir, tmp_path):
     alerts = BatchLog(spark, f"{work_dir}/landed_alerts", LANDED_ALERTS).read()
     assert rows_of(alerts, "id", "seq") == [("lure", 1), ("note", 2)]
     formatted = KeyedTable(spark, f"{work_dir}/formatted", FORMATTED_MAIL).read()
-    hosts = [("lure", "m.bad.example"), ("note", "m.bad.example.")]
+    hosts = [("lure", "m.bad.example"), ("note", "new.example")]
     assert rows_of(formatted, "id", "url_domains") == hosts

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from mailscope.models import anomalies, scoring, themes
 from mailscope.models.sender_clusters import MEASURES, cluster_senders
 from mailscope.plans.learning import jobs
-from mailscope.plans.registry import result_sql
 from mailscope.sources.inputs import read_tables
 from tests.builders import frame, landed, message, stored, verdict
-from tests.support import assert_same_rows, database, is_listed, listed_domains, rows_of
+from tests.support import assert_same_rows, rows_of, sql_result
 
 
 def held_out_auc(scores):
@@ -34,34 +33,19 @@ def test_scores_rank_held_out_phishing_first(spark, data_root, job):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "first_day"),
+    ("job", "labels"),
     [
-        (jobs.phishing_mail_scores, "formatted_mail", "2024-03-08"),
-        (jobs.lure_text_scores, "mail_messages", "2024-04-25"),
+        (jobs.phishing_mail_scores, "stored_mail_labels"),
+        (jobs.lure_text_scores, "message_labels"),
+        (jobs.host_name_scores, "host_labels"),
     ],
 )
-def test_every_mail_gets_its_label_and_a_score(spark, any_dir, job, table, first_day):
-    expected = database(any_dir).sql(f"""
-        SELECT DISTINCT source_mail, id, label, (reviewed_at >= '{first_day}') IS TRUE AS held_out
-        FROM {table} LEFT JOIN ({result_sql("mail_labels")}) USING (source_mail, id)
-    """)
+def test_every_row_gets_its_label_and_a_score(spark, any_dir, job, labels):
     scores = job(spark, any_dir).toArrow()
-    assert_same_rows(scores.drop_columns("score"), expected.to_arrow_table())
+    assert_same_rows(scores.drop_columns("score"), sql_result(labels, any_dir))
     assert all(0 <= score <= 1 for score in scores["score"].to_pylist())
 
 
-def test_every_host_gets_its_label_and_a_score(spark, any_dir):
-    hosts = database(any_dir).sql(f"""
-        SELECT host, (min(received) >= '2024-03-08') IS TRUE
-        FROM ({result_sql("stored_hosts")}) GROUP BY host
-    """)
-    indicators = listed_domains(any_dir)
-    scores = rows_of(jobs.host_name_scores(spark, any_dir))
-    expected = sorted((host, is_listed(host, indicators), late) for host, late in hosts.fetchall())
-    assert [row[:3] for row in scores] == expected
-    assert all(0 <= row[3] <= 1 for row in scores)
-
-
 def test_held_out_labels_change_no_score(spark, sample_dir):
     mail, verdicts = read_tables(spark, sample_dir, "formatted_mail", "mail_verdicts")
     is_late = F.col("reviewed_at") >= "2024-03-08"
@@ -80,15 +64,8 @@ def test_one_label_alone_teaches_nothing(spark):
 
 
 def test_sender_counts_are_exact(spark, any_dir):
-    expected = database(any_dir).sql(f"""
-        SELECT sender, count(DISTINCT (source_mail, id)) AS n_mails,
-               count(DISTINCT source_mail) AS n_mailboxes,
-               len(list_distinct(flatten(list(list_urls)))) AS n_urls,
-               len(list_distinct(flatten(list(list_url_domains)))) AS n_hosts
-        FROM ({result_sql("stored_mail")}) WHERE sender IS NOT NULL GROUP BY sender
-    """)
     clusters = jobs.sender_clusters(spark, any_dir).toArrow()
-    assert_same_rows(clusters.drop_columns("cluster_no"), expected.to_arrow_table())
+    assert_same_rows(clusters.drop_columns("cluster_no"), sql_result("sender_profiles", any_dir))
     assert set(clusters["cluster_no"].to_pylist()) <= set(range(5))
 
 
