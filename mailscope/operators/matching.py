@@ -42,7 +42,7 @@ def under_indicators(
     in ``lookup``.
     """
     if is_small(indicators):
-        return with_parent_domains(rows, host).join(indicators, "indicator")
+        return lookup(with_parent_domains(rows, host), indicators, ["indicator"])
     if costly:
         rows = materialize(rows)
     candidates = with_parent_domains(rows.select(host).distinct(), host)

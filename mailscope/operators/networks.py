@@ -78,29 +78,31 @@ def spread_risk(
     unlisted host takes ``damping`` times the mean risk of its senders.
     """
     named_edges = materialize(mail.sender_hosts(formatted))
-    hosts = _numbered(matching.flag_listed(named_edges.select("host").distinct(), indicators), "h")
-    senders = _numbered(named_edges.select("sender").distinct(), "s")
+    flagged = matching.flag_listed(named_edges.select("host").distinct(), indicators)
+    hosts = _numbered(flagged, "host_no")
+    senders = _numbered(named_edges.select("sender").distinct(), "sender_no")
     # Every step joins the edges twice, which is far cheaper on numbers than on names.
-    edges = lookup(named_edges, hosts, ["host"], "left")
-    edges = materialize(lookup(edges, senders, ["sender"], "left").select("s", "h", "is_listed"))
-    hot_host, hot_sender = hot_key_test(edges, ["h"]), hot_key_test(edges, ["s"])
+    edges = lookup(named_edges, hosts, ["host"], "left").drop("host")
+    edges = materialize(lookup(edges, senders, ["sender"], "left").drop("sender"))
+    to_unlisted = edges.where(~F.col("is_listed"))
+    hot_host, hot_sender = hot_key_test(edges, ["host_no"]), hot_key_test(edges, ["sender_no"])
 
     risk = F.when(F.col("is_listed"), 1.0).otherwise(F.coalesce("risk", F.lit(0.0)))
-    risks = empty_frame(edges.sparkSession, struct_of(h=LONG, risk=DoubleType()))
+    risks = empty_frame(edges.sparkSession, struct_of(host_no=LONG, risk=DoubleType()))
     for step in range(steps):
         if step and step % _STEPS_PER_TABLE == 0:
             risks = materialize(risks)
         sender_risks = (
-            salted_join(edges, risks, ["h"], hot_host, "left")
-            .groupBy("s")
+            salted_join(edges, risks, ["host_no"], hot_host, "left")
+            .groupBy("sender_no")
             .agg(F.avg(risk).alias("risk"))
         )
         risks = (
-            salted_join(edges.where(~F.col("is_listed")), sender_risks, ["s"], hot_sender, "left")
-            .groupBy("h")
+            salted_join(to_unlisted, sender_risks, ["sender_no"], hot_sender, "left")
+            .groupBy("host_no")
             .agg((damping * F.avg("risk")).alias("risk"))
         )
-    return hosts.join(risks, "h", "left").select("host", "is_listed", risk.alias("risk"))
+    return hosts.join(risks, "host_no", "left").select("host", "is_listed", risk.alias("risk"))
 
 
 def _numbered(nodes: DataFrame, number: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """From raw messages to mail records: sender, receive time, links and link domains.
 
-``extract`` decodes every message once and yields one row for it. The records to publish and the
-messages to quarantine are both views of that result.
+``parse_messages`` decodes every message once, and ``extract`` adds what takes lookups. The records
+to publish and the messages to quarantine are both views of that result.
 """
 
 from collections.abc import Sequence

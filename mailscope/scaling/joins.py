@@ -30,7 +30,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, where any key may be hot, to a ``table`` that has few rows per key.
 
-    No broadcast is forced. Spark ships a small table by itself, and then ``rows`` is not shuffled
+    A table that passes the size check of ``is_small`` is broadcast, and ``rows`` is not shuffled
     at all. Beyond that size, one pass over the keys finds the hot ones and the join is salted for
     those. Pass ``costly`` if storing ``rows`` for that pass is cheaper than computing them twice.
     If they then prove few, as a micro-batch is, the table is cut down to their keys as it is
@@ -39,7 +39,7 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if is_small(table):
-        return rows.join(table, list(keys), how)
+        return rows.join(F.broadcast(table), list(keys), how)
     if costly:
         rows = materialize(rows)
         if is_small(rows):

@@ -1,5 +1,6 @@
 """Plain Parquet tables: replacing one, and rewriting one from its own rows."""
 
+import re
 import uuid
 from collections.abc import Collection
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from mailscope import folders
 
+_SPLIT_NAME = re.compile(r"[\w-]+")
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of ``schema``, in a form that the optimizer knows to be empty."""
@@ -46,9 +49,12 @@ class ParquetTable:
 
     def create_if_absent(self, initial: DataFrame) -> None:
         """Start the table with the ``initial`` rows, unless it exists."""
-        if not self.exists():
-            writer = folders.marked_writer(self._arranged(initial))
-            writer.parquet(self._path, partitionBy=self._split_by)
+        if self.exists():
+            return
+        if folders.exists(self._spark, self._path) and self.read().inputFiles():
+            raise FileExistsError(f"{self._path} holds data, but not from a finished write")
+        writer = folders.marked_writer(self._arranged(initial))
+        writer.parquet(self._path, partitionBy=self._split_by)
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -63,6 +69,8 @@ class ParquetTable:
 
         Of a split table only ``splits`` are replaced, and ``rows`` must lie within them.
         """
+        if not all(map(_SPLIT_NAME.fullmatch, splits)):
+            raise ValueError("a split must be named with letters, digits, _ and - only")
         staged = f"{self._path}.staged/{uuid.uuid4().hex}"
         content = rows.select(*self._schema.names, F.lit(True).alias("_is_row"))
         if splits:

@@ -1,14 +1,14 @@
 """Comparing results, and staging crashes."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mailscope.plans.registry import result_sql
@@ -60,6 +60,14 @@ def is_listed(host: str, indicators: set[str]) -> bool:
     return any(dotted.endswith("." + indicator) for indicator in indicators)
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str]
+) -> dict[str, object]:
+    """The value of a column function for each text."""
+    rows = spark.createDataFrame(pa.table({"text": list(texts)}))
+    return dict(rows.select("text", function(rows.text)).collect())
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     rows = [tuple(row) for row in frame.select(*(columns or frame.columns)).collect()]

@@ -10,7 +10,7 @@ from mailscope.plans.inbox import jobs
 from mailscope.session import configured
 from mailscope.workspace import materialize
 from tests.builders import check, encoded, frame, message, part
-from tests.support import rows_of, sql_result
+from tests.support import evaluate, rows_of, sql_result
 
 SUFFIXES = PublicSuffixes(["com", "net", "ly", "uk", "co.uk", "*.ck", "!www.ck"])
 LISTS = ("list_urls", "list_url_domains", "list_base_domains")
@@ -20,12 +20,6 @@ def raw(spark, *rows):
     return frame(spark, "mail_messages", list(rows))
 
 
-def evaluate(spark, function, values):
-    """``function`` of each text, by text."""
-    texts = spark.range(1).select(F.explode(F.lit(list(values))).alias("text"))
-    return dict(texts.select("text", function(F.col("text"))).collect())
-
-
 def test_strict_senders_are_kept_as_written(spark):
     expected = {
         "Ann Lee <ann@Example.com>": ("Ann Lee ", "ann@Example.com", "ann", "Example.com"),

@@ -94,6 +94,17 @@ def test_an_interrupted_rewrite_is_finished_on_opening(spark, tmp_path, split_by
     assert rows_of(open_table().read(), "id", "value") == [("a", "X"), ("c", "z")]
 
 
+def test_foreign_data_and_odd_split_names_are_never_overwritten(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), PAIRS, "id")
+    table.create_if_absent(versions(spark, ("a", "x", 0)))
+    with pytest.raises(ValueError, match="must be named"):
+        table.rewrite(versions(spark), ["a/../.."])
+    (tmp_path / "_SUCCESS").unlink()
+    with pytest.raises(FileExistsError):
+        table.create_if_absent(versions(spark))
+    assert rows_of(table.read(), "id", "value") == [("a", "x")]
+
+
 def test_records_can_be_merged_per_mailbox(spark):
     values = landed(stored("a", source_mail="one"), stored("a", source_mail="two"))
     parsed = parse_records(frame(spark, "landing_records", values))
