@@ -13,7 +13,7 @@ from mailscope.functions import text, times
 from mailscope.functions.domains import canonical_host
 from mailscope.functions.senders import sender_key
 from mailscope.operators.landing import parse_records
-from mailscope.scaling.joins import lookup
+from mailscope.scaling.joins import except_keys, lookup
 from mailscope.schemas import MAIL_KEY
 from mailscope.workspace import materialize
 
@@ -64,14 +64,13 @@ def score_new_mail(formatted: DataFrame, landing: DataFrame) -> DataFrame:
 
 def _unstored_mail(formatted: DataFrame, landing: DataFrame) -> DataFrame:
     """The latest version of every landed mail that the history does not hold."""
-    return (
+    landed = (
         parse_records(landing, ["source_mail", *_INPUTS])
         .dropna(subset="source_mail")
         .groupBy(*MAIL_KEY)
         .agg(F.max_by(F.struct(*_INPUTS), "seq").alias("latest"))
-        .join(formatted.select(*MAIL_KEY).distinct(), MAIL_KEY, "left_anti")
-        .select(*MAIL_KEY, "latest.*")
     )
+    return except_keys(landed, formatted, MAIL_KEY).select(*MAIL_KEY, "latest.*")
 
 
 def _traits(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from mailscope.models import features
 from mailscope.models.clustering import k_means
 from mailscope.operators import mail
 from mailscope.operators.messages import per_message
-from mailscope.scaling.joins import is_small
+from mailscope.scaling.joins import narrowed
 from mailscope.schemas import MAIL_KEY
 from mailscope.workspace import materialize
 
@@ -37,10 +37,8 @@ def lure_themes(messages: DataFrame, verdicts: DataFrame, n_themes: int = 8) ->
     heaviest words of its centre. Messages without any such word get theme 0, ``other``.
     """
     labels = mail.labels(verdicts).drop("reviewed_at")
-    if is_small(labels):
-        # Sparing unjudged messages the decoding is worthwhile only if it shuffles no payload.
-        messages = messages.join(labels, MAIL_KEY, "left_semi")
-    texts = per_message(messages, words=features.words(features.prose(features.message_text())))
+    words = features.words(features.prose(features.message_text()))
+    texts = per_message(narrowed(messages, labels, MAIL_KEY), words=words)
     judged = materialize(texts.join(labels, MAIL_KEY))
     lures = judged.where("label")
     weights = _lure_words(judged)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions import text
-from mailscope.scaling.joins import lookup
+from mailscope.scaling.joins import except_keys, lookup
 from mailscope.scaling.ordered import Nearest, scan_groups
 from mailscope.schemas import MAIL_KEY
 
@@ -38,8 +38,7 @@ def fetch_messages(ids: DataFrame, messages: DataFrame) -> DataFrame:
 
 def failed_fetches(ids: DataFrame, messages: DataFrame) -> DataFrame:
     """The ``listed_ids`` for which their mailbox has no message, to be fetched again."""
-    missing = ids.join(messages.select(*MAIL_KEY).distinct(), MAIL_KEY, "left_anti")
-    return missing.select(*MAIL_KEY, "n_polls", "last_polled_at")
+    return except_keys(ids, messages, MAIL_KEY).select(*MAIL_KEY, "n_polls", "last_polled_at")
 
 
 def poll_counts(pages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from mailscope.functions import text, times, urls
 from mailscope.functions.domains import canonical_host
 from mailscope.operators.links import message_links, short_link_targets
 from mailscope.operators.matching import under_indicators
-from mailscope.scaling.joins import lookup
+from mailscope.scaling.joins import except_keys, lookup
 from mailscope.scaling.ordered import Nearest, scan_groups
 from mailscope.schemas import MAIL_KEY
 from mailscope.sources.web import MAX_HOPS, REDIRECT_STATUSES, RESOLVED, TOO_MANY, UNREACHABLE
@@ -41,12 +41,8 @@ def follow_chains(hops: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
 
 def unchecked_short_links(messages: DataFrame, redirects: DataFrame) -> DataFrame:
     """The distinct short links in mail that were never checked, with their ``n_mails``."""
-    return (
-        _short_links(messages)
-        .groupBy("url")
-        .agg(F.count("*").alias("n_mails"))
-        .join(redirects.select("url").distinct(), "url", "left_anti")
-    )
+    counted = _short_links(messages).groupBy("url").agg(F.count("*").alias("n_mails"))
+    return except_keys(counted, redirects, ["url"])
 
 
 def resolve_recorded(links: DataFrame, hops: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from mailscope.functions import text, times
 from mailscope.operators.flattening import link_combinations
 from mailscope.operators.landing import parse_records
 from mailscope.operators.merging import replace_rows, winning_records
-from mailscope.scaling.joins import lookup
+from mailscope.scaling.joins import except_keys, lookup
 from mailscope.schemas import FORMATTED_MAIL, LIST_COLUMNS, LONG, TEXT, extended
 from mailscope.sources.keyed_table import KeyedTable
 from mailscope.sources.parquet import ParquetTable
@@ -77,9 +77,7 @@ def purge(copy: ParquetTable, source: DataFrame, mailboxes: DataFrame) -> DataFr
     """
     is_new = not copy.exists()
     rows = source if is_new else copy.read()
-    gone = materialize(
-        rows.groupBy("source_mail").count().join(mailboxes.distinct(), "source_mail", "left_anti")
-    )
+    gone = materialize(except_keys(rows.groupBy("source_mail").count(), mailboxes, ["source_mail"]))
     kept = lookup(rows, gone, ["source_mail"], "left_anti")
     if is_new:
         copy.create_if_absent(kept)

@@ -42,8 +42,7 @@ def lookup(
         return rows.join(F.broadcast(table), list(keys), how)
     if costly:
         rows = materialize(rows)
-        if is_small(rows):
-            table = table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        table = narrowed(table, rows, keys)
     return salted_join(rows, table, keys, hot_key_test(rows, keys), how)
 
 
@@ -73,6 +72,23 @@ def salted_join(
     )
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` cut down to the keys of ``wanted`` if those can be broadcast; else all of it."""
+    if not is_small(wanted):
+        return table
+    return table.join(F.broadcast(wanted.select(*keys).distinct()), list(keys), "left_semi")
+
+
+def except_keys(groups: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of an aggregation by ``keys`` whose key is not in ``others``.
+
+    This is no anti-join because Spark may move one below the aggregation, counting on a broadcast,
+    and then shuffle the raw rows with their hot keys when the other side turns out too large.
+    """
+    found = others.select(*keys).distinct().withColumn("_found", F.lit(True))
+    return groups.join(found, list(keys), "left").where(F.col("_found").isNull()).drop("_found")
+
+
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is not in a possibly far larger ``history``."""
     return lookup(rows, history.select(*keys).distinct(), keys, "left_anti", costly=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from mailscope.scaling.joins import lookup
+from mailscope.scaling.joins import lookup, narrowed
 from mailscope.schemas import LONG, extended
 from mailscope.sources.batch_log import Batch, BatchLog
 from mailscope.sources.parquet import empty_frame
@@ -118,7 +118,7 @@ class KeyedTable:
         # A key has at most one version per batch, however many rows it has.
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("seq"), F.desc("batch"))
         superseded = materialize(
-            changes.union(originals.join(changes, self.keys, "left_semi"))
+            changes.unionByName(narrowed(originals, changes, self.keys))
             .withColumn("rank", F.row_number().over(newest_first))
             .where(F.col("rank") > 1)
             .select(*self.keys, "batch")

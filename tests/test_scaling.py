@@ -11,7 +11,7 @@ from mailscope.operators import cooccurrence, flattening
 from mailscope.scaling.fanout import list_pairs
 from mailscope.scaling.graphs import connected_components
 from mailscope.scaling.heavy_hitters import hot_key_test
-from mailscope.scaling.joins import is_small, lookup, unseen
+from mailscope.scaling.joins import except_keys, is_small, lookup, unseen
 from mailscope.scaling.ordered import Count, Nearest, scan_groups
 from mailscope.session import configured
 from tests.builders import frame, stored
@@ -59,6 +59,15 @@ def test_a_few_rows_are_checked_against_a_large_history(spark):
     assert rows_of(unseen(spark.range(2_999_998, 3_000_001), history, ["id"])) == [(3_000_000,)]
 
 
+def test_keys_are_excluded_only_after_aggregating(spark, skewed, capsys):
+    others = spark.range(5_000).toDF("key")
+    remaining = except_keys(skewed.groupBy("key").count(), others, ["key"])
+    remaining.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("count(1)")
+    assert rows_of(remaining) == [(-1, N_ROWS // 3)]
+
+
 def test_scans_equal_windows_and_split_the_hot_group(spark, skewed):
     def passed(order):
         return Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
