@@ -144,7 +144,7 @@ def write_tables(folder: Path, n_files: int = 1, **tables: list[dict]) -> str:
     """A data folder with the given tables, dealt out over ``n_files`` each; others are empty."""
     for name in INPUT_TABLES:
         table_folder = folder / f"{name}.parquet"
-        table_folder.mkdir(parents=True)
+        table_folder.mkdir(parents=True, exist_ok=True)
         for number in range(n_files):
             rows = tables.get(name, [])[number::n_files]
             pq.write_table(arrow_table(name, rows), table_folder / f"{number}.parquet")
