@@ -12,7 +12,7 @@ def write_exports(messages: DataFrame, path: str) -> None:
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The messages in a folder of export files."""
+    """The messages in a folder of export files. A line that is no JSON gives a row of nulls."""
     return spark.read.schema(MAIL_MESSAGES).json(path)
 
 

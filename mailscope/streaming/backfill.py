@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from mailscope import folders
 from mailscope.scaling.heavy_hitters import shuffle_width
 from mailscope.scaling.joins import estimated_bytes
-from mailscope.session import configured
 from mailscope.sources.inputs import read_table, stream_table
+from mailscope.streaming.runtime import starting_with
 
 DEFAULT_BATCHES = 3
 
@@ -73,7 +73,7 @@ class Backfill:
             for home in self._sliced:
                 for name in self._waiting(home)[:1]:
                     folders.move(self._spark, f"{home}/waiting/{name}", f"{home}/arrived/{name}")
-            with configured(self._spark, {"spark.sql.shuffle.partitions": str(self._width())}):
+            with starting_with(self._spark, {"spark.sql.shuffle.partitions": str(self._width())}):
                 query = start(*arguments, checkpoint=f"{self._folder}/checkpoint", interval=None)
             query.awaitTermination()
             if not any(map(self._waiting, self._sliced)):

@@ -1,7 +1,8 @@
 """How the streaming queries are started."""
 
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# A query takes its settings from the session as it starts, and threads may share a session.
+_STARTING = threading.RLock()
+
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a query that refreshes every ``interval``, or that catches up and stops."""
@@ -76,7 +80,17 @@ def distinct_ever(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give ``settings`` to the queries that start in the block, one thread at a time."""
+    with _STARTING, configured(spark, settings):
+        yield
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have queries that start in the block keep their state in RocksDB, unless set otherwise."""
-    is_chosen = spark.conf.get(_STATE_STORE, None) is not None
-    return configured(spark, {} if is_chosen else _STATE_SETTINGS)
+    with _STARTING:
+        is_chosen = spark.conf.get(_STATE_STORE, None) is not None
+        with configured(spark, {} if is_chosen else _STATE_SETTINGS):
+            yield

@@ -63,9 +63,14 @@ def test_a_stop_right_after_a_write_loses_and_repeats_nothing(
     assert_matches_sql(JOBS[name](spark, awkward_dir, str(tmp_path)), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["stream_topic_to_landing", "stream_mail_feed_matches"])
-def test_a_batch_whose_commit_was_lost_is_not_written_twice(spark, awkward_dir, tmp_path, name):
+@pytest.mark.parametrize(
+    ("name", "has_state"), [("stream_topic_to_landing", False), ("stream_mail_feed_matches", True)]
+)
+def test_a_batch_whose_commit_was_lost_is_not_written_twice(
+    spark, awkward_dir, tmp_path, name, has_state
+):
     JOBS[name](spark, awkward_dir, str(tmp_path))
+    assert any(tmp_path.glob("checkpoint/state/**/*.changelog")) == has_state
     for record in ("2", ".2.crc"):
         (tmp_path / "checkpoint" / "commits" / record).unlink()
     assert_matches_sql(JOBS[name](spark, awkward_dir, str(tmp_path)), name, awkward_dir)
