@@ -2,6 +2,7 @@
 
 import io
 import socket
+import ssl
 import threading
 from unittest import mock
 
@@ -42,6 +43,17 @@ def test_a_chain_is_followed_at_the_vetted_address(network):
     assert first_request.startswith(b"GET /a/%C3%BC HTTP/1.1\r\nHost: xn--bcher-kva.example\r\n")
 
 
+def test_https_checks_the_certificate_against_the_name_not_the_address(network):
+    with mock.patch.object(ssl.SSLContext, "wrap_socket", autospec=True) as secured:
+        answer_with(secured, "200 OK")
+        assert web.request_public("https://shop.example/") == (200, None)
+    network.assert_called_once_with((PUBLIC_ADDRESS, 443), web.TIMEOUT_SECONDS)
+    context = secured.call_args.args[0]
+    assert context.check_hostname and context.verify_mode == ssl.CERT_REQUIRED
+    assert secured.call_args.kwargs == {"server_hostname": "shop.example"}
+    network.return_value.sendall.assert_not_called()
+
+
 @pytest.mark.parametrize(
     "address",
     ["127.0.0.1", "10.1.2.3", "169.254.169.254", "100.64.0.1", "224.0.0.1", "::1", "::ffff:a00:1"],
