@@ -13,12 +13,13 @@ from mailscope.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of the undirected ``edges`` ``(a, b)`` between texts.
+    """``(node, component)`` for every node of the undirected ``edges`` ``(a, b)``.
 
-    A component is named after one of its nodes. The method is randomised contraction (Bögeholz,
-    Brand and Todor, 2020): under a fresh hash order every node merges into the lowest one near it,
-    until no edge is left. The graph shrinks by a constant factor in each step, so even a chain
-    takes only logarithmically many, and no neighbourhood is ever gathered in one place.
+    Nodes are texts or integers, and a component is named after one of its own. The method is
+    randomised contraction (Bögeholz, Brand and Todor, 2020): under a fresh hash order every node
+    merges into the lowest one near it, until no edge is left. The graph shrinks by a constant
+    factor in each step, so even a chain takes only logarithmically many, and no neighbourhood is
+    ever gathered in one place.
     """
     edges = materialize(edges.select("a", "b").distinct())
     merged = None
@@ -53,8 +54,9 @@ def _lowest_nearby(edges: DataFrame, step: int) -> DataFrame:
             yield pd.DataFrame({"node": nodes, "rank": ranks[root], "into": nodes[root]})
 
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(step), end) for end in ("a", "b")})
+    kind = edges.schema["a"].dataType.simpleString()
     return (
-        ranked.mapInPandas(lowest_in_batch, "node string, rank long, into string")
+        ranked.mapInPandas(lowest_in_batch, f"node {kind}, rank long, into {kind}")
         .groupBy("node")
         .agg(F.min(F.struct("rank", "into"))["into"].alias("into"))
     )

@@ -6,7 +6,7 @@ tasks that it was running.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -43,16 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer the real size. The table lasts until the enclosing ``scratch_scope`` ends, or
     without one until the application does.
     """
-    spark = rows.sparkSession
-    path = _unused_folder(spark, "scratch")
-    rows.write.parquet(path)
-    made = _made_in_scope.get()
-    if made is None:
-        file_system, location = folders.locate(spark, path)
-        file_system.deleteOnExit(location)
-    else:
-        made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _made_in_scope.get())
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize(build())``, after which the tables that ``build`` made are removed."""
+    enclosing = _made_in_scope.get()
+    with scratch_scope(spark):
+        return _store(build(), enclosing)
 
 
 @contextmanager
@@ -69,5 +67,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def _store(rows: DataFrame, made: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = _unused_folder(spark, "scratch")
+    rows.write.parquet(path)
+    if made is None:
+        file_system, location = folders.locate(spark, path)
+        file_system.deleteOnExit(location)
+    else:
+        made.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _unused_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/mailscope/{name}-{uuid.uuid4().hex}"
