@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailscope.functions.binding import let
+from mailscope.functions.binding import let, once
 from mailscope.functions.text import or_empty
 from mailscope.llm.corpus import KEY, attach, keyed, keyed_rows, phrase
 from mailscope.llm.execution import stores_result
@@ -99,7 +99,8 @@ def mask_personal_data(
 ) -> DataFrame:
     """All rows of ``docs``, with each span of ``find_personal_data`` replaced, as by ``[EMAIL]``.
 
-    Overlapping spans become one mask, named after the first. A null text stays null.
+    Overlapping spans become one mask, named after the first. A null text stays null. If there is a
+    column ``n_chars``, it follows a changed text.
     """
 
     def masked(content: Column) -> Column:
@@ -115,11 +116,17 @@ def mask_personal_data(
         return F.concat(F.array_join(F.transform("spans", up_to), ""), rest)
 
     # Bytes are cut in constant time, where characters would be counted from the start each time.
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(
-        let(F.col("row.text").cast("binary"), masked)
-    )
+    text = let(F.col("row.text").cast("binary"), masked)
+
+    def changed(new_text: Column) -> Column:
+        row = F.col("row").withField("text", new_text)
+        if "n_chars" not in docs.columns:
+            return row
+        return row.withField("n_chars", F.length(new_text).cast(docs.schema["n_chars"].dataType))
+
     rows = attach(keyed_rows(docs), _spans(docs, seeds, turns, min_confidence), "left")
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    row = F.when(F.col("spans").isNull(), F.col("row")).otherwise(let(text, changed))
+    return rows.select(once(row).alias("row")).select("row.*")
 
 
 def bootstrap(edges: DataFrame, seeds: DataFrame, turns: int, min_confidence: float) -> DataFrame:

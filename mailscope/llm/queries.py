@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from mailscope.llm import (
     decontamination,
+    language_model,
     personal_data,
     pieces,
     quality_classifier,
     quality_rules,
+    repeats,
+    similarity_join,
     token_counts,
     token_files,
+    unigrams,
 )
 from mailscope.llm.corpus import KEY
 from mailscope.llm.subwords import vocabulary_path
@@ -34,6 +38,20 @@ def in_fold(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of the corpus, and under word unigrams.
+
+    A seventh of the documents is held out of both, to measure them.
+    """
+    docs, held_out = read(spark, data_dir), in_fold(7, 2)
+    baseline = unigrams.unigram_scores(docs, docs.where(~held_out))
+    texts = language_model.to_subwords(docs, vocabulary_path(WORD_VOCABULARY))
+    model = language_model.fit_language_model(texts.where(~held_out))
+    scored = texts.withColumn("score", model.score()).join(baseline, KEY)
+    of_baseline = baseline.drop(*KEY).columns
+    return scored.select("doc_id", held_out.alias("held_out"), *of_baseline, "score", "n_subwords")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the rules' finds, and all spans."""
 
@@ -64,6 +82,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a link is a 90% Jaccard similarity of word triples."""
+    return similarity_join.near_duplicate_groups(read(spark, data_dir), width=3, percent=90)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a model's context."""
     counts = token_counts.count_tokens(read(spark, data_dir), vocabulary_path(WORD_VOCABULARY))
@@ -80,6 +103,18 @@ def token_file_index(spark: SparkSession, data_dir: str, work_dir: str | None =
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses if every copy of a repeated 200-byte string goes, the first too."""
+    cut = repeats.remove_repeats(read(spark, data_dir), length=200, keep_first=False)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text counts, the rules that it fails, and whether it is kept."""
     verdicts = quality_rules.judge(read(spark, data_dir)).drop(*KEY)
