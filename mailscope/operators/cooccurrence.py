@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.operators import mail
-from mailscope.scaling.fanout import list_pairs
-from mailscope.scaling.heavy_hitters import hot_key_test
-from mailscope.scaling.joins import lookup, salted_join
+from mailscope.scaling.fanout import block_join, list_pairs
+from mailscope.scaling.joins import lookup
 from mailscope.scaling.ordered import Count, scan_groups
 from mailscope.schemas import MAIL_KEY
 from mailscope.workspace import materialize
@@ -62,7 +61,7 @@ def similar_senders(
     pairs = _verify(_candidate_sets(members, threshold), members, threshold).union(equal_sets)
     for side in ("a", "b"):
         owners = senders.select("set_id", "sender").toDF(f"set_{side}", side)
-        pairs = _spread_join(owners, pairs, f"set_{side}")
+        pairs = block_join(owners, materialize(pairs), f"set_{side}")
     return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("sender_a"),
         F.greatest("a", "b").alias("sender_b"),
@@ -135,7 +134,7 @@ def _candidate_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = prefixes.where(_is_similar(reach, size, size, threshold))
     size_a, size_b = F.col("size_a"), F.col("size_b")
     return (
-        _spread_join(
+        block_join(
             prefixes.toDF("host", "set_b", "size_b", "reach_b"),
             smaller.toDF("host", "set_a", "size_a", "reach_a"),
             "host",
@@ -153,7 +152,7 @@ def _verify(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> D
     n_shared, size_a, size_b = F.col("n_shared"), F.col("size_a"), F.col("size_b")
     jaccard = n_shared / (size_a + size_b - n_shared)
     return (
-        _spread_join(hosts.toDF("set_a", "host"), candidates, "set_a")
+        block_join(hosts.toDF("set_a", "host"), materialize(candidates), "set_a")
         .join(hosts.toDF("set_b", "host"), ["set_b", "host"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_shared"))
@@ -162,10 +161,6 @@ def _verify(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> D
     )
 
 
-def _spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    return salted_join(left, right, [key], hot_key_test(left, [key]))
-
-
 def _is_similar(n_shared: Column, size_a: Column, size_b: Column, threshold: Fraction) -> Column:
     """Whether the Jaccard similarity reaches ``threshold``, decided in whole numbers."""
     return n_shared * threshold.denominator >= (size_a + size_b - n_shared) * threshold.numerator

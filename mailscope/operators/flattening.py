@@ -29,7 +29,7 @@ def link_combinations(rows: DataFrame, *carried: str) -> DataFrame:
         .withColumns({name: F.array_distinct(name) for name in LIST_COLUMNS})
         .withColumn("start", fanout.block_starts(F.col("list_urls"), length))
         .withColumn("list_urls", F.slice("list_urls", F.col("start"), length))
-        .repartition(*_MAIL_COLUMNS, "list_urls")
+        .transform(fanout.spread, *_MAIL_COLUMNS, "list_urls")
     )
     for items, element in _ELEMENT_COLUMNS.items():
         flat = flat.withColumn(element, F.explode(items))

@@ -3,8 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailscope.scaling.heavy_hitters import shuffle_width
+from mailscope.scaling.joins import lookup
+from mailscope.workspace import materialize
+
 # About how many rows one block of a list may expand to.
 ROWS_PER_BLOCK = 4_096
+# About how many rows of one key and one side meet the other side's at a time in ``block_join``.
+_JOIN_BLOCK_ROWS = 512
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows that are about to multiply over all tasks.
+
+    The number of tasks is stated, or else Spark would merge the still small partitions again.
+    """
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def block_length(rows_per_element: Column) -> Column:
@@ -29,8 +43,35 @@ def list_pairs(rows: DataFrame, items: str) -> DataFrame:
         .withColumn("_length", block_length(size))
         .withColumn("_start", block_starts(F.col(items), length))
         .select(*others, length, F.slice(items, F.col("_start"), size).alias("_rest"))
-        .repartition(rest, *others)
+        .transform(spread, rest, *others)
     )
     firsts = blocks.select("*", F.posexplode(F.slice(rest, 1, length)).alias("_place", "a"))
     later = F.slice(rest, F.col("_place") + 2, F.array_size(rest))
     return firsts.select(*others, "a", F.explode(later).alias("b"))
+
+
+def block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of distinct rows, for keys that may have many rows on both sides.
+
+    Both sides of such a key are cut into blocks, and every two blocks meet under a join key of
+    their own. So the work of a key is shared out by its pairs, not by its rows. Each side is read
+    twice.
+    """
+
+    def n_blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / _JOIN_BLOCK_ROWS).alias(name))
+
+    sizes = n_blocks(left, "_left").join(n_blocks(right, "_right"), key)
+    wide = materialize(sizes.where(F.greatest("_left", "_right") > 1))
+
+    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, wide, [key], "left")
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .transform(spread, key, "_left", "_right")
+        )
+
+    sides = in_blocks(left, "_left", "_right"), in_blocks(right, "_right", "_left")
+    return DataFrame.join(*sides, [key, "_left", "_right"]).drop("_left", "_right")

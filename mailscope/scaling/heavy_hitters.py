@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.mailscope.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
-_MAX_HOT_KEYS = 1_000
+_LEAST_SKETCH_ITEMS = 1_000
 _PIECES_PER_TASK = 4
 _COUNTERS_PER_ITEM = 5
 # Sketches are merged in this many groups first, so that no task takes one from every other task.
@@ -59,5 +59,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     key_hash = F.xxhash64(*keys)
     least = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     limit = F.greatest(F.col("n_total") / (2 * shuffle_width(spark)), F.lit(least))
-    hot = frequent_items(rows, key_hash, _MAX_HOT_KEYS).where(F.col("est_count") > limit).collect()
+    # At most twice as many keys as tasks can be hot. The sketch has room for twice as many again.
+    top = max(4 * shuffle_width(spark), _LEAST_SKETCH_ITEMS)
+    hot = frequent_items(rows, key_hash, top).where(F.col("est_count") > limit).collect()
     return key_hash.isin([row.item for row in hot]) if hot else None
