@@ -1,6 +1,5 @@
 """Graphs of senders, hosts and indicators: campaigns, distances and the spread of risk."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -10,10 +9,10 @@ from pyspark.sql.types import DoubleType
 from mailscope.operators import mail, matching
 from mailscope.scaling.graphs import connected_components
 from mailscope.scaling.heavy_hitters import hot_key_test
-from mailscope.scaling.joins import lookup, salted_join
+from mailscope.scaling.joins import except_keys, lookup, salted_join
 from mailscope.schemas import LONG, MAIL_KEY, struct_of
-from mailscope.sources.parquet import empty_frame
-from mailscope.workspace import materialize
+from mailscope.sources.parquet import empty_frame, replace_table
+from mailscope.workspace import materialize, scratch_folder
 
 _STEPS_PER_TABLE = 5
 
@@ -51,22 +50,24 @@ def campaigns(formatted: DataFrame, indicators: DataFrame) -> DataFrame:
 def distance_to_listed(formatted: DataFrame, indicators: DataFrame) -> DataFrame:
     """For every link host, how many shared senders lie between it and a listed host; else null.
 
-    The breadth-first search runs on sender-host edges, never on pairs of hosts, and each step
-    drops the edges of the hosts that it has settled.
+    The breadth-first search runs on sender-host edges, never on pairs of hosts. The edges are
+    stored once, and a step writes only the hosts that it reaches.
     """
+    spark = formatted.sparkSession
     hosts = materialize(matching.flag_listed(mail.distinct_hosts(formatted), indicators))
-    frontier = hosts.where("is_listed").select("host")
     edges = materialize(mail.sender_hosts(formatted))
-    layers = []
+    layers = scratch_folder(spark)
+    reached = previous = hosts.where("is_listed").select("host")
     for distance in count():
-        layers.append(frontier.withColumn("distance", F.lit(distance)))
-        senders = lookup(edges, frontier, ["host"], "left_semi").select("sender").distinct()
-        edges = materialize(lookup(edges, frontier, ["host"], "left_anti"))
-        reached = lookup(edges, senders, ["sender"], "left_semi")
-        frontier = materialize(reached.select("host").distinct())
+        frontier = replace_table(reached, f"{layers}/distance={distance}")
         if frontier.isEmpty():
             break
-    return hosts.select("host").join(reduce(DataFrame.union, layers), "host", "left")
+        senders = lookup(edges, frontier, ["host"], "left_semi").select("sender").distinct()
+        neighbours = lookup(edges, senders, ["sender"], "left_semi").select("host").distinct()
+        # Edges have no direction, so a neighbour that is not new lies in one of the last two layers.
+        reached, previous = except_keys(neighbours, frontier.union(previous), ["host"]), frontier
+    distances = spark.read.schema("host string, distance int").parquet(layers)
+    return hosts.select("host").join(distances, "host", "left")
 
 
 def spread_risk(

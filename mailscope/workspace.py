@@ -53,6 +53,11 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
         return _store(build(), enclosing)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, which lasts as long as a table of ``materialize``."""
+    return _claim_folder(spark, _made_in_scope.get())
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the tables that ``materialize`` made inside it."""
@@ -68,15 +73,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _store(rows: DataFrame, made: list[str] | None) -> DataFrame:
-    spark = rows.sparkSession
-    path = _unused_folder(spark, "scratch")
+    path = _claim_folder(rows.sparkSession, made)
     rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _claim_folder(spark: SparkSession, made: list[str] | None) -> str:
+    path = _unused_folder(spark, "scratch")
+    file_system, location = folders.locate(spark, path)
+    file_system.mkdirs(location)
     if made is None:
-        file_system, location = folders.locate(spark, path)
         file_system.deleteOnExit(location)
     else:
         made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return f"{path}/table"
 
 
 def _unused_folder(spark: SparkSession, name: str) -> str:

@@ -1,16 +1,17 @@
 """The skew helpers give the plain results, and really do split hot keys."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mailscope.operators import cooccurrence, flattening
+from mailscope.operators import cooccurrence, flattening, networks
 from mailscope.scaling.fanout import list_pairs
 from mailscope.scaling.graphs import connected_components
-from mailscope.scaling.heavy_hitters import hot_key_test
+from mailscope.scaling.heavy_hitters import HOT_KEY_ROWS_SETTING, hot_key_test
 from mailscope.scaling.joins import except_keys, is_small, lookup, unseen
 from mailscope.scaling.ordered import Count, Nearest, scan_groups
 from mailscope.session import configured
@@ -43,6 +44,13 @@ def test_only_a_key_that_would_overload_a_task_is_hot(skewed):
     assert hot_key_test(skewed.limit(0), ["key"]) is None
 
 
+def test_all_hot_keys_of_a_wide_cluster_are_found(spark):
+    rows = spark.range(1_500 * 40).select((F.col("id") % 1_500).alias("key"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "2000", HOT_KEY_ROWS_SETTING: "2"}):
+        is_hot = hot_key_test(rows, ["key"])
+    assert rows.where(~is_hot).isEmpty()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_is_a_join_that_spreads_identical_copies(spark, skewed, how):
     rows = skewed.select("key")
@@ -102,10 +110,27 @@ def test_list_pairs_across_blocks(spark):
 
 def test_a_digest_is_flattened_by_many_tasks(spark):
     digest = frame(spark, "formatted_mail", [stored("a", *(f"h{n}.example" for n in range(60)))])
-    with configured(spark, NO_SAFETY_NET):
-        flat = flattening.flatten(digest)
-        assert flat.count() == flat.distinct().count() == 60**3
-        assert largest_task_share(flat) < 1 / 3
+    flat = flattening.flatten(digest)
+    assert flat.count() == flat.distinct().count() == 60**3
+    assert largest_task_share(flat) < 1 / 3
+
+
+def test_the_pairs_of_equal_senders_are_made_by_many_tasks(spark):
+    hosts = ["a.example", "b.example", "c.example"]
+    mails = [stored(str(n), *hosts, sender=f"s{n}@x.example") for n in range(4_000)]
+    pairs = cooccurrence.similar_senders(frame(spark, "formatted_mail", mails))
+    assert pairs.count() == 4_000 * 3_999 // 2
+    assert largest_task_share(pairs) < 1 / 3
+
+
+def test_a_long_chain_of_senders_is_searched_over_edges_stored_once(spark):
+    hosts = [f"h{n:02}.example" for n in range(30)]
+    mails = [stored(a, a, b, sender=f"x@{a}") for a, b in pairwise(hosts)] + [stored("z", "z.test")]
+    listed = spark.range(1).select(F.lit(hosts[0]).alias("indicator"))
+    with mock.patch.object(networks, "materialize", wraps=networks.materialize) as storing:
+        found = networks.distance_to_listed(frame(spark, "formatted_mail", mails), listed)
+    assert rows_of(found) == [*((host, n) for n, host in enumerate(hosts)), ("z.test", None)]
+    assert storing.call_count == 2
 
 
 def test_components_of_a_long_chain_among_stars_and_loners(spark):
