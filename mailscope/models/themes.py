@@ -1,7 +1,5 @@
 """The recurring themes of confirmed phishing mail."""
 
-import math
-
 from pyspark.ml.feature import (
     CountVectorizerModel,
     ElementwiseProduct,
@@ -9,20 +7,21 @@ from pyspark.ml.feature import (
     StopWordsRemover,
 )
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailscope.models import features
 from mailscope.models.clustering import k_means
 from mailscope.operators import mail
 from mailscope.operators.messages import per_message
-from mailscope.scaling.joins import narrowed
+from mailscope.scaling.joins import lookup, narrowed
 from mailscope.schemas import MAIL_KEY
 from mailscope.workspace import materialize
 
 NO_THEME = "other"
 
-_VOCABULARY_SIZE = 2_000
+# Every lure word is hashed to one of this many places of a vector, however many words there are.
+_N_SLOTS = 2**17
 _MIN_MESSAGES = 2
 # A lure word is at least this many times as common in phishing as in mail judged harmless.
 _MIN_LIFT = 2
@@ -41,58 +40,71 @@ def lure_themes(messages: DataFrame, verdicts: DataFrame, n_themes: int = 8) ->
     texts = per_message(narrowed(messages, labels, MAIL_KEY), words=words)
     judged = materialize(texts.join(labels, MAIL_KEY))
     lures = judged.where("label")
-    weights = _lure_words(judged)
-    has_lure_word = F.exists("words", lambda word: word.isin(list(weights)))
-    others = lures.where(~has_lure_word).select(
+    weights = materialize(_lure_words(judged))
+    in_lures = lures.select(*MAIL_KEY, F.explode("words").alias("word"))
+    found = materialize(lookup(in_lures, weights, ["word"]))
+    others = lures.join(found.select(*MAIL_KEY).distinct(), MAIL_KEY, "left_anti").select(
         *MAIL_KEY, F.lit(0).alias("theme_no"), F.lit(NO_THEME).alias("theme")
     )
-    if not weights:
+    if found.isEmpty():
         return others
 
-    vectors = materialize(_unit_vectors(lures.where(has_lure_word), weights))
-    model = k_means(vectors, n_themes)
-    names = [_name(dict(zip(weights, centre))) for centre in model.centres]
-    cluster = F.col("prediction")
-    themed = model.assign(vectors).select(
-        *MAIL_KEY, (cluster + 1).alias("theme_no"), F.get(F.lit(names), cluster).alias("theme")
+    vectors = materialize(_unit_vectors(found, weights))
+    assigned = k_means(vectors, n_themes).assign(vectors)
+    numbered = materialize(
+        assigned.select(*MAIL_KEY, "length", (F.col("prediction") + 1).alias("theme_no"))
     )
-    return themed.unionByName(others)
+    themed = lookup(numbered, materialize(_names(found.join(numbered, MAIL_KEY))), ["theme_no"])
+    return themed.select(*others.columns).unionByName(others)
 
 
-def _lure_words(judged: DataFrame) -> dict[str, float]:
-    """The commonest words that are typical of phishing, each weighted by its rarity."""
+def _lure_words(judged: DataFrame) -> DataFrame:
+    """All words that are typical of phishing, each with its ``slot`` and a ``weight`` by rarity."""
     label = F.col("label")
     counts = [F.count_if(label).alias("n_lures"), F.count_if(~label).alias("n_harmless")]
     total = judged.agg(*counts).first()
     in_lures, in_harmless = F.col("n_lures"), F.col("n_harmless")
-    typical = (
+    # Squaring the inverse document frequency lets what a lure is about outweigh the stock phrases.
+    weight = F.log((total.n_lures + 1) / in_lures) ** 2
+    slot = F.pmod(F.hash("word"), F.lit(_N_SLOTS)).cast("string")
+    return (
         judged.select(label, F.explode("words").alias("word"))
         .groupBy("word")
         .agg(*counts)
         .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .where(in_lures >= _MIN_MESSAGES)
         .where(in_lures * float(total.n_harmless) >= _MIN_LIFT * in_harmless * float(total.n_lures))
-        .orderBy(in_lures.desc(), "word")
+        .select("word", slot.alias("slot"), weight.alias("weight"))
     )
-    # Squaring the inverse document frequency lets what a lure is about outweigh the stock phrases.
-    return {
-        row.word: math.log((total.n_lures + 1) / row.n_lures) ** 2
-        for row in typical.take(_VOCABULARY_SIZE)
-    }
-
-
-def _name(centre: dict[str, float]) -> str:
-    """The heaviest word of a cluster's centre, and the next ones that weigh at least half of it."""
-    leading = sorted(centre, key=centre.get, reverse=True)[:_WORDS_IN_NAME]
-    return ", ".join(word for word in leading if 2 * centre[word] >= centre[leading[0]])
 
 
-def _unit_vectors(lures: DataFrame, weights: dict[str, float]) -> DataFrame:
-    scale = Vectors.dense(list(weights.values()))
+def _unit_vectors(found: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each lure's ``features``, and their ``length`` before they were scaled to one."""
+    slots = dict(weights.groupBy("slot").agg(F.min("weight")).orderBy("slot").collect())
+    lures = found.groupBy(*MAIL_KEY).agg(
+        F.collect_set("slot").alias("slots"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
+    )
+    scale = Vectors.dense(list(slots.values()))
     for step in (
-        CountVectorizerModel.from_vocabulary(list(weights), "words", "present", binary=True),
+        CountVectorizerModel.from_vocabulary(list(slots), "slots", "present", binary=True),
         ElementwiseProduct(inputCol="present", outputCol="weighted", scalingVec=scale),
         Normalizer(inputCol="weighted", outputCol="features"),
     ):
         lures = step.transform(lures)
-    return lures.select(*MAIL_KEY, "features")
+    return lures.select(*MAIL_KEY, "length", "features")
+
+
+def _names(themed_words: DataFrame) -> DataFrame:
+    """The heaviest word of each cluster's centre, and the next ones that weigh at least half."""
+    heaviest_first = Window.partitionBy("theme_no").orderBy(F.desc("mass"), "word")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        themed_words.groupBy("theme_no", "word")
+        .agg(F.round(F.sum(F.col("weight") / F.col("length")), 6).alias("mass"))
+        .withColumn("place", F.row_number().over(heaviest_first))
+        .where(F.col("place") <= _WORDS_IN_NAME)
+        .withColumn("top", F.first("mass").over(heaviest_first))
+        .where(2 * F.col("mass") >= F.col("top"))
+        .groupBy("theme_no")
+        .agg(F.array_join(in_order, ", ").alias("theme"))
+    )

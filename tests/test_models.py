@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -134,3 +135,15 @@ def test_planted_themes_are_found_under_everyday_text(spark):
         frame(spark, "mail_messages", mail), frame(spark, "mail_verdicts", verdicts), n_themes=3
     )
     assert rows_of(found, "id", "theme") == sorted(pair for pair in ids if pair[1] != "harmless")
+
+
+def test_a_theme_is_found_behind_thousands_of_commoner_words(spark):
+    # The lures are made up for this test.
+    padding = " ".join("x" + "".join(letters) for letters in product("abcdefghijklmn", repeat=3))
+    texts = [padding] * 12 + ["parcel customs"] * 10 + ["The agenda is ready."] * 10
+    mail = [message(f"{n:02}", text) for n, text in enumerate(texts)]
+    verdicts = [verdict(f"{n:02}", n < 22) for n in range(len(texts))]
+    found = themes.lure_themes(
+        frame(spark, "mail_messages", mail), frame(spark, "mail_verdicts", verdicts), n_themes=2
+    )
+    assert rows_of(found, "id", "theme")[12:] == [(str(n), "customs, parcel") for n in range(12, 22)]
