@@ -26,7 +26,10 @@ _ANY_SCHEME = r"\A[A-Za-z]+://"
 _BRACKETED = r"\A[^\[]*+\[([^\]]*+)\]"
 
 _ANCHOR = r"<[aA] [^<>]*+>[^<]*+</[aA]>"
-_ANCHOR_TARGET = r'\A[^>]*?[\s"\'](?i:href)="([^">]*+)"'
+_HREF = r"""(?<=[\s"'])(?i:href)=(?=")"""
+_ATTRIBUTE_VALUE = r"""=(?:\s*+"[^">]*+"|\s*+'[^'>]*+'|[^\s>]*+)"""
+# Values are passed over whole, since the sender may write href= inside one.
+_ANCHOR_TARGET = rf'\A(?:(?!{_HREF})(?:{_ATTRIBUTE_VALUE}|[^>]))*+{_HREF}"([^">]*+)"'
 _ANCHOR_TEXT = r">([^<]*+)"
 
 

@@ -1,13 +1,14 @@
 """The JSON form in which mail records travel over the topic."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType, VariantType
 
 from mailscope.functions.binding import let
-from mailscope.schemas import FORMATTED_MAIL, LIST_COLUMNS, TEXT, TEXTS, struct_of
+from mailscope.schemas import FORMATTED_MAIL, LIST_COLUMNS, TEXT, TEXTS, extended, struct_of
 
 # Two columns have another key on the wire. Consumers rely on the misspelling.
 _RENAMED = {"email_received_on": "email_recieved_on", "base_domain": "base_domains"}
@@ -18,6 +19,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+# A key that no content can know, so that content cannot imitate the frame that it is parsed in.
+_FRAME_KEY = f"frame_{secrets.token_hex(8)}"
 
 
 def wire_columns() -> list[Column]:
@@ -43,8 +46,11 @@ def decode_record(content: Column, columns: Sequence[str]) -> Column:
         def value(key: str) -> Column:
             if key not in LIST_COLUMNS:
                 return texts[key]
-            items = F.get(first_try["values"], 0)[key]
-            return F.when(F.from_json(texts[key], TEXTS) == items, items)
+            items = F.get(first_try[_FRAME_KEY], 0)[key]
+            # Of a repeated key, the last value may be a text that spells an earlier list.
+            last = F.from_json(content, struct_of(**{key: VariantType()}))[key]
+            is_text = F.schema_of_variant(last).eqNullSafe("STRING")
+            return F.when(F.from_json(texts[key], TEXTS) == items, F.when(~is_text, items))
 
         return F.when(texts.isNotNull(), F.struct(*(value(key).alias(key) for key in typed.names)))
 
@@ -60,12 +66,16 @@ def decode_record(content: Column, columns: Sequence[str]) -> Column:
 
 
 def _parse_framed(content: Column, schema: StructType) -> Column:
-    """Parse ``content`` inside a frame, because ``from_json`` ignores text after an object."""
-    framed = F.concat(F.lit('{"values":['), content, F.lit('],"closed":true}'))
-    frame = struct_of(values=ArrayType(schema), closed=BooleanType(), damage=TEXT)
-    return F.from_json(framed, frame, _STRICT_JSON)
+    """Parse ``content`` as the first of two list elements, of which the second marks its end.
+
+    On its own, ``from_json`` ignores whatever follows an object.
+    """
+    opening, closing = f'{{"{_FRAME_KEY}":[', f',{{"{_FRAME_KEY}":true}}]}}'
+    element = extended(schema, **{_FRAME_KEY: BooleanType()})
+    frame = struct_of(**{_FRAME_KEY: ArrayType(element)}, damage=TEXT)
+    return F.from_json(F.concat(F.lit(opening), content, F.lit(closing)), frame, _STRICT_JSON)
 
 
 def _sole_object(frame: Column) -> Column:
-    is_sound = frame["damage"].isNull() & frame["closed"] & (F.array_size(frame["values"]) == 1)
-    return F.when(is_sound, F.get(frame["values"], 0))
+    is_sound = frame["damage"].isNull() & F.get(frame[_FRAME_KEY], 1)[_FRAME_KEY]
+    return F.when(is_sound, F.get(frame[_FRAME_KEY], 0).dropFields(_FRAME_KEY))

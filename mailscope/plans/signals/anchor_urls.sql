@@ -8,10 +8,14 @@ WITH anchors AS MATERIALIZED (
                unnest(regexp_extract_all(body, '(?i)<a( [^<>]*)>([^<]*)</a>', 2)) AS shown
         FROM decode_bodies
     )
+), targeted AS (
+    SELECT *, [attribute[7:-2] FOR attribute IN regexp_extract_all(
+                  attributes, '[^\s="'']*=(\s*"[^"]*"|\s*''[^'']*''|\S*)'
+              ) IF attribute ILIKE 'href="%"'][1] AS target
+    FROM anchors
 )
 SELECT source_mail, id, anchor_no, unnest(['shown', 'target']) AS role,
        regexp_replace(
-           unnest([shown, regexp_extract(attributes, '(?i)[\s"'']href="([^"]*)"', 1)]),
-           '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'
+           unnest([shown, target]), '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'
        ) AS url
-FROM anchors
+FROM targeted
