@@ -21,6 +21,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as listings give it: absolute, and with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and host, so that readers other than Spark find the same place."""
     file_system, location = locate(spark, path)
@@ -45,6 +51,13 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [marker.getPath().getParent().toString() for marker in markers]
 
 
+def labels(spark: SparkSession, folder: str, key: str) -> list[str]:
+    """The values of the entries of ``folder`` that are named ``<key>=<value>``."""
+    file_system, location = locate(spark, f"{folder}/{key}=*")
+    names = (entry.getPath().getName() for entry in file_system.globStatus(location) or [])
+    return [name.removeprefix(f"{key}=") for name in names]
+
+
 def make(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, location = locate(spark, folder)

@@ -1,7 +1,7 @@
-"""An append-only table to which every batch of rows is added whole, and once."""
+"""Append-only tables to which every batch of rows is added whole, and once."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,10 @@ from mailscope import folders
 from mailscope.schemas import LONG, TEXT, extended
 from mailscope.sources.parquet import empty_frame
 
+DEFAULT_FAN_IN = 8
+
 _BATCH_FOLDER = re.compile(r"/batch=([0-9]+)/tag=([^/]+)$")
+_MERGED_TAG = re.compile(r"level-([0-9]+)-from-([0-9]+)")
 
 
 class Batch(NamedTuple):
@@ -37,7 +40,7 @@ class BatchLog:
         self._stored_schema = extended(schema, batch=LONG, tag=TEXT)
         self._format = file_format
         self._listed_by_writer: list[Batch] | None = None
-        self._own_batches: list[Batch] = []
+        self._own_batches: set[Batch] = set()
 
     def batches(self) -> list[Batch]:
         """The finished appends, oldest first. The table's one writer lists them only once."""
@@ -47,31 +50,39 @@ class BatchLog:
         names = ((_BATCH_FOLDER.search(path), path) for path in found)
         return sorted(Batch(int(name[1]), name[2], path) for name, path in names)
 
-    def has(self, tag: str) -> bool:
-        """Whether an append with this tag has finished, so that repeating it can be skipped."""
-        return any(batch.tag == tag for batch in self.batches())
+    def current_batches(self) -> list[Batch]:
+        """The batches that make up the table."""
+        return self.batches()
+
+    def find(self, tag: str) -> Batch | None:
+        """The finished append with this tag, if any, so that repeating it can be skipped."""
+        return next((batch for batch in reversed(self.batches()) if batch.tag == tag), None)
 
     def append(self, rows: DataFrame, tag: str = "run") -> Batch:
         """Add ``rows`` as the next batch. ``tag`` must be fit for a folder name."""
         earlier = self.batches()
         number = earlier[-1].number + 1 if earlier else 1
-        batch = Batch(number, tag, f"{self._path}/batch={number}/tag={tag}")
-        self._listed_by_writer = None
+        path = folders.qualified(self._spark, f"{self._path}/batch={number}/tag={tag}")
+        batch, self._listed_by_writer = Batch(number, tag, path), None
         folders.marked_writer(rows.select(*self._schema.names)).save(batch.path, self._format)
         self._listed_by_writer = [*earlier, batch]
-        self._own_batches.append(batch)
+        self._own_batches.add(batch)
         return batch
 
-    def discard_own_batches(self, before: int) -> None:
-        """Remove the batches with a number below ``before`` that this object itself appended."""
-        while self._own_batches and self._own_batches[0].number < before:
-            file_system, own_folder = folders.locate(self._spark, self._own_batches.pop(0).path)
+    def discard_own_batches(self, but: Collection[Batch]) -> None:
+        """Remove the batches that this object itself appended, ``but`` for the given ones."""
+        for batch in sorted(self._own_batches.difference(but)):
+            file_system, own_folder = folders.locate(self._spark, batch.path)
             file_system.delete(own_folder, True)
-        self._listed_by_writer = None
+            if not file_system.listStatus(own_folder.getParent()):
+                file_system.delete(own_folder.getParent(), False)
+            self._own_batches.remove(batch)
+            self._listed_by_writer = None
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
-        return self.read_numbered(self.batches() if batches is None else batches).drop("batch")
+        """The rows of the given batches, by default of the whole table."""
+        chosen = self.current_batches() if batches is None else batches
+        return self.read_numbered(chosen).drop("batch")
 
     def read_numbered(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of the given batches, each with its ``batch`` number."""
@@ -86,3 +97,63 @@ class BatchLog:
         # Files go missing only when an interrupted append is redone, which brings their rows anew.
         reader = self._spark.readStream.schema(self._stored_schema)
         return reader.load(self._path, self._format, ignoreMissingFiles=True)
+
+
+class History(BatchLog):
+    """A log that is read again and again, and so merges its batches as they pile up.
+
+    Every ``fan_in`` batches of one level become one batch of the next, which stands for them from
+    then on. After a year of appends by the minute, a read takes under fifty folders and a row has
+    been written seven times. Merged files are sorted by ``sort_by``, for filters to skip by.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        sort_by: Sequence[str] = (),
+        fan_in: int = DEFAULT_FAN_IN,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._sort_by = sort_by
+        self._fan_in = fan_in
+
+    def current_batches(self) -> list[Batch]:
+        """The batches that no merged one stands for."""
+        current: list[Batch] = []
+        for batch in self.batches():
+            while current and current[-1].number >= _origin(batch).first_number:
+                current.pop()
+            current.append(batch)
+        return current
+
+    def append(self, rows: DataFrame, tag: str = "run") -> Batch:
+        """Add ``rows``, which may be computed from the table.
+
+        Folders that a merge makes obsolete stay until the next append, for running readers.
+        """
+        self.discard_own_batches(but=self.current_batches())
+        while True:
+            last = self.current_batches()[-self._fan_in :]
+            if len(last) < self._fan_in or _origin(last[0]).level != _origin(last[-1]).level:
+                return super().append(rows, tag)
+            level, first_number = _origin(last[0])
+            merged = self.read(last).hint("rebalance", *self._sort_by)
+            if self._sort_by:
+                merged = merged.sortWithinPartitions(*self._sort_by)
+            super().append(merged, f"level-{level + 1}-from-{first_number}")
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that the table no longer reads, for a retention job to expire."""
+        return [batch.path for batch in sorted({*self.batches()} - {*self.current_batches()})]
+
+
+class _Origin(NamedTuple):
+    level: int
+    first_number: int
+
+
+def _origin(batch: Batch) -> _Origin:
+    merged = _MERGED_TAG.fullmatch(batch.tag)
+    return _Origin(*map(int, merged.groups())) if merged else _Origin(0, batch.number)

@@ -22,6 +22,18 @@ def load_table(rows: DataFrame, name: str) -> None:
     rows.select(*rows.sparkSession.table(name).columns).write.insertInto(name)
 
 
+def count_distinct_values(spark: SparkSession, name: str) -> DataFrame:
+    """``(column_no, n_distinct)`` for the columns of a table that have a non-null value."""
+    table = spark.table(name)
+    as_text = [F.col(column) if kind == "string" else F.to_json(column) for column, kind in table.dtypes]
+    return (
+        table.select(F.posexplode(F.array(*as_text)).alias("place", "value"))
+        .dropna()
+        .groupBy((F.col("place") + 1).alias("column_no"))
+        .agg(F.count_distinct("value").alias("n_distinct"))
+    )
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """One row per column of a table: place, name, type, row count and non-null count."""
     table = spark.table(name)

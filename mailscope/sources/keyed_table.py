@@ -1,34 +1,57 @@
 """A Parquet table that takes upserts at the cost of the change, not of the table.
 
 Parquet files cannot be updated, and message ids are random, so merging a minute's mail in place
-would rewrite nearly every file. An upsert therefore appends its rows, a read prefers the newest
-rows of each key, and now and then the changes are folded into a new snapshot.
+would rewrite nearly every file. An upsert therefore appends its rows, and a read prefers the newest
+rows of each key. Keys fall into hash buckets, whose changes are folded in turn, a few at a time.
 """
 
+import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
+from mailscope import folders
 from mailscope.scaling.joins import lookup, narrowed
 from mailscope.schemas import LONG, extended
 from mailscope.sources.batch_log import Batch, BatchLog
 from mailscope.sources.parquet import empty_frame
 from mailscope.workspace import materialize
 
-# Four hours of refreshes at one a minute.
-DEFAULT_FOLD_AFTER = 240
+# Two hours of refreshes at one a minute.
+DEFAULT_FOLD_AFTER = 120
 
-_SNAPSHOT = "snapshot"
+_BUCKETS = range(120)
 _CHANGES = "changes"
+# A snapshot holds all rows of a range of buckets.
+_SNAPSHOT = re.compile(r"snapshot-([0-9]+)-([0-9]+)")
+_SQL_NAME = re.compile(r"\w+(\.\w+)*", re.ASCII)
+
+_CURRENT_ROWS_VIEW = """
+CREATE OR REPLACE VIEW {name} AS
+WITH numbered AS (
+    SELECT *, bigint(regexp_extract(_metadata.file_path, '.*/batch=([0-9]+)/', 1)) AS batch
+    FROM parquet.`{files}`
+), stored AS (
+    SELECT * FROM numbered WHERE batch >= array({snapshots})[bucket]
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY seq DESC, batch DESC) AS rank
+    FROM (SELECT DISTINCT {keys}, seq, batch FROM stored)
+)
+SELECT {columns}
+FROM stored LEFT ANTI JOIN (SELECT {keys}, batch FROM ranked WHERE rank > 1) USING ({keys}, batch)
+WHERE is_row
+"""
 
 
 class KeyedTable:
     """A table in which the rows of a key are replaced together, by those with a higher ``seq``.
 
     Writing never touches current files. An interrupted write leaves the table as it was, and a
-    repeated one leaves it as after the first.
+    repeated one leaves it as after the first. Once ``fold_after`` upserts are pending, each further
+    one rewrites that share of the table, so a read takes at most three times as many folders.
     """
 
     def __init__(
@@ -41,9 +64,11 @@ class KeyedTable:
     ) -> None:
         self.keys = list(keys)
         self._spark = spark
+        self._path = path
         self._schema = schema
         self._fold_after = fold_after
-        self._log = BatchLog(spark, path, extended(schema, seq=LONG, is_row=BooleanType()))
+        stored = extended(schema, seq=LONG, is_row=BooleanType(), bucket=IntegerType())
+        self._log = BatchLog(spark, path, stored)
 
     def create_if_absent(self, initial: DataFrame | None = None) -> None:
         """Start the table with the ``initial`` rows, or empty, unless it exists."""
@@ -53,11 +78,11 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Having no ``seq``, they yield to any later upsert."""
         unversioned = {"seq": F.lit(None).cast(LONG), "is_row": F.lit(True)}
-        self._log.append(rows.withColumns(unversioned), _SNAPSHOT)
+        self._snapshot(self._with_bucket(rows.withColumns(unversioned)), _BUCKETS)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._log.has(_SNAPSHOT)
+        return bool(self._log.batches())
 
     def upsert(self, rows: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
         """Give every key in ``rows`` those rows, unless the table has a higher ``seq`` for it.
@@ -66,59 +91,108 @@ class KeyedTable:
         with their ``seq``, which end up without rows if ``rows`` has none for them. Returns
         ``rows`` as stored, to be used again without being computed again.
         """
-        if len(self._current_batches()) > self._fold_after:
-            self.fold()
+        if sum(batch.tag == _CHANGES for batch in self.current_batches()) >= self._fold_after:
+            snapshots = self._snapshots()
+            stalest = snapshots.index(min(snapshots))
+            self.fold(_BUCKETS[stalest:][: math.ceil(len(_BUCKETS) / self._fold_after)])
         changes = rows.withColumn("is_row", F.lit(True))
         if replaced is not None:
             cleared = replaced.select(*self.keys, "seq", F.lit(False).alias("is_row"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        stored = self._log.read([self._log.append(changes, _CHANGES)])
-        return stored.where("is_row").drop("is_row")
+        stored = self._log.read([self._append(self._with_bucket(changes), _CHANGES)])
+        return stored.where("is_row").drop("is_row", "bucket")
+
+    def read(self, after_seq: int | None = None) -> DataFrame:
+        """The table's current rows; with ``after_seq``, those upserted with a higher ``seq``."""
+        return self._resolved(_BUCKETS, after_seq).where("is_row").select(*self._schema.names)
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self._resolved().where("is_row").select(*self._schema.names)
+    def expose(self, name: str) -> None:
+        """Show the current rows as the catalog view ``name``, which every later writer renews."""
+        if not _SQL_NAME.fullmatch(name):
+            raise ValueError("a view must be named with letters, digits, _ and dots only")
+        folders.make(self._spark, f"{self._path}/_views/name={name}")
+        self._renew_views()
 
-    def fold(self) -> None:
-        """Write the current rows as a new snapshot, so that reading them takes no join.
+    def fold(self, buckets: range = _BUCKETS) -> None:
+        """Write the current rows of some buckets, by default of all, as their new snapshot.
 
         Folders that an earlier fold made obsolete are removed if this object wrote them. Those
         that this fold makes obsolete stay, for the sake of running readers.
         """
-        oldest_needed = self._current_batches()[0].number
-        self._log.append(self._resolved(), _SNAPSHOT)
-        self._log.discard_own_batches(before=oldest_needed)
+        self._log.discard_own_batches(but=self.current_batches())
+        self._snapshot(self._resolved(buckets), buckets)
+
+    def current_batches(self, buckets: range = _BUCKETS) -> list[Batch]:
+        """The newest snapshots of the buckets, and the changes after the oldest of those."""
+        snapshots = set(self._snapshots()[buckets.start : buckets.stop])
+        later = (batch for batch in self._log.batches() if batch > min(snapshots))
+        return sorted(snapshots.union(batch for batch in later if batch.tag == _CHANGES))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that the table no longer reads, for a retention job to expire."""
-        oldest_needed = self._current_batches()[0].number
-        return [batch.path for batch in self._log.batches() if batch.number < oldest_needed]
-
-    def _current_batches(self) -> list[Batch]:
-        """The newest snapshot and the changes after it."""
-        batches = self._log.batches()
-        snapshots = [place for place, batch in enumerate(batches) if batch.tag == _SNAPSHOT]
-        if not snapshots:
-            raise FileNotFoundError("the table has not been created yet")
-        return batches[snapshots[-1] :]
-
-    def _resolved(self) -> DataFrame:
+        return [batch.path for batch in sorted({*self._log.batches()} - {*self.current_batches()})]
+
+    def _snapshots(self) -> list[Batch]:
+        """The newest snapshot of each bucket."""
+        newest: dict[int, Batch] = {}
+        for batch in self._log.batches():
+            if covered := _SNAPSHOT.fullmatch(batch.tag):
+                newest |= dict.fromkeys(range(*map(int, covered.groups())), batch)
+        if not newest:
+            raise FileNotFoundError(f"{self._path} has no snapshot yet")
+        return [newest[bucket] for bucket in _BUCKETS]
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), len(_BUCKETS)).cast("int"))
+
+    def _snapshot(self, rows: DataFrame, buckets: range) -> None:
+        # Sorting lets the fold of one bucket skip the other buckets' pages.
+        tag = f"snapshot-{buckets.start}-{buckets.stop}"
+        self._append(rows.sortWithinPartitions("bucket"), tag)
+
+    def _append(self, rows: DataFrame, tag: str) -> Batch:
+        batch = self._log.append(rows, tag)
+        self._renew_views()
+        return batch
+
+    def _renew_views(self) -> None:
+        for name in folders.labels(self._spark, f"{self._path}/_views", "name"):
+            parts = (f"batch={batch.number}/tag={batch.tag}" for batch in self.current_batches())
+            root = folders.qualified(self._spark, self._path).replace("`", "``")
+            statement = _CURRENT_ROWS_VIEW.format(
+                name=name,
+                files=f"{root}/{{{','.join(parts)}}}",
+                snapshots=", ".join(str(batch.number) for batch in self._snapshots()),
+                keys=", ".join(self.keys),
+                columns=", ".join(self._schema.names),
+            )
+            self._spark.sql(statement)
+
+    def _resolved(self, buckets: range, after_seq: int | None = None) -> DataFrame:
         """The stored rows less the superseded versions of their keys.
 
         Most changes are inserts, so the superseded versions are few and can usually be broadcast.
         The table's rows are then filtered as they are scanned, and only keys are shuffled.
         """
-        base, *later = self._current_batches()
-        stored = self._log.read_numbered([base, *later])
-        if not later:
+        numbers = ", ".join(str(batch.number) for batch in self._snapshots())
+        wanted = F.col("bucket").between(buckets[0], buckets[-1])
+        wanted &= F.expr(f"batch >= array({numbers})[bucket]")
+        if after_seq is not None:
+            wanted &= F.col("seq") > after_seq
+
+        batches = self.current_batches(buckets)
+        stored = self._log.read_numbered(batches).where(wanted)
+        pending = [batch.number for batch in batches if batch.tag == _CHANGES]
+        if not pending:
             return stored
-        version = [*self.keys, "seq", "batch"]
-        changes = self._log.read_numbered(later).select(*version).distinct()
-        originals = self._log.read_numbered([base]).select(*version).distinct()
+        versions = stored.select(*self.keys, "seq", "batch").distinct()
+        changes = versions.where(F.col("batch").isin(pending))
+        originals = versions.where(~F.col("batch").isin(pending))
+        changed_keys = self._log.read([batch for batch in batches if batch.tag == _CHANGES])
         # A key has at most one version per batch, however many rows it has.
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("seq"), F.desc("batch"))
         superseded = materialize(
-            changes.unionByName(narrowed(originals, changes, self.keys))
+            changes.unionByName(narrowed(originals, changed_keys.select(*self.keys), self.keys))
             .withColumn("rank", F.row_number().over(newest_first))
             .where(F.col("rank") > 1)
             .select(*self.keys, "batch")

@@ -35,7 +35,7 @@ class FolderTopic:
 
     def publish(self, records: DataFrame, tag: str | None = None) -> list[Batch]:
         """Append formatted rows. Returns the batch that they make, or none for a retry."""
-        if tag is not None and self._log.has(tag):
+        if tag is not None and self._log.find(tag):
             return []
         return [self._log.append(records.select(wire.encode_record().alias("value")), tag or "run")]
 

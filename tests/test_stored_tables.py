@@ -3,6 +3,8 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from mailscope import workspace
 from mailscope.operators.landing import parse_records
 from mailscope.operators.merging import winning_records
 from mailscope.schemas import TEXT, struct_of
-from mailscope.sources.batch_log import BatchLog
+from mailscope.sources.batch_log import BatchLog, History
 from mailscope.sources.keyed_table import KeyedTable
 from mailscope.sources.parquet import ParquetTable
 from tests.builders import frame, landed, stored
@@ -21,7 +23,8 @@ PAIRS = struct_of(id=TEXT, value=TEXT)
 
 
 def versions(spark, *rows):
-    return spark.createDataFrame(rows, "id string, value string, seq long").coalesce(1)
+    columns = pa.struct({"id": pa.string(), "value": pa.string(), "seq": pa.int64()})
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, columns))).coalesce(1)
 
 
 def test_the_highest_seq_wins_whenever_it_arrives(spark, tmp_path):
@@ -40,10 +43,52 @@ def test_folding_keeps_the_rows_and_remembers_cleared_keys(spark, tmp_path):
     table.upsert(versions(spark, ("a", "first", 1), ("b", "first", 5)))
     table.upsert(versions(spark), replaced=versions(spark, ("a", None, 3)))
     table.upsert(versions(spark, ("a", "late", 2), ("b", "late", 2), ("c", "late", 2)))
+    assert rows_of(table.read()) == [("b", "first"), ("c", "late")]
+    table.upsert(versions(spark, ("a", "later", 2)))
     assert len(table.obsolete_folders()) == 3
     assert rows_of(table.read()) == [("b", "first"), ("c", "late")]
 
 
+def test_many_upserts_keep_reads_short_and_never_rewrite_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, fold_after=4)
+    expected = {str(key): "start" for key in range(400)}
+    table.create_if_absent(versions(spark, *((*row, 0) for row in expected.items())))
+    for seq in range(50):
+        changes = {str(seq * step % 450): f"by {seq}" for step in (7, 11, 30)}
+        table.upsert(versions(spark, *((*row, seq) for row in changes.items())))
+        expected |= changes
+        assert len(table.current_batches()) <= 3 * 4
+        for batch in table.current_batches():
+            files = Path(batch.path.removeprefix("file:")).glob("*.parquet")
+            n_rows = sum(pq.read_metadata(file).num_rows for file in files)
+            assert batch.number == 1 or n_rows < len(expected) / 3
+    assert rows_of(table.read()) == sorted(expected.items())
+    assert rows_of(table.read(after_seq=48)) == sorted(changes.items())
+    assert len(list(tmp_path.glob("batch=*"))) <= 3 * 4
+
+
+def test_a_view_follows_every_writer_and_fold(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS)
+    table.create_if_absent(versions(spark, *[("a", "start", 0), ("b", "start", 0)] * 2))
+    table.expose("pairs")
+    other = KeyedTable(spark.newSession(), str(tmp_path), PAIRS, fold_after=2)
+    for seq, key in enumerate("acad"):
+        other.upsert(versions(spark, (key, f"by {seq}", seq)), versions(spark, ("c", None, seq)))
+        assert rows_of(spark.sql("SELECT * FROM pairs")) == rows_of(other.read())
+    assert rows_of(spark.table("pairs")) == [("a", "by 2"), *[("b", "start")] * 2, ("d", "by 3")]
+
+
+def test_a_history_keeps_its_rows_in_few_folders(spark, tmp_path):
+    History(spark, str(tmp_path), PAIRS).append(versions(spark, ("00", "x", 0)))
+    log = History(spark, str(tmp_path), PAIRS, sort_by=["id"], fan_in=4)
+    for number in range(1, 50):
+        log.append(versions(spark, (f"{number:02}", "x", 0)))
+        assert len(log.current_batches()) <= 9
+    reopened = History(spark, str(tmp_path), PAIRS)
+    assert rows_of(reopened.read()) == [(f"{number:02}", "x") for number in range(50)]
+    assert reopened.obsolete_folders() == [f"file:{tmp_path}/batch=1/tag=run"]
+
+
 def test_folding_removes_only_folders_of_its_own_run(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), PAIRS).create_if_absent()
     table = KeyedTable(spark, str(tmp_path), PAIRS)
@@ -67,10 +112,11 @@ def test_a_failed_upsert_changes_nothing(spark, tmp_path):
 def test_an_unfinished_batch_is_invisible_and_then_redone(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), PAIRS)
     log.append(versions(spark, ("a", "x", 0)), "one")
-    Path(log.append(versions(spark, ("b", "half", 0)), "two").path, "_SUCCESS").unlink()
+    log.append(versions(spark, ("b", "half", 0)), "two")
+    (tmp_path / "batch=2" / "tag=two" / "_SUCCESS").unlink()
 
     log = BatchLog(spark, str(tmp_path), PAIRS)
-    assert log.has("one") and not log.has("two")
+    assert log.find("one") and not log.find("two")
     assert rows_of(log.read()) == [("a", "x")]
     log.append(versions(spark, ("b", "whole", 0)), "two")
     assert rows_of(log.read()) == [("a", "x"), ("b", "whole")]
