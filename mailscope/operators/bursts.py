@@ -4,7 +4,7 @@ Time is cut into slots as long as that gap, so a slot never holds parts of two b
 found among the slots, of which even the busiest sender has 48 a day, and mail is only counted.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailscope.functions import times
@@ -13,10 +13,11 @@ from mailscope.scaling.joins import lookup
 from mailscope.schemas import LONG, MAIL_KEY, TEXT, TIME, struct_of
 
 GAP_SECONDS = 30 * 60
+SLOTS_PER_DAY = 48
 MIN_MAILBOXES = 2
 
 SLOT_KEY = ["sender", "slot"]
-SENDINGS = struct_of(sender=TEXT, slot=LONG, at=TIME, source_mail=TEXT, id=TEXT)
+SENDINGS = struct_of(sender=TEXT, slot=LONG, day=LONG, at=TIME, source_mail=TEXT, id=TEXT)
 # A burst is known by its sender and its first slot.
 BURSTS = struct_of(
     sender=TEXT, slot=LONG, burst_start=TIME, burst_end=TIME, n_mails=LONG, n_mailboxes=LONG
@@ -33,9 +34,17 @@ def sendings(records: DataFrame) -> DataFrame:
         .dropna(subset=["at", "source_mail"])
         .select("sender", slot.alias("slot"), at, *MAIL_KEY)
         .distinct()
+        .withColumn("day", _day(F.col("slot")))
     )
 
 
+def days_around(slots: DataFrame) -> set[int]:
+    """The days of these slots and of their neighbours. The calendar bounds their number."""
+    slot = F.col("slot")
+    days = slots.select(F.explode(F.array(_day(slot - 1), _day(slot + 1))).alias("day")).distinct()
+    return {row.day for row in days.collect()}
+
+
 def changed_burst_slots(history: DataFrame) -> DataFrame:
     """``(sender, slot, first_slot)`` for all slots of the bursts with an ``is_new`` sending."""
     in_order = Window.partitionBy("sender").orderBy("slot")
@@ -69,3 +78,7 @@ def count_bursts(history: DataFrame, burst_slots: DataFrame) -> DataFrame:
         )
         .where(F.col("n_mailboxes") >= MIN_MAILBOXES)
     )
+
+
+def _day(slot: Column) -> Column:
+    return F.floor(slot / SLOTS_PER_DAY)

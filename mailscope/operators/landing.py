@@ -101,20 +101,27 @@ def record_versions(landing: DataFrame) -> DataFrame:
     )
 
 
-def changed_deliveries(deliveries: DataFrame, last_known: DataFrame) -> DataFrame:
-    """``(seq, change_type)`` of the deliveries that are ``new`` or ``changed``.
+def changed_deliveries(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``deliveries`` that are ``new`` or ``changed``, with that ``change_type`` added.
 
-    Both inputs have ``id``, ``seq`` and ``digest``; ``last_known`` holds earlier deliveries.
+    Both inputs have ``id``, ``seq`` and ``digest``. Where records of one id share a ``seq``, as
+    those of one publish do, equal ones count once and the others follow the order of their digests.
     """
-    columns = ["id", "seq", "digest"]
-    timeline = deliveries.select(*columns, F.lit(True).alias("is_incoming")).unionByName(
-        last_known.select(*columns, F.lit(False).alias("is_incoming"))
+    last_known = (
+        earlier.groupBy("id")
+        .agg(F.max(F.struct("seq", "digest")).alias("last"))
+        .select("id", "last.*", F.lit(False).alias("is_incoming"))
     )
-    before = F.col("digest_before")
+    incoming = deliveries.dropDuplicates(["id", "seq", "digest"])
+    timeline = incoming.withColumn("is_incoming", F.lit(True)).unionByName(
+        last_known, allowMissingColumns=True
+    )
+    before, order = F.col("digest_before"), ["is_incoming", "seq", "digest"]
+    change_type = F.when(before.isNull(), "new").otherwise("changed")
     return (
-        scan_groups(timeline, ["id"], ["seq"], digest_before=Nearest("digest"))
+        scan_groups(materialize(timeline), ["id"], order, digest_before=Nearest("digest"))
         .where(F.col("is_incoming") & ~F.col("digest").eqNullSafe(before))
-        .select("seq", F.when(before.isNull(), "new").otherwise("changed").alias("change_type"))
+        .select(*deliveries.columns, change_type.alias("change_type"))
     )
 
 

@@ -11,12 +11,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """A table that is a folder, as a stream of its files."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """A table as a stream of its files, those that are added later included."""
     reader = spark.readStream.schema(INPUT_TABLES[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        f"{data_dir}/{name}.parquet"
-    )
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    # A stream takes a single file only as the match of a pattern.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

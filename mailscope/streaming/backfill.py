@@ -1,19 +1,20 @@
-"""Running a streaming query over stored history, to build its tables from the start."""
+"""Running streaming queries over stored tables, to build their results from the start."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailscope import folders
-from mailscope.scaling.heavy_hitters import shuffle_width
 from mailscope.scaling.joins import estimated_bytes
+from mailscope.schemas import INPUT_TABLES
 from mailscope.sources.inputs import read_table, stream_table
-from mailscope.streaming.runtime import starting_with
+from mailscope.streaming.runtime import batch_bytes, start_batches
 
-DEFAULT_BATCHES = 3
+# Even a small input is taken in this many batches, so that results appear as they would live.
+_LEAST_BATCHES = 3
 
 # The column that tells in which order a table's rows came.
 _ARRIVAL_ORDER = {
@@ -21,77 +22,85 @@ _ARRIVAL_ORDER = {
     "threat_feed": "entry_id",
     "mail_messages": "internal_date",
 }
-_INPUT_BYTES_PER_PARTITION = 32 * 2**20
 
 
 class Backfill:
-    """Feeds whole tables of ``data_dir`` to one streaming query, in several micro-batches.
+    """Feeds whole tables of ``data_dir`` to streaming queries, in batches of bounded size.
 
-    An interrupted backfill carries on when it is run again in the same ``folder``.
+    Run again in the same ``folder``, it carries on where it stopped, and takes up the files that
+    the tables have gained since.
     """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, folder: str, n_batches: int = DEFAULT_BATCHES
-    ) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
         self._spark = spark
         self._data_dir = data_dir
         self._folder = folder
-        self._n_batches = n_batches
         self._sliced: list[str] = []
-        self._input_bytes = 0
 
     def in_any_order(self, name: str) -> DataFrame:
-        """A table as a stream. It is read where it lies, if it has a file for every batch."""
-        table = read_table(self._spark, self._data_dir, name)
-        n_files = len(table.inputFiles())
-        if n_files < self._n_batches:
-            return self.in_order(name)
-        self._input_bytes += estimated_bytes(table)
-        return stream_table(self._spark, self._data_dir, name, math.ceil(n_files / self._n_batches))
+        """A table as a stream that reads its files where they lie. A batch takes whole files."""
+        size = estimated_bytes(read_table(self._spark, self._data_dir, name))
+        limit = min(batch_bytes(self._spark), size // _LEAST_BATCHES + 1)
+        return stream_table(self._spark, self._data_dir, name, limit)
 
     def in_order(self, name: str) -> DataFrame:
         """A table as a stream whose batches follow the order in which its rows came.
 
-        A file source promises no order among files that are present together. So the table is cut
-        into slices, and ``run`` moves each to the watched folder once the one before is handled.
+        A file source promises no order among files that are present together. So the files that
+        are new to this run are cut into slices, which ``steps`` releases one after the other.
         """
-        table = read_table(self._spark, self._data_dir, name)
-        home = f"{self._folder}/slices/{name}"
-        self._sliced.append(home)
-        self._input_bytes += estimated_bytes(table)
-        if not folders.is_finished(self._spark, f"{home}/waiting"):
-            order = F.col(_ARRIVAL_ORDER[name]).try_cast("long")
-            sliced = table.withColumn("slice", _slice_number(table, order, self._n_batches))
-            folders.marked_writer(sliced).partitionBy("slice").parquet(f"{home}/waiting")
+        home, order = self._home(name), F.col(_ARRIVAL_ORDER[name]).try_cast("long")
+
+        def cut(rows: DataFrame, run: int) -> None:
+            if not folders.is_finished(self._spark, f"{home}/waiting/run={run}"):
+                needed = math.ceil(estimated_bytes(rows) / batch_bytes(self._spark))
+                number = _slice_number(rows, order, max(needed, _LEAST_BATCHES))
+                writer = folders.marked_writer(rows.withColumn("slice", number))
+                writer.partitionBy("slice").parquet(f"{home}/waiting/run={run}")
+
+        # This query's checkpoint remembers which files have been cut.
+        new_files = stream_table(self._spark, self._data_dir, name)
+        start_batches(new_files, cut, f"{home}/checkpoint", interval=None).awaitTermination()
+        self._sliced.append(name)
         folders.make(self._spark, f"{home}/arrived")
-        reader = self._spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{home}/arrived")
+        reader = self._spark.readStream.schema(INPUT_TABLES[name])
+        return reader.parquet(f"{home}/arrived", recursiveFileLookup=True)
+
+    def arrived(self, name: str) -> DataFrame:
+        """The rows of a table of ``in_order`` that have been released so far."""
+        reader = self._spark.read.schema(INPUT_TABLES[name])
+        return reader.parquet(f"{self._home(name)}/arrived", recursiveFileLookup=True)
+
+    def steps(self) -> Iterator[None]:
+        """Release the next slice of each ordered table, then let the caller catch up; repeat."""
+        waiting = {name: self._waiting(name) for name in self._sliced}
+        for step in range(max([1, *map(len, waiting.values())])):
+            for name, slices in waiting.items():
+                for run, number in slices[step : step + 1]:
+                    source = f"{self._home(name)}/waiting/run={run}/slice={number}"
+                    folders.move(self._spark, source, f"{self._home(name)}/arrived/{run}-{number}")
+            yield
 
     def run(self, start: Callable[..., StreamingQuery], *arguments: object) -> None:
-        """Run ``start(*arguments)`` to the end, resuming it from its checkpoint for each slice."""
-        while True:
-            for home in self._sliced:
-                for name in self._waiting(home)[:1]:
-                    folders.move(self._spark, f"{home}/waiting/{name}", f"{home}/arrived/{name}")
-            with starting_with(self._spark, {"spark.sql.shuffle.partitions": str(self._width())}):
-                query = start(*arguments, checkpoint=f"{self._folder}/checkpoint", interval=None)
+        """Run ``start(*arguments)`` to the end, resuming it from its checkpoint at each step."""
+        for _ in self.steps():
+            query = start(*arguments, checkpoint=f"{self._folder}/checkpoint", interval=None)
             query.awaitTermination()
-            if not any(map(self._waiting, self._sliced)):
-                return
 
-    def _width(self) -> int:
-        """The session's shuffle width, or less for a small input. Spark never coalesces state."""
-        needed = self._input_bytes // _INPUT_BYTES_PER_PARTITION
-        cores = self._spark.sparkContext.defaultParallelism
-        return min(shuffle_width(self._spark), max(needed, cores))
+    def _home(self, name: str) -> str:
+        return f"{self._folder}/slices/{name}"
 
-    def _waiting(self, home: str) -> list[str]:
-        names = (f"slice={number}" for number in range(self._n_batches))
-        return [name for name in names if folders.exists(self._spark, f"{home}/waiting/{name}")]
+    def _waiting(self, name: str) -> list[tuple[int, int]]:
+        waiting = f"{self._home(name)}/waiting"
+        return sorted(
+            (int(run), int(number))
+            for run in folders.labels(self._spark, waiting, "run")
+            for number in folders.labels(self._spark, f"{waiting}/run={run}", "slice")
+        )
 
 
 def _slice_number(table: DataFrame, order: Column, n_slices: int) -> Column:
     """Slices of about equal size. Equal values of ``order`` share one, and nulls come first."""
-    shares = [number / n_slices for number in range(1, n_slices + 1)]
+    shares = [number / n_slices for number in range(1, n_slices)]
     borders = table.agg(F.percentile_approx(order, shares, 100 * n_slices)).first()[0] or []
-    return sum((F.when(order > border, 1).otherwise(0) for border in borders[:-1]), F.lit(0))
+    return F.array_size(F.filter(F.lit(borders).cast("array<long>"), lambda edge: order > edge))

@@ -10,6 +10,7 @@ from mailscope.functions.domains import canonical_host, label_count
 from mailscope.operators import mail, matching
 from mailscope.operators.feed import domain_entries
 from mailscope.operators.landing import parse_records
+from mailscope.scaling.heavy_hitters import shuffle_width
 from mailscope.scaling.joins import unseen
 from mailscope.schemas import LONG, MAIL_KEY, TEXT, TEXTS, TIME, struct_of
 from mailscope.sources.batch_log import BatchLog
@@ -18,6 +19,7 @@ from mailscope.streaming.runtime import (
     TableReader,
     batch_tag,
     distinct_ever,
+    kept_with_checkpoint,
     start,
     start_batches,
     state_on_disk,
@@ -28,10 +30,52 @@ LANDED_ALERTS = struct_of(source_mail=TEXT, id=TEXT, seq=LONG, n_matches=LONG, i
 SWEPT_MAIL = struct_of(source_mail=TEXT, id=TEXT, entry_id=LONG, indicator=TEXT, listed_at=TIME)
 NEW_HOSTS = struct_of(host=TEXT, seq=LONG, loaded_at=TIME, id=TEXT, source_mail=TEXT)
 LIVE_MATCHES = struct_of(id=TEXT, host=TEXT, indicator=TEXT)
+MAIL_HOSTS = struct_of(
+    source_mail=TEXT, id=TEXT, email_received_on=TEXT, matched_on=TEXT, host=TEXT
+)
 
 # Over how many keys the join state of one domain is spread. The feed's state grows by this factor.
-_SALTS_PER_DOMAIN = 16
-_SALTS_PER_TOP_LEVEL_DOMAIN = 1_024
+JOIN_SALTS_SETTING = "spark.mailscope.joinSalts"
+_LEAST_SALTS = 16
+_TOP_LEVEL_FACTOR = 64
+
+
+def start_screening(
+    landing: DataFrame,
+    feed: DataFrame,
+    indicators: TableReader,
+    sent_alerts: TableReader,
+    mail_hosts: BatchLog,
+    alerts: BatchLog,
+    checkpoint: str,
+    interval: str | None = DEFAULT_INTERVAL,
+) -> StreamingQuery:
+    """Append one alert per matching mail, whether its record or the feed's entry arrives first.
+
+    New records are held against all ``indicators``, which must include those that ``feed`` has
+    brought. Only a batch with new entries reads ``mail_hosts``, the hosts of all earlier records.
+    One query does both, so that the two cannot race for the same mail.
+    """
+    record_key = [*MAIL_KEY, "email_received_on"]
+
+    def screen(batch: DataFrame, batch_id: int) -> None:
+        tag = batch_tag(batch, batch_id)
+        if alerts.find(tag):
+            return
+        values = batch.where(F.col("record_content").isNotNull()).select(*landing.columns)
+        landed = parse_records(values, [*record_key, "domain_name", "list_url_domains"])
+        hosts = matching.candidate_hosts(landed.dropna(subset="source_mail"), record_key)
+        added = mail_hosts.find(tag) or mail_hosts.append(hosts.distinct(), tag)
+        found = matching.under_indicators(mail_hosts.read([added]), indicators().select("indicator"))
+        listed = materialize(domain_entries(batch).select("indicator").distinct())
+        if not listed.isEmpty():
+            found = found.unionByName(matching.under_indicators(mail_hosts.read(), listed))
+        due = _firsts(matching.summarize_hits(found, record_key), MAIL_KEY, "n_matches")
+        alerted = alerts.read().select(*MAIL_KEY).unionByName(sent_alerts().select(*MAIL_KEY))
+        alerts.append(unseen(due, alerted, MAIL_KEY), tag)
+
+    arrivals = landing.unionByName(feed.select("type", "value"), allowMissingColumns=True)
+    return start_batches(arrivals, screen, checkpoint, interval)
 
 
 def start_alerting(
@@ -111,10 +155,14 @@ def start_live_matching(
     """Append each ``(id, host, indicator)`` match once, whether mail or entry comes first.
 
     Both sides stay in the state of a stream-stream join. Its keys cannot be rebalanced later, so
-    they are salted from the start, and top-level domains, which most hosts share, the most.
+    they are salted from the start, and top-level domains, which most hosts share, the most. By
+    default a domain is spread over a third of the tasks, which evens out a third of all mail.
     """
+    spark = landing.sparkSession
+    chosen = spark.conf.get(JOIN_SALTS_SETTING, str(max(shuffle_width(spark) // 3, _LEAST_SALTS)))
+    salts = kept_with_checkpoint(spark, checkpoint, "salts", int(chosen))
     is_top_level = label_count(F.col("indicator")) == 1
-    n_salts = F.when(is_top_level, _SALTS_PER_TOP_LEVEL_DOMAIN).otherwise(_SALTS_PER_DOMAIN)
+    n_salts = F.when(is_top_level, salts * _TOP_LEVEL_FACTOR).otherwise(salts)
     hosts = mail.with_hosts(parse_records(landing, ["list_url_domains"])).select(
         "id", canonical_host(F.col("host")).alias("host")
     )
@@ -126,7 +174,7 @@ def start_live_matching(
     )
     matches = candidates.join(indicators, ["indicator", "salt"]).select(*LIVE_MATCHES.names)
     writer = matches.writeStream.format("parquet").option("path", path)
-    with state_on_disk(landing.sparkSession):
+    with state_on_disk(spark):
         return start(writer, checkpoint, interval)
 
 
@@ -141,7 +189,7 @@ def _append_firsts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch, batch_id)
-        if log.has(tag):
+        if log.find(tag):
             return
         history = log.read().select(*keys)
         if known is not None:

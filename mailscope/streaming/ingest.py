@@ -13,6 +13,7 @@ from mailscope.operators.upkeep import refresh_tables
 from mailscope.scaling.joins import lookup
 from mailscope.schemas import LANDING_TABLE
 from mailscope.sources.batch_log import BatchLog
+from mailscope.sources.exports import PARSED_LINES
 from mailscope.sources.keyed_table import KeyedTable
 from mailscope.sources.topics import Topic
 from mailscope.streaming.runtime import (
@@ -25,6 +26,18 @@ from mailscope.streaming.runtime import (
 from mailscope.workspace import materialize
 
 
+def start_importing(
+    parsed: DataFrame, path: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Store parsed export lines, each exactly once: the messages, and the unreadable lines."""
+    return start(parsed.writeStream.format("parquet").option("path", path), checkpoint, interval)
+
+
+def stream_imported(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``start_importing`` writes, as they are committed."""
+    return spark.readStream.schema(PARSED_LINES).parquet(path)
+
+
 def start_publishing(
     messages: DataFrame,
     mailboxes: TableReader,
@@ -45,7 +58,7 @@ def start_publishing(
         parsed = records.parse_messages(in_inbox(batch), keep_copies=True)
         monitored = of_mailboxes(parsed, mailboxes(), costly=True)
         extracted = materialize(records.extract(monitored, redirects(), suffixes))
-        if not quarantine.has(tag):
+        if not quarantine.find(tag):
             quarantine.append(records.rejected_messages(extracted, batch), tag)
         topic.publish(records.accepted_records(extracted), tag)
 
@@ -97,18 +110,14 @@ def start_dropping_repeats(
 
     def pass_changes(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch, batch_id)
-        if passed.has(tag):
+        if passed.find(tag):
             return
         deliveries = materialize(
             parse_records(batch).select(
                 "seq", "id", "record_content", "loaded_at", content_digest().alias("digest")
             )
         )
-        last_known = (
-            lookup(passed.read(), deliveries.select("id").distinct(), ["id"], "left_semi")
-            .groupBy("id")
-            .agg(F.max("seq").alias("seq"), F.max_by("digest", "seq").alias("digest"))
-        )
-        passed.append(deliveries.join(changed_deliveries(deliveries, last_known), "seq"), tag)
+        earlier = lookup(passed.read(), deliveries.select("id").distinct(), ["id"], "left_semi")
+        passed.append(changed_deliveries(deliveries, earlier), tag)
 
     return start_batches(landing, pass_changes, checkpoint, interval)

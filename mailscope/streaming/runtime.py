@@ -8,12 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mailscope import folders
 from mailscope.session import configured
 from mailscope.workspace import scratch_scope
 
 # An interval of None means: work through what has arrived, then stop.
 DEFAULT_INTERVAL = "1 minute"
 
+BATCH_BYTES_SETTING = "spark.mailscope.batchBytes"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
 # Reads a table that a stream consults. It is called for every batch, so changes take effect.
 TableReader = Callable[[], DataFrame]
 
@@ -58,6 +62,19 @@ def start_batches(
     return start(writer, checkpoint, interval)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of input files one micro-batch may take, when more than that is waiting."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+
+
+def kept_with_checkpoint(spark: SparkSession, checkpoint: str, name: str, value: int) -> int:
+    """The ``value`` that a query first started with, for a number that its state depends on."""
+    for earlier in folders.labels(spark, f"{checkpoint}/settings", name):
+        return int(earlier)
+    folders.make(spark, f"{checkpoint}/settings/{name}={value}")
+    return value
+
+
 def batch_tag(rows: DataFrame, batch_id: int) -> str:
     """A name that a micro-batch keeps when it is replayed, and shares with no other query's."""
     query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

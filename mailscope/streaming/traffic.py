@@ -1,5 +1,7 @@
 """Streams that keep traffic figures current: mail per host and hour, and senders' bursts."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,18 +57,25 @@ def start_finding_bursts(
     """Keep in ``found`` the bursts in which a sender hit several mailboxes.
 
     A late record can join two old bursts, so all ``sendings`` are kept. A batch recounts only the
-    bursts that it falls into, and clears their other slots, where absorbed bursts began.
+    bursts that it falls into, and clears their other slots, where absorbed bursts began. It reads
+    the days of its own records, and more only while one of its bursts reaches their edge.
     """
 
     def update(batch: DataFrame, _: int) -> None:
         landed = parse_records(batch, ["source_mail", "email_address", "email_received_on"])
         added = sendings.append(bursts.sendings(landed))
-        senders = sendings.read([added]).select("sender").distinct()
-        everything = sendings.read_numbered(sendings.batches())
-        history = lookup(everything, senders, ["sender"], "left_semi")
-        slots = materialize(
-            bursts.changed_burst_slots(history.withColumn("is_new", F.col("batch") == added.number))
-        )
+        arrived = sendings.read([added])
+        senders, days = arrived.select("sender").distinct(), bursts.days_around(arrived)
+        earlier = sendings.read([each for each in sendings.current_batches() if each != added])
+        for attempt in count():
+            nearby = lookup(earlier.where(F.col("day").isin(days)), senders, ["sender"], "left_semi")
+            history = arrived.withColumn("is_new", F.lit(True)).unionByName(
+                nearby.withColumn("is_new", F.lit(False))
+            )
+            slots = materialize(bursts.changed_burst_slots(history))
+            if not (unread := bursts.days_around(slots) - days):
+                break
+            days |= {day + step for day in unread for step in range(1 - 2**attempt, 2**attempt)}
         version = F.lit(added.number).cast("long")
         found.upsert(
             bursts.count_bursts(history, slots).withColumn("seq", version),

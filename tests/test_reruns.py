@@ -1,19 +1,32 @@
 """Jobs that keep tables can be run again, also after breaking off halfway."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from mailscope.plans.registry import all_jobs
+from mailscope.plans.registry import all_jobs, has_sql
 from mailscope.schemas import ALERTS, FLATTENED_MAIL, QUARANTINED_MESSAGES
+from mailscope.session import configured
 from mailscope.sources.batch_log import BatchLog
 from mailscope.sources.keyed_table import KeyedTable
 from mailscope.sources.parquet import ParquetTable
-from tests.builders import MAILBOX, landed, stored, write_tables
-from tests.support import Interrupted, assert_matches_sql, interrupted_at, rows_of
+from mailscope.streaming.runtime import BATCH_BYTES_SETTING
+from tests import awkward_mail
+from tests.builders import MAILBOX, arrow_table, landed, stored, write_tables
+from tests.support import (
+    Interrupted,
+    assert_matches_sql,
+    assert_same_rows,
+    interrupted_at,
+    rows_of,
+    sql_result,
+)
 
 JOBS = all_jobs()
+STREAMS = [name for name in JOBS if name.startswith("stream_") and has_sql(name)]
 
 
 @pytest.mark.parametrize(
@@ -32,7 +45,7 @@ def test_a_second_run_leaves_the_same_table(spark, awkward_dir, tmp_path, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir, str(tmp_path)), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["raise_alerts", "refresh_redirects"])
+@pytest.mark.parametrize("name", ["raise_alerts", "refresh_redirects", "fetch_live_redirects"])
 def test_a_second_run_adds_nothing(spark, awkward_dir, tmp_path, name):
     assert not JOBS[name](spark, awkward_dir, str(tmp_path)).isEmpty()
     assert JOBS[name](spark, awkward_dir, str(tmp_path)).isEmpty()
@@ -55,25 +68,63 @@ def test_a_second_run_adds_nothing(spark, awkward_dir, tmp_path, name):
     ],
 )
 def test_a_stop_right_after_a_write_loses_and_repeats_nothing(
-    spark, awkward_dir, tmp_path, name, appends_before_the_stop
+    spark, scattered_dir, tmp_path, name, appends_before_the_stop
 ):
     with interrupted_at(BatchLog, "append", after_calls=appends_before_the_stop):
         with pytest.raises((Interrupted, StreamingQueryException), match="on purpose"):
-            JOBS[name](spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(JOBS[name](spark, awkward_dir, str(tmp_path)), name, awkward_dir)
+            JOBS[name](spark, scattered_dir, str(tmp_path))
+    assert_matches_sql(JOBS[name](spark, scattered_dir, str(tmp_path)), name, scattered_dir)
 
 
 @pytest.mark.parametrize(
     ("name", "has_state"), [("stream_topic_to_landing", False), ("stream_mail_feed_matches", True)]
 )
 def test_a_batch_whose_commit_was_lost_is_not_written_twice(
-    spark, awkward_dir, tmp_path, name, has_state
+    spark, scattered_dir, tmp_path, name, has_state
 ):
-    JOBS[name](spark, awkward_dir, str(tmp_path))
+    JOBS[name](spark, scattered_dir, str(tmp_path))
     assert any(tmp_path.glob("checkpoint/state/**/*.changelog")) == has_state
-    for record in ("2", ".2.crc"):
-        (tmp_path / "checkpoint" / "commits" / record).unlink()
-    assert_matches_sql(JOBS[name](spark, awkward_dir, str(tmp_path)), name, awkward_dir)
+    last = max(tmp_path.glob("checkpoint/commits/[1-9]"))
+    for record in (last, last.with_name(f".{last.name}.crc")):
+        record.unlink()
+    assert_matches_sql(JOBS[name](spark, scattered_dir, str(tmp_path)), name, scattered_dir)
+
+
+@pytest.fixture(scope="module")
+def after_growth(spark, tmp_path_factory):
+    """Each stream's result after a run each on one, two, three and four files of its input."""
+    root, tables = tmp_path_factory.mktemp("growing"), awkward_mail.tables()
+    order = {"landing_records": "seq", "threat_feed": "entry_id", "mail_messages": "id"}
+    streamed = {name: arrow_table(name, tables.pop(name)).sort_by(order[name]) for name in order}
+    data_dir = write_tables(root / "data", **tables)
+
+    def run(name):
+        session = spark.newSession()
+        with configured(session, {"spark.sql.shuffle.partitions": "2"}):
+            return JOBS[name](session, data_dir, f"{root}/{name}").toArrow()
+
+    for number in range(4):
+        for name, table in streamed.items():
+            quarter = -(-table.num_rows // 4)
+            file = f"{data_dir}/{name}.parquet/{number}.parquet"
+            pq.write_table(table.slice(number * quarter, quarter), file)
+        with ThreadPoolExecutor(6) as pool:
+            results = dict(zip(STREAMS, pool.map(run, STREAMS)))
+    return results
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_takes_up_what_arrived_while_it_was_stopped(after_growth, awkward_dir, name):
+    assert_same_rows(after_growth[name], sql_result(name, awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["stream_topic_to_landing", "stream_first_seen_hosts"])
+def test_the_size_of_a_batch_is_a_setting(spark, scattered_dir, tmp_path, name):
+    files = Path(scattered_dir, "landing_records.parquet").iterdir()
+    fifth = sum(file.stat().st_size for file in files) // 5 + 1
+    with configured(spark, {BATCH_BYTES_SETTING: str(fifth)}):
+        assert_matches_sql(JOBS[name](spark, scattered_dir, str(tmp_path)), name, scattered_dir)
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 5
 
 
 def test_the_whole_chain_resumes_and_repeats_no_alert(spark, awkward_dir, tmp_path):
@@ -92,7 +143,7 @@ def test_the_whole_chain_resumes_and_repeats_no_alert(spark, awkward_dir, tmp_pa
     assert rows_of(failed, "id") == [("body-1",), ("dropped",), ("never-fetched",)]
     assert spark.read.parquet(f"{tmp_path}/inbox_counts").count() == 8
     quarantine = BatchLog(spark, f"{tmp_path}/quarantine", QUARANTINED_MESSAGES).read()
-    reasons = quarantine.select("source_mail", "id", "reason").distinct()
+    reasons = quarantine.select("source_mail", "id", "reason")
     assert_matches_sql(reasons, "rejected_messages", awkward_dir)
     flattened = KeyedTable(spark, f"{tmp_path}/flattened", FLATTENED_MAIL).read()
     assert flattened.count() == flattened.distinct().count() > 0

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from mailscope.functions.wire import WIRE_KEYS
 from mailscope.operators.landing import parse_records
 from mailscope.plans.tables.jobs import republish_formatted
-from mailscope.schemas import FORMATTED_MAIL, LIST_COLUMNS
+from mailscope.schemas import FORMATTED_MAIL, LIST_COLUMNS, PASSED_RECORDS
 from mailscope.session import configured
-from mailscope.sources.topics import from_kafka_messages, to_kafka_messages
+from mailscope.sources.batch_log import History
+from mailscope.sources.topics import FolderTopic, from_kafka_messages, to_kafka_messages
+from mailscope.streaming.ingest import start_dropping_repeats
 from tests.builders import START, arrow_table, frame, landed, on_wire, stored
 from tests.support import assert_same_rows, database, rows_of
 
@@ -51,6 +53,31 @@ def test_damage_is_judged_as_a_strict_json_parser_judges_it(spark):
     assert rows_of(parse_records(landing, []), "record_content") == expected
 
 
+def test_content_cannot_close_the_frame_that_it_is_parsed_in(spark):
+    # Made-up attempts to pass as a record, and two records with a repeated key.
+    contents = [
+        '{"id":"a"}],"closed":true}',
+        '{"id":"b"}],"x":[1',
+        '],"values":[{"id":"k"}',
+        '{"id":"c"},{}]}',
+        '{"id":"d"},{"id":"e"}',
+        '{"id":"i","list_urls":["a"],"list_urls":"[\\"a\\"]"}',
+        '{"id":"j","list_urls":"[\\"a\\"]","list_urls":["a"]}',
+    ]
+    parsed = parse_records(frame(spark, "landing_records", landed(*contents)))
+    assert rows_of(parsed, "id", "list_urls") == [("i", None), ("j", ["a"])]
+
+
+def test_records_of_one_publish_pass_once_each(spark, tmp_path):
+    records = [stored(f"{n:03}") for n in range(100)]
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    topic.publish(frame(spark, "formatted_mail", [*records, records[0], stored("001", "a.example")]))
+    passed = History(spark, f"{tmp_path}/passed", PASSED_RECORDS)
+    start_dropping_repeats(topic.stream(), passed, f"{tmp_path}/checkpoint", None).awaitTermination()
+    expected = [("001", "changed"), *((record["id"], "new") for record in records)]
+    assert rows_of(passed.read(), "id", "change_type") == sorted(expected)
+
+
 def test_republished_values_hold_the_stored_rows(spark, any_dir):
     decoded = []
     for row in republish_formatted(spark, any_dir).collect():
