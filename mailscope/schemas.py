@@ -72,6 +72,15 @@ MAIL_MESSAGES = struct_of(
 
 QUARANTINED_MESSAGES = extended(MAIL_MESSAGES, reason=TEXT)
 
+EXPORT_LINES = struct_of(line_id=LONG, source_mail=TEXT, line=TEXT)
+
+# The parts below MIME_DEPTH stand in a flat list, each with its place in the message.
+IMPORTED_MESSAGES = extended(
+    MAIL_MESSAGES,
+    deep_parts=ArrayType(struct_of(part_path=TEXT, mime_type=TEXT, data=TEXT)),
+    n_parts=IntegerType(),
+)
+
 REDIRECTS = struct_of(url=TEXT, final_url=TEXT, checked_at=TIME)
 
 HTTP_HOPS = struct_of(url=TEXT, status_code=IntegerType(), next_url=TEXT)
@@ -141,4 +150,7 @@ INPUT_TABLES = {
     "threat_feed": THREAT_FEED,
     "sent_alerts": SENT_ALERTS,
     "mail_verdicts": MAIL_VERDICTS,
+    "landed_verdicts": MAIL_VERDICTS,
+    "export_lines": EXPORT_LINES,
+    "partner_feed": THREAT_FEED,
 }

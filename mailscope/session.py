@@ -1,8 +1,10 @@
 """A Spark session with the settings that suit these jobs. No result depends on them."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -40,3 +42,8 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def ship_module(name: str) -> None:
+    """Have tasks carry the functions of a module, so that executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[name])

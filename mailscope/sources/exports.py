@@ -1,21 +1,160 @@
-"""Mailbox exports: raw messages as files of one JSON object per line."""
+"""Mailbox exports: raw messages as JSON lines, in the mail service's field names or in snake case.
 
+Parts nest without limit, which no Spark type can express, and Spark's JSON reader turns a value of
+the wrong type into text where it should be reported. So each line is checked by a small Python
+helper, and leaves it with the declared schema.
+"""
+
+import json
+from collections import deque
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from mailscope.schemas import IMPORTED_MESSAGES, MAIL_MESSAGES, MIME_DEPTH, TEXT, extended
+from mailscope.session import ship_module
+
+# A sound line has its message. Any other keeps its text, and has a reason.
+PARSED_LINES = extended(IMPORTED_MESSAGES, reason=TEXT, line=TEXT)
 
-from mailscope.schemas import MAIL_MESSAGES
+# The mail service's names for the fields that the tables write in snake case.
+_SERVICE_NAMES = {"label_ids": "labelIds", "internal_date": "internalDate", "mime_type": "mimeType"}
+_LINES_AT_A_TIME = 1_024
 
 
 def write_exports(messages: DataFrame, path: str) -> None:
-    """Write raw messages as the mail service exports them, with null fields left out."""
+    """Write raw messages as export files, with null fields left out."""
     rows = messages.select(*MAIL_MESSAGES.names)
     rows.write.json(path, mode="overwrite", ignoreNullFields=True)
 
 
+def read_written_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The messages of ``write_exports``, read by the declared schema. Damage fails the job."""
+    return spark.read.schema(MAIL_MESSAGES).json(path, mode="FAILFAST")
+
+
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The messages in a folder of export files. A line that is no JSON gives a row of nulls."""
-    return spark.read.schema(MAIL_MESSAGES).json(path)
+    """``parse_lines`` of a folder of export files.
+
+    A line's mailbox is its own ``source_mail``, unless it lies in a folder that is named
+    ``source_mail=<address>``. A message without either has the reason ``no_mailbox``.
+    """
+    return _parse_files(spark.read.text(path, recursiveFileLookup=True))
+
+
+def stream_exports(spark: SparkSession, path: str, bytes_per_batch: int) -> DataFrame:
+    """The rows of ``read_exports`` as the files arrive."""
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    return _parse_files(reader.text(path, recursiveFileLookup=True))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """``PARSED_LINES`` for each ``(source_mail, line)``; other columns are passed through.
+
+    ``reason`` is the first that applies of ``no_content``, ``no_object``, ``no_id``, ``bad_shape``
+    (a known field has a value of the wrong type) and ``no_mailbox``.
+    """
+    carried = lines.drop("source_mail", "line").schema
+    kind = pa.struct(to_arrow_schema(PARSED_LINES))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _LINES_AT_A_TIME):
+                some = batch.slice(start, _LINES_AT_A_TIME)
+                rows = map(_parse_line, some["source_mail"].to_pylist(), some["line"].to_pylist())
+                columns = [*some.select(carried.names).columns, *pa.array(rows, kind).flatten()]
+                yield pa.record_batch(columns, carried.names + PARSED_LINES.names)
+
+    ship_module(__name__)
+    return lines.mapInArrow(parse, extended(carried, **{f.name: f.dataType for f in PARSED_LINES}))
+
+
+def readable(parsed: DataFrame) -> DataFrame:
+    """The messages among parsed lines."""
+    return parsed.where(F.col("reason").isNull()).drop("reason", "line")
+
+
+def unreadable(parsed: DataFrame) -> DataFrame:
+    """The other lines, whole and with their mailbox and ``reason``."""
+    message_only = set(IMPORTED_MESSAGES.names) - {"source_mail"}
+    return parsed.where(F.col("reason").isNotNull()).drop(*message_only)
+
+
+def _parse_files(files: DataFrame) -> DataFrame:
+    folder = F.regexp_extract("_metadata.file_path", "/source_mail=([^/]+)/", 1)
+    mailbox = F.url_decode(F.replace(F.nullif(folder, F.lit("")), F.lit("+"), F.lit("%2B")))
+    return parse_lines(files.select(mailbox.alias("source_mail"), F.col("value").alias("line")))
+
+
+def _parse_line(mailbox: str | None, line: str | None) -> dict:
+    def rejected(reason: str) -> dict:
+        return {"source_mail": mailbox, "line": line, "reason": reason}
+
+    if not line:
+        return rejected("no_content")
+    try:
+        # Numbers are only ever a wrong type, so any length will do; NaN and Infinity are no JSON.
+        raw = json.loads(line, parse_int=float, parse_constant=int)
+    except (ValueError, RecursionError):
+        raw = None
+    if not isinstance(raw, dict):
+        return rejected("no_object")
+    if not isinstance(raw.get("id"), str):
+        return rejected("no_id")
+    try:
+        message = _message(raw)
+        owner = _field(raw, "source_mail", str) if mailbox is None else mailbox
+    except TypeError:
+        return rejected("bad_shape")
+    return rejected("no_mailbox") if owner is None else message | {"source_mail": owner}
+
+
+def _message(raw: dict) -> dict:
+    message = {name: _field(raw, name, str) for name in ("id", "internal_date")}
+    message |= {"label_ids": _elements(raw, "label_ids", str), "deep_parts": [], "n_parts": 0}
+    source = _field(raw, "payload", dict)
+    if source is None:
+        return message
+    headers = _elements(source, "headers", dict)
+    message["payload"] = {
+        "headers": headers and [_texts(header, "name", "value") for header in headers],
+        "body": _texts(_field(source, "body", dict), "data"),
+    }
+    waiting = deque([(source, message["payload"], ())])
+    while waiting:
+        source, target, path = waiting.popleft()
+        parts = _elements(source, "parts", dict)
+        target["parts"] = parts and [_texts(part, "mime_type") for part in parts]
+        message["n_parts"] += len(parts or ())
+        for place, (part, copy) in enumerate(zip(parts or (), target["parts"] or ()), 1):
+            if part is not None:
+                copy["body"] = _texts(_field(part, "body", dict), "data")
+                waiting.append((part, copy, (*path, str(place))))
+                if len(path) >= MIME_DEPTH:
+                    located = {"part_path": ".".join(waiting[-1][2]), "mime_type": copy["mime_type"]}
+                    message["deep_parts"].append(located | (copy["body"] or {}))
+    return message
+
+
+def _texts(source: dict | None, *names: str) -> dict | None:
+    return None if source is None else {name: _field(source, name, str) for name in names}
+
+
+def _elements(source: dict, name: str, kind: type) -> list | None:
+    items = _field(source, name, list)
+    return items and [_checked(item, kind) for item in items]
+
+
+def _field(source: dict, name: str, kind: type) -> object:
+    value = source.get(_SERVICE_NAMES.get(name))
+    return _checked(source.get(name) if value is None else value, kind)
 
 
-def stream_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The messages in a folder of export files, as the files arrive."""
-    return spark.readStream.schema(MAIL_MESSAGES).json(path)
+def _checked(value: object, kind: type) -> object:
+    if value is not None and not isinstance(value, kind):
+        raise TypeError(f"expected {kind.__name__}")
+    # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
+    return value.encode(errors="replace").decode() if isinstance(value, str) else value
