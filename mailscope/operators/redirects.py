@@ -21,9 +21,8 @@ def follow_chains(hops: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     reach. Thirty hops so take five joins, and loops need no special care.
     """
     status = F.col("status_code")
-    redirects = status.isin(*REDIRECT_STATUSES) & ~text.is_blank(F.col("next_url"))
     first_step = (
-        F.when(redirects, _progress(None, F.col("next_url"), None, F.lit(1)))
+        F.when(_redirects(), _progress(None, F.col("next_url"), None, F.lit(1)))
         .when(status.isNull(), _progress(F.lit(UNREACHABLE), None, None, F.lit(0)))
         .otherwise(_progress(F.lit(RESOLVED), F.col("url"), status, F.lit(0)))
     )
@@ -39,6 +38,32 @@ def follow_chains(hops: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     )
 
 
+def with_recorded_chains(links: DataFrame, hops: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+    """Add to each link the ``recorded`` responses along its chain, so a task can replay it alone.
+
+    The chains double in each join, as in ``follow_chains``, and stop just beyond ``max_hops``.
+    """
+    at, recorded = F.col("at"), F.col("recorded")
+    chains = hops.dropna(subset="status_code").select(
+        "url",
+        F.when(_redirects(), F.col("next_url")).alias("at"),
+        F.array(F.struct("url", "status_code", "next_url")).alias("recorded"),
+    )
+    for _ in range(max_hops.bit_length()):
+        onward = chains.toDF("at", "next", "onward")
+        moved = lookup(chains.where(at.isNotNull()), onward, ["at"], "left").select(
+            "url", "next", F.array_union(recorded, text.or_empty(F.col("onward")))
+        )
+        chains = materialize(chains.where(at.isNull()).union(moved))
+    return links.join(chains.drop("at"), "url", "left")
+
+
+def unchecked_links_of(parsed: DataFrame, redirects: DataFrame) -> DataFrame:
+    """The distinct short links among the ``urls`` of parsed messages that were never checked."""
+    links = parsed.select(F.explode("urls").alias("url")).where(urls.is_short(F.col("url")))
+    return except_keys(links.distinct(), redirects, ["url"])
+
+
 def unchecked_short_links(messages: DataFrame, redirects: DataFrame) -> DataFrame:
     """The distinct short links in mail that were never checked, with their ``n_mails``."""
     counted = _short_links(messages).groupBy("url").agg(F.count("*").alias("n_mails"))
@@ -115,6 +140,10 @@ def links_as_received(messages: DataFrame, redirects: DataFrame) -> DataFrame:
     )
 
 
+def _redirects() -> Column:
+    return F.col("status_code").isin(*REDIRECT_STATUSES) & ~text.is_blank(F.col("next_url"))
+
+
 def _short_links(messages: DataFrame, *carried: str) -> DataFrame:
     return message_links(messages, *carried).where(urls.is_short(F.col("url")))
 

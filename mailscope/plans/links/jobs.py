@@ -1,16 +1,13 @@
 """Jobs that follow short links and examine where they lead."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mailscope.functions import times
 from mailscope.operators import redirects
+from mailscope.plans.chain import Chain
 from mailscope.plans.inputs import read_indicators
-from mailscope.schemas import REDIRECTS
 from mailscope.sources import web
 from mailscope.sources.inputs import read_table, read_tables
-from mailscope.sources.parquet import ParquetTable
-from mailscope.workspace import materialize, work_folder
+from mailscope.workspace import work_folder
 
 LIVE_WEB_SETTING = "spark.mailscope.liveWeb"
 
@@ -25,31 +22,29 @@ def refresh_redirects(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     The results, failures too, are added to a stored copy of ``redirects``.
     """
-    folder = work_folder(spark, "refresh_redirects", work_dir)
-    checks, links = _checks_and_new_links(spark, data_dir, folder)
-    hops = read_table(spark, data_dir, "http_hops")
-    added = _log_checks(checks, redirects.resolve_recorded(links, hops))
+    chain = Chain(spark, data_dir, work_folder(spark, "refresh_redirects", work_dir))
+    messages, hops = read_tables(spark, data_dir, "mail_messages", "http_hops")
+    links = redirects.unchecked_short_links(messages, chain.redirects())
+    added = chain.log_checks(redirects.resolve_recorded(links, hops))
     return added.select("url", "final_url", "n_mails")
 
 
 def fetch_live_redirects(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    request: web.Requester | None = None,
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Resolve the never-checked short links in mail on the live web, and return them.
+    """Request the never-checked short links in mail hop by hop, and return where each ends.
 
     The results are added to a stored copy of ``redirects``. Opening a link tells its sender that
-    the mail arrived, so requests are made only if ``spark.mailscope.liveWeb`` is ``true`` or
-    ``request`` is given. Otherwise this is a dry run, which returns the links as ``not_tried``
-    and logs nothing.
+    the mail arrived, so the live web is asked only if ``spark.mailscope.liveWeb`` is ``true``.
+    Otherwise the same resolver gets its answers from ``http_hops``, and no host is contacted.
     """
-    folder = work_folder(spark, "fetch_live_redirects", work_dir)
-    checks, links = _checks_and_new_links(spark, data_dir, folder)
-    if request is None and spark.conf.get(LIVE_WEB_SETTING, "false").lower() != "true":
-        return web.not_tried(links)
-    return _log_checks(checks, web.fetch_redirects(links, request or web.request_public))
+    chain = Chain(spark, data_dir, work_folder(spark, "fetch_live_redirects", work_dir))
+    messages = read_table(spark, data_dir, "mail_messages")
+    links = redirects.unchecked_short_links(messages, chain.redirects()).select("url")
+    if spark.conf.get(LIVE_WEB_SETTING, "false").lower() == "true":
+        return chain.log_checks(web.fetch_redirects(links, web.request_public))
+    recorded = redirects.with_recorded_chains(links, read_table(spark, data_dir, "http_hops"))
+    return chain.log_checks(web.fetch_redirects(recorded))
 
 
 def hidden_by_short_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,18 +62,3 @@ def redirect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def links_as_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each short link pointed when its mail arrived, next to where it points now."""
     return redirects.links_as_received(*read_tables(spark, data_dir, "mail_messages", "redirects"))
-
-
-def _checks_and_new_links(
-    spark: SparkSession, data_dir: str, folder: str
-) -> tuple[ParquetTable, DataFrame]:
-    checks = ParquetTable(spark, f"{folder}/redirects", REDIRECTS)
-    checks.create_if_absent(read_table(spark, data_dir, "redirects"))
-    messages = read_table(spark, data_dir, "mail_messages")
-    return checks, redirects.unchecked_short_links(messages, checks.read())
-
-
-def _log_checks(checks: ParquetTable, results: DataFrame) -> DataFrame:
-    stored = materialize(results)
-    checks.append(stored.withColumn("checked_at", times.from_instant(F.current_timestamp())))
-    return stored

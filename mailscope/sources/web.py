@@ -1,40 +1,45 @@
-"""The live web as a source of redirect targets.
+"""Following links, on the live web or through recorded responses that stand for it.
 
 The links come from hostile mail. A request is only ever made to a public address, to the very
-address that was vetted, within a deadline, and no response body is read.
+address that was vetted, within the link's deadline, and no response body is read.
 """
 
 import http.client
 import ipaddress
+import re
 import socket
 import ssl
-import sys
 import threading
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+import time
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import closing, contextmanager, suppress
 from typing import NamedTuple
 from urllib.parse import quote, urljoin, urlsplit
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailscope.scaling.heavy_hitters import shuffle_width
+from mailscope.functions.urls import url_host
+from mailscope.scaling.fanout import spread
+from mailscope.session import ship_module
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 MAX_HOPS = 30
-TIMEOUT_SECONDS = 10.0
+# For one link: all its name lookups, connections and answers.
+TIMEOUT_SECONDS = 30.0
 
 RESOLVED = "resolved"
 UNREACHABLE = "unreachable"
 TOO_MANY = "too_many"
 REFUSED = "refused"
-NOT_TRIED = "not_tried"
+INVALID = "invalid"
 
 _DEFAULT_PORTS = {"http": 80, "https": 443}
 _URL_PUNCTUATION = "%/:=&?~+!$,;'@()*[]"
+_AUTHORITY = re.compile(r"https?://([^/?#]*)", re.IGNORECASE | re.ASCII)
+_HOST = re.compile(r"[^\[]*\[([^\]]*)\]|([^:]*)")
 
 
 class Response(NamedTuple):
@@ -48,56 +53,70 @@ class RefusedRequest(Exception):
     """A request that must not be made."""
 
 
-Requester = Callable[[str], Response]
+# Requests a URL by a deadline on the clock of ``time.monotonic``. A location is absolute.
+Requester = Callable[[str, float], Response]
 
 
 def fetch_redirects(
-    links: DataFrame, request: Requester, max_hops: int = MAX_HOPS, connections: int = 16
+    links: DataFrame,
+    request: Requester | None = None,
+    max_hops: int = MAX_HOPS,
+    connections: int = 8,
+    tasks_per_host: int = 4,
 ) -> DataFrame:
-    """Follow each ``url`` with ``request``, adding ``outcome``, ``final_url`` and ``n_hops``.
+    """``follow`` each ``url``, adding ``outcome``, ``final_url`` and ``n_hops``.
 
-    Every task keeps ``connections`` requests in flight. Store the result before using it, because
-    computing it again repeats the requests.
+    Without ``request``, each link is answered from its own list of ``recorded`` responses. With
+    it, a task keeps ``connections`` requests in flight, and the links of one host go to at most
+    ``tasks_per_host`` tasks, which bounds the load on a shortening service. Store the result
+    before using it, because computing it again repeats the requests.
     """
 
+    def resolve(url: str, recorded: Iterable[dict] | None) -> tuple[str, str | None, int]:
+        return follow(url, request or _replay(recorded), max_hops)
+
     @F.pandas_udf("outcome string, final_url string, n_hops int")
-    def follow_all(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def follow_all(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(connections) as pool:
-            for urls in batches:
-                ends = pool.map(lambda url: follow(url, request, max_hops), urls)
+            for batch in batches:
+                ends = (pool.map if request else map)(resolve, *batch)
                 yield pd.DataFrame(ends, columns=["outcome", "final_url", "n_hops"])
 
-    # Executors need not have the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    # The time goes into waiting, not into bytes, so the width is fixed instead of being coalesced.
-    spread = links.repartition(shuffle_width(links.sparkSession), "url")
-    followed = spread.withColumn("end", follow_all.asNondeterministic()("url"))
-    return followed.select(*links.columns, "end.*")
-
+    ship_module(__name__)
+    if request:
+        lane = F.pmod(F.hash("url"), tasks_per_host)
+        links = spread(links, url_host(F.col("url")), lane).withColumn("recorded", F.lit(""))
+    followed = links.withColumn("end", follow_all.asNondeterministic()("url", "recorded"))
+    return followed.select(*links.columns, "end.*").drop("recorded")
 
-def not_tried(links: DataFrame) -> DataFrame:
-    """The result of a dry run, in the shape of ``fetch_redirects``."""
-    return links.withColumns(
-        {"outcome": F.lit(NOT_TRIED), "final_url": F.lit(None).cast("string"), "n_hops": F.lit(0)}
-    )
 
+def follow(
+    url: str, request: Requester, max_hops: int = MAX_HOPS, timeout: float = TIMEOUT_SECONDS
+) -> tuple[str, str | None, int]:
+    """``(outcome, final_url, n_hops)`` of one link. Any answer but a redirect ends the chain.
 
-def follow(url: str, request: Requester, max_hops: int = MAX_HOPS) -> tuple[str, str | None, int]:
-    """``(outcome, final_url, n_hops)`` of one link. Any answer but a redirect ends the chain."""
+    A URL without a host is ``invalid``, and one that names a private address is ``refused``.
+    Neither is requested.
+    """
+    deadline = time.monotonic() + timeout
     for n_hops in range(max_hops + 1):
+        if not (host := _host(url)):
+            return INVALID, None, n_hops
+        if _is_private(host.rstrip(".")):
+            return REFUSED, None, n_hops
         try:
-            status, location = request(url)
-            if status not in REDIRECT_STATUSES or not location:
-                return RESOLVED, url, n_hops
-            url = urljoin(url, location)
+            status, location = request(url, deadline)
         except RefusedRequest:
             return REFUSED, None, n_hops
         except (OSError, ValueError, http.client.HTTPException):
             return UNREACHABLE, None, n_hops
+        if status not in REDIRECT_STATUSES or not location:
+            return RESOLVED, url, n_hops
+        url = location
     return TOO_MANY, None, max_hops
 
 
-def request_public(url: str, timeout: float = TIMEOUT_SECONDS) -> Response:
+def request_public(url: str, deadline: float) -> Response:
     """GET one http(s) URL on its default port, provided that its host is public."""
     parts = urlsplit(url)
     port = _DEFAULT_PORTS.get(parts.scheme)
@@ -108,24 +127,72 @@ def request_public(url: str, timeout: float = TIMEOUT_SECONDS) -> Response:
 
     with closing(http.client.HTTPConnection(host, port)) as connection:
         connection.default_port = port
-        connection.sock = socket.create_connection((_public_address(host, port), port), timeout)
+        address = _public_address(host, port, deadline)
+        connection.sock = socket.create_connection((address, port), _seconds_left(deadline))
         if parts.scheme == "https":
             tls = ssl.create_default_context()
+            connection.sock.settimeout(_seconds_left(deadline))
             connection.sock = tls.wrap_socket(connection.sock, server_hostname=host)
-        with _deadline(connection.sock, timeout):
+        with _deadline(connection.sock, _seconds_left(deadline)):
             connection.request("GET", target)
             with connection.getresponse() as answer:
-                return Response(answer.status, answer.getheader("Location"))
+                location = answer.getheader("Location")
+                return Response(answer.status, location and urljoin(url, location))
+
+
+def _replay(recorded: Iterable[dict] | None) -> Requester:
+    hops = {} if recorded is None else {hop["url"]: hop for hop in recorded}
+
+    def request(url: str, _: float) -> Response:
+        if url not in hops:
+            raise TimeoutError(url)
+        return Response(hops[url]["status_code"], hops[url]["next_url"])
+
+    return request
+
+
+def _host(url: str) -> str:
+    """What ``url_host`` gives, for one URL; empty without a host."""
+    authority = found[1] if (found := _AUTHORITY.match(url)) else ""
+    if ("[" in authority) != ("]" in authority):
+        return ""
+    return "".join(_HOST.match(authority.rpartition("@")[2]).groups("")).lower()
 
 
-def _public_address(host: str, port: int) -> str:
-    """An address of ``host``, if all that it has are public."""
-    found = [entry[4][0] for entry in socket.getaddrinfo(host, port, type=socket.SOCK_STREAM)]
-    if any(not ip.is_global or ip.is_multicast for ip in map(ipaddress.ip_address, found)):
+def _is_private(host: str) -> bool:
+    try:
+        address = ipaddress.ip_address(host)
+    except ValueError:
+        return host == "localhost"
+    return not address.is_global or address.is_multicast or address.is_reserved
+
+
+def _public_address(host: str, port: int, deadline: float) -> str:
+    """An address of ``host``, if all that it has are public.
+
+    A name lookup cannot be interrupted, so it runs in a thread that can be left behind.
+    """
+    entries: Future[list[tuple]] = Future()
+
+    def look_up() -> None:
+        try:
+            entries.set_result(socket.getaddrinfo(host, port, type=socket.SOCK_STREAM))
+        except (OSError, ValueError) as error:
+            entries.set_exception(error)
+
+    threading.Thread(target=look_up, daemon=True).start()
+    found = [entry[4][0] for entry in entries.result(_seconds_left(deadline))]
+    if any(map(_is_private, found)):
         raise RefusedRequest(host)
     return found[0]
 
 
+def _seconds_left(deadline: float) -> float:
+    if (seconds := deadline - time.monotonic()) <= 0:
+        raise TimeoutError("the link's time is up")
+    return seconds
+
+
 @contextmanager
 def _deadline(connection: socket.socket, seconds: float) -> Iterator[None]:
     """Bound the whole block. A socket's own timeout is per read, and a dripping server beats it."""

@@ -4,16 +4,20 @@ import io
 import socket
 import ssl
 import threading
+import time
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from mailscope.plans.links.jobs import fetch_live_redirects
 from mailscope.sources import web
-from tests.support import assert_matches_sql, database, rows_of
+from tests.builders import hop, message, write_tables
+from tests.support import assert_matches_sql, rows_of
 
 # Any globally routable address will do: no test connects to it.
 PUBLIC_ADDRESS = "1.2.3.4"
+TIME_LEFT = pytest.approx(web.TIMEOUT_SECONDS, abs=5)
 
 
 @pytest.fixture
@@ -38,7 +42,7 @@ def test_a_chain_is_followed_at_the_vetted_address(network):
     answer_with(network, "302 Found\r\nLocation: ../end?x=1", "404 Not Found")
     followed = web.follow("http://user@bücher.example/a/ü#top", web.request_public)
     assert followed == (web.RESOLVED, "http://user@bücher.example/end?x=1", 1)
-    network.assert_called_with((PUBLIC_ADDRESS, 80), web.TIMEOUT_SECONDS)
+    network.assert_called_with((PUBLIC_ADDRESS, 80), TIME_LEFT)
     first_request = network.return_value.sendall.call_args_list[0].args[0]
     assert first_request.startswith(b"GET /a/%C3%BC HTTP/1.1\r\nHost: xn--bcher-kva.example\r\n")
 
@@ -46,8 +50,9 @@ def test_a_chain_is_followed_at_the_vetted_address(network):
 def test_https_checks_the_certificate_against_the_name_not_the_address(network):
     with mock.patch.object(ssl.SSLContext, "wrap_socket", autospec=True) as secured:
         answer_with(secured, "200 OK")
-        assert web.request_public("https://shop.example/") == (200, None)
-    network.assert_called_once_with((PUBLIC_ADDRESS, 443), web.TIMEOUT_SECONDS)
+        deadline = time.monotonic() + web.TIMEOUT_SECONDS
+        assert web.request_public("https://shop.example/", deadline) == (200, None)
+    network.assert_called_once_with((PUBLIC_ADDRESS, 443), TIME_LEFT)
     context = secured.call_args.args[0]
     assert context.check_hostname and context.verify_mode == ssl.CERT_REQUIRED
     assert secured.call_args.kwargs == {"server_hostname": "shop.example"}
@@ -64,10 +69,18 @@ def test_a_name_with_any_private_address_is_refused(network, address):
     network.assert_not_called()
 
 
-@pytest.mark.parametrize("target", ["file:///etc/hosts", "http://x.example:22/", "ftp://x.example"])
-def test_a_redirect_to_another_scheme_or_port_is_refused(network, target):
+@pytest.mark.parametrize(
+    ("target", "outcome"),
+    [
+        ("file:///etc/hosts", web.INVALID),
+        ("ftp://x.example", web.INVALID),
+        ("http://x.example:22/", web.REFUSED),
+        ("http://LocalHost./", web.REFUSED),
+    ],
+)
+def test_a_redirect_off_the_public_web_is_not_requested(network, target, outcome):
     answer_with(network, f"301 Moved\r\nLocation: {target}")
-    assert web.follow("http://bit.ly.example/a", web.request_public) == (web.REFUSED, None, 1)
+    assert web.follow("http://bit.ly.example/a", web.request_public) == (outcome, None, 1)
     network.assert_called_once()
 
 
@@ -81,28 +94,57 @@ def test_a_server_that_never_finishes_is_cut_off(network):
     connection = network.return_value
     connection.shutdown.side_effect = lambda _: hung_up.set()
     connection.makefile.return_value.readline.side_effect = lambda _: hung_up.wait(5) and b""
-    followed = web.follow("http://x.example/", lambda url: web.request_public(url, timeout=0.05))
+    followed = web.follow("http://x.example/", web.request_public, timeout=0.5)
     assert followed == (web.UNREACHABLE, None, 0) and hung_up.is_set()
 
 
-@pytest.mark.parametrize("url", ["http://[x.example/", "http://x.example:port/", "http://a..b/"])
-def test_an_unreadable_url_is_unreachable(network, url):
-    assert web.follow(url, web.request_public) == (web.UNREACHABLE, None, 0)
-
-
-def test_the_job_resolves_each_new_link_once(spark, sample_dir, tmp_path):
-    recorded = {url: rest for url, *rest in database(sample_dir).table("http_hops").fetchall()}
+def test_a_name_lookup_that_hangs_is_left_behind(network):
+    given_up = threading.Event()
+    socket.getaddrinfo.side_effect = lambda *_, **__: given_up.wait(5) or mock.DEFAULT
+    followed = web.follow("http://x.example/", web.request_public, timeout=0.05)
+    given_up.set()
+    assert followed == (web.UNREACHABLE, None, 0)
+    network.assert_not_called()
 
-    def request(url):
-        status, location = recorded.get(url, (None, None))
-        if status is None:
-            raise TimeoutError(url)
-        return status, location
 
-    dry_run = fetch_live_redirects(spark, sample_dir, str(tmp_path))
-    assert set(rows_of(dry_run, "outcome", "final_url")) == {(web.NOT_TRIED, None)}
-    fetched = fetch_live_redirects(spark, sample_dir, str(tmp_path), request)
-    assert fetched.dtypes == dry_run.dtypes
-    added = fetched.select("url", "final_url", "n_mails")
-    assert_matches_sql(added, "refresh_redirects", sample_dir)
-    assert fetch_live_redirects(spark, sample_dir, str(tmp_path), request).isEmpty()
+@pytest.mark.parametrize(
+    ("url", "outcome"),
+    [
+        ("http://[x.example/", web.INVALID),
+        ("http://x.example:port/", web.UNREACHABLE),
+        ("http://a..b/", web.UNREACHABLE),
+    ],
+)
+def test_an_unreadable_url_fails_alone(network, url, outcome):
+    assert web.follow(url, web.request_public) == (outcome, None, 0)
+
+
+def test_the_links_of_one_host_go_to_few_tasks(spark):
+    def request(url, _):
+        return 200 if "task" in url else 302, f"http://task{TaskContext.get().partitionId()}.example"
+
+    links = spark.range(200).selectExpr("concat('http://short.example/', id) AS url")
+    fetched = web.fetch_redirects(links, request, tasks_per_host=2).collect()
+    assert len(fetched) == 200 and {row.outcome for row in fetched} == {web.RESOLVED}
+    assert len({row.final_url for row in fetched}) <= 2
+
+
+def test_recorded_responses_pass_the_same_checks(spark, tmp_path):
+    ends = {
+        "http://end.example/": (web.RESOLVED, "http://end.example/", 1),
+        "http://long.example/1": (web.RESOLVED, "http://long.example/30", 30),
+        "http://long.example/0": (web.TOO_MANY, None, 30),
+        "http://user@192.0.2.1.:80/": (web.REFUSED, None, 1),
+        "http://[::1]/": (web.REFUSED, None, 1),
+        "mailto:a@b.example": (web.INVALID, None, 1),
+        "http://silent.example/": (web.UNREACHABLE, None, 1),
+    }
+    links = {f"https://bit.ly/{number}": target for number, target in enumerate(ends)}
+    hops = [hop(link, 301, target) for link, target in links.items()]
+    hops += [hop(f"http://long.example/{n}", 302, f"http://long.example/{n + 1}") for n in range(30)]
+    hops += [hop(url, 404) for url in ("http://end.example/", "http://long.example/30")]
+    hops += [hop("http://[::1]/", 200), hop("http://silent.example/", None, "http://end.example/")]
+    data_dir = write_tables(tmp_path, mail_messages=[message("a", " ".join(links))], http_hops=hops)
+    fetched = fetch_live_redirects(spark, data_dir)
+    assert rows_of(fetched) == [(link, *ends[target]) for link, target in links.items()]
+    assert_matches_sql(fetched, "fetch_live_redirects", data_dir)
