@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from mailscope.functions import text, urls
 from mailscope.functions.binding import once
-from mailscope.operators.matching import under_indicators
+from mailscope.operators.matching import hits, under_indicators
 from mailscope.scaling.fanout import list_pairs
 from mailscope.scaling.joins import lookup
+from mailscope.schemas import MAIL_KEY
 from mailscope.workspace import materialize
 
 DOMAIN_TYPES = ("domain", "hostname")
 URL_TYPE = "url"
+DOMAIN_AND_ADDRESS_TYPE = "domain|ip"
+
+# How reports disguise a dot, and a colon or "://", so that nobody opens a link by accident.
+_DEFANGED_DOT = r"\[\.\]|\(\.\)|\{\.\}|\[dot\]|\(dot\)"
+_DEFANGED_COLON = r"\[(:|://)\]"
 
 # No dot at all, an empty label, or an ASCII character that host names cannot have.
 _MALFORMED = r"\A[^.]*+\z|\A\.|\.\.|[\x00-\x7f&&[^a-zA-Z0-9_.-]]"
@@ -40,6 +46,32 @@ def indicators(feed: DataFrame) -> DataFrame:
     return domain_entries(feed).groupBy("indicator").agg(first_listed_at)
 
 
+def repaired(feed: DataFrame) -> DataFrame:
+    """The feed with defanged values written plainly, and ``domain|ip`` entries as domains."""
+    plain = F.regexp_replace(F.lower("value"), _DEFANGED_DOT, ".")
+    plain = F.regexp_replace(plain, _DEFANGED_COLON, "$1")
+    has_address = F.col("type") == DOMAIN_AND_ADDRESS_TYPE
+    return feed.withColumns(
+        {
+            "value": F.when(has_address, text.before_first(plain, "|")).otherwise(plain),
+            "type": F.when(has_address, "domain").otherwise(F.col("type")),
+        }
+    )
+
+
+def caught_only_by_repair(formatted: DataFrame, feed: DataFrame) -> DataFrame:
+    """The matches with ``repaired`` indicators of the mails that no plain indicator matches.
+
+    Both kinds are matched in one pass over the mail.
+    """
+    plain = indicators(feed).select("indicator", F.lit(True).alias("is_plain"))
+    known = materialize(plain.join(indicators(repaired(feed)), "indicator", "full"))
+    found = materialize(hits(formatted, known).distinct())
+    caught_anyway = found.where("is_plain").select(*MAIL_KEY).distinct()
+    missed = lookup(found.where(F.col("is_plain").isNull()), caught_anyway, MAIL_KEY, "left_anti")
+    return missed.select(*MAIL_KEY, "matched_on", "host", "indicator", "first_listed_at")
+
+
 def indicator_table(feed: DataFrame) -> DataFrame:
     """Every distinct indicator, with its number of entries and its first and last listing."""
     return (

@@ -84,6 +84,21 @@ def accepted_records(extracted: DataFrame) -> DataFrame:
     )
 
 
+def changed_ids(records: DataFrame, published: DataFrame) -> DataFrame:
+    """``(id, digest)`` of the ids whose records differ from those of their last ``poll``.
+
+    The digest covers all records of an id, since the merge chooses among them.
+    """
+    digests = (
+        records.select("id", F.xxhash64(text.digest(*FORMATTED_MAIL.names)).alias("digest"))
+        .groupBy("id")
+        .agg(F.xxhash64(F.sum(F.col("digest").cast("decimal(28,0)"))).alias("digest"))
+    )
+    last = published.groupBy("id").agg(F.max_by("digest", "poll").alias("last_digest"))
+    compared = digests.join(last, "id", "left")
+    return compared.where(~F.col("digest").eqNullSafe(F.col("last_digest"))).drop("last_digest")
+
+
 def faulty_messages(parsed: DataFrame, redirects: DataFrame) -> DataFrame:
     """Only the rows of ``extract`` that have a ``reason``. Base domains play no part in that."""
     extracted = extract(parsed, redirects, PublicSuffixes([]))

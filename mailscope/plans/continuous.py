@@ -1,19 +1,15 @@
 """The chain from exported messages to alerts as streaming queries that keep running."""
 
-from collections.abc import Callable
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mailscope.plans.inputs import indicator_reader, table_reader
-from mailscope.schemas import FLATTENED_MAIL, FORMATTED_MAIL, QUARANTINED_MESSAGES
-from mailscope.sources.batch_log import BatchLog
-from mailscope.sources.exports import stream_exports
-from mailscope.sources.inputs import read_suffixes
-from mailscope.sources.keyed_table import KeyedTable
-from mailscope.sources.topics import FolderTopic, Topic
-from mailscope.streaming import detection, ingest
-from mailscope.streaming.runtime import DEFAULT_INTERVAL
+from mailscope.plans.chain import Chain
+from mailscope.plans.inputs import indicator_reader
+from mailscope.sources import exports
+from mailscope.sources.inputs import stream_table
+from mailscope.sources.topics import Topic
+from mailscope.streaming import ingest
+from mailscope.streaming.runtime import DEFAULT_INTERVAL, batch_bytes
 
 
 def watch_exports(
@@ -24,33 +20,16 @@ def watch_exports(
     topic: Topic | None = None,
     interval: str | None = DEFAULT_INTERVAL,
 ) -> list[StreamingQuery]:
-    """Publish, land, merge and alert on the message files that arrive in ``export_dir``.
+    """Import, publish, land, merge and alert on the message files that arrive in ``export_dir``.
 
-    Every batch uses the mailboxes, redirects, feed and sent alerts that ``data_dir`` has by then.
-    All tables are kept in ``work_dir``, and so is the topic unless one is given. With an
-    ``interval`` of None the stages catch up one after the other and stop.
+    Files that are added to the feed of ``data_dir`` are held against all earlier mail. The tables
+    are kept in ``work_dir``, and so is the topic unless one is given. Its table ``imported`` has
+    every line, the unreadable ones whole and with a ``reason``. With an ``interval`` of None the
+    stages catch up one after the other and stop.
     """
-    mailboxes, redirects, sent = (
-        table_reader(spark, data_dir, name) for name in ("mailboxes", "redirects", "sent_alerts")
-    )
-    suffixes, indicators = read_suffixes(spark, data_dir), indicator_reader(spark, data_dir)
-    topic = topic or FolderTopic(spark, f"{work_dir}/topic")
-    quarantine = BatchLog(spark, f"{work_dir}/quarantine", QUARANTINED_MESSAGES)
-    formatted = KeyedTable(spark, f"{work_dir}/formatted", FORMATTED_MAIL)
-    flattened = KeyedTable(spark, f"{work_dir}/flattened", FLATTENED_MAIL)
-    alerts = BatchLog(spark, f"{work_dir}/landed_alerts", detection.LANDED_ALERTS)
-    queries: list[StreamingQuery] = []
-
-    def launch(stage: str, start: Callable[..., StreamingQuery], *arguments: object) -> None:
-        queries.append(start(*arguments, f"{work_dir}/checkpoints/{stage}", interval))
-        if interval is None:
-            queries[-1].awaitTermination()
-
-    messages = stream_exports(spark, export_dir)
-    lookups = (mailboxes, redirects, suffixes)
-    launch("topic", ingest.start_publishing, messages, *lookups, topic, quarantine)
-    launch("landing", ingest.start_landing, topic.stream(), f"{work_dir}/landing")
-    landed = ingest.stream_landing(spark, f"{work_dir}/landing")
-    launch("tables", ingest.start_refreshing, landed, formatted, flattened)
-    launch("alerts", detection.start_alerting, landed, indicators, sent, alerts)
-    return queries
+    chain, imported = Chain(spark, data_dir, work_dir, interval), f"{work_dir}/imported"
+    lines = exports.stream_exports(spark, export_dir, batch_bytes(spark))
+    importing = chain.start("imported", ingest.start_importing, lines, imported)
+    messages = exports.readable(ingest.stream_imported(spark, imported))
+    feed = stream_table(spark, data_dir, "threat_feed")
+    return [importing, *chain.start_streams(messages, feed, indicator_reader(spark, data_dir), topic)]

@@ -1,24 +1,32 @@
 """Jobs that match mail against the threat feed, raise alerts, and report on both."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from mailscope.operators import feed, mail, matching, precise_matching, reports, sketches
-from mailscope.plans.inbox.jobs import poll_inboxes
+from pyspark.sql import functions as F
+
+from mailscope.operators import (
+    attachments,
+    feed,
+    mail,
+    matching,
+    precise_matching,
+    reports,
+    sketches,
+)
+from mailscope.plans.chain import Chain
 from mailscope.plans.inputs import (
     indicator_reader,
     mail_and_indicators,
     read_indicators,
     table_reader,
 )
-from mailscope.schemas import ALERTS, FLATTENED_MAIL, FORMATTED_MAIL, MAIL_KEY
-from mailscope.sources.batch_log import BatchLog
+from mailscope.schemas import MAIL_KEY
+from mailscope.sources import exports
+from mailscope.sources.batch_log import History
 from mailscope.sources.inputs import read_table, read_tables
-from mailscope.sources.keyed_table import KeyedTable
 from mailscope.sources.parquet import replace_table
-from mailscope.sources.topics import FolderTopic
-from mailscope.streaming import detection, ingest
+from mailscope.streaming import detection
 from mailscope.streaming.backfill import Backfill
-from mailscope.workspace import scratch_scope, work_folder
+from mailscope.workspace import work_folder
 
 
 def inbox_to_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -27,21 +35,37 @@ def inbox_to_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = N
     The stages are: poll and publish, land, merge into the formatted and flattened tables, match and
     alert. A run that stopped at any of them can simply be started again, and repeats no alert.
     """
-    folder = work_folder(spark, "inbox_to_alerts", work_dir)
-    topic = FolderTopic(spark, f"{folder}/topic")
-    landing = f"{folder}/landing"
-    formatted = KeyedTable(spark, f"{folder}/formatted", FORMATTED_MAIL)
-    flattened = KeyedTable(spark, f"{folder}/flattened", FLATTENED_MAIL)
-
-    poll_inboxes(spark, data_dir, topic, folder)
-    ingest.start_landing(
-        topic.stream(), landing, f"{folder}/checkpoints/landing", interval=None
-    ).awaitTermination()
-    landed = ingest.stream_landing(spark, landing)
-    ingest.start_refreshing(
-        landed, formatted, flattened, f"{folder}/checkpoints/tables", interval=None
-    ).awaitTermination()
-    return _raise_new_alerts(spark, data_dir, formatted.read(), folder)
+    return Chain(spark, data_dir, work_folder(spark, "inbox_to_alerts", work_dir)).run_once()
+
+
+def resolve_and_alert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the chain with new short links resolved first, to alert also on what they hide.
+
+    Links are resolved from recorded responses, and the results are kept for later runs.
+    """
+    chain = Chain(spark, data_dir, work_folder(spark, "resolve_and_alert", work_dir))
+    return chain.run_once(resolve_links=True)
+
+
+def stream_inbox_to_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run the chain on streams of mail and feed entries, alerting once whichever comes first.
+
+    Returns all alerts, each with one indicator. ``continuous.watch_exports`` keeps the same
+    streams running, by default with a refresh every minute.
+    """
+    folder = work_folder(spark, "stream_inbox_to_alerts", work_dir)
+    chain, backfill = Chain(spark, data_dir, folder), Backfill(spark, data_dir, folder)
+    fetches, entries = backfill.in_order("mail_messages"), backfill.in_order("threat_feed")
+
+    def known() -> DataFrame:
+        return feed.indicators(backfill.arrived("threat_feed"))
+
+    for _ in backfill.steps():
+        chain.start_streams(fetches, entries, known)
+    indicator = F.array_min("indicators").alias("indicator")
+    return chain.alerts.read().select(*MAIL_KEY, "email_received_on", indicator)
 
 
 def load_indicators(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -57,8 +81,8 @@ def match_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raise_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Log and return one alert for each matching mail that has had none."""
-    folder = work_folder(spark, "raise_alerts", work_dir)
-    return _raise_new_alerts(spark, data_dir, read_table(spark, data_dir, "formatted_mail"), folder)
+    chain = Chain(spark, data_dir, work_folder(spark, "raise_alerts", work_dir))
+    return chain.raise_alerts(*mail_and_indicators(spark, data_dir))
 
 
 def screen_raw_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +109,20 @@ def sender_address_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return precise_matching.sender_matches(*tables)
 
 
+def attachment_hash_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail that carries a file whose SHA-256 one of the feeds lists, however deeply nested."""
+    raw, lines = read_tables(spark, data_dir, "mail_messages", "export_lines")
+    imported = exports.readable(exports.parse_lines(lines))
+    messages = imported.unionByName(raw, allowMissingColumns=True)
+    return attachments.listed_files(messages, _both_feeds(spark, data_dir))
+
+
+def repaired_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored mail that is caught only once the feeds' defanged and domain|ip entries are repaired."""
+    stored = read_table(spark, data_dir, "formatted_mail")
+    return feed.caught_only_by_repair(stored, _both_feeds(spark, data_dir))
+
+
 def screen_hosts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write a compact summary of the feed, and screen every link host against that alone."""
     path = f"{work_folder(spark, 'screen_hosts', work_dir)}/indicator_summary"
@@ -152,7 +190,7 @@ def stream_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     folder = work_folder(spark, "stream_alerts", work_dir)
     indicators = indicator_reader(spark, data_dir)
     sent = table_reader(spark, data_dir, "sent_alerts")
-    alerts = BatchLog(spark, f"{folder}/landed_alerts", detection.LANDED_ALERTS)
+    alerts = History(spark, f"{folder}/landed_alerts", detection.LANDED_ALERTS)
     backfill = Backfill(spark, data_dir, folder)
     landed = backfill.in_order("landing_records")
     backfill.run(detection.start_alerting, landed, indicators, sent, alerts)
@@ -163,7 +201,7 @@ def stream_feed_sweep(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Sweep the stored mail whenever feed entries arrive, and return each hit mail once."""
     folder = work_folder(spark, "stream_feed_sweep", work_dir)
     stored = table_reader(spark, data_dir, "formatted_mail")
-    swept = BatchLog(spark, f"{folder}/swept_mail", detection.SWEPT_MAIL)
+    swept = History(spark, f"{folder}/swept_mail", detection.SWEPT_MAIL)
     backfill = Backfill(spark, data_dir, folder)
     entries = backfill.in_order("threat_feed")
     backfill.run(detection.start_sweeping, entries, stored, swept)
@@ -183,13 +221,5 @@ def stream_mail_feed_matches(
     return spark.read.schema(detection.LIVE_MATCHES).parquet(path)
 
 
-def _raise_new_alerts(
-    spark: SparkSession, data_dir: str, formatted: DataFrame, folder: str
-) -> DataFrame:
-    alerts = BatchLog(spark, f"{folder}/alerts", ALERTS)
-    sent = read_table(spark, data_dir, "sent_alerts")
-    alerted = sent.select(*MAIL_KEY).unionByName(alerts.read().select(*MAIL_KEY))
-    with scratch_scope(spark):
-        due = matching.new_alerts(formatted, read_indicators(spark, data_dir), alerted)
-        raised = alerts.append(due)
-    return alerts.read([raised])
+def _both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DataFrame.unionByName(*read_tables(spark, data_dir, "threat_feed", "partner_feed"))

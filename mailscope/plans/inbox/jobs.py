@@ -1,50 +1,27 @@
 """Jobs over inbox listings and raw messages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailscope.functions import wire
-from mailscope.operators import landing, links, listing, messages, records
+from mailscope.operators import landing, links, listing, messages, reconciliation, records
+from mailscope.plans.chain import Chain
 from mailscope.plans.inputs import table_reader
-from mailscope.schemas import MAIL_KEY, QUARANTINED_MESSAGES
-from mailscope.sources.batch_log import BatchLog
-from mailscope.sources.exports import read_exports, write_exports
+from mailscope.schemas import MAIL_KEY
+from mailscope.sources import exports
 from mailscope.sources.inputs import read_suffixes, read_table, read_tables
 from mailscope.sources.parquet import replace_table
-from mailscope.sources.topics import FolderTopic, Topic
 from mailscope.streaming.backfill import Backfill
 from mailscope.streaming.ingest import start_publishing
 from mailscope.workspace import materialize, scratch_scope, work_folder
 
 
-def poll_inboxes(spark: SparkSession, data_dir: str, topic: Topic, report_dir: str) -> None:
-    """Publish the records of every listed message of every monitored mailbox to ``topic``.
-
-    Nothing that is wrong with one message stops the others. ``report_dir`` gets each poll's size in
-    ``inbox_counts``, the ids without a message in ``failed_fetches``, and the unparsable messages
-    in ``quarantine``.
-    """
-    mailboxes, all_pages, raw, redirects = read_tables(
-        spark, data_dir, "mailboxes", "listing_pages", "mail_messages", "redirects"
-    )
-    quarantine = BatchLog(spark, f"{report_dir}/quarantine", QUARANTINED_MESSAGES)
-    with scratch_scope(spark):
-        pages = listing.of_mailboxes(all_pages, mailboxes)
-        replace_table(listing.poll_counts(pages), f"{report_dir}/inbox_counts")
-        ids = materialize(listing.listed_ids(pages))
-        replace_table(listing.failed_fetches(ids, raw), f"{report_dir}/failed_fetches")
-
-        fetched = listing.fetch_messages(ids, records.parse_messages(raw))
-        extracted = materialize(records.extract(fetched, redirects, read_suffixes(spark, data_dir)))
-        quarantine.append(records.rejected_messages(extracted, raw))
-        topic.publish(records.accepted_records(extracted))
-
-
 def inbox_to_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Poll the monitored inboxes once, and return the records that this published."""
-    folder = work_folder(spark, "inbox_to_topic", work_dir)
-    topic = FolderTopic(spark, f"{folder}/topic")
-    poll_inboxes(spark, data_dir, topic, folder)
-    return _as_published(topic.read(topic.batches()[-1:]))
+    chain = Chain(spark, data_dir, work_folder(spark, "inbox_to_topic", work_dir))
+    with scratch_scope(spark):
+        published = chain.topic.publish(chain.poll())
+    return _as_published(chain.topic.read(published))
 
 
 def stream_inbox_to_topic(
@@ -52,15 +29,12 @@ def stream_inbox_to_topic(
 ) -> DataFrame:
     """Publish inbox mail as it is fetched, each row exactly once, and return all records."""
     folder = work_folder(spark, "stream_inbox_to_topic", work_dir)
+    chain, backfill = Chain(spark, data_dir, folder), Backfill(spark, data_dir, folder)
     mailboxes = table_reader(spark, data_dir, "mailboxes")
-    redirects = table_reader(spark, data_dir, "redirects")
-    suffixes = read_suffixes(spark, data_dir)
-    topic = FolderTopic(spark, f"{folder}/topic")
-    quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINED_MESSAGES)
-    backfill = Backfill(spark, data_dir, folder)
+    lookups = (mailboxes, chain.redirects, read_suffixes(spark, data_dir))
     fetches = backfill.in_any_order("mail_messages")
-    backfill.run(start_publishing, fetches, mailboxes, redirects, suffixes, topic, quarantine)
-    return _as_published(topic.read())
+    backfill.run(start_publishing, fetches, *lookups, chain.topic, chain.quarantine)
+    return _as_published(chain.topic.read())
 
 
 def scan_mailbox_exports(
@@ -69,8 +43,45 @@ def scan_mailbox_exports(
     """Export the messages as JSON files, and list the monitored inbox mail in those files."""
     path = f"{work_folder(spark, 'scan_mailbox_exports', work_dir)}/exports"
     raw, mailboxes = read_tables(spark, data_dir, "mail_messages", "mailboxes")
-    write_exports(raw, path)
-    return messages.inbox_inventory(read_exports(spark, path), mailboxes)
+    exports.write_exports(raw, path)
+    return messages.inbox_inventory(exports.read_written_exports(spark, path), mailboxes)
+
+
+def import_service_exports(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Import the mail service's own export lines, and return what became of each.
+
+    The messages go to ``imported_messages``, from which records can be built as from
+    ``mail_messages``. The other lines go to ``unreadable_lines``, whole and with their reason.
+    """
+    folder = work_folder(spark, "import_service_exports", work_dir)
+    with scratch_scope(spark):
+        parsed = materialize(exports.parse_lines(read_table(spark, data_dir, "export_lines")))
+        imported = replace_table(exports.readable(parsed), f"{folder}/imported_messages")
+        unreadable = replace_table(exports.unreadable(parsed), f"{folder}/unreadable_lines")
+    described = imported.select(
+        "line_id",
+        *MAIL_KEY,
+        "label_ids",
+        "internal_date",
+        F.zeroifnull(F.array_size("payload.headers")).alias("n_headers"),
+        "n_parts",
+        messages.decoded_body()["body"].alias("body"),
+    )
+    rejected = unreadable.select("line_id", "source_mail", "reason")
+    return rejected.unionByName(described, allowMissingColumns=True)
+
+
+def reconcile_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each listed message gets along the chain, to expose mail that is never screened."""
+    mailboxes, pages, raw, redirects = read_tables(
+        spark, data_dir, "mailboxes", "listing_pages", "mail_messages", "redirects"
+    )
+    ids = materialize(listing.listed_ids(listing.of_mailboxes(pages, mailboxes)).select(*MAIL_KEY))
+    fetched = listing.fetch_messages(ids, records.parse_messages(raw))
+    extracted = records.extract(fetched, redirects, read_suffixes(spark, data_dir))
+    return reconciliation.outcomes(ids, raw, materialize(extracted.drop("original")))
 
 
 def list_message_ids(spark: SparkSession, data_dir: str) -> DataFrame:

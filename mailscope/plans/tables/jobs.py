@@ -16,7 +16,7 @@ from mailscope.schemas import (
     TEXT,
 )
 from mailscope.sources import catalog
-from mailscope.sources.batch_log import BatchLog
+from mailscope.sources.batch_log import History
 from mailscope.sources.inputs import read_suffixes, read_table, read_tables
 from mailscope.sources.keyed_table import KeyedTable
 from mailscope.sources.parquet import ParquetTable, replace_table
@@ -103,6 +103,36 @@ def create_mail_tables(
     return _by_table({name: catalog.describe_table(spark, f"mailscope_{name}") for name in schemas})
 
 
+def query_merged_tables(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Give the two merged tables SQL names, and describe them by those before and after a merge.
+
+    Both start afresh from ``formatted_mail``. The views ``mail_formatted`` and ``mail_flattened``
+    then follow every merge that any job makes in the same work folder.
+    """
+    folder = work_folder(spark, "query_merged_tables", work_dir)
+    formatted = KeyedTable(spark, f"{folder}/formatted", FORMATTED_MAIL)
+    flattened = KeyedTable(spark, f"{folder}/flattened", FLATTENED_MAIL)
+    formatted.replace(read_table(spark, data_dir, "formatted_mail"))
+    flattened.replace(flattening.flatten(formatted.read()))
+    formatted.expose("mail_formatted")
+    flattened.expose("mail_flattened")
+
+    def profile(view: str) -> DataFrame:
+        columns = catalog.describe_table(spark, view)
+        counted = columns.join(catalog.count_distinct_values(spark, view), "column_no", "left")
+        return counted.fillna(0, "n_distinct")
+
+    def shown(stage: str) -> DataFrame:
+        figures = _by_table({name: profile(f"mail_{name}") for name in ("formatted", "flattened")})
+        return materialize(figures.select(F.lit(stage).alias("stage"), "*"))
+
+    before = shown("before")
+    upkeep.refresh_tables(read_table(spark, data_dir, "landing_records"), formatted, flattened)
+    return before.unionByName(shown("after"))
+
+
 def republish_formatted(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -189,7 +219,7 @@ def stream_drop_repeats(
 ) -> DataFrame:
     """Pass on only the new and changed records of the poll stream, and return which those were."""
     folder = work_folder(spark, "stream_drop_repeats", work_dir)
-    passed = BatchLog(spark, f"{folder}/passed_records", PASSED_RECORDS)
+    passed = History(spark, f"{folder}/passed_records", PASSED_RECORDS)
     backfill = Backfill(spark, data_dir, folder)
     landed = backfill.in_order("landing_records")
     backfill.run(ingest.start_dropping_repeats, landed, passed)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.operators import bursts, profiles, sketches
-from mailscope.sources.batch_log import BatchLog
+from mailscope.sources.batch_log import History
 from mailscope.sources.inputs import read_table
 from mailscope.sources.keyed_table import KeyedTable
 from mailscope.sources.parquet import replace_table
@@ -69,7 +69,7 @@ def stream_first_seen_hosts(
     """Announce each link host that stored mail never had when it first lands, and return them."""
     folder = work_folder(spark, "stream_first_seen_hosts", work_dir)
     stored = read_table(spark, data_dir, "formatted_mail")
-    announced = BatchLog(spark, f"{folder}/new_hosts", detection.NEW_HOSTS)
+    announced = History(spark, f"{folder}/new_hosts", detection.NEW_HOSTS)
     backfill = Backfill(spark, data_dir, folder)
     landed = backfill.in_order("landing_records")
     backfill.run(detection.start_announcing_hosts, landed, stored, announced)
@@ -81,7 +81,7 @@ def stream_sender_bursts(
 ) -> DataFrame:
     """Keep a table of the bursts in which one sender hit several mailboxes, and return it."""
     folder = work_folder(spark, "stream_sender_bursts", work_dir)
-    sendings = BatchLog(spark, f"{folder}/sendings", bursts.SENDINGS)
+    sendings = History(spark, f"{folder}/sendings", bursts.SENDINGS, sort_by=["day"])
     found = KeyedTable(spark, f"{folder}/bursts", bursts.BURSTS, bursts.SLOT_KEY)
     backfill = Backfill(spark, data_dir, folder)
     landed = backfill.in_any_order("landing_records")

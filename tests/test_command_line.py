@@ -6,12 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from mailscope.__main__ import main
+from mailscope.plans.chain import Chain
 from mailscope.plans.continuous import watch_exports
 from mailscope.plans.registry import all_jobs
-from mailscope.schemas import FORMATTED_MAIL
-from mailscope.sources.batch_log import BatchLog
-from mailscope.sources.keyed_table import KeyedTable
-from mailscope.streaming.detection import LANDED_ALERTS
 from tests.builders import MAILBOX, arrow_table, feed, message, write_tables
 from tests.support import assert_matches_sql, rows_of
 
@@ -48,7 +45,8 @@ def test_watching_alerts_once_across_a_restart_and_follows_the_feed(spark, tmp_p
         draft.write_text("".join(json.dumps(row) + "\n" for row in messages))
         draft.rename(exports / name)
 
-    export("first.json", lure, message("note", "https://shop.example/"))
+    early = message("early", "https://new.example/a")
+    export("first.json", lure, early, message("note", "https://shop.example/"), ["no message"])
     main(["watch", str(exports), data_dir, work_dir, "--once"])
 
     queries = watch_exports(spark, str(exports), data_dir, work_dir, interval="1 second")
@@ -64,8 +62,10 @@ def test_watching_alerts_once_across_a_restart_and_follows_the_feed(spark, tmp_p
         for query in queries:
             query.stop()
 
-    alerts = BatchLog(spark, f"{work_dir}/landed_alerts", LANDED_ALERTS).read()
-    assert rows_of(alerts, "id", "seq") == [("lure", 1), ("note", 2)]
-    formatted = KeyedTable(spark, f"{work_dir}/formatted", FORMATTED_MAIL).read()
-    hosts = [("lure", "m.bad.example"), ("note", "new.example")]
-    assert rows_of(formatted, "id", "url_domains") == hosts
+    chain = Chain(spark, data_dir, work_dir)
+    alerts = [("early", ["new.example"]), ("lure", ["bad.example"]), ("note", ["new.example"])]
+    assert rows_of(chain.alerts.read(), "id", "indicators") == alerts
+    hosts = [("early", "new.example"), ("lure", "m.bad.example"), ("note", "new.example")]
+    assert rows_of(chain.formatted.read(), "id", "url_domains") == hosts
+    unreadable = spark.read.parquet(f"{work_dir}/imported").dropna(subset="reason")
+    assert rows_of(unreadable, "reason", "line") == [("no_object", '["no message"]')]
