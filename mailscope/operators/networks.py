@@ -64,7 +64,7 @@ def distance_to_listed(formatted: DataFrame, indicators: DataFrame) -> DataFrame
             break
         senders = lookup(edges, frontier, ["host"], "left_semi").select("sender").distinct()
         neighbours = lookup(edges, senders, ["sender"], "left_semi").select("host").distinct()
-        # Edges have no direction, so a neighbour that is not new lies in one of the last two layers.
+        # Edges have no direction, so a neighbour is new unless it is in the last two layers.
         reached, previous = except_keys(neighbours, frontier.union(previous), ["host"]), frontier
     distances = spark.read.schema("host string, distance int").parquet(layers)
     return hosts.select("host").join(distances, "host", "left")

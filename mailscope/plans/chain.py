@@ -118,6 +118,7 @@ class Chain:
 
     def start_streams(
         self,
+        name: str,
         messages: DataFrame,
         feed: DataFrame,
         indicators: TableReader,
@@ -126,21 +127,18 @@ class Chain:
         """Publish, land, merge and alert on streams of raw ``messages`` and of ``feed`` entries.
 
         ``indicators`` reads all that are known so far. Every batch uses the mailboxes, redirects
-        and sent alerts as they are by then.
+        and sent alerts as they are by then. ``name`` keeps apart the checkpoints of other sources.
         """
         topic = topic or self.topic
         mailboxes, sent = (
             table_reader(self._spark, self._data_dir, name) for name in ("mailboxes", "sent_alerts")
         )
         lookups = (mailboxes, self.redirects, read_suffixes(self._spark, self._data_dir))
-        logs = (self._mail_hosts, self.alerts)
-        return [
-            self.start("topic", ingest.start_publishing, messages, *lookups, topic, self.quarantine),
-            *self._start_tables(topic),
-            self.start(
-                "screening", detection.start_screening, self._landed(), feed, indicators, sent, *logs
-            ),
-        ]
+        publishing = (messages, *lookups, topic, self.quarantine)
+        queries = [self.start(f"{name}/topic", ingest.start_publishing, *publishing)]
+        queries += self._start_tables(topic)
+        screening = (self._landed(), feed, indicators, sent, self._mail_hosts, self.alerts)
+        return [*queries, self.start(f"{name}/alerts", detection.start_screening, *screening)]
 
     def start(
         self, stage: str, start: Callable[..., StreamingQuery], *arguments: object

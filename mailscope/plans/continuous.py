@@ -29,7 +29,7 @@ def watch_exports(
     """
     chain, imported = Chain(spark, data_dir, work_dir, interval), f"{work_dir}/imported"
     lines = exports.stream_exports(spark, export_dir, batch_bytes(spark))
-    importing = chain.start("imported", ingest.start_importing, lines, imported)
+    importing = chain.start("exports/imported", ingest.start_importing, lines, imported)
     messages = exports.readable(ingest.stream_imported(spark, imported))
-    feed = stream_table(spark, data_dir, "threat_feed")
-    return [importing, *chain.start_streams(messages, feed, indicator_reader(spark, data_dir), topic)]
+    feed, known = stream_table(spark, data_dir, "threat_feed"), indicator_reader(spark, data_dir)
+    return [importing, *chain.start_streams("exports", messages, feed, known, topic)]

@@ -63,7 +63,7 @@ def stream_inbox_to_alerts(
         return feed.indicators(backfill.arrived("threat_feed"))
 
     for _ in backfill.steps():
-        chain.start_streams(fetches, entries, known)
+        chain.start_streams("backfill", fetches, entries, known)
     indicator = F.array_min("indicators").alias("indicator")
     return chain.alerts.read().select(*MAIL_KEY, "email_received_on", indicator)
 
@@ -118,7 +118,7 @@ def attachment_hash_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repaired_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored mail that is caught only once the feeds' defanged and domain|ip entries are repaired."""
+    """Stored mail that is caught only once defanged and domain|ip feed entries are repaired."""
     stored = read_table(spark, data_dir, "formatted_mail")
     return feed.caught_only_by_repair(stored, _both_feeds(spark, data_dir))
 

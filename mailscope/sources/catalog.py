@@ -25,7 +25,7 @@ def load_table(rows: DataFrame, name: str) -> None:
 def count_distinct_values(spark: SparkSession, name: str) -> DataFrame:
     """``(column_no, n_distinct)`` for the columns of a table that have a non-null value."""
     table = spark.table(name)
-    as_text = [F.col(column) if kind == "string" else F.to_json(column) for column, kind in table.dtypes]
+    as_text = [each if kind == "string" else F.to_json(each) for each, kind in table.dtypes]
     return (
         table.select(F.posexplode(F.array(*as_text)).alias("place", "value"))
         .dropna()

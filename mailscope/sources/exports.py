@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from mailscope.schemas import IMPORTED_MESSAGES, MAIL_MESSAGES, MIME_DEPTH, TEXT, extended
 from mailscope.session import ship_module
+from mailscope.sources.inputs import new_files
 
 # A sound line has its message. Any other keeps its text, and has a reason.
 PARSED_LINES = extended(IMPORTED_MESSAGES, reason=TEXT, line=TEXT)
@@ -47,8 +48,7 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_exports(spark: SparkSession, path: str, bytes_per_batch: int) -> DataFrame:
     """The rows of ``read_exports`` as the files arrive."""
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-    return _parse_files(reader.text(path, recursiveFileLookup=True))
+    return _parse_files(new_files(spark, bytes_per_batch).text(path, recursiveFileLookup=True))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -132,9 +132,10 @@ def _message(raw: dict) -> dict:
         for place, (part, copy) in enumerate(zip(parts or (), target["parts"] or ()), 1):
             if part is not None:
                 copy["body"] = _texts(_field(part, "body", dict), "data")
-                waiting.append((part, copy, (*path, str(place))))
-                if len(path) >= MIME_DEPTH:
-                    located = {"part_path": ".".join(waiting[-1][2]), "mime_type": copy["mime_type"]}
+                own_path = (*path, str(place))
+                waiting.append((part, copy, own_path))
+                if len(own_path) > MIME_DEPTH:
+                    located = {"part_path": ".".join(own_path), "mime_type": copy["mime_type"]}
                     message["deep_parts"].append(located | (copy["body"] or {}))
     return message
 

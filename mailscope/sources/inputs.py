@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder each, always read with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from mailscope.functions.domains import PublicSuffixes
 from mailscope.schemas import INPUT_TABLES
@@ -11,13 +12,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def new_files(spark: SparkSession, bytes_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes each file once, however old its time stamp is when it appears."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of its files, those that are added later included."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    reader = new_files(spark, bytes_per_batch).schema(INPUT_TABLES[name])
     # A stream takes a single file only as the match of a pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

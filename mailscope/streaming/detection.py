@@ -66,7 +66,8 @@ def start_screening(
         landed = parse_records(values, [*record_key, "domain_name", "list_url_domains"])
         hosts = matching.candidate_hosts(landed.dropna(subset="source_mail"), record_key)
         added = mail_hosts.find(tag) or mail_hosts.append(hosts.distinct(), tag)
-        found = matching.under_indicators(mail_hosts.read([added]), indicators().select("indicator"))
+        known = indicators().select("indicator")
+        found = matching.under_indicators(mail_hosts.read([added]), known)
         listed = materialize(domain_entries(batch).select("indicator").distinct())
         if not listed.isEmpty():
             found = found.unionByName(matching.under_indicators(mail_hosts.read(), listed))

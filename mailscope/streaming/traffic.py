@@ -68,7 +68,7 @@ def start_finding_bursts(
         senders, days = arrived.select("sender").distinct(), bursts.days_around(arrived)
         earlier = sendings.read([each for each in sendings.current_batches() if each != added])
         for attempt in count():
-            nearby = lookup(earlier.where(F.col("day").isin(days)), senders, ["sender"], "left_semi")
+            nearby = lookup(earlier.where(earlier.day.isin(days)), senders, ["sender"], "left_semi")
             history = arrived.withColumn("is_new", F.lit(True)).unionByName(
                 nearby.withColumn("is_new", F.lit(False))
             )

@@ -3,7 +3,11 @@
 import pyarrow.parquet as pq
 
 from mailscope.plans.chain import Chain
-from mailscope.plans.detection.jobs import inbox_to_alerts, resolve_and_alert, stream_inbox_to_alerts
+from mailscope.plans.detection.jobs import (
+    inbox_to_alerts,
+    resolve_and_alert,
+    stream_inbox_to_alerts,
+)
 from mailscope.plans.tables.jobs import query_merged_tables
 from tests.builders import MAILBOX, arrow_table, feed, hop, message, page, write_tables
 from tests.support import assert_matches_sql, database, rows_of, sql_result
@@ -14,6 +18,7 @@ MAIL = [
     message("3-early", "https://late.example/", internal_date="3000"),
     message("4-faulty", internal_date="soon"),
 ]
+HOPS = [hop("https://bit.ly/a", 301, "http://bad.example/"), hop("http://bad.example/", 200)]
 FEED = feed(("domain", "bad.example"), ("domain", "late.example"))
 
 
@@ -23,7 +28,7 @@ def inboxes(folder) -> str:
         mailboxes=[{"source_mail": MAILBOX}],
         listing_pages=[page(0, 1, [*(row["id"] for row in MAIL), "5-new"])],
         mail_messages=MAIL,
-        http_hops=[hop("https://bit.ly/a", 301, "http://bad.example/"), hop("http://bad.example/", 200)],
+        http_hops=HOPS,
         threat_feed=FEED[:1],
     )
 
@@ -92,7 +97,7 @@ def test_the_merged_tables_can_be_queried_by_name(spark, awkward_dir):
         for number, (name, values) in enumerate(source.to_pydict().items(), start=1):
             kind = "array<string>" if name.startswith("list_") else "string"
             filled = [repr(value) for value in values if value is not None]
-            expected.append((*shown, number, name, kind, len(values), len(filled), len(set(filled))))
+            expected.append((*shown, number, name, kind, len(values), len(filled), len({*filled})))
     assert rows_of(query_merged_tables(spark, awkward_dir)) == sorted(expected)
     for table in ("formatted", "flattened"):
         assert_matches_sql(spark.sql(f"SELECT * FROM mail_{table}"), f"merge_{table}", awkward_dir)

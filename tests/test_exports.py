@@ -80,7 +80,8 @@ def test_listed_files_are_found_at_any_depth(spark):
     parts = [part("x", "not base64!", attached), part(None, data.rstrip("=")), part("x", "")]
     parts += [wrapped(attached, 2), wrapped(attached, 3), part("x", encoded(content + b"!"))]
     line = as_service_writes(message("a", data=data, parts=parts))
-    imported = exports.readable(exports.parse_lines(frame(spark, "export_lines", numbered(line, line))))
+    lines = frame(spark, "export_lines", numbered(line, line))
+    imported = exports.readable(exports.parse_lines(lines))
     entries = feed(
         ("domain", digest),
         ("sha256", f" {digest.upper()} "),

@@ -5,6 +5,7 @@ import socket
 import ssl
 import threading
 import time
+from itertools import pairwise
 from unittest import mock
 
 import pytest
@@ -121,7 +122,7 @@ def test_an_unreadable_url_fails_alone(network, url, outcome):
 
 def test_the_links_of_one_host_go_to_few_tasks(spark):
     def request(url, _):
-        return 200 if "task" in url else 302, f"http://task{TaskContext.get().partitionId()}.example"
+        return 200 if "task" in url else 302, f"http://task{TaskContext.get().partitionId()}.test"
 
     links = spark.range(200).selectExpr("concat('http://short.example/', id) AS url")
     fetched = web.fetch_redirects(links, request, tasks_per_host=2).collect()
@@ -141,7 +142,7 @@ def test_recorded_responses_pass_the_same_checks(spark, tmp_path):
     }
     links = {f"https://bit.ly/{number}": target for number, target in enumerate(ends)}
     hops = [hop(link, 301, target) for link, target in links.items()]
-    hops += [hop(f"http://long.example/{n}", 302, f"http://long.example/{n + 1}") for n in range(30)]
+    hops += [hop(a, 302, b) for a, b in pairwise(f"http://long.example/{n}" for n in range(31))]
     hops += [hop(url, 404) for url in ("http://end.example/", "http://long.example/30")]
     hops += [hop("http://[::1]/", 200), hop("http://silent.example/", None, "http://end.example/")]
     data_dir = write_tables(tmp_path, mail_messages=[message("a", " ".join(links))], http_hops=hops)

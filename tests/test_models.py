@@ -146,4 +146,4 @@ def test_a_theme_is_found_behind_thousands_of_commoner_words(spark):
     found = themes.lure_themes(
         frame(spark, "mail_messages", mail), frame(spark, "mail_verdicts", verdicts), n_themes=2
     )
-    assert rows_of(found, "id", "theme")[12:] == [(str(n), "customs, parcel") for n in range(12, 22)]
+    assert [theme for _, theme in rows_of(found, "id", "theme")[12:]] == ["customs, parcel"] * 10

@@ -71,9 +71,10 @@ def test_content_cannot_close_the_frame_that_it_is_parsed_in(spark):
 def test_records_of_one_publish_pass_once_each(spark, tmp_path):
     records = [stored(f"{n:03}") for n in range(100)]
     topic = FolderTopic(spark, f"{tmp_path}/topic")
-    topic.publish(frame(spark, "formatted_mail", [*records, records[0], stored("001", "a.example")]))
+    ties = [records[0], stored("001", "a.example")]
+    topic.publish(frame(spark, "formatted_mail", records + ties))
     passed = History(spark, f"{tmp_path}/passed", PASSED_RECORDS)
-    start_dropping_repeats(topic.stream(), passed, f"{tmp_path}/checkpoint", None).awaitTermination()
+    start_dropping_repeats(topic.stream(), passed, f"{tmp_path}/state", None).awaitTermination()
     expected = [("001", "changed"), *((record["id"], "new") for record in records)]
     assert rows_of(passed.read(), "id", "change_type") == sorted(expected)
 

@@ -117,7 +117,7 @@ def test_embedded_domains(run):
 
 
 def test_noisy_indicators(run):
-    mail = [*(stored(name, "noisy.test") for name in "abcd"), *(stored(n, "even.test") for n in "ef")]
+    mail = [stored(name, "noisy.test" if name < "e" else "even.test") for name in "abcdef"]
     judged = [verdict("a", True), verdict("a", False, 1), verdict("b", False), verdict("c", True)]
     judged += [verdict("d", None), verdict("e", False), verdict("f", True)]
     entries = listed(("domain", "noisy.test"), ("domain", "even.test"))
