@@ -26,7 +26,8 @@ def split_words(texts: pa.Array) -> Words:
     blanks = np.flatnonzero(pc.binary_length(flat).to_numpy() == 0)
     encoded = pc.dictionary_encode(flat.filter(pc.not_equal(flat, "")) if len(blanks) else flat)
     offsets = list_offsets(parts)
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets - blanks.searchsorted(offsets))
+    offsets -= blanks.searchsorted(offsets)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -41,14 +41,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return keyed(docs, F.struct("*").alias("row")).select(*KEY, "row")
 
 
-def route(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The keyed ``rows`` that may have a match in ``table``, and those that surely have none.
+def route(rows: DataFrame, table: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may have a match ``on`` a column of ``table``, and those that have none.
 
     A Bloom filter of fixed size decides during the scan, so that the second kind, with its texts,
     need not be shuffled. Beyond some ten million keys it only lets more rows through.
     """
-    word = F.pmod(F.xxhash64("id"), F.lit(_FILTER_WORDS))
-    places = (F.hash("id", F.lit(seed)) for seed in range(_FILTER_HASHES))
+    word = F.pmod(F.xxhash64(on), F.lit(_FILTER_WORDS))
+    places = (F.hash(on, F.lit(seed)) for seed in range(_FILTER_HASHES))
     flags = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     bits = reduce(lambda found, flag: found.bitwiseOR(flag), flags)
     bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
@@ -62,7 +62,7 @@ def attach(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
 
     ``how`` is ``inner``, ``left`` or ``left_anti``. The texts stream past the table unsorted.
     """
-    likely, others = route(rows, table)
+    likely, others = route(rows, table, "id")
     joined = likely.join(table.hint("shuffle_hash"), KEY, how)
     return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 
@@ -81,7 +81,9 @@ def ngrams(items: Column, width: int, combine: Callable[..., Column]) -> Column:
     def of(bound: Column) -> Column:
         last = F.greatest(F.array_size(bound) - width, F.lit(0))
         starts = F.when(F.array_size(bound) > 0, F.sequence(F.lit(0), last)).otherwise(F.array())
-        return F.transform(starts, lambda at: combine(*(F.get(bound, at + i) for i in range(width))))
+        return F.transform(
+            starts, lambda at: combine(*(F.get(bound, at + step) for step in range(width)))
+        )
 
     return let(items, of)
 

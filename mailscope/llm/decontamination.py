@@ -16,7 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.binding import let, once
-from mailscope.llm.corpus import KEY, at_least, attach, keyed, keyed_rows, ngrams, phrase, words
+from mailscope.llm.corpus import (
+    KEY,
+    at_least,
+    attach,
+    keyed,
+    keyed_rows,
+    ngrams,
+    phrase,
+    route,
+    words,
+)
 from mailscope.llm.execution import stores_result
 from mailscope.scaling.joins import lookup
 from mailscope.workspace import materialize
@@ -100,13 +110,12 @@ def _candidates(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     sketches = texts.select(
         *KEY, F.explode(let(ngrams(_words(), width, F.xxhash64), sketch)).alias("hash")
     )
-    signatures = signed.select(
-        "item",
-        (F.array_size("signature") - may_lack).alias("least_hits"),
-        F.explode("signature").alias("hash"),
-    )
+    least_hits = (F.array_size("signature") - may_lack).alias("least_hits")
+    values = materialize(signed.select("item", least_hits, F.explode("signature").alias("hash")))
+    # Even if the benchmark is too large to broadcast, hardly more than the hits are shuffled.
+    likely, _ = route(sketches, values, "hash")
     return (
-        lookup(sketches, materialize(signatures), ["hash"])
+        lookup(likely, values, ["hash"], costly=True)
         .groupBy(*KEY, "item", "least_hits")
         .count()
         .where(F.col("count") >= F.col("least_hits"))

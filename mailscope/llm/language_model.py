@@ -5,8 +5,8 @@ subword's share of its class. That is a distribution over the whole vocabulary a
 small softmax. Classes group the subwords that follow the same subwords.
 
 Training passes once over every training text. Each task descends from the current weights on its
-own texts, and Spark averages the results; this is done in a few stages of growing size. The driver
-holds only the weights and count tables, whose size the vocabulary bounds.
+own texts, and Spark averages the results; this is done in a few stages of growing size. Only the
+weights and two count tables are collected, and the vocabulary bounds their size.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,7 +15,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -10,7 +10,7 @@ turns. So "call me on" learned from international numbers also finds local ones.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mailscope.functions.binding import let, once
@@ -142,7 +142,7 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, turns: int, min_confidence: fl
         support, unknown = F.col("support"), F.col("n") - F.col("support")
         confidence = F.col("best.support") / (support + F.col("doubt") * unknown + 1)
         patterns = materialize(
-            edges.join(known, "value", "left")
+            lookup(edges, known, ["value"], "left")
             .groupBy("pattern", "doubt", "kind")
             .agg(F.count("*").alias("n"), F.sum(F.zeroifnull("confidence")).alias("support"))
             .groupBy("pattern", "doubt")
@@ -164,7 +164,9 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, turns: int, min_confidence: fl
 
 
 @stores_result
-def _spans(docs: DataFrame, seeds: DataFrame | None, turns: int, min_confidence: float) -> DataFrame:
+def _spans(
+    docs: DataFrame, seeds: DataFrame | None, turns: int, min_confidence: float
+) -> DataFrame:
     """The sorted ``spans`` of each key that has any."""
     mentions = materialize(_mentions(keyed(docs)))
     by_rule = F.col("kind").isNotNull()
@@ -270,5 +272,5 @@ def _likeliest(strings: DataFrame) -> DataFrame:
     return strings.groupBy("value").agg(best).select("value", "best.kind", "best.confidence")
 
 
-def _earlier(*order: Column) -> Window:
+def _earlier(*order: Column) -> WindowSpec:
     return Window.partitionBy(*KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -55,7 +55,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents that have a ``quality`` of 0 or 1 in ``labels``.
 
-    The driver fits the network on a sample, taken by a hash of the id, of at most
+    The network is fitted in this process on a sample, taken by a hash of the id, of at most
     ``max_documents`` whole documents with at most ``max_passages`` passages in all. Null ids and
     labels are passed over, repeated rows count once, and the labels of one id are averaged.
     Without any label, the model scores every text 0.5.

@@ -145,13 +145,14 @@ def _bounded(fragments: DataFrame, length: int, bucket_suffixes: int) -> DataFra
             break
         settled = settled.unionByName(lookup(fragments, hot, ["bucket"], "left_anti"))
         crowded = lookup(fragments, hot, ["bucket"], "left_semi")
-        columns = fragments.schema.simpleString()
-        fragments = _merge_equal(map_batches(crowded, partial(_deal_again, length, anchor), columns))
+        deal = partial(_deal_again, length, anchor)
+        fragments = _merge_equal(map_batches(crowded, deal, fragments.schema.simpleString()))
     return settled.unionByName(fragments)
 
 
 def _deal_again(length: int, anchor: int, batch: pa.RecordBatch) -> dict:
-    parts, contents = minimizers.fragments(batch["bytes"], length, anchor), batch["bytes"].to_pylist()
+    parts = minimizers.fragments(batch["bytes"], length, anchor)
+    contents = batch["bytes"].to_pylist()
     cuts = zip(parts.row, parts.start, parts.start + parts.n_suffixes + length - 1)
     return {
         **{name: batch[name].take(parts.row) for name in KEY},

@@ -200,13 +200,14 @@ def _forests(ordered: DataFrame, percent: int) -> DataFrame:
         .select("set", "visited")
         .distinct()
     )
-    pair = [F.least("block", "visited").alias("lower"), F.greatest("block", "visited").alias("upper")]
+    pair = {"lower": F.least("block", "visited"), "upper": F.greatest("block", "visited")}
 
     def join_blocks(sets: pa.Table) -> pa.Table:
         return _join_blocks(sets, percent)
 
     return (
         blocked.join(visits, "set")
+        .withColumns(pair)
         .select(*pair, "block", "set", "size", "n_copies", "shingles")
         .repartition(shuffle_width(ordered.sparkSession), "lower", "upper")
         .groupBy("lower", "upper")

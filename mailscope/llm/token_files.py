@@ -30,6 +30,8 @@ from mailscope.scaling.heavy_hitters import shuffle_width
 
 _HEADER = struct.Struct("<II")  # bytes per token id, number of leading documents without an id
 _WRITE_BUFFER_BYTES = 2**20
+# Rows that share an id are dealt over tasks by this much of their texts.
+_TIE_CHARS = 32
 _SHARD_COUNTS = ["task", "part", "first_id", "last_id", "n_documents", "n_tokens"]
 _SHARD = pa.schema({"file": pa.string(), **dict.fromkeys(_SHARD_COUNTS, pa.int64())})
 _SHARD_COLUMNS = ", ".join(["file string", *(f"{name} long" for name in _SHARD_COUNTS)])
@@ -60,7 +62,7 @@ def write_tokens(
     shards = (
         keyed(docs)
         .select("doc_id", "text")
-        .repartitionByRange(shuffle_width(spark), "doc_id")
+        .repartitionByRange(shuffle_width(spark), "doc_id", F.substring("text", 1, _TIE_CHARS))
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write, _SHARD_COLUMNS)
     )
