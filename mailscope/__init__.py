@@ -8,4 +8,4 @@
 * ``plans``: ready-to-run jobs over a folder of Parquet tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
