@@ -5,6 +5,7 @@ A stage takes the session, the documents that the stage before it kept, and the
 extra ones included, and every stage turns an empty table into an empty one.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from mailscope.llm.quality_classifier import fit_quality_model
 from mailscope.llm.queries import MIN_QUALITY, PIECE_MODEL, read
 from mailscope.llm.similarity_join import drop_near_duplicates
 from mailscope.llm.subwords import vocabulary_path
+from mailscope.session import build_session
 from mailscope.workspace import materialize_result
 
 
@@ -66,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
