@@ -60,9 +60,10 @@ SEED_RULES = {
     ),
 }
 _INNER = r"[\p{L}\p{N}._%+@/-]"
+_NUMBER = r"[0-9]++(?![\p{L}_@])"
 # Groups of digits, or one token that has a digit or an at sign; six characters or more.
 CANDIDATE_RULE = Rule(
-    rf"(?<!{_INNER})(?:\+?\(?[0-9](?:[\x20()./-]{{0,2}}+[0-9])++(?![\p{{L}}_@])"
+    rf"(?<!{_INNER})(?:\+?\(?{_NUMBER}(?:[\x20()./-]{{1,2}}+{_NUMBER})++"
     rf"|(?={_INNER}*?[0-9@]){_INNER}*[\p{{L}}\p{{N}}])",
     lambda value: F.length(value) >= 6,
 )
@@ -196,41 +197,47 @@ def _mentions(texts: DataFrame) -> DataFrame:
         texts.where(F.col("text").rlike("[0-9@]"))
         .select(*KEY, F.posexplode(found).alias("rule", "matches"))
         .select(*KEY, "rule", F.inline("matches"))
+        .select(*KEY, "rule", "place", "step", "step_byte", "valid.*")
         .distinct()
     )
     so_far = Window.partitionBy(*KEY, "rule").orderBy("place")
     for unit, size in (("", F.length("value")), ("_byte", F.octet_length("value"))):
-        end = F.sum(F.col(f"gap{unit}") + size).over(so_far).cast("int")
+        end = F.sum(f"step{unit}").over(so_far).cast("int")
         matches = matches.withColumns({f"end{unit}": end, f"start{unit}": end - size})
 
     start, end, is_seed = F.col("start"), F.col("end"), F.col("rule") < len(SEED_RULES)
     seeds_reach = F.max(F.when(is_seed, end)).over(_earlier(start, F.col("rule")))
     next_seed = F.min(F.when(is_seed, start)).over(_earlier(start.desc()))
     return (
-        matches.where("is_valid")
+        matches.dropna(subset="value")
         .withColumn("overlaps", (seeds_reach > start) | (next_seed < end))
         .where(is_seed | ~F.col("overlaps").eqNullSafe(True))
         .withColumn("kind", F.get(F.lit(list(SEED_RULES)), "rule"))
-        .drop("place", "gap", "gap_byte", "is_valid", "overlaps")
+        .drop("place", "step", "step_byte", "overlaps")
     )
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """The matches in order, each with its context and the length of the text since the last."""
+    """The matches in order, each with the distance of its end from that of the one before.
+
+    Only a valid match takes its text and context along.
+    """
 
     def describe(values: Column, gaps: Column) -> Column:
-        return F.transform(
-            values,
-            lambda value, place: F.struct(
-                place.alias("place"),
+        def match(value: Column, place: Column) -> Column:
+            in_context = F.struct(
                 value.alias("value"),
-                rule.is_valid(value).alias("is_valid"),
-                F.length(gaps[place]).alias("gap"),
-                F.octet_length(gaps[place]).alias("gap_byte"),
                 F.right(gaps[place], F.lit(_CONTEXT_CHARS)).alias("before"),
                 F.left(gaps[place + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
-            ),
-        )
+            )
+            return F.struct(
+                place.alias("place"),
+                (F.length(gaps[place]) + F.length(value)).alias("step"),
+                (F.octet_length(gaps[place]) + F.octet_length(value)).alias("step_byte"),
+                F.when(rule.is_valid(value), in_context).alias("valid"),
+            )
+
+        return F.transform(values, match)
 
     def if_any(values: Column) -> Column:
         gaps = F.split(text, rule.pattern)

@@ -26,7 +26,8 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 10 <= len(digits(text)) <= 15),
 }
-ATOMS = [*"@.-_+ (é😀\n07", "ab", "a@b.c", "1.2.3.4", "256", "+1 555 010 0199", "4111 1111 1111 1111"]
+ATOMS = [*"@.-_+ (é😀\n07", "ab", "a@b.c", "1.2.3.4", "256"]
+ATOMS += ["+1 555 010 0199", "4111 1111 1111 1111"]
 
 
 def plain_spans(text: str) -> list[tuple]:

@@ -45,7 +45,8 @@ def test_attention_finds_the_one_bad_passage(spark):
     labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(100)], LABELS)
     model = fit_quality_model(docs, labels, max_documents=90, max_passages=800)
     unseen = docs.where("doc_id >= 100")
-    for n, score, weights in unseen.select("doc_id", model.score("text"), model.attention("text")).collect():
+    explained = unseen.select("doc_id", model.score("text"), model.attention("text"))
+    for n, score, weights in explained.collect():
         assert (score < 0.5) == n % 2 and sum(weights) == pytest.approx(1, abs=1e-5)
         assert not n % 2 or weights[-1] > 0.5
 

@@ -58,7 +58,7 @@ def test_each_suffix_is_dealt_once_and_equal_ones_alike(texts, anchor):
         for at in range(start, start + n):
             dealt.append((row, at))
             assert buckets.setdefault(texts[row][at : at + length], bucket) == bucket
-    assert dealt == [(i, at) for i, text in enumerate(texts) for at in range(len(text) - length + 1)]
+    assert dealt == [(i, at) for i, t in enumerate(texts) for at in range(len(t) - length + 1)]
 
 
 @pytest.mark.parametrize("keep_first, bucket_suffixes", [(True, 300), (False, 300), (False, 2**19)])
