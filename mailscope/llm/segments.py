@@ -41,6 +41,12 @@ class SegmentEncoder:
         ids = self._look_up(segments.dictionary).take(segments.indices)
         return arrays.lists(ids.flatten(), arrays.list_offsets(ids)[bounds.searchsorted(offsets)])
 
+    def last_cut(self, text: str) -> int:
+        """The last place in ``text``, in characters, at which a segment begins."""
+        data = text.encode()
+        cuts = np.flatnonzero(self._may_cut(np.frombuffer(data, np.uint8)))
+        return len(data[: cuts.max(initial=0)].decode())
+
     def _look_up(self, wanted: pa.BinaryArray) -> pa.ListArray:
         matches = pc.index_in(self._segments, wanted).fill_null(-1).to_numpy()
         hits = np.flatnonzero(matches >= 0)

@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Encoding
 
 from mailscope.llm.corpus import KEY, keyed
 from mailscope.llm.execution import map_batches, map_texts
 from mailscope.llm.subwords import load_encoder, load_tokenizer, share_vocabulary
-from mailscope.scaling.heavy_hitters import shuffle_width
 from mailscope.workspace import materialize
 
 _WIDENING = 8
@@ -73,7 +73,6 @@ def _chunks(rows: DataFrame, vocabulary: Broadcast, step: int, overlap: int) ->
         map_batches(rows.select(*_DOCUMENT, "text"), partial(_cut, step, overlap), _CHUNK)
         .groupBy(*_DOCUMENT, "start", "text")
         .agg(F.count("*").alias("n_copies"))
-        .repartition(shuffle_width(rows.sparkSession), *KEY, "start")
     )
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -98,23 +97,31 @@ def _cut(step: int, overlap: int, batch: pa.RecordBatch) -> dict:
 
 
 def _encode_chunks(content: bytes, texts: pa.Array, step: int, overlap: int) -> Iterator[dict]:
-    """Each chunk's token count, and its word starts in the overlap at either end."""
-    tokenizer = load_tokenizer(content)
+    """Each chunk's token count, and its word starts in the overlap at either end.
+
+    Offsets cost several times as much as ids, so they are worked out for the overlaps alone.
+    """
+    tokenizer, encoder = load_tokenizer(content), load_encoder(content)
     specials = tokenizer.get_added_tokens_decoder().values()
     margin = _LOOKAHEAD_CHARS + max((len(token.content) for token in specials), default=0)
-    for text in texts.to_pylist():
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        spans = np.array(encoding.offsets, np.int32).reshape(-1, 2)
+
+    def word_starts(encoding: Encoding, origin: int, n_earlier: int) -> dict:
+        spans = np.array(encoding.offsets, np.int32).reshape(-1, 2) - origin
         # A character that normalization expands may be shared by two words; that is no boundary.
         is_boundary = (np.diff(encoding.word_ids) > 0) & (spans[:-1, 1] <= spans[1:, 0])
         # The last word may be cut short, and is no evidence of where it would begin otherwise.
         tokens = np.flatnonzero(is_boundary)[:-1] + 1
-        ends = {}
-        for name, origin in (("head", 0), ("tail", step)):
-            places = spans[tokens, 0] - origin
-            stable = (places >= margin) & (places <= overlap - margin)
-            ends[name] = {"places": places[stable], "tokens_before": tokens[stable].tolist()}
-        yield {"n_tokens": len(encoding), **ends}
+        tokens = tokens[(spans[tokens, 0] >= margin) & (spans[tokens, 0] <= overlap - margin)]
+        return {"places": spans[tokens, 0], "tokens_before": (n_earlier + tokens).tolist()}
+
+    for text, n_tokens in zip(texts.to_pylist(), encoder.encode(texts).value_lengths().to_pylist()):
+        cut = encoder.last_cut(text[:step])
+        head, tail = tokenizer.encode(text[:overlap]), tokenizer.encode(text[cut:])
+        yield {
+            "n_tokens": n_tokens,
+            "head": word_starts(head, 0, 0),
+            "tail": word_starts(tail, step - cut, n_tokens - len(tail)),
+        }
 
 
 def _splice(chunks: DataFrame) -> DataFrame:
