@@ -22,8 +22,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of its files, those that are added later included."""
-    reader = new_files(spark, bytes_per_batch).schema(INPUT_TABLES[name])
-    # A stream takes a single file only as the match of a pattern.
+    # A stream takes a single file only as the match of a pattern, and does not mind if that matches
+    # nothing. Opening the table first reports one that is missing.
+    reader = new_files(spark, bytes_per_batch).schema(read_table(spark, data_dir, name).schema)
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 

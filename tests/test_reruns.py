@@ -95,22 +95,23 @@ def after_growth(spark, tmp_path_factory):
     """Each stream's result after a run each on one, two, three and four files of its input."""
     root, tables = tmp_path_factory.mktemp("growing"), awkward_mail.tables()
     order = {"landing_records": "seq", "threat_feed": "entry_id", "mail_messages": "id"}
-    streamed = {name: arrow_table(name, tables.pop(name)).sort_by(order[name]) for name in order}
-    data_dir = write_tables(root / "data", **tables)
+    streamed = {name: arrow_table(name, tables[name]).sort_by(order[name]) for name in order}
 
-    def run(name):
+    def run(job):
+        growing = ["landing_records"] if job == "stream_alerts" else list(streamed)
+        data_dir = write_tables(root / job / "data", **tables | dict.fromkeys(growing, []))
         session = spark.newSession()
-        with configured(session, {"spark.sql.shuffle.partitions": "2"}):
-            return JOBS[name](session, data_dir, f"{root}/{name}").toArrow()
-
-    for number in range(4):
-        for name, table in streamed.items():
-            quarter = -(-table.num_rows // 4)
-            file = f"{data_dir}/{name}.parquet/{number}.parquet"
-            pq.write_table(table.slice(number * quarter, quarter), file)
-        with ThreadPoolExecutor(6) as pool:
-            results = dict(zip(STREAMS, pool.map(run, STREAMS)))
-    return results
+        session.conf.set("spark.sql.shuffle.partitions", "2")
+        for number in range(4):
+            for name in growing:
+                quarter = -(-streamed[name].num_rows // 4)
+                file = f"{data_dir}/{name}.parquet/{number}.parquet"
+                pq.write_table(streamed[name].slice(number * quarter, quarter), file)
+            result = JOBS[job](session, data_dir, f"{root}/{job}/work")
+        return result.toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return dict(zip(STREAMS, pool.map(run, STREAMS)))
 
 
 @pytest.mark.parametrize("name", STREAMS)
