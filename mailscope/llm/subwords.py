@@ -1,7 +1,10 @@
 """Subword ids from a ``tokenizers`` file, equal to those of the library for whole texts."""
 
 import os
+import re
+from collections.abc import Iterable
 from functools import lru_cache, partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,7 @@ from mailscope.llm import arrays
 from mailscope.llm.segments import SegmentEncoder
 
 _SEGMENTS_PER_CALL = 512
+_LATIN_END = 0x250
 # Has every kind of cut, to tell whether a tokenizer lets text be cut at them.
 _PROBE = "It's one of the  cafés, e.g. in New York...\n\n  At 3.5 km,\tor é so.\r\nEnd "
 
@@ -48,12 +52,49 @@ def load_encoder(content: bytes) -> SegmentEncoder:
     tokenizer = load_tokenizer(content)
     specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probe = _PROBE + "".join(f"a {special} b" for special in specials)
-    by_words = SegmentEncoder(_word_ends, partial(_encode, tokenizer))
+    by_words = SegmentEncoder(_word_ends, _WordEncoder(tokenizer))
     if by_words.encode(pa.array([probe])).to_pylist() == [tokenizer.encode(probe).ids]:
         return by_words
     return SegmentEncoder(lambda data: np.zeros(len(data), bool), partial(_encode, tokenizer))
 
 
+class _WordEncoder:
+    """Encodes segments, taking a plain word straight to the tokenizer's subword model.
+
+    Most of the library's time goes into normalizing and splitting. For a run of Latin letters,
+    perhaps behind a space, those steps come down to a table of characters, read off the library.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        letters = filter(str.isalpha, map(chr, range(_LATIN_END)))
+        inner, leading = self._spellings("a", letters), self._spellings("", " \n")
+        self._table = str.maketrans(inner | leading)
+        self._is_plain = re.compile(f"(?:{'|'.join(leading)})?[a{''.join(inner)}]+").fullmatch
+
+    def __call__(self, segments: list[str]) -> pa.ListArray:
+        is_plain = np.fromiter(map(bool, map(self._is_plain, segments)), bool, len(segments))
+        split, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in compress(segments, is_plain.tolist()):
+            ids += [token.id for token in split(word.translate(self._table))]
+            offsets.append(len(ids))
+        plain = arrays.lists(np.array(ids, np.int32), np.array(offsets))
+        others = _encode(self._tokenizer, list(compress(segments, (~is_plain).tolist())))
+        return pa.concat_arrays([others, plain]).take(is_plain.argsort(kind="stable").argsort())
+
+    def _spellings(self, before: str, characters: Iterable[str]) -> dict[str, str]:
+        """What the model sees of each character that stays in one word with its neighbours."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spellings = {}
+        for character in characters:
+            text = f"{before}{character}a"
+            text = normalizer.normalize_str(text) if normalizer else text
+            words = [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+            if len(words) == 1:
+                spellings[character] = words[0][len(before) : -1]
+        return spellings
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """A space or line break after a visible character, and a stop or comma after a letter."""
     previous, current = data[:-1], data[1:]
@@ -61,6 +102,8 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     # No two-byte character from U+00C0 on is white space.
     after_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     after_letter = (previous >= ord("a")) & (previous <= ord("z"))
+    # The small letters of Latin-1, among which stands the division sign.
+    after_letter[1:] |= (data[:-2] == 0xC3) & (previous[1:] >= 0x9F) & (previous[1:] != 0xB7)
     cuts = np.zeros(len(data), bool)
     cuts[1:] = after_visible & ((current == ord(" ")) | (current == ord("\n")))
     cuts[1:] |= after_letter & ((current == ord(".")) | (current == ord(",")))

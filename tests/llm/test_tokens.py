@@ -23,7 +23,7 @@ from tests.llm.support import ODD_ROWS, documents, in_order, prose
 from tests.support import rows_of
 
 VOCABULARIES = [WORD_VOCABULARY, BYTE_VOCABULARY]
-ATOMS = [*"ab Z.,'\n\t\r1é×Σİ漢😀 \u0085́ \x1c", "  ", "'s", "'re", "<|endoftext|>"]
+ATOMS = [*"ab Z.,'\n\t\r1éß×÷ªǅΣİ漢😀 \u0085́ \x1c", "  ", "'s", "'re", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
