@@ -5,7 +5,12 @@ number of hashes, go to every task. They settle most tokens and all hot keys whe
 read, and the remaining words are joined to the table.
 """
 
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import batched
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -14,9 +19,11 @@ from pyspark.sql import functions as F
 
 from mailscope.llm import arrays
 from mailscope.llm.corpus import KEY, keyed
-from mailscope.llm.execution import map_batches, stores_result
+from mailscope.llm.execution import map_batches, prepare_workers, stores_result
 from mailscope.workspace import materialize
 
+_BATCHES_COUNTED_TOGETHER = 8
+
 UNIGRAM_SCORES_SQL = r"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(regexp_extract_all(
@@ -44,13 +51,20 @@ def unigram_scores(docs: DataFrame, training: DataFrame, n_frequent: int = 2**19
     among the N tokens of ``training``, V of them distinct. Repeated training rows all count, and
     without any the scores are 0. Words are compared by 64-bit hashes.
     """
-    partial_counts = map_batches(keyed(training).select("text"), _count, "word long, count long")
+    prepare_workers(docs.sparkSession)
+    partial_counts = keyed(training).select("text").mapInArrow(_count, "word long, count long")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     n_ends = training.count()
-    n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    # N tokens have at most the square root of 2N different counts.
+    histogram = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    n_words, n_distinct, too_rare = 0, 0, 0
+    for count, n in histogram:
+        n_words, n_distinct = n_words + count * n, n_distinct + n
+        if n_distinct > n_frequent:
+            too_rare = max(too_rare, count)
     denominator = n_words + n_ends + n_distinct + (n_ends > 0) + 1
 
-    top = counts.orderBy(F.desc("count"), "word").limit(n_frequent).toArrow().sort_by("word")
+    top = counts.where(F.col("count") > too_rare).toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in top])
     columns = "id long, version long, n_words long, n_known long, logs double, rare array<long>"
     scored = materialize(
@@ -73,20 +87,31 @@ def unigram_scores(docs: DataFrame, training: DataFrame, n_frequent: int = 2**19
     )
 
 
-def _count(batch: pa.RecordBatch) -> dict:
-    words = arrays.split_words(pc.ascii_lower(batch["text"]))
-    hashes = arrays.text_hashes(words.distinct).view(np.int64)
-    return {"word": hashes, "count": np.bincount(words.codes)}
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        words = arrays.split_words(pc.ascii_lower(batch["text"]))
+        hashes = arrays.text_hashes(words.distinct).view(np.int64)
+        return np.stack([hashes, np.bincount(words.codes)])
+
+    for tallies in batched(map(tally, batches), _BATCHES_COUNTED_TOGETHER):
+        hashes, counts = np.concatenate(tallies, axis=1)
+        codes, words = pd.factorize(hashes)
+        yield pa.record_batch({"word": words, "count": np.bincount(codes, counts).astype(np.int64)})
+
+
+@lru_cache(maxsize=1)
+def _log_counts(frequent: Broadcast) -> tuple[pd.Index, np.ndarray]:
+    """The frequent words, and their logarithms with a 0 at the end for all other words."""
+    words, counts = frequent.value
+    return pd.Index(words), np.log10(np.append(counts, 0) + 1)
 
 
 def _score(frequent: Broadcast, batch: pa.RecordBatch) -> dict:
     """What the frequent words add to each text's score, and its other words."""
     words = arrays.split_words(pc.ascii_lower(batch["text"]))
     hashes = arrays.text_hashes(words.distinct).view(np.int64)
-    known, counts = frequent.value
-    _, ours, theirs = np.intersect1d(hashes, known, assume_unique=True, return_indices=True)
-    logs = np.zeros(len(hashes))
-    logs[ours] = np.log10(counts[theirs] + 1)
+    known, log_counts = _log_counts(frequent)
+    logs = log_counts[known.get_indexer(hashes)]
     per_token, n_words = logs[words.codes], np.diff(words.offsets)
     rare = np.flatnonzero(per_token == 0)
     rare_offsets = rare.searchsorted(words.offsets)
