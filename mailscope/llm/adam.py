@@ -7,21 +7,32 @@ Weights = dict[str, np.ndarray]
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-8
 
 
+def flattened(weights: Weights) -> np.ndarray:
+    """All values in one vector, in the order of their names."""
+    return np.concatenate([weights[name].ravel() for name in sorted(weights)])
+
+
+def shaped_like(weights: Weights, values: np.ndarray) -> Weights:
+    """The inverse of ``flattened``, as views of ``values``."""
+    names = sorted(weights)
+    parts = np.split(values, np.cumsum([weights[name].size for name in names]))
+    return {name: part.reshape(weights[name].shape) for name, part in zip(names, parts)}
+
+
 class Adam:
-    """Updates ``weights`` in place."""
+    """Descends from the ``initial`` weights. ``weights`` always shows where it stands."""
 
-    def __init__(self, weights: Weights, rate: float) -> None:
-        self._weights, self._rate, self._n_steps = weights, rate, 0
-        self._means = {name: np.zeros_like(value) for name, value in weights.items()}
-        self._squares = {name: np.zeros_like(value) for name, value in weights.items()}
+    def __init__(self, initial: Weights, rate: float) -> None:
+        self._values, self._rate, self._n_steps = flattened(initial), rate, 0
+        self._mean, self._square = np.zeros_like(self._values), np.zeros_like(self._values)
+        self.weights = shaped_like(initial, self._values)
 
     def step(self, gradients: Weights) -> None:
         """Move against ``gradients``."""
         self._n_steps += 1
+        gradient = flattened(gradients)
         unbias = (1 - _SQUARE_DECAY**self._n_steps) ** 0.5 / (1 - _MEAN_DECAY**self._n_steps)
-        for name, gradient in gradients.items():
-            mean, square = self._means[name], self._squares[name]
-            # The tiny terms keep idle weights' moments from decaying into slow subnormal numbers.
-            mean += (1 - _MEAN_DECAY) * (gradient - mean + _EPSILON**2)
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square + _EPSILON**2)
-            self._weights[name] -= self._rate * unbias * mean / np.sqrt(square)
+        # The tiny terms keep idle weights' moments from decaying into slow subnormal numbers.
+        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean + _EPSILON**2)
+        self._square += (1 - _SQUARE_DECAY) * (gradient * gradient - self._square + _EPSILON**2)
+        self._values -= self._rate * unbias * self._mean / np.sqrt(self._square)

@@ -2,8 +2,13 @@
 
 A window has ``WINDOW`` inputs. The first ``OVERLAP`` repeat the end of the window before it and
 serve only as context, so that each position is predicted in exactly one window.
+
+Activations have a row per feature and a column per position, which gives numpy long inner loops.
 """
 
+import math
+from functools import lru_cache
+
 import numpy as np
 
 from mailscope.llm.adam import Weights
@@ -11,9 +16,12 @@ from mailscope.llm.adam import Weights
 WINDOW, OVERLAP = 32, 8
 STRIDE = WINDOW - OVERLAP
 
-# The predicting position i sees the inputs up to its own.
-_VISIBLE = np.tri(STRIDE, WINDOW, OVERLAP, np.float32)
-_LARGEST_EXPONENT = 40
+# Schraudolph (1999): the float whose bits are x * BITS_PER_UNIT + BITS_OF_ONE is about exp(x).
+BITS_PER_UNIT, BITS_OF_ONE = 2**23 / math.log(2), 127.0 * 2**23
+_FEWEST_BITS, _MOST_BITS = (BITS_OF_ONE + exponent * BITS_PER_UNIT for exponent in (-40, 40))
+_LEAST_MASS = math.exp(-40)
+# By input and predicting position: a position sees the inputs up to its own.
+_VISIBLE = np.tri(STRIDE, WINDOW, OVERLAP, bool).T
 
 
 def initial_weights(n_inputs: int, class_shares: np.ndarray, size: int) -> Weights:
@@ -34,16 +42,12 @@ def initial_weights(n_inputs: int, class_shares: np.ndarray, size: int) -> Weigh
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
-def exponential(values: np.ndarray) -> np.ndarray:
-    """Schraudolph's (1999) piecewise linear exponential, several times as fast as ``np.exp``.
+def exponential(bits: np.ndarray, fewest: float) -> np.ndarray:
+    """A piecewise linear exponential, several times as fast as ``np.exp``. Overwrites ``bits``.
 
     Softmax divides by the sum of the same values, so probabilities still add up to one exactly.
-    ``values`` is overwritten.
     """
-    values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values)
-    values *= np.float32(2**23 / np.log(2))
-    values += np.float32(127 * 2**23)
-    return values.astype(np.int32).view(np.float32)
+    return bits.clip(fewest, _MOST_BITS, out=bits).astype(np.int32).view(np.float32)
 
 
 class Pass:
@@ -56,66 +60,93 @@ class Pass:
         self._weights, self._inputs = weights, inputs
         self._seen = seen = weights["embedding"].take(inputs, axis=0)
         seen += weights["position"]
-        self._own = _flat(seen[:, OVERLAP:])
-        self._query = _windowed(self._own @ weights["query_key"])
-        self._mass = exponential(self._query @ seen.mT)
-        self._mass *= _VISIBLE
-        self._scale = 1 / _row_sums(_flat(self._mass))[:, None]
-        self._context = _flat(self._mass @ seen) * self._scale
-        self._mixed = self._own + self._context @ weights["value"]
-        self._hidden = (self._mixed @ weights["expand"]).clip(0, np.inf)
-        self._state = self._mixed + self._hidden @ weights["contract"]
-        logits = _windowed(self._state @ weights["output"])
-        logits += np.tile(weights["output_bias"], (STRIDE, 1))
-        self._odds = _flat(exponential(logits))
-        self._total = _row_sums(self._odds)
+        self._own = seen[:, OVERLAP:].transpose(2, 0, 1).reshape(seen.shape[-1], -1)
+        self._query = weights["query_key"].T @ self._own
+        energy = _per_window(seen, BITS_PER_UNIT * self._query)
+        energy += _causal_mask(len(inputs))
+        self._mass = exponential(energy, 0)
+        self._scale = 1 / (self._mass.sum(axis=0) + _LEAST_MASS)
+        self._context = _per_window(seen.mT, self._mass)
+        self._context *= self._scale
+        self._mixed = weights["value"].T @ self._context
+        self._mixed += self._own
+        self._hidden = (weights["expand"].T @ self._mixed).clip(0, np.inf)
+        # A last row of ones lets one product apply the output's bias too.
+        self._state = np.ones((len(self._own) + 1, len(self._scale)), seen.dtype)
+        np.add(self._mixed, weights["contract"].T @ self._hidden, out=self._state[:-1])
+        output = BITS_PER_UNIT * np.concatenate([weights["output"], weights["output_bias"][None]])
+        output[-1] += BITS_OF_ONE
+        self._odds = exponential(output.T @ self._state, _FEWEST_BITS)
+        self._total = self._odds.sum(axis=0)
 
     def probabilities(self, classes: np.ndarray) -> np.ndarray:
         """The probability that the next token is of the given class."""
-        return self._odds.take(self._cells(classes)) / self._total
+        return self._odds.take(_cells(classes)) / self._total
 
     def gradients(self, classes: np.ndarray, shares: np.ndarray) -> Weights:
-        """The gradients of the cross-entropy, to which each position adds by its share."""
-        weights, seen, size = self._weights, self._seen, self._seen.shape[-1]
-        d_logits = self._odds * (shares / self._total)[:, None]
-        d_logits.ravel()[self._cells(classes)] -= shares
-        d_state = d_logits @ weights["output"].T
-        d_hidden = (d_state @ weights["contract"].T) * (self._hidden > 0)
-        d_mixed = d_state + d_hidden @ weights["expand"].T
-        d_context = (d_mixed @ weights["value"].T) * self._scale
-        d_energy = _windowed(d_context) @ seen.mT
-        d_energy -= _windowed(_row_sums(d_context * self._context)[:, None])
+        """The gradients of the cross-entropy, to which each position adds by its share.
+
+        This uses up the pass.
+        """
+        weights, seen = self._weights, self._seen
+        # The logits' gradients are these errors times the factor, which is applied to fewer rows.
+        errors, factor = self._odds, shares / self._total
+        np.subtract.at(errors.ravel(), _cells(classes), self._total)
+        d_output = (self._state * factor) @ errors.T
+        d_state = weights["output"] @ errors
+        d_state *= factor
+        d_hidden = weights["contract"] @ d_state
+        d_hidden *= self._hidden > 0
+        d_mixed = weights["expand"] @ d_hidden
+        d_mixed += d_state
+        d_context = weights["value"] @ d_mixed
+        d_context *= self._scale
+        d_energy = _per_window(seen, d_context)
+        d_energy -= (d_context * self._context).sum(axis=0)
         d_energy *= self._mass
-        d_query = _flat(d_energy @ seen)
-        d_seen = d_energy.mT @ self._query
-        d_seen += self._mass.mT @ _windowed(d_context)
-        d_seen[:, OVERLAP:] += _windowed(d_mixed + d_query @ weights["query_key"].T)
-        d_embedding = np.empty_like(weights["embedding"])
-        for column in range(size):
-            parts = _flat(d_seen)[:, column]
-            d_embedding[:, column] = np.bincount(self._inputs.ravel(), parts, len(d_embedding))
+        d_query = _per_window(seen.mT, d_energy)
+        d_seen = _windowed(d_energy) @ _windowed(self._query).mT
+        d_seen += _windowed(self._mass) @ _windowed(d_context).mT
+        d_own = np.ascontiguousarray(_windowed(d_mixed + weights["query_key"] @ d_query).mT)
+        d_seen[:, OVERLAP:] += d_own
         return {
-            "embedding": d_embedding,
+            "embedding": _sum_by_row(self._inputs, d_seen, weights["embedding"]),
             "position": d_seen.sum(axis=0),
-            "query_key": self._own.T @ d_query,
-            "value": self._context.T @ d_mixed,
-            "expand": self._mixed.T @ d_hidden,
-            "contract": self._hidden.T @ d_state,
-            "output": self._state.T @ d_logits,
-            "output_bias": np.ones(len(d_logits), d_logits.dtype) @ d_logits,
+            "query_key": self._own @ d_query.T,
+            "value": self._context @ d_mixed.T,
+            "expand": self._mixed @ d_hidden.T,
+            "contract": self._hidden @ d_state.T,
+            "output": d_output[:-1],
+            "output_bias": d_output[-1],
         }
 
-    def _cells(self, classes: np.ndarray) -> np.ndarray:
-        return np.arange(0, self._odds.size, self._odds.shape[1]) + classes
 
-
-def _flat(values: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, values.shape[-1])
+@lru_cache(maxsize=4)
+def _causal_mask(n_windows: int) -> np.ndarray:
+    """What turns a visible input's energy into bits, and a later input's into no mass at all."""
+    of_one = np.where(_VISIBLE, BITS_OF_ONE, -np.inf).astype(np.float32, order="C")
+    return np.tile(of_one, n_windows)
 
 
 def _windowed(values: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, STRIDE, values.shape[-1])
+    """A view of activations as one matrix per window."""
+    return values.reshape(len(values), -1, STRIDE).transpose(1, 0, 2)
+
+
+def _per_window(matrices: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each window's own matrix times its columns of ``values``."""
+    product = np.empty((matrices.shape[1], values.shape[1]), values.dtype)
+    np.matmul(matrices, _windowed(values), out=_windowed(product))
+    return product
+
+
+def _cells(classes: np.ndarray) -> np.ndarray:
+    return classes * len(classes) + np.arange(len(classes))
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    return values @ np.ones(values.shape[1], values.dtype)
+def _sum_by_row(rows: np.ndarray, vectors: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The vectors added up by row of ``table``. As complex numbers, two values go at a time."""
+    pair, totals = np.result_type(table, np.complex64), np.zeros_like(table)
+    for total, parts in zip(totals.view(pair).T, vectors.reshape(rows.size, -1).view(pair).T):
+        np.add.at(total, rows.ravel(), parts)
+    return totals

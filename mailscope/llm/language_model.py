@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.llm import arrays, attention
-from mailscope.llm.adam import Adam, Weights
+from mailscope.llm.adam import Adam, Weights, flattened, shaped_like
 from mailscope.llm.attention import OVERLAP, STRIDE, WINDOW
 from mailscope.llm.corpus import KEY, keyed
 from mailscope.llm.execution import map_batches, map_values
@@ -39,7 +39,8 @@ _PRIOR_COUNT = 0.01
 # The stages of training, as borders in 64 parts of the texts.
 _STAGES = (0, 4, 16, 64)
 _LEARNING_RATE = 0.03
-_WINDOWS_PER_BATCH = 128
+_WINDOWS_PER_STEP = 128
+_WINDOWS_SCORED_TOGETHER = 384
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ class LanguageModel:
     def log_probabilities(self, subwords: pa.BinaryArray) -> np.ndarray:
         """``score`` for one Arrow batch."""
         totals = np.zeros(len(subwords))
-        for texts, windows in _window_batches(subwords):
+        for texts, windows in _window_batches(subwords, _WINDOWS_SCORED_TOGETHER):
             targets = windows[:, OVERLAP + 1 :].ravel()
             network = attention.Pass(self.weights, self.lexicon.rows.take(windows[:, :-1]))
             logs = np.log10(network.probabilities(self.lexicon.classes.take(targets)))
@@ -98,7 +99,7 @@ def to_subwords(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def fit_language_model(training: DataFrame, size: int = 8) -> LanguageModel:
-    """Train on all rows of ``to_subwords`` that are given, with vectors of ``size`` numbers.
+    """Train on all rows of ``to_subwords`` that are given, with vectors of an even ``size``.
 
     Without any rows the model is close to uniform. The weights depend slightly on how the rows are
     partitioned, as with any parallel gradient descent.
@@ -125,20 +126,20 @@ def fit_language_model(training: DataFrame, size: int = 8) -> LanguageModel:
 
 def _train(texts: DataFrame, model: LanguageModel, rate: float) -> Weights:
     """The mean of the weights that the tasks reach, each counted by its number of tokens."""
+    lexicon = model.lexicon
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = {name: value.copy() for name, value in model.weights.items()}
-        optimizer, n_tokens = Adam(weights, rate), 0
+        optimizer, n_tokens = Adam(model.weights, rate), 0
         for batch in batches:
-            for _, windows in _window_batches(batch["subwords"]):
+            for _, windows in _window_batches(batch["subwords"], _WINDOWS_PER_STEP):
                 targets = windows[:, OVERLAP + 1 :].ravel()
                 counted = (targets != FILLER).astype(np.float32)
-                network = attention.Pass(weights, model.lexicon.rows.take(windows[:, :-1]))
-                classes = model.lexicon.classes.take(targets)
+                network = attention.Pass(optimizer.weights, lexicon.rows.take(windows[:, :-1]))
+                classes = lexicon.classes.take(targets)
                 optimizer.step(network.gradients(classes, counted / len(counted)))
                 n_tokens += int(counted.sum())
         if n_tokens:
-            values = np.concatenate([value.ravel() for value in weights.values()])
+            values = flattened(optimizer.weights)
             yield pa.record_batch({"n_tokens": [n_tokens], "values": [values]})
 
     means = (
@@ -150,12 +151,10 @@ def _train(texts: DataFrame, model: LanguageModel, rate: float) -> Weights:
     )
     if not means.num_rows:
         return model.weights
-    values = means.sort_by("place")["mean"].to_numpy().astype(np.float32)
-    parts = np.split(values, np.cumsum([value.size for value in model.weights.values()]))
-    return {name: new.reshape(old.shape) for (name, old), new in zip(model.weights.items(), parts)}
+    return shaped_like(model.weights, means.sort_by("place")["mean"].to_numpy().astype(np.float32))
 
 
-def _window_batches(subwords: pa.BinaryArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _window_batches(subwords: pa.BinaryArray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of windows, each of ``WINDOW`` ids and the one after, with their texts' numbers.
 
     Borders are the context of a text's first window, and one more is its last target. A batch
@@ -171,9 +170,9 @@ def _window_batches(subwords: pa.BinaryArray) -> Iterator[tuple[np.ndarray, np.n
     n_windows = np.diff(offsets) // STRIDE
     texts = arrays.owners(arrays.offsets_of(n_windows))
     starts = offsets[texts] + arrays.ranges(0, n_windows) * STRIDE
-    n_batches = -(-len(starts) // _WINDOWS_PER_BATCH)
+    n_batches = -(-len(starts) // size)
+    windows = np.lib.stride_tricks.sliding_window_view(stream, WINDOW + 1)
     for batch in range(n_batches):
-        windows = np.lib.stride_tricks.sliding_window_view(stream, WINDOW + 1)
         yield texts[batch::n_batches], windows[starts[batch::n_batches]].astype(np.intp)
 
 

@@ -74,6 +74,7 @@ def fit_quality_model(
     scale[:N_FORM_FEATURES] = features[:, :N_FORM_FEATURES].std(axis=0).clip(min=_LEAST_SCALE)
     sizes, targets = sample["n_passages"].to_numpy(), sample["label"].to_numpy()
     starts, optimizer = arrays.offsets_of(sizes), Adam(weights, _LEARNING_RATE)
+    weights = optimizer.weights
     for bags in random.integers(len(sizes), size=(_N_STEPS, _BAGS_PER_STEP)):
         inputs = (features[arrays.ranges(starts[bags], sizes[bags])] - center) / scale
         network = GatedAttention(weights, inputs, arrays.offsets_of(sizes[bags]))

@@ -21,7 +21,10 @@ def random_weights(n_inputs: int, n_classes: int) -> dict[str, np.ndarray]:
 
 
 def test_gradients_equal_finite_differences(monkeypatch):
-    monkeypatch.setattr(attention, "exponential", np.exp)
+    def exact(bits: np.ndarray, _: float) -> np.ndarray:
+        return np.exp((bits - attention.BITS_OF_ONE) / attention.BITS_PER_UNIT)
+
+    monkeypatch.setattr(attention, "exponential", exact)
     draw = np.random.default_rng(1)
     weights = {name: value.astype(float) for name, value in random_weights(7, 5).items()}
     inputs, classes = draw.integers(7, size=(3, WINDOW)), draw.integers(5, size=3 * STRIDE)
