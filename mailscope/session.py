@@ -17,6 +17,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With the web page off, nobody reads the long description of every re-planned query.
+    "spark.sql.ui.explainMode": "simple",
+    # Streams and iterations run the same plans again and again. Let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
