@@ -1,4 +1,4 @@
-"""The command line: ``python -m mailscope {list,run,watch}``."""
+"""The command line: ``python -m mailscope {list,run,watch,sql}``."""
 
 import argparse
 import inspect
@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from mailscope.plans.continuous import watch_exports
 from mailscope.plans.registry import all_jobs
+from mailscope.schemas import FLATTENED_MAIL, FORMATTED_MAIL
 from mailscope.session import build_session
+from mailscope.sources.keyed_table import KeyedTable
 from mailscope.sources.topics import KafkaTopic
 from mailscope.streaming.runtime import DEFAULT_INTERVAL
 
@@ -34,6 +36,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     watch.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="default: a folder")
     watch.set_defaults(command=_watch)
 
+    sql = commands.add_parser("sql", help="query mail_formatted and mail_flattened")
+    sql.add_argument("work_dir", help="the folder in which jobs keep the merged tables")
+    sql.add_argument("statement")
+    sql.set_defaults(command=_sql)
+
     options = parser.parse_args(arguments)
     options.command(options)
 
@@ -67,5 +74,14 @@ def _watch(options: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def _sql(options: argparse.Namespace) -> None:
+    spark = build_session()
+    for name, schema in (("formatted", FORMATTED_MAIL), ("flattened", FLATTENED_MAIL)):
+        table = KeyedTable(spark, f"{options.work_dir}/{name}", schema)
+        if table.exists():
+            table.expose(f"mail_{name}")
+    spark.sql(options.statement).show(truncate=60)
+
+
 if __name__ == "__main__":
     main()

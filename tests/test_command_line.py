@@ -1,6 +1,7 @@
 """The command line, and the chain of streams behind its watch command."""
 
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from mailscope.__main__ import main
 from mailscope.plans.chain import Chain
 from mailscope.plans.continuous import watch_exports
 from mailscope.plans.registry import all_jobs
-from tests.builders import MAILBOX, arrow_table, feed, message, write_tables
+from tests.builders import MAILBOX, arrow_table, feed, landed, message, stored, write_tables
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -25,6 +26,14 @@ def test_run_writes_the_result(spark, awkward_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), "raise_alerts", awkward_dir)
 
 
+def test_sql_reads_what_a_merge_has_left(spark, tmp_path, capsys):
+    tables = {"formatted_mail": [stored("a")], "landing_records": landed(stored("a", name="Zoe"))}
+    main(["run", "merge_formatted", write_tables(tmp_path, **tables), "--work-dir", str(tmp_path)])
+    capsys.readouterr()
+    main(["sql", str(tmp_path), "SELECT name FROM mail_formatted"])
+    assert re.findall(r"\w+", capsys.readouterr().out) == ["name", "Zoe"]
+
+
 def test_a_job_without_tables_takes_no_work_dir(awkward_dir):
     with pytest.raises(SystemExit, match="keeps no tables"):
         main(["run", "inbox_counts", awkward_dir, "--work-dir", "anywhere"])

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from mailscope.models import anomalies, scoring, themes
 from mailscope.models.sender_clusters import MEASURES, cluster_senders
+from mailscope.operators.mail import labels as latest_labels
 from mailscope.plans.learning import jobs
+from mailscope.schemas import MAIL_KEY
 from mailscope.sources.inputs import read_tables
 from tests.builders import frame, landed, message, stored, verdict
 from tests.support import assert_same_rows, rows_of, sql_result
@@ -110,6 +112,13 @@ def test_each_unusual_trait_adds_surprise(spark):
     assert rows[3].host_surprise == pytest.approx(-math.log2((0 + 10 * 1 / 41) / (20 + 10)))
 
 
+def test_unusual_mail_is_more_often_phishing(spark, data_root):
+    (verdicts,) = read_tables(spark, f"{data_root}/sf0.1", "landed_verdicts")
+    scored = jobs.mailbox_anomalies(spark, f"{data_root}/sf0.1")
+    judged = scored.join(latest_labels(verdicts), MAIL_KEY).withColumn("held_out", F.lit(True))
+    assert held_out_auc(judged.withColumnRenamed("anomaly_score", "score")) > 0.6
+
+
 @pytest.mark.parametrize("job", [jobs.mailbox_anomalies, jobs.lure_themes])
 def test_one_complete_row_per_mail(spark, any_dir, job):
     rows = job(spark, any_dir).collect()
