@@ -9,6 +9,7 @@ import xxhash
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads its input over the high bits.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BYTE_MASKS = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -30,6 +31,14 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of ``split_words``, and each text's offset among them."""
+    data, offsets = utf8_bytes(pc.binary_join_element_wise(texts, "", " "))
+    is_space = np.append(True, (data == ord(" ")) | (data - np.uint8(ord("\t")) <= 4))
+    starts, ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
+    return _span_hashes(data, starts, ends), starts.searchsorted(offsets)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and their offsets. Nothing is copied."""
     texts = texts.cast(pa.binary())
@@ -88,3 +97,16 @@ def text_hashes(texts: pa.Array) -> np.ndarray:
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """A permutation of the 64-bit values, such that ``scramble(a) + b`` hashes an ordered pair."""
     return (hashes ^ (hashes >> np.uint64(29))) * _MULTIPLIER
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A signed 64-bit hash of each span of bytes. Short ones are read as two numbers."""
+    padded, lengths = np.append(data, np.zeros(16, np.uint8)), ends - starts
+    numbers = np.ndarray(len(data) + 9, "<u8", padded, strides=1)
+    low = numbers[starts] & _BYTE_MASKS.take(lengths, mode="clip")
+    high = numbers[starts + 8] & _BYTE_MASKS.take(lengths - 8, mode="clip")
+    hashes = scramble(scramble(scramble(high) + lengths.view(np.uint64)) + low)
+    long, view = np.flatnonzero(lengths > 16), memoryview(padded)
+    spans = (view[start:end] for start, end in zip(starts[long].tolist(), ends[long].tolist()))
+    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, spans), np.uint64, len(long))
+    return hashes.view(np.int64)

@@ -89,9 +89,9 @@ def unigram_scores(docs: DataFrame, training: DataFrame, n_frequent: int = 2**19
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def tally(batch: pa.RecordBatch) -> np.ndarray:
-        words = arrays.split_words(pc.ascii_lower(batch["text"]))
-        hashes = arrays.text_hashes(words.distinct).view(np.int64)
-        return np.stack([hashes, np.bincount(words.codes)])
+        hashes, _ = arrays.word_hashes(pc.ascii_lower(batch["text"]))
+        codes, words = pd.factorize(hashes, size_hint=len(hashes) // 8)
+        return np.stack([words, np.bincount(codes)])
 
     for tallies in batched(map(tally, batches), _BATCHES_COUNTED_TOGETHER):
         hashes, counts = np.concatenate(tallies, axis=1)
@@ -108,17 +108,15 @@ def _log_counts(frequent: Broadcast) -> tuple[pd.Index, np.ndarray]:
 
 def _score(frequent: Broadcast, batch: pa.RecordBatch) -> dict:
     """What the frequent words add to each text's score, and its other words."""
-    words = arrays.split_words(pc.ascii_lower(batch["text"]))
-    hashes = arrays.text_hashes(words.distinct).view(np.int64)
+    hashes, offsets = arrays.word_hashes(pc.ascii_lower(batch["text"]))
     known, log_counts = _log_counts(frequent)
-    logs = log_counts[known.get_indexer(hashes)]
-    per_token, n_words = logs[words.codes], np.diff(words.offsets)
+    per_token, n_words = log_counts[known.get_indexer(hashes)], np.diff(offsets)
     rare = np.flatnonzero(per_token == 0)
-    rare_offsets = rare.searchsorted(words.offsets)
+    rare_offsets = rare.searchsorted(offsets)
     return {
         **{name: batch[name] for name in KEY},
         "n_words": n_words,
         "n_known": n_words - np.diff(rare_offsets),
-        "logs": np.bincount(arrays.owners(words.offsets), per_token, len(n_words)).astype(float),
-        "rare": arrays.lists(hashes[words.codes[rare]], rare_offsets),
+        "logs": np.bincount(arrays.owners(offsets), per_token, len(n_words)).astype(float),
+        "rare": arrays.lists(hashes[rare], rare_offsets),
     }

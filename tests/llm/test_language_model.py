@@ -3,9 +3,11 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from mailscope.llm import attention, language_model, queries
+from mailscope.llm import arrays, attention, language_model, queries
 from mailscope.llm.attention import OVERLAP, STRIDE, WINDOW
 from mailscope.llm.corpus import KEY, keyed
 from mailscope.llm.language_model import BORDER, N_IDS, fit_language_model, to_subwords
@@ -87,6 +89,16 @@ def test_context_helps_on_held_out_text(spark, sample_dir):
     assert (scores > model.log_probabilities(shuffled)).mean() > 0.95
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"ab\0é \t\r\x0e", "a" * 7])).map("".join), min_size=1))
+def test_words_have_equal_hashes_only_if_they_are_equal(texts):
+    hashes, offsets = arrays.word_hashes(pa.array(texts))
+    words = [text.encode().split() for text in texts]
+    flat = sum(words, [])
+    assert np.diff(offsets).tolist() == list(map(len, words))
+    assert len(set(flat)) == len(set(hashes)) == len(set(zip(flat, hashes)))
+
+
 def test_unigram_scores_equal_their_sql(spark):
     rows = [(n, prose(n, n).upper()) for n in range(80)] + ODD_ROWS[:6]
     docs = documents(spark, rows).withColumn("held_out", queries.in_fold(7, 2))
