@@ -7,7 +7,6 @@ Activations have a row per feature and a column per position, which gives numpy
 """
 
 import math
-from functools import lru_cache
 
 import numpy as np
 
@@ -20,8 +19,9 @@ STRIDE = WINDOW - OVERLAP
 BITS_PER_UNIT, BITS_OF_ONE = 2**23 / math.log(2), 127.0 * 2**23
 _FEWEST_BITS, _MOST_BITS = (BITS_OF_ONE + exponent * BITS_PER_UNIT for exponent in (-40, 40))
 _LEAST_MASS = math.exp(-40)
-# By input and predicting position: a position sees the inputs up to its own.
-_VISIBLE = np.tri(STRIDE, WINDOW, OVERLAP, bool).T
+# By predicting position and input: what completes the bits of an input up to the position's own,
+# and leaves a later input without any mass.
+_CAUSAL_MASK = np.where(np.tri(STRIDE, WINDOW, OVERLAP), BITS_OF_ONE, -np.inf).astype(np.float32)
 
 
 def initial_weights(n_inputs: int, class_shares: np.ndarray, size: int) -> Weights:
@@ -47,7 +47,9 @@ def exponential(bits: np.ndarray, fewest: float) -> np.ndarray:
 
     Softmax divides by the sum of the same values, so probabilities still add up to one exactly.
     """
-    return bits.clip(fewest, _MOST_BITS, out=bits).astype(np.int32).view(np.float32)
+    flat = bits.reshape(-1)
+    np.copyto(flat.view(np.int32), flat.clip(fewest, _MOST_BITS, out=flat), casting="unsafe")
+    return flat.reshape(bits.shape)
 
 
 class Pass:
@@ -60,13 +62,14 @@ class Pass:
         self._weights, self._inputs = weights, inputs
         self._seen = seen = weights["embedding"].take(inputs, axis=0)
         seen += weights["position"]
-        self._own = seen[:, OVERLAP:].transpose(2, 0, 1).reshape(seen.shape[-1], -1)
+        self._own = _by_feature(seen[:, OVERLAP:])
         self._query = weights["query_key"].T @ self._own
-        energy = _per_window(seen, BITS_PER_UNIT * self._query)
-        energy += _causal_mask(len(inputs))
+        energy = _windowed(BITS_PER_UNIT * self._query) @ seen.mT
+        energy += _CAUSAL_MASK
         self._mass = exponential(energy, 0)
-        self._scale = 1 / (self._mass.sum(axis=0) + _LEAST_MASS)
-        self._context = _per_window(seen.mT, self._mass)
+        total_mass = self._mass.reshape(-1, WINDOW) @ np.ones(WINDOW, seen.dtype)
+        self._scale = 1 / (total_mass + _LEAST_MASS)
+        self._context = _by_feature(self._mass @ seen)
         self._context *= self._scale
         self._mixed = weights["value"].T @ self._context
         self._mixed += self._own
@@ -101,13 +104,13 @@ class Pass:
         d_mixed += d_state
         d_context = weights["value"] @ d_mixed
         d_context *= self._scale
-        d_energy = _per_window(seen, d_context)
-        d_energy -= (d_context * self._context).sum(axis=0)
+        d_energy = _windowed(d_context) @ seen.mT
+        d_energy -= (d_context * self._context).sum(axis=0).reshape(-1, STRIDE, 1)
         d_energy *= self._mass
-        d_query = _per_window(seen.mT, d_energy)
-        d_seen = _windowed(d_energy) @ _windowed(self._query).mT
-        d_seen += _windowed(self._mass) @ _windowed(d_context).mT
-        d_own = np.ascontiguousarray(_windowed(d_mixed + weights["query_key"] @ d_query).mT)
+        d_query = _by_feature(d_energy @ seen)
+        d_seen = d_energy.mT @ _windowed(self._query)
+        d_seen += self._mass.mT @ _windowed(d_context)
+        d_own = np.ascontiguousarray(_windowed(d_mixed + weights["query_key"] @ d_query))
         d_seen[:, OVERLAP:] += d_own
         return {
             "embedding": _sum_by_row(self._inputs, d_seen, weights["embedding"]),
@@ -121,23 +124,14 @@ class Pass:
         }
 
 
-@lru_cache(maxsize=4)
-def _causal_mask(n_windows: int) -> np.ndarray:
-    """What turns a visible input's energy into bits, and a later input's into no mass at all."""
-    of_one = np.where(_VISIBLE, BITS_OF_ONE, -np.inf).astype(np.float32, order="C")
-    return np.tile(of_one, n_windows)
-
-
 def _windowed(values: np.ndarray) -> np.ndarray:
-    """A view of activations as one matrix per window."""
-    return values.reshape(len(values), -1, STRIDE).transpose(1, 0, 2)
+    """A view of activations as one matrix per window, with a row per position."""
+    return values.reshape(len(values), -1, STRIDE).transpose(1, 2, 0)
 
 
-def _per_window(matrices: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Each window's own matrix times its columns of ``values``."""
-    product = np.empty((matrices.shape[1], values.shape[1]), values.dtype)
-    np.matmul(matrices, _windowed(values), out=_windowed(product))
-    return product
+def _by_feature(matrices: np.ndarray) -> np.ndarray:
+    """The inverse of ``_windowed``."""
+    return np.ascontiguousarray(matrices.transpose(2, 0, 1)).reshape(matrices.shape[-1], -1)
 
 
 def _cells(classes: np.ndarray) -> np.ndarray:
