@@ -8,16 +8,20 @@
 5. Each pair of blocks that meets is joined on a ``prefix_tree`` in one task. That returns link
    counts and a spanning forest instead of pairs, and the forests are merged into components.
 
+Counting links takes the square of a group's distinct texts. Removing duplicates does not: there a
+large group first meets its most typical text, and sets linked to that one skip one another.
+
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.llm import arrays
@@ -33,6 +37,8 @@ _DIGEST = ["digest_high", "digest_low"]
 # A block holds about this many shingles, and each set counts for some more than it has.
 _BLOCK_SHINGLES = 2**17
 _SET_OVERHEAD = 128
+# A shingle is crowded if it is among the rarest of more sets than fill this many blocks.
+_CROWD_BLOCKS = 4
 # The leading bits of an ordered shingle give its frequency, in half octaves.
 _FREQUENCY_BITS = 6
 
@@ -46,12 +52,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     ``n_links`` counts the other rows linked directly. Repeated rows are copies like any others,
     and rows without an id take part but name no component.
     """
-    return _grouped_rows(docs, width, percent).drop(*KEY, "n_rows", "is_first")
+    return _grouped_rows(docs, width, percent, _forests).drop(*KEY, "n_rows", "is_first")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One unchanged row, with the smallest id, of each group of ``near_duplicate_groups``."""
-    grouped = _grouped_rows(docs, width, percent).where(F.col("n_rows") > 1)
+    grouped = _grouped_rows(docs, width, percent, _sparse_forests).where(F.col("n_rows") > 1)
     copies = materialize(grouped.select(*KEY, "is_first").distinct())
     rows = keyed_rows(docs)
     firsts = attach(rows, copies.where("is_first")).dropDuplicates(KEY)
@@ -75,7 +81,9 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 @stores_result
-def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _grouped_rows(
+    docs: DataFrame, width: int, percent: int, link: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
     texts = keyed(docs)
@@ -91,7 +99,7 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .withColumn("set", F.monotonically_increasing_id())
     )
     ordered = _ordered_sets(texts, _hopeful_sets(rows, sets), width, percent)
-    groups = _groups(sets, _forests(ordered, percent))
+    groups = _groups(sets, link(ordered, percent))
     return lookup(rows.drop("lowest"), groups, _DIGEST, "left").select(
         *KEY,
         "doc_id",
@@ -177,39 +185,120 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, width: int, percent: int) -
 @stores_result
 def _forests(ordered: DataFrame, percent: int) -> DataFrame:
     """``(set, root, n_links)`` for each linked set in each pair of blocks."""
-    weight = F.sum(F.array_size("shingles") + _SET_OVERHEAD)
-    homes = materialize(ordered.groupBy("home").agg(F.ceil(weight / _BLOCK_SHINGLES).alias("n")))
+    blocked = _in_blocks(ordered)
+    prefixes = _prefixes(blocked, "block")
+    return _join_visitors(blocked, _visits(prefixes, prefixes, percent), percent)
+
+
+@stores_result
+def _sparse_forests(ordered: DataFrame, percent: int) -> DataFrame:
+    """``_forests`` with the same components, but without all links inside large groups."""
+    centers = _centers(ordered)
+    if centers.isEmpty():
+        return _forests(ordered, percent)
+    spokes = _spokes(ordered, centers, percent)
+    stars = materialize(spokes.groupBy("set").agg(F.min("root").alias("star")))
+    blocked = _in_blocks(
+        ordered.join(stars, "set", "left").withColumn("home", F.coalesce("star", "home"))
+    )
+    leading = materialize(
+        centers.select("shingle", "center.set")
+        .join(stars, "set")
+        .select("shingle", F.col("star").alias("leading"))
+    )
+    prefixes = materialize(
+        lookup(_prefixes(blocked, "block", "star"), leading, ["shingle"], "left")
+    )
+    # Two sets of one star are connected already. Any other two that share a shingle still meet.
+    is_inside = (F.col("star") == F.col("leading")).eqNullSafe(True)
+    inside, outside = prefixes.where(is_inside), prefixes.where(~is_inside)
+    visits = _visits(outside, prefixes, percent).union(_visits(inside, outside, percent))
+    return _join_visitors(blocked, visits, percent).union(spokes)
+
+
+def _centers(ordered: DataFrame) -> DataFrame:
+    """Each crowded shingle's ``center``: of the sets that begin with it, the most typical one."""
+    frequencies = F.aggregate(
+        "shingles", F.lit(0.0), lambda total, rank: total + F.shiftright(rank, 63 - _FREQUENCY_BITS)
+    )
+    merit = F.struct((frequencies / F.col("size")).alias("mean_frequency"), "size", "set")
+    rated = ordered.withColumns({"merit": merit, "weight": _weight()})
+    return materialize(
+        _prefixes(rated, "merit", "weight")
+        .groupBy("shingle")
+        .agg(
+            F.max("merit").alias("center"),
+            F.sum(F.least("weight", F.lit(_BLOCK_SHINGLES))).alias("weight"),
+        )
+        .where(F.col("weight") > _CROWD_BLOCKS * _BLOCK_SHINGLES)
+        .drop("weight")
+    )
+
+
+@stores_result
+def _spokes(ordered: DataFrame, centers: DataFrame, percent: int) -> DataFrame:
+    """Forests that link sets, where they are similar, to the best center of their shingles."""
+    chosen = materialize(
+        lookup(_prefixes(ordered), centers, ["shingle"])
+        .groupBy("set")
+        .agg(F.max("center")["set"].alias("home"))
+    )
+    members = _in_blocks(ordered.drop("home").join(chosen, "set"))
+    members = members.withColumns({"lower": F.col("home"), "upper": F.col("block")})
+    pairs = members.select("lower", "upper", F.col("home").alias("set")).distinct()
+    hubs = lookup(pairs, ordered, ["set"], costly=True).withColumn("block", F.col("lower"))
+    return _join_pairs(members.unionByName(hubs), percent)
+
+
+def _weight() -> Column:
+    return F.array_size("shingles") + _SET_OVERHEAD
+
+
+def _in_blocks(sets: DataFrame) -> DataFrame:
+    """Deal the sets of each ``home`` into as many ``block``s as they fill."""
+    n_blocks = F.ceil(F.sum(_weight()) / _BLOCK_SHINGLES)
+    homes = materialize(sets.groupBy("home").agg(n_blocks.alias("n")))
     block = F.xxhash64("home", F.pmod(F.xxhash64("set"), "n"))
-    blocked = materialize(lookup(ordered, homes, ["home"]).withColumn("block", block))
+    return materialize(lookup(sets, homes, ["home"]).withColumn("block", block).drop("n"))
 
-    prefixes = blocked.select(
+
+def _prefixes(sets: DataFrame, *carried: str) -> DataFrame:
+    """Each set's rarest shingles, with the length of the ``rest`` that begins there."""
+    return sets.select(
         "set",
         "size",
-        "block",
+        *carried,
         F.array_size("shingles").alias("length"),
         F.posexplode(F.slice("shingles", 1, "prefix")).alias("place", "shingle"),
     ).withColumn("rest", (F.col("length") - F.col("place")).cast("long"))
-    offers = prefixes.groupBy("shingle", F.col("block").alias("visited")).agg(
+
+
+def _visits(guests: DataFrame, hosts: DataFrame, percent: int) -> DataFrame:
+    """``(set, visited)``: the blocks in which, by their prefixes, a host may resemble a guest."""
+    offers = hosts.groupBy("shingle", F.col("block").alias("visited")).agg(
         F.min("size").alias("smallest"), F.max("rest").alias("longest"), F.count("*").alias("n")
     )
     at_best = (100 + percent) * F.least("rest", "longest")
-    visits = (
-        lookup(prefixes, materialize(offers), ["shingle"])
+    return (
+        lookup(guests, materialize(offers), ["shingle"])
         .where((F.col("block") != F.col("visited")) | (F.col("n") > 1))
         .where(at_best >= percent * (F.col("size") + F.col("smallest")))
         .select("set", "visited")
-        .distinct()
     )
+
+
+def _join_visitors(blocked: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
     pair = {"lower": F.least("block", "visited"), "upper": F.greatest("block", "visited")}
+    return _join_pairs(blocked.join(visits.distinct(), "set").withColumns(pair), percent)
+
 
-    def join_blocks(sets: pa.Table) -> pa.Table:
-        return _join_blocks(sets, percent)
+def _join_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    def join_blocks(table: pa.Table) -> pa.Table:
+        return _join_blocks(table, percent)
 
     return (
-        blocked.join(visits, "set")
-        .withColumns(pair)
-        .select(*pair, "block", "set", "size", "n_copies", "shingles")
-        .repartition(shuffle_width(ordered.sparkSession), "lower", "upper")
+        sets.select("lower", "upper", "block", "set", "size", "n_copies", "shingles")
+        .repartition(shuffle_width(sets.sparkSession), "lower", "upper")
         .groupBy("lower", "upper")
         .applyInArrow(join_blocks, "set long, root long, n_links long")
     )

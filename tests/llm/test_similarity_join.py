@@ -75,5 +75,30 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(kept, "doc_id", "text") == in_order({*rows} - {(3, text), (None, text)})
 
 
+def test_large_groups_keep_their_fringes_and_bridges(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(similarity_join, "_BLOCK_SHINGLES", 1_000)
+    chain = prose(4, 400).split()
+    steps = [" ".join(chain[start : start + 120]) for start in range(0, 80, 8)]
+    crowds = (steps[0], steps[2], steps[-1], prose(5, 120))
+    texts = steps + [edited(text, seed % 6, seed) for text in crowds for seed in range(60)]
+    rows = [(n * 37 % 503, text) for n, text in enumerate(texts)]
+    firsts = {(component,) for _, _, component, _ in brute_force(rows, 5, 80)}
+    assert rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id") == in_order(firsts)
+
+
+def test_removing_a_large_group_takes_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "_BLOCK_SHINGLES", 2_000)
+    join_pairs, n_joined = similarity_join._join_pairs, []
+
+    def counting(sets, percent):
+        n_joined.append(sets.count())
+        return join_pairs(sets, percent)
+
+    monkeypatch.setattr(similarity_join, "_join_pairs", counting)
+    rows = [(seed, edited(prose(1, 200), 1, seed)) for seed in range(600)]
+    assert rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id") == [(0,)]
+    assert 0 < sum(n_joined) < 2 * len(rows)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
