@@ -19,6 +19,7 @@ from mailscope.streaming.runtime import (
     TableReader,
     batch_tag,
     distinct_ever,
+    first_ever,
     kept_with_checkpoint,
     start,
     start_batches,
@@ -134,16 +135,21 @@ def start_announcing_hosts(
 ) -> StreamingQuery:
     """Append each link host that stored mail never had, with the first record that has it.
 
-    ``landing`` must arrive in ``seq`` order.
+    ``landing`` must arrive in ``seq`` order. Landed hosts are remembered in the query's state, so
+    ``announced`` is never searched.
     """
     stored_hosts = materialize(mail.distinct_hosts(formatted))
+    landed = parse_records(landing, ["source_mail", "list_url_domains"])
+    sightings = first_ever(mail.with_hosts(landed).select(*NEW_HOSTS.names), ["host"], "seq")
 
-    def sightings(batch: DataFrame) -> DataFrame:
-        landed = parse_records(batch, ["source_mail", "list_url_domains"])
-        return mail.with_hosts(landed).select(*NEW_HOSTS.names)
+    def announce(batch: DataFrame, batch_id: int) -> None:
+        # Even a batch that is logged already must be computed, for its state to be committed.
+        tag, new = batch_tag(batch, batch_id), materialize(batch)
+        if not announced.find(tag):
+            announced.append(unseen(new, stored_hosts, ["host"]), tag)
 
-    handle = _append_firsts(sightings, ["host"], "seq", announced, lambda: stored_hosts)
-    return start_batches(landing, handle, checkpoint, interval)
+    with state_on_disk(landing.sparkSession):
+        return start_batches(sightings, announce, checkpoint, interval, "update")
 
 
 def start_live_matching(

@@ -1,11 +1,12 @@
 """How the streaming queries are started."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mailscope import folders
@@ -97,6 +98,23 @@ def distinct_ever(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
 
 
+def first_ever(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each key's first row by ``order``, in the batch that first has the key. Needs update mode.
+
+    An aggregation gives every key that a batch touches. The new ones are those whose rows all bear
+    the time of one batch, which a replay keeps. So a batch reads the state of its own keys only.
+    """
+    rest = F.struct(*(name for name in stream.columns if name not in keys))
+    is_new = F.min("_batch") == F.max("_batch")
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(F.min_by(rest, order).alias("first"), is_new.alias("is_new"))
+        .where("is_new")
+        .select(*keys, "first.*")
+    )
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have queries that start in the block keep their state in RocksDB, unless set otherwise."""
