@@ -19,9 +19,13 @@ STRIDE = WINDOW - OVERLAP
 BITS_PER_UNIT, BITS_OF_ONE = 2**23 / math.log(2), 127.0 * 2**23
 _FEWEST_BITS, _MOST_BITS = (BITS_OF_ONE + exponent * BITS_PER_UNIT for exponent in (-40, 40))
 _LEAST_MASS = math.exp(-40)
+# Added to the gradients of ignored inputs, since products of subnormal numbers are very slow.
+_ABOVE_SUBNORMAL = 1e-25
 # By predicting position and input: what completes the bits of an input up to the position's own,
 # and leaves a later input without any mass.
 _CAUSAL_MASK = np.where(np.tri(STRIDE, WINDOW, OVERLAP), BITS_OF_ONE, -np.inf).astype(np.float32)
+# By input and predicting position: whether the input is the position's own.
+_OWN_INPUT = np.eye(WINDOW, STRIDE, -OVERLAP, np.float32)
 
 
 def initial_weights(n_inputs: int, class_shares: np.ndarray, size: int) -> Weights:
@@ -62,9 +66,12 @@ class Pass:
         self._weights, self._inputs = weights, inputs
         self._seen = seen = weights["embedding"].take(inputs, axis=0)
         seen += weights["position"]
-        self._own = _by_feature(seen[:, OVERLAP:])
+        # A last row of ones lets one product also subtract a value for each position.
+        self._keys = np.ones((seen.shape[-1] + 1, *inputs.shape), seen.dtype)
+        self._keys[:-1] = seen.transpose(2, 0, 1)
+        self._own = self._keys[:-1, :, OVERLAP:].reshape(seen.shape[-1], -1)
         self._query = weights["query_key"].T @ self._own
-        energy = _windowed(BITS_PER_UNIT * self._query) @ seen.mT
+        energy = _windowed(BITS_PER_UNIT * self._query) @ self._keys[:-1].swapaxes(0, 1)
         energy += _CAUSAL_MASK
         self._mass = exponential(energy, 0)
         total_mass = self._mass.reshape(-1, WINDOW) @ np.ones(WINDOW, seen.dtype)
@@ -102,16 +109,18 @@ class Pass:
         d_hidden *= self._hidden > 0
         d_mixed = weights["expand"] @ d_hidden
         d_mixed += d_state
-        d_context = weights["value"] @ d_mixed
-        d_context *= self._scale
-        d_energy = _windowed(d_context) @ seen.mT
-        d_energy -= (d_context * self._context).sum(axis=0).reshape(-1, STRIDE, 1)
+        d_pooled = np.empty_like(self._state)
+        d_context = np.multiply(weights["value"] @ d_mixed, self._scale, out=d_pooled[:-1])
+        d_pooled[-1] = -np.einsum("fp,fp->p", d_context, self._context)
+        # The next matrix takes over this memory while it is still in the cache.
+        del errors, self._odds
+        d_energy = _windowed(d_pooled) @ self._keys.swapaxes(0, 1)
         d_energy *= self._mass
+        d_energy += _ABOVE_SUBNORMAL
         d_query = _by_feature(d_energy @ seen)
         d_seen = d_energy.mT @ _windowed(self._query)
         d_seen += self._mass.mT @ _windowed(d_context)
-        d_own = np.ascontiguousarray(_windowed(d_mixed + weights["query_key"] @ d_query))
-        d_seen[:, OVERLAP:] += d_own
+        d_seen += _OWN_INPUT @ _windowed(d_mixed + weights["query_key"] @ d_query)
         return {
             "embedding": _sum_by_row(self._inputs, d_seen, weights["embedding"]),
             "position": d_seen.sum(axis=0),
