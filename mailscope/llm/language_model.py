@@ -84,7 +84,7 @@ def to_subwords(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 
     def encode(batch: pa.RecordBatch) -> dict:
-        encoded = load_encoder(vocabulary.value).encode(batch["text"])
+        encoded = load_encoder(vocabulary.value, in_bulk=True).encode(batch["text"])
         ids, offsets = encoded.flatten().to_numpy(), arrays.list_offsets(encoded)
         if ids.max(initial=0) >= BORDER:
             raise ValueError(f"the vocabulary must have fewer than {BORDER} ids")

@@ -13,10 +13,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from mailscope.llm import arrays
+from mailscope.llm.merges import MergeTable
 from mailscope.llm.segments import SegmentEncoder
 
 _SEGMENTS_PER_CALL = 512
 _LATIN_END = 0x250
+_LONGEST_PLAIN_WORD = 48
 # Has every kind of cut, to tell whether a tokenizer lets text be cut at them.
 _PROBE = "It's one of the  cafés, e.g. in New York...\n\n  At 3.5 km,\tor é so.\r\nEnd "
 
@@ -43,16 +45,18 @@ def load_tokenizer(content: bytes) -> Tokenizer:
 
 
 @lru_cache(maxsize=1)
-def load_encoder(content: bytes) -> SegmentEncoder:
+def load_encoder(content: bytes, in_bulk: bool = False) -> SegmentEncoder:
     """The worker's encoder for a JSON file.
 
     It cuts texts into words only if the tokenizer splits there itself. One that adds a prefix,
-    merges across spaces or has special tokens with spaces in them is given whole texts.
+    merges across spaces or has special tokens with spaces in them is given whole texts. With
+    ``in_bulk``, plain words are split by a ``MergeTable`` instead of one by one in the library.
     """
     tokenizer = load_tokenizer(content)
     specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probe = _PROBE + "".join(f"a {special} b" for special in specials)
-    by_words = SegmentEncoder(_word_ends, _WordEncoder(tokenizer))
+    merges = MergeTable.of(tokenizer) if in_bulk else None
+    by_words = SegmentEncoder(_word_ends, _WordEncoder(tokenizer, merges))
     if by_words.encode(pa.array([probe])).to_pylist() == [tokenizer.encode(probe).ids]:
         return by_words
     return SegmentEncoder(lambda data: np.zeros(len(data), bool), partial(_encode, tokenizer))
@@ -65,23 +69,31 @@ class _WordEncoder:
     perhaps behind a space, those steps come down to a table of characters, read off the library.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, merges: MergeTable | None) -> None:
+        self._tokenizer, self._merges = tokenizer, merges
         letters = filter(str.isalpha, map(chr, range(_LATIN_END)))
         inner, leading = self._spellings("a", letters), self._spellings("", " \n")
-        self._table = str.maketrans(inner | leading)
-        self._is_plain = re.compile(f"(?:{'|'.join(leading)})?[a{''.join(inner)}]+").fullmatch
+        spellings = inner | leading
+        self._table = [spellings.get(chr(code), chr(code)) for code in range(_LATIN_END)]
+        plain_word = f"(?:{'|'.join(leading)})?[a{''.join(inner)}]{{1,{_LONGEST_PLAIN_WORD}}}"
+        self._is_plain = re.compile(plain_word).fullmatch
 
     def __call__(self, segments: list[str]) -> pa.ListArray:
         is_plain = np.fromiter(map(bool, map(self._is_plain, segments)), bool, len(segments))
-        split, ids, offsets = self._tokenizer.model.tokenize, [], [0]
-        for word in compress(segments, is_plain.tolist()):
-            ids += [token.id for token in split(word.translate(self._table))]
-            offsets.append(len(ids))
-        plain = arrays.lists(np.array(ids, np.int32), np.array(offsets))
+        joined = "\0".join([*compress(segments, is_plain.tolist()), ""])
+        plain = self._split(joined.translate(self._table).split("\0")[:-1])
         others = _encode(self._tokenizer, list(compress(segments, (~is_plain).tolist())))
         return pa.concat_arrays([others, plain]).take(is_plain.argsort(kind="stable").argsort())
 
+    def _split(self, words: list[str]) -> pa.ListArray:
+        if self._merges and (merged := self._merges.split(words)) is not None:
+            return merged
+        split, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in words:
+            ids += [token.id for token in split(word)]
+            offsets.append(len(ids))
+        return arrays.lists(np.array(ids, np.int32), np.array(offsets))
+
     def _spellings(self, before: str, characters: Iterable[str]) -> dict[str, str]:
         """What the model sees of each character that stays in one word with its neighbours."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer

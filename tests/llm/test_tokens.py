@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -26,10 +27,11 @@ VOCABULARIES = [WORD_VOCABULARY, BYTE_VOCABULARY]
 ATOMS = [*"ab Z.,'\n\t\r1éß×÷ªǅΣİ漢😀 \u0085́ \x1c", "  ", "'s", "'re", "<|endoftext|>"]
 
 
+@pytest.mark.parametrize("in_bulk", [False, True])
 @pytest.mark.parametrize("name", VOCABULARIES)
-def test_encoding_by_segments_equals_the_library(name):
+def test_encoding_by_segments_equals_the_library(name, in_bulk):
     content = Path(vocabulary_path(name)).read_bytes()
-    library, encoder = Tokenizer.from_buffer(content), subwords.load_encoder(content)
+    library, encoder = Tokenizer.from_buffer(content), subwords.load_encoder(content, in_bulk)
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(ATOMS), max_size=30).map("".join), min_size=1))
@@ -39,6 +41,16 @@ def test_encoding_by_segments_equals_the_library(name):
     check()
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_merging_in_bulk_equals_the_library(name, sample_dir):
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].drop_null().to_pylist()[::5]
+    # In a run of one letter or syllable, equally urgent pairs overlap.
+    texts += [" ".join(unit * n for n in range(1, 60)) for unit in ("a", "o", "é", "ha", "sss")]
+    content = Path(vocabulary_path(name)).read_bytes()
+    found = subwords.load_encoder(content, in_bulk=True).encode(pa.array(texts)).to_pylist()
+    assert found == [subwords.load_tokenizer(content).encode(text).ids for text in texts]
+
+
 def test_a_full_memory_of_segments_changes_no_id(monkeypatch):
     monkeypatch.setattr(segments, "_CAPACITY", 40)
     content = Path(vocabulary_path(BYTE_VOCABULARY)).read_bytes()
