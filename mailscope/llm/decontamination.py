@@ -4,18 +4,21 @@ An item of 30 words in a document of 3,000 has a Jaccard similarity of 1%, so th
 containment: the share of the item's shingles that the document has.
 
 1. Items are partitioned by size. An item's signature is its ``k`` smallest shingle hashes (bottom-k
-   MinHash), with ``k`` set by how many shingles the partition's largest item may lack.
+   MinHash), with ``k`` set by how many shingles the partition's largest item may lack. The hashes
+   of a template, such as "which of the following is", count as the largest, or every document with
+   that phrase would meet every item with it.
 2. A document's sketch is its hashes up to the highest one in any signature of the partitions whose
    items it is long enough to contain. So it has every signature value that the document has.
 3. Sketches and signatures are joined on the hash. A pair is a candidate unless it misses more
    signature values than the item may lack shingles, so that no true match is lost.
-4. Candidates are verified on the shingles themselves.
+4. Candidates are verified on the shingles themselves, each at the cost of its item's size.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.binding import let, once
+from mailscope.functions.text import or_empty
 from mailscope.llm.corpus import (
     KEY,
     at_least,
@@ -33,6 +36,8 @@ from mailscope.workspace import materialize
 
 # A candidate shares at least this many signature values, so one common phrase does not make one.
 _LEAST_HITS = 3
+# A shingle belongs to a template if more items than this have it. That changes no result.
+_TEMPLATE_ITEMS = 4
 
 
 def find_leaks(
@@ -67,15 +72,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float)
 
     suspects = attach(texts, candidates.select(*KEY).distinct()).distinct()
     found = suspects.select(*KEY, "doc_id", F.explode(_shingles(width)).alias("shingle"))
-    listed = items.select(
-        "item", "item_id", "n_shingles", "n_needed", F.explode("shingles").alias("shingle")
+    likely, _ = route(found, items.select(F.explode("shingles").alias("shingle")), "shingle")
+    sought = lookup(candidates, items.drop("hashes"), ["item"]).select(
+        *KEY, "item", "item_id", "n_shingles", "n_needed", F.explode("shingles").alias("shingle")
     )
+    # Spark cannot estimate the size of exploded lists, so neither side may be broadcast.
     return (
-        lookup(found, materialize(listed), ["shingle"])
+        sought.join(likely.hint("merge"), [*KEY, "shingle"])
         .groupBy(*KEY, "doc_id", "item", "item_id", "n_shingles", "n_needed")
         .agg(F.count("*").alias("n_shared"))
         .where(F.col("n_shared") >= F.col("n_needed"))
-        .join(candidates, [*KEY, "item"])
     )
 
 
@@ -94,12 +100,35 @@ def _items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+def _signatures(items: DataFrame) -> DataFrame:
+    """A row for each ``hash`` of each item's signature, of which a match has ``least_hits``."""
+    values = items.select("item", F.explode("hashes").alias("hash"))
+    templates = materialize(values.groupBy("hash").count().where(F.col("count") > _TEMPLATE_ITEMS))
+    shared = (
+        lookup(values, templates, ["hash"], "left_semi")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("hash")).alias("shared"))
+    )
+    of_templates = or_empty(F.col("shared"))
+    ranked = F.concat(F.array_except("hashes", of_templates), of_templates)
     may_lack = F.col("n_shingles") - F.col("n_needed")
-    lengths = items.groupBy("partition").agg((F.max(may_lack) + _LEAST_HITS).alias("k"))
-    signed = items.join(lengths, "partition").withColumn("signature", F.slice("hashes", 1, "k"))
     # There are at most 31 partitions.
-    partitions = signed.groupBy("partition").agg(F.min("n_needed"), F.max(F.array_max("signature")))
+    lengths = items.groupBy("partition").agg((F.max(may_lack) + _LEAST_HITS).alias("k"))
+    # One value more than the item may lack loses no match, so a template fills up only that far.
+    n_own = F.array_size("hashes") - F.array_size(of_templates)
+    length = F.greatest(F.least("k", n_own), may_lack + 1)
+    return materialize(
+        items.join(F.broadcast(lengths), "partition")
+        .join(shared, "item", "left")
+        .withColumn("signature", F.slice(ranked, 1, length))
+        .withColumn("least_hits", F.array_size("signature") - may_lack)
+        .select("item", "partition", "n_needed", "least_hits", F.explode("signature").alias("hash"))
+    )
+
+
+def _candidates(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    signatures = _signatures(items)
+    partitions = signatures.groupBy("partition").agg(F.min("n_needed"), F.max("hash"))
     limits = partitions.drop("partition").collect()
 
     def sketch(hashes: Column) -> Column:
@@ -110,8 +139,7 @@ def _candidates(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     sketches = texts.select(
         *KEY, F.explode(let(ngrams(_words(), width, F.xxhash64), sketch)).alias("hash")
     )
-    least_hits = (F.array_size("signature") - may_lack).alias("least_hits")
-    values = materialize(signed.select("item", least_hits, F.explode("signature").alias("hash")))
+    values = signatures.select("item", "least_hits", "hash")
     # Even if the benchmark is too large to broadcast, hardly more than the hits are shuffled.
     likely, _ = route(sketches, values, "hash")
     return (

@@ -2,7 +2,9 @@
 
 import regex
 
+from mailscope.llm import decontamination
 from mailscope.llm.decontamination import drop_contaminated, find_leaks
+from mailscope.scaling.joins import lookup
 from tests.llm.support import ODD_ROWS, documents, edited, in_order, prose
 from tests.support import rows_of
 
@@ -35,6 +37,23 @@ def test_no_leak_is_missed_and_none_invented(spark, as_if_large):
     assert (91, 2, 10, 8, 0.8) in found and all(row[0] != 92 for row in found)
 
 
+def test_a_template_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    template, joined_rows = prose(1, 30), []
+    items = [(n, f"{template} {prose(1_000 + n, 20)}") for n in range(200)] + [(200, template)]
+    rows = [(n, f"{prose(2_000 + n, 40)} {template}") for n in range(200)] + [(200, items[7][1])]
+
+    def counted_lookup(*arguments, **options):
+        joined = lookup(*arguments, **options)
+        joined_rows.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(decontamination, "lookup", counted_lookup)
+    leaks = find_leaks(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    expected = [(200, 7), *((doc_id, 200) for doc_id, _ in rows)]
+    assert rows_of(leaks, "doc_id", "item_id") == sorted(expected)
+    assert max(joined_rows) < len(rows) * len(items) / 4
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     item = prose(1, 25)
     docs = documents(spark, [(1, f"{prose(2, 900)} {item}"), (1, "clean"), (None, item), *ODD_ROWS])
