@@ -2,14 +2,16 @@
 
 1. Documents with equal shingle sets become one set, so copies cost nothing further.
 2. A set is left out if too many of its shingles, in a share that is taken by hash, are its own.
-3. The shingles of the other sets are counted, and ordered from the rarest to the commonest.
+3. The shingles of the other sets are counted, and ordered from the rarest to the commonest. Sets of
+   one size that differ only in shingles of their own, such as pages with a serial number, are
+   twins. They link to the same other sets, so the eldest of them stands for all.
 4. Sets are dealt into blocks of bounded size, in which near copies mostly meet. A set also visits
    each block with which it shares one of its rarest shingles, as any similar set must.
 5. Each pair of blocks that meets is joined on a ``prefix_tree`` in one task. That returns link
    counts and a spanning forest instead of pairs, and the forests are merged into components.
 
-Counting links takes the square of a group's distinct texts. Removing duplicates does not: there a
-large group first meets its most typical text, and sets linked to that one skip one another.
+Counting links takes the square of a group's sets that are no twins. Removing duplicates does not:
+there a large group first meets its most typical text, and sets linked to that one skip one another.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
@@ -98,8 +100,8 @@ def _grouped_rows(
         .agg(F.min(F.struct(*KEY, "doc_id")).alias("first"), F.count("*").alias("n_copies"))
         .withColumn("set", F.monotonically_increasing_id())
     )
-    ordered = _ordered_sets(texts, _hopeful_sets(rows, sets), width, percent)
-    groups = _groups(sets, link(ordered, percent))
+    twinned = _twinned_sets(texts, _hopeful_sets(rows, sets), width, percent)
+    groups = _groups(sets, _link_through_eldest(twinned, percent, link))
     return lookup(rows.drop("lowest"), groups, _DIGEST, "left").select(
         *KEY,
         "doc_id",
@@ -182,6 +184,52 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, width: int, percent: int) -
     )
 
 
+@stores_result
+def _twinned_sets(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """``_ordered_sets`` with the ``eldest`` of each set's twins, and the ``n_rows`` of them all."""
+    kind = F.struct(F.xxhash64("size", "shingles"), F.xxhash64("shingles", "size"))
+    ordered = _ordered_sets(texts, sets, width, percent).withColumn("kind", kind)
+    twins = materialize(
+        ordered.groupBy("kind")
+        .agg(
+            F.min("set").alias("eldest"), F.sum("n_copies").alias("n_rows"), F.count("*").alias("n")
+        )
+        .where(F.col("n") > 1)
+        .drop("n")
+    )
+    return (
+        lookup(ordered, twins, ["kind"], "left")
+        .withColumn("eldest", F.coalesce("eldest", "set"))
+        .withColumn("n_rows", F.coalesce("n_rows", "n_copies"))
+        .withColumn("n_shared", F.array_size("shingles").cast("long"))
+        .withColumn("shingles", F.when(F.col("set") == F.col("eldest"), F.col("shingles")))
+        .drop("kind")
+    )
+
+
+def _link_through_eldest(
+    twinned: DataFrame, percent: int, link: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """The forests of all sets, from those that ``link`` gives for the eldest twins alone.
+
+    Twins need not be similar to one another. Then only a partner that they share connects them.
+    """
+    eldest = twinned.where(F.col("set") == F.col("eldest")).select(
+        "set", "shingles", "home", "size", "prefix", F.col("n_rows").alias("n_copies")
+    )
+    forests = link(eldest, percent)
+    outer = forests.groupBy(F.col("set").alias("eldest")).agg(F.sum("n_links").alias("n_outer"))
+    are_similar = (100 + percent) * F.col("n_shared") >= 2 * percent * F.col("size")
+    n_inner = F.when(are_similar, F.col("n_rows") - F.col("n_copies")).otherwise(0)
+    n_links = (n_inner + F.zeroifnull("n_outer")).alias("n_links")
+    return (
+        lookup(twinned, materialize(outer), ["eldest"], "left")
+        .select("set", F.col("eldest").alias("root"), n_links)
+        .where(F.col("n_links") > 0)
+        .unionByName(forests.withColumn("n_links", F.lit(0)))
+    )
+
+
 @stores_result
 def _forests(ordered: DataFrame, percent: int) -> DataFrame:
     """``(set, root, n_links)`` for each linked set in each pair of blocks."""

@@ -86,19 +86,37 @@ def test_large_groups_keep_their_fringes_and_bridges(spark, as_if_large, monkeyp
     assert rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id") == in_order(firsts)
 
 
-def test_removing_a_large_group_takes_linear_work(spark, monkeypatch):
-    monkeypatch.setattr(similarity_join, "_BLOCK_SHINGLES", 2_000)
-    join_pairs, n_joined = similarity_join._join_pairs, []
+@pytest.fixture
+def n_joined(monkeypatch) -> list[int]:
+    """How many sets each join of blocks has taken, with blocks of about ten sets."""
+    join_pairs, counts = similarity_join._join_pairs, []
 
     def counting(sets, percent):
-        n_joined.append(sets.count())
+        counts.append(sets.count())
         return join_pairs(sets, percent)
 
+    monkeypatch.setattr(similarity_join, "_BLOCK_SHINGLES", 2_000)
     monkeypatch.setattr(similarity_join, "_join_pairs", counting)
+    return counts
+
+
+def test_removing_a_large_group_takes_linear_work(spark, n_joined):
     rows = [(seed, edited(prose(1, 200), 1, seed)) for seed in range(600)]
     assert rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id") == [(0,)]
     assert 0 < sum(n_joined) < 2 * len(rows)
 
 
+def test_twins_are_joined_once_and_keep_their_link_counts(spark, n_joined):
+    texts = [f"{prose(1, 100)} serial-{n} {prose(2, 100)}" for n in range(300)]
+    # These twins are not similar to one another. The first five have a partner, the others none.
+    for seed in (3, 4):
+        endings = (" ".join(f"own-{seed}-{n}-{word}" for word in range(8)) for n in range(5))
+        texts += [f"{prose(seed, 100)} {ending}" for ending in endings]
+    texts += [prose(3, 100), f"{prose(1, 100)} {prose(2, 100)}", texts[7], texts[302], texts[307]]
+    rows = list(enumerate(texts))
+    assert rows_of(near_duplicate_groups(documents(spark, rows), 3, 90)) == brute_force(rows, 3, 90)
+    assert 0 < sum(n_joined) < 10
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
