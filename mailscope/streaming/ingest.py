@@ -10,7 +10,6 @@ from mailscope.operators.landing import changed_deliveries, content_digest, pars
 from mailscope.operators.listing import of_mailboxes
 from mailscope.operators.messages import in_inbox
 from mailscope.operators.upkeep import refresh_tables
-from mailscope.scaling.joins import lookup
 from mailscope.schemas import LANDING_TABLE
 from mailscope.sources.batch_log import BatchLog
 from mailscope.sources.exports import PARSED_LINES
@@ -20,8 +19,10 @@ from mailscope.streaming.runtime import (
     DEFAULT_INTERVAL,
     TableReader,
     batch_tag,
+    last_before,
     start,
     start_batches,
+    state_on_disk,
 )
 from mailscope.workspace import materialize
 
@@ -104,20 +105,21 @@ def start_dropping_repeats(
 ) -> StreamingQuery:
     """Append to ``passed`` the records that are new, or differ from their id's preceding record.
 
-    ``landing`` must arrive in ``seq`` order. The table is its own memory: an id's last passed
-    record equals its last delivered one, and only the digests are read back.
+    ``landing`` must arrive in ``seq`` order. The digest of each id's last record is remembered in
+    the query's state, so ``passed`` is never searched.
     """
+    deliveries = parse_records(landing).select(
+        "seq", "id", "record_content", "loaded_at", content_digest().alias("digest")
+    )
+    earlier = last_before(deliveries.select("id", "seq", "digest"), ["id"])
+    is_earlier = F.col("record_content").isNull()
 
     def pass_changes(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch, batch_id)
-        if passed.find(tag):
-            return
-        deliveries = materialize(
-            parse_records(batch).select(
-                "seq", "id", "record_content", "loaded_at", content_digest().alias("digest")
-            )
-        )
-        earlier = lookup(passed.read(), deliveries.select("id").distinct(), ["id"], "left_semi")
-        passed.append(changed_deliveries(deliveries, earlier), tag)
-
-    return start_batches(landing, pass_changes, checkpoint, interval)
+        # Even a batch that is logged already must be computed, for its state to be committed.
+        tag, rows = batch_tag(batch, batch_id), materialize(batch)
+        if not passed.find(tag):
+            passed.append(changed_deliveries(rows.where(~is_earlier), rows.where(is_earlier)), tag)
+
+    both = deliveries.unionByName(earlier, allowMissingColumns=True)
+    with state_on_disk(landing.sparkSession):
+        return start_batches(both, pass_changes, checkpoint, interval)

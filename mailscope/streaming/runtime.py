@@ -4,10 +4,12 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mailscope import folders
 from mailscope.session import configured
@@ -115,6 +117,33 @@ def first_ever(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     )
 
 
+def last_before(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key that returns in a batch, its last row of the batches before.
+
+    Rows are ordered by their columns, which must not be null. Only the last one of a key in each
+    Arrow batch is shuffled, and a batch reads the state of its own keys only.
+    """
+    schema, columns = stream.schema, stream.columns
+
+    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.sort_values(columns).drop_duplicates(list(keys), keep="last")
+
+    def exchange(
+        _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        before = state.getOption
+        state.update(max(tuple(row) for batch in batches for row in batch.to_numpy(object)))
+        if before is not None:
+            yield pd.DataFrame([before], columns=columns)
+
+    return (
+        stream.mapInPandas(thin_out, schema)
+        .groupBy(*keys)
+        .applyInPandasWithState(exchange, schema, schema, "append", GroupStateTimeout.NoTimeout)
+    )
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have queries that start in the block keep their state in RocksDB, unless set otherwise."""

@@ -77,7 +77,12 @@ def test_a_stop_right_after_a_write_loses_and_repeats_nothing(
 
 
 @pytest.mark.parametrize(
-    ("name", "has_state"), [("stream_topic_to_landing", False), ("stream_mail_feed_matches", True)]
+    ("name", "has_state"),
+    [
+        ("stream_topic_to_landing", False),
+        ("stream_mail_feed_matches", True),
+        ("stream_drop_repeats", True),
+    ],
 )
 def test_a_batch_whose_commit_was_lost_is_not_written_twice(
     spark, scattered_dir, tmp_path, name, has_state
