@@ -6,6 +6,7 @@ to publish and the messages to quarantine are both views of that result.
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,7 @@ def parse_messages(
         found,
         F.col("reason"),
         F.when(is_suspect, F.struct(*MAIL_MESSAGES.names)).alias("original"),
+        _input_file(messages).alias("input_file"),
     )
     parsed = (
         messages.where(F.array_contains("payload.headers.name", "From"))
@@ -102,17 +104,19 @@ def changed_ids(records: DataFrame, published: DataFrame) -> DataFrame:
 def faulty_messages(parsed: DataFrame, redirects: DataFrame) -> DataFrame:
     """Only the rows of ``extract`` that have a ``reason``. Base domains play no part in that."""
     extracted = extract(parsed, redirects, PublicSuffixes([]))
-    return extracted.select(*MAIL_KEY, "reason", "original").dropna(subset="reason")
+    return extracted.select(*MAIL_KEY, "reason", "original", "input_file").dropna(subset="reason")
 
 
 def rejected_messages(extracted: DataFrame, messages: DataFrame) -> DataFrame:
-    """The faulty messages of a materialized ``extract``, whole and with their ``reason``."""
+    """The faulty ``messages`` of their materialized ``extract``, whole and with a ``reason``."""
     rejected = extracted.where(F.col("reason").isNotNull())
     whole = rejected.where(F.col("original").isNotNull()).select("original.*", "reason")
-    # A message that is faulty only in the target of a short link has to be fetched again.
-    bare = rejected.where(F.col("original").isNull()).select(*MAIL_KEY, "reason")
-    if not bare.isEmpty():
-        fetched = lookup(messages.select(*MAIL_MESSAGES.names), bare.distinct(), MAIL_KEY)
+    # A message that is faulty only in the target of a short link is fetched again from its file.
+    bare = rejected.where(F.col("original").isNull())
+    # There is at most one row here for each input file.
+    if files := [row.input_file for row in bare.select("input_file").distinct().collect()]:
+        nearby = messages.where(_input_file(messages).isin(files)).select(*MAIL_MESSAGES.names)
+        fetched = lookup(nearby, bare.select(*MAIL_KEY, "reason").distinct(), MAIL_KEY)
         whole = whole.unionByName(fetched)
     return whole.dropDuplicates(MAIL_KEY).select(*QUARANTINED_MESSAGES.names)
 
@@ -147,6 +151,14 @@ def tolerant_records(
     )
 
 
+def _input_file(messages: DataFrame) -> Column:
+    """A hash of each row's file, on which a filter skips whole files; 0 if Spark knows of none."""
+    try:
+        return F.xxhash64(messages.metadataColumn("_metadata")["file_path"])
+    except AnalysisException:
+        return F.lit(0)
+
+
 def _row_key(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name in (*MAIL_KEY, _INPUT_PARTITION)]
 

@@ -8,8 +8,9 @@ from mailscope.functions.domains import PublicSuffixes
 from mailscope.operators import links, messages, records
 from mailscope.plans.inbox import jobs
 from mailscope.session import configured
+from mailscope.sources.inputs import read_table
 from mailscope.workspace import materialize
-from tests.builders import check, encoded, frame, message, part
+from tests.builders import check, encoded, frame, message, part, write_tables
 from tests.support import evaluate, rows_of, sql_result
 
 SUFFIXES = PublicSuffixes(["com", "net", "ly", "uk", "co.uk", "*.ck", "!www.ck"])
@@ -167,6 +168,16 @@ def test_rejected_messages_are_kept_whole_with_their_first_fault(spark):
     assert records.accepted_records(extracted).isEmpty()
 
 
+def test_a_message_with_a_bad_target_is_fetched_again_from_its_file_alone(spark, tmp_path):
+    mails = [message("faulty", "http://bit.ly/a"), message("sound", "http://x.com")]
+    rows = read_table(spark, write_tables(tmp_path, 2, mail_messages=mails), "mail_messages")
+    redirects = frame(spark, "redirects", [check("http://bit.ly/a", "http://[x.com")])
+    extracted = materialize(records.extract(records.parse_messages(rows), redirects, SUFFIXES))
+    (tmp_path / "mail_messages.parquet" / "1.parquet").write_text("no longer readable")
+    rejected = records.rejected_messages(extracted, rows)
+    assert rows_of(rejected, "id", "reason") == [("faulty", "bad_url")]
+
+
 def test_a_long_body_is_read_to_its_end(spark):
     written = [f"https://h{n}.com/{'x' * 200}" for n in range(5_000)]
     long_mail = message("a", data=encoded(" ".join(written + written[-1:])))
