@@ -120,9 +120,7 @@ def query_merged_tables(
     flattened.expose("mail_flattened")
 
     def profile(view: str) -> DataFrame:
-        columns = catalog.describe_table(spark, view)
-        counted = columns.join(catalog.count_distinct_values(spark, view), "column_no", "left")
-        return counted.fillna(0, "n_distinct")
+        return catalog.describe_table(spark, view, catalog.count_distinct_values(spark, view))
 
     def shown(stage: str) -> DataFrame:
         figures = _by_table({name: profile(f"mail_{name}") for name in ("formatted", "flattened")})

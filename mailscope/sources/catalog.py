@@ -23,28 +23,41 @@ def load_table(rows: DataFrame, name: str) -> None:
 
 
 def count_distinct_values(spark: SparkSession, name: str) -> DataFrame:
-    """``(column_no, n_distinct)`` for the columns of a table that have a non-null value."""
+    """``(column_no, n_rows, n_filled, n_distinct)`` in one pass. An empty table gives no rows."""
     table = spark.table(name)
     as_text = [each if kind == "string" else F.to_json(each) for each, kind in table.dtypes]
     return (
         table.select(F.posexplode(F.array(*as_text)).alias("place", "value"))
-        .dropna()
-        .groupBy((F.col("place") + 1).alias("column_no"))
-        .agg(F.count_distinct("value").alias("n_distinct"))
+        .groupBy((F.col("place") + 1).alias("column_no"), "value")
+        .count()
+        .groupBy("column_no")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(F.col("value").isNull(), 0).otherwise(F.col("count"))).alias("n_filled"),
+            F.count("value").alias("n_distinct"),
+        )
     )
 
 
-def describe_table(spark: SparkSession, name: str) -> DataFrame:
-    """One row per column of a table: place, name, type, row count and non-null count."""
+def describe_table(spark: SparkSession, name: str, counts: DataFrame | None = None) -> DataFrame:
+    """One row per column of a table: place, name, type, row count and non-null count.
+
+    Given the ``counts`` of ``count_distinct_values``, it shows those and takes no pass of its own.
+    """
     table = spark.table(name)
-    columns = [
+    fields = [
         F.struct(
             F.lit(column_no).alias("column_no"),
             F.lit(field.name.lower()).alias("column_name"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count(field.name).alias("n_filled"),
         )
         for column_no, field in enumerate(table.schema, start=1)
     ]
+    if counts is not None:
+        described = spark.range(1).select(F.inline(F.array(*fields)))
+        return described.join(counts, "column_no", "left").fillna(0)
+    columns = [
+        field.withField("n_rows", F.count("*")).withField("n_filled", F.count(column))
+        for field, column in zip(fields, table.columns)
+    ]
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

@@ -29,21 +29,38 @@ _CHANGES = "changes"
 _SNAPSHOT = re.compile(r"snapshot-([0-9]+)-([0-9]+)")
 _SQL_NAME = re.compile(r"\w+(\.\w+)*", re.ASCII)
 
-_CURRENT_ROWS_VIEW = """
+# With basePath, batch is a partition column: it is worked out once per folder, not once per row.
+_VIEW_OF_STORED_ROWS = """
 CREATE OR REPLACE VIEW {name} AS
-WITH numbered AS (
-    SELECT *, bigint(regexp_extract(_metadata.file_path, '.*/batch=([0-9]+)/', 1)) AS batch
-    FROM parquet.`{files}`
-), stored AS (
-    SELECT * FROM numbered WHERE batch >= array({snapshots})[bucket]
-), ranked AS (
+WITH stored AS (
+    SELECT {columns}, seq, is_row, bigint(batch) AS batch
+    FROM parquet.`{files}` WITH ('basePath' = '{root}')
+    WHERE bigint(batch) >= array({snapshots})[bucket]
+)"""
+_ALL_ROWS = """
+SELECT {columns} FROM stored WHERE is_row
+"""
+# A view cannot measure the superseded versions before it is planned, and they may be too many to
+# broadcast. So each marks two bits in one of a bounded number of words, and those are broadcast.
+# Rows without both marks are current, and only the others are shuffled for the exact comparison.
+_UNSUPERSEDED_ROWS = """, ranked AS (
     SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY seq DESC, batch DESC) AS rank
-    FROM (SELECT DISTINCT {keys}, seq, batch FROM stored)
+    FROM (SELECT DISTINCT {keys}, seq, batch FROM stored WHERE {has_keys})
+), superseded AS (
+    SELECT {keys}, batch FROM ranked WHERE rank > 1
+), marks AS (
+    SELECT {word} AS _word, bit_or({bits}) AS _bits FROM superseded GROUP BY _word
 )
-SELECT {columns}
-FROM stored LEFT ANTI JOIN (SELECT {keys}, batch FROM ranked WHERE rank > 1) USING ({keys}, batch)
+SELECT /*+ BROADCAST(marks) */ {columns}
+FROM stored LEFT ANTI JOIN marks ON {word} = _word AND ({bits} & ~_bits) = 0
+WHERE is_row
+UNION ALL
+SELECT /*+ BROADCAST(marks) */ {columns}
+FROM stored LEFT SEMI JOIN marks ON {word} = _word AND ({bits} & ~_bits) = 0
+LEFT ANTI JOIN superseded USING ({keys}, batch)
 WHERE is_row
 """
+_MARK_WORDS = 2**19
 
 
 class KeyedTable:
@@ -157,16 +174,26 @@ class KeyedTable:
 
     def _renew_views(self) -> None:
         for name in folders.labels(self._spark, f"{self._path}/_views", "name"):
-            parts = (f"batch={batch.number}/tag={batch.tag}" for batch in self.current_batches())
-            root = folders.qualified(self._spark, self._path).replace("`", "``")
-            statement = _CURRENT_ROWS_VIEW.format(
-                name=name,
-                files=f"{root}/{{{','.join(parts)}}}",
-                snapshots=", ".join(str(batch.number) for batch in self._snapshots()),
-                keys=", ".join(self.keys),
-                columns=", ".join(self._schema.names),
-            )
-            self._spark.sql(statement)
+            self._spark.sql(self._view_statement(name))
+
+    def _view_statement(self, name: str) -> str:
+        batches = self.current_batches()
+        parts = ",".join(f"batch={batch.number}/tag={batch.tag}" for batch in batches)
+        root = folders.qualified(self._spark, self._path)
+        keys = ", ".join(self.keys)
+        digest = f"xxhash64({keys}, batch)"
+        rows = _UNSUPERSEDED_ROWS if any(batch.tag == _CHANGES for batch in batches) else _ALL_ROWS
+        return (_VIEW_OF_STORED_ROWS + rows).format(
+            name=name,
+            files=f"{root}/{{{parts}}}".replace("`", "``"),
+            root=root.replace("\\", "\\\\").replace("'", "\\'"),
+            snapshots=", ".join(str(batch.number) for batch in self._snapshots()),
+            keys=keys,
+            has_keys=" AND ".join(f"{key} IS NOT NULL" for key in self.keys),
+            columns=", ".join(self._schema.names),
+            word=f"pmod({digest} >> 12, {_MARK_WORDS})",
+            bits=f"((1L << int({digest} & 63)) | (1L << int(({digest} >> 6) & 63)))",
+        )
 
     def _resolved(self, buckets: range, after_seq: int | None = None) -> DataFrame:
         """The stored rows less the superseded versions of their keys.

@@ -13,6 +13,8 @@ from mailscope import workspace
 from mailscope.operators.landing import parse_records
 from mailscope.operators.merging import winning_records
 from mailscope.schemas import TEXT, struct_of
+from mailscope.session import configured
+from mailscope.sources import catalog, keyed_table
 from mailscope.sources.batch_log import BatchLog, History
 from mailscope.sources.keyed_table import KeyedTable
 from mailscope.sources.parquet import ParquetTable
@@ -27,6 +29,18 @@ def versions(spark, *rows):
     return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, columns))).coalesce(1)
 
 
+def shuffled_rows(rows):
+    """How many rows all shuffles write while ``rows`` is computed. Needs a non-adaptive plan."""
+
+    def written(step):
+        own, inputs = step.metrics().get("shuffleRecordsWritten"), step.children()
+        below = sum(written(inputs.apply(place)) for place in range(inputs.size()))
+        return below + (own.get().value() if step.nodeName() == "Exchange" else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def test_the_highest_seq_wins_whenever_it_arrives(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS)
     table.create_if_absent(versions(spark, *[("kept", "x", 0)] * 2, *[("a", "start", 0)] * 2))
@@ -78,6 +92,53 @@ def test_a_view_follows_every_writer_and_fold(spark, tmp_path):
     assert rows_of(spark.table("pairs")) == [("a", "by 2"), *[("b", "start")] * 2, ("d", "by 3")]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_view_neither_shuffles_the_table_nor_parses_a_path_per_row(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), PAIRS)
+    table.replace(versions(spark, *((str(row % 100), str(row), 0) for row in range(10_000))))
+    table.expose("many_pairs")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert shuffled_rows(spark.table("many_pairs")) == 0
+        table.upsert(versions(spark, ("7", "changed", 1), ("new", "added", 2)))
+        assert 100 <= shuffled_rows(spark.table("many_pairs")) < 1_000
+    assert spark.table("many_pairs").count() == 9_902
+    spark.table("many_pairs").explain("formatted")
+    assert "file_path" not in capsys.readouterr().out
+
+
+def test_a_view_stays_exact_when_superseded_keys_fill_all_marks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_MARK_WORDS", 1)
+    table = KeyedTable(spark, str(tmp_path / "team's"), PAIRS)
+    start = {None: "start"} | {str(key): "start" for key in range(1_000)}
+    changes = {str(key): "changed" for key in range(0, 1_200, 2)}
+    table.replace(versions(spark, *((*row, 0) for row in start.items())))
+    table.expose("crowded_pairs")
+    table.upsert(versions(spark, *((*row, 5) for row in changes.items())))
+    table.upsert(versions(spark, *((key, "stale", 4) for key in changes)))
+    assert rows_of(spark.table("crowded_pairs")) == rows_of(table.read())
+    assert dict(rows_of(spark.table("crowded_pairs"))) == start | changes
+
+
+def test_a_table_is_described_with_its_distinct_counts_in_one_pass(spark, capsys):
+    values = [("", [], None), ("a", ["x", None], None), ("a", ["x", None], None), (None,) * 3]
+    schema = "word string, items array<string>, unset string"
+    rows = workspace.materialize(spark.createDataFrame(values, schema))
+
+    def described(table):
+        table.createOrReplaceTempView("counted")
+        counts = catalog.count_distinct_values(spark, "counted")
+        return catalog.describe_table(spark, "counted", counts)
+
+    described(rows).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert rows_of(described(rows)) == [
+        (1, "word", "string", 4, 3, 2),
+        (2, "items", "array<string>", 4, 3, 2),
+        (3, "unset", "string", 4, 0, 0),
+    ]
+    assert rows_of(described(rows.limit(0)), "n_rows", "n_filled", "n_distinct") == [(0, 0, 0)] * 3
+
+
 def test_a_history_keeps_its_rows_in_few_folders(spark, tmp_path):
     History(spark, str(tmp_path), PAIRS).append(versions(spark, ("00", "x", 0)))
     log = History(spark, str(tmp_path), PAIRS, sort_by=["id"], fan_in=4)
